@@ -1,0 +1,85 @@
+"""Merging deliveries into a partitioned table, rewriting only the partitions that they touch.
+
+Parquet has no transactions, and replacing a partition removes its old files. The merged partitions are
+therefore written aside first, and a marker says so. A run that stops while publishing them is completed by
+the next one, and a delivery that has a marker is never merged again. One job at a time may write a table.
+"""
+
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripflow.sources import files
+from tripflow.sources.tables import Table
+
+# Takes the stored rows of the touched partitions and the delivery; returns those partitions' new rows.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that are used several times; what a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def touched_rows(table: Table, changes: DataFrame) -> DataFrame:
+    """The stored rows of the partitions that occur in `changes`; other partitions are not read."""
+    touched = [row[0] for row in changes.select(table.partition).distinct().collect()]
+    return table.read().where(F.col(table.partition).isin(touched))
+
+
+def merge(table: Table, changes: DataFrame, combine: Combine, delivery: str | None = None) -> None:
+    """Merge `changes` into the table; the first delivery to an empty table is stored as it is.
+
+    `combine` must return at least one row for each touched partition. Name the `delivery` unless combining
+    the same changes twice is harmless.
+    """
+    spark = table.spark
+    staging, markers = f"{table.folder}/staging", f"{table.folder}/deliveries"
+    delivery = quote(delivery or uuid.uuid4().hex, safe="")
+
+    def publish(name: str) -> None:
+        table.overwrite_partitions(spark.read.parquet(staging))
+        files.touch(spark, f"{markers}/published-{name}")
+
+    recorded = [marker.split("-", 1) for marker in files.children(spark, markers)]
+    loading, staged, published = (
+        {name for state, name in recorded if state == wanted} for wanted in ("loading", "staged", "published")
+    )
+    for interrupted in staged - published:
+        publish(interrupted)
+
+    if delivery in staged | published:
+        return
+    if not (staged or published) and (loading or not table.is_written()):
+        files.touch(spark, f"{markers}/loading-{delivery}")
+        table.overwrite(changes)
+        files.touch(spark, f"{markers}/published-{delivery}")
+        return
+    with cached(changes):
+        combine(touched_rows(table, changes), changes).write.mode("overwrite").parquet(staging)
+    files.touch(spark, f"{markers}/staged-{delivery}")
+    publish(delivery)
+
+
+def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
+    """Insert `changes`, replacing stored rows with the same keys. A key must not change its partition."""
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return without_keys_of(stored, new, keys).unionByName(new)
+
+    merge(table, changes, combine)
+
+
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur in `others`; null equals null."""
+    same_keys = [F.col(f"kept.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
+    return rows.alias("kept").join(others.alias("other"), same_keys, "left_anti")

@@ -1,0 +1,67 @@
+"""Running a stream until it has caught up, with its progress stored beside the table that it feeds.
+
+A table and its progress are one unit. A stream that has lost its progress counts batches from zero again,
+and a sink skips the numbers that it has seen; a table that has lost its rows never gets the completed
+batches back. Spark reports neither, so both are checked here before a stream starts.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from tripflow.sources import files
+from tripflow.sources.tables import Table
+
+
+class LostProgressError(RuntimeError):
+    """A table and the progress of its stream no longer belong together."""
+
+    def __init__(self, table: Table):
+        super().__init__(
+            f"The rows of {table.name} in {table.location} do not match its progress in {table.progress}. "
+            "Restore the two together, or reload the table with a full refresh."
+        )
+
+
+def append_stream(stream: DataFrame, table: Table) -> None:
+    """Append the stream's new rows to the table, each exactly once."""
+    sink_log = f"{table.location}/_spark_metadata"
+    written_by_batch_job = table.is_written() and not files.exists(table.spark, sink_log)
+    if written_by_batch_job or not last_batch(table) <= _last_entry(table, sink_log) <= _last_started(table):
+        raise LostProgressError(table)
+    table.declare(stream.schema)
+    _catching_up(stream, table).format("parquet").toTable(table.name).awaitTermination()
+    table.spark.catalog.refreshTable(table.name)
+
+
+def process_batches(
+    stream: DataFrame, table: Table, process: Callable[[DataFrame, int], None], output_mode: str = "append"
+) -> None:
+    """Hand each new batch and its number to `process`, which gets the last one again after a crash."""
+    _catching_up(stream, table).outputMode(output_mode).foreachBatch(process).start().awaitTermination()
+
+
+def require_progress(table: Table) -> None:
+    """Check a table that only `process_batches` fills: rows need progress, and progress needs rows."""
+    consistent = _last_started(table) >= 0 if table.is_written() else last_batch(table) < 0
+    if not consistent:
+        raise LostProgressError(table)
+
+
+def last_batch(table: Table) -> int:
+    """The number of the last batch that the table's stream completed; -1 before the first."""
+    return _last_entry(table, f"{table.progress}/commits")
+
+
+def _last_started(table: Table) -> int:
+    return _last_entry(table, f"{table.progress}/offsets")
+
+
+def _last_entry(table: Table, log: str) -> int:
+    entries = (name.removesuffix(".compact") for name in files.children(table.spark, log))
+    return max((int(entry) for entry in entries if entry.isdigit()), default=-1)
+
+
+def _catching_up(stream: DataFrame, table: Table) -> DataStreamWriter:
+    return stream.writeStream.option("checkpointLocation", table.progress).trigger(availableNow=True)
