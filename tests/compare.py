@@ -4,9 +4,12 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tripflow.queries.crosscheck import with_shared_views
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each table in the folder."""
@@ -39,6 +42,16 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, margin: float
     assert_same_rows(rows_of(actual), rows_of(expected), margin)
 
 
+def shared_view(data_dir: str, view: str) -> pd.DataFrame:
+    """One of the shared DuckDB views, such as `valid_trips`, for a brute-force check in pandas."""
+    return connect(data_dir).sql(with_shared_views(f"SELECT * FROM {view}")).df()
+
+
+def to_pandas(result: DataFrame) -> pd.DataFrame:
+    """The result in pandas, with times as zoneless UTC."""
+    return pd.DataFrame(rows_of(result), columns=result.columns)
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else str(f.type)) for f in table.schema]
 

@@ -11,8 +11,8 @@ from tripflow.operators.metrics import sort_by_weekday
 from tripflow.plans import inspection, layers
 from tripflow.queries import all_queries
 from tripflow.session import build_session
+from tripflow.sources.sinks import LostProgressError
 from tripflow.sources.tables import MissingTableError
-from tripflow.streaming.sinks import LostProgressError
 from tripflow.targets import ConfigError, Target, load_targets, select_target
 
 _LOADS = {"update": layers.update, "full-refresh": layers.full_refresh, "rebuild": layers.rebuild}

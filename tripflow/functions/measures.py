@@ -18,6 +18,11 @@ def speed_mph(miles: Column | str, minutes: Column | str) -> Column:
     return F.try_divide(miles, minutes) * 60
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """`value` brought into the range from `low` to `high`."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def is_finite(value: Column | str) -> Column:
     """False for the infinities and for NaN, which Spark orders above infinity."""
     return F.abs(value) < math.inf

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 from tripflow.schemas import DROPOFF, MINUTES, PICKUP
 
+# Beyond these limits a trip is still valid, but its meter is suspect.
+MIN_PLAUSIBLE_MPH = 1
+MAX_PLAUSIBLE_MPH = 80
+MAX_PLAUSIBLE_MINUTES = 180
+
 
 def quality_rules() -> dict[str, Column]:
     """The conditions that a valid trip meets, by name. Null fails a rule; NaN counts as positive."""

@@ -10,6 +10,8 @@ from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType,
 
 UTC = "UTC"
 
+# Microseconds in a second, and seconds in the longer units.
+MICROS = 1_000_000
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR

@@ -10,12 +10,15 @@ from tripflow.operators.cleaning import keep_finite
 from tripflow.schemas import MINUTES
 from tripflow.sources.scratch import materialize
 
+FACTORS = ("fare", "duration", "distance", "route")
+
 # Centres say little about trips within an area or to the next, so this much is added to both distances.
 _AREA_MILES = 1.0
 # The 10th and 90th percentiles of a normal distribution lie this many standard deviations apart.
 _DEVIATIONS_P10_TO_P90 = 2.563
 # Differences of a few percent are never remarkable, however uniform the trips are.
 _MIN_SPREAD = 0.05
+_BINS_PER_LOG_UNIT = 200
 _HOURS_PER_PERIOD = 4
 
 
@@ -27,42 +30,45 @@ def score_anomalies(trips: DataFrame, areas: DataFrame) -> DataFrame:
     common that is at the time of day. Each is put in robust standard deviations; the score is their norm.
     """
     trips = keep_finite(trips)
-    located = with_straight_miles(fit_duration_model(trips, areas).predict(trips), areas)
-    gaps = {
-        "fare": fit_tariff(trips).log_ratio(),
-        "duration": F.log(MINUTES) - F.log("predicted_minutes"),
-        "distance": F.log(F.col("trip_distance") + _AREA_MILES) - F.log(F.col("straight_miles") + _AREA_MILES),
-        "route": F.col("route_surprise"),
-    }
-    pattern = ["pattern_origin", "pattern_period", "pattern_destination"]
-    rows = _with_pattern(located, areas).join(_route_surprises(trips, areas), pattern, "left")
-
-    deciles = rows.agg(*(F.percentile_approx(gap, [0.1, 0.5, 0.9], 1000) for gap in gaps.values())).first()
+    rows = _with_gaps(trips, areas)
+    scales = _robust_scales(rows)
     deviations = {}
-    for (name, gap), found in zip(gaps.items(), deciles, strict=True):
-        low, middle, high = found or (0.0, 0.0, 0.0)
-        distance = gap - middle
-        if name == "route":
-            distance = F.greatest(distance, F.lit(0.0))
-        deviations[name] = F.zeroifnull(F.abs(distance) / max((high - low) / _DEVIATIONS_P10_TO_P90, _MIN_SPREAD))
+    for factor in FACTORS:
+        middle, spread = scales.get(factor, (0.0, _MIN_SPREAD))
+        excess = (F.col(factor) - middle) / spread
+        # A route can only be suspiciously rare; the other factors count in both directions.
+        deviations[factor] = F.greatest(excess if factor == "route" else F.abs(excess), F.lit(0.0))
 
-    largest = F.greatest(*(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in deviations.items()))
-    score = F.sqrt(sum(size * size for size in deviations.values()))
-    return rows.select(*trips.columns, score.alias("anomaly_score"), largest["name"].alias("main_factor"))
+    score = F.sqrt(sum(F.col(factor) * F.col(factor) for factor in FACTORS))
+    main_factor = F.coalesce(*(F.when(F.col(factor) == F.greatest(*FACTORS), factor) for factor in FACTORS))
+    return rows.withColumns(deviations).select(
+        *trips.columns, score.alias("anomaly_score"), main_factor.alias("main_factor")
+    )
 
 
-def _with_pattern(trips: DataFrame, areas: DataFrame) -> DataFrame:
-    return with_districts(trips, areas).withColumns(
-        {
-            "pattern_origin": F.col("pickup_district"),
-            "pattern_period": F.floor(F.col("pickup_hour") / _HOURS_PER_PERIOD),
-            "pattern_destination": F.col("dropoff_district"),
-        }
-    )
+def _with_gaps(trips: DataFrame, areas: DataFrame) -> DataFrame:
+    """Add one column per factor: the logarithm of what was seen over what was expected, or null if unknown."""
+    pattern = ["pickup_district", "period", "dropoff_district"]
+    located = with_districts(trips, areas).withColumn("period", F.floor(F.col("pickup_hour") / _HOURS_PER_PERIOD))
+    rarity = F.log(F.sum("count").over(Window.partitionBy("pickup_district")) / F.col("count"))
+    rarities = materialize(located.groupBy(pattern).count().select(*pattern, rarity.alias("route")))
+    gaps = {
+        "fare": fit_tariff(trips).log_ratio(),
+        "duration": F.log(F.col(MINUTES) / fit_duration_model(trips, areas).minutes()),
+        "distance": F.log((F.col("trip_distance") + _AREA_MILES) / (F.col("straight_miles") + _AREA_MILES)),
+    }
+    return with_straight_miles(located, areas).join(rarities, pattern, "left").withColumns(gaps)
 
 
-def _route_surprises(trips: DataFrame, areas: DataFrame) -> DataFrame:
-    """Minus the logarithm of the share of a district's trips that go to each district in each period of the day."""
-    counts = _with_pattern(trips, areas).groupBy("pattern_origin", "pattern_period", "pattern_destination").count().dropna()
-    surprise = F.log(F.sum("count").over(Window.partitionBy("pattern_origin")) / F.col("count"))
-    return materialize(counts.withColumn("route_surprise", surprise).drop("count"))
+def _robust_scales(rows: DataFrame) -> dict[str, tuple[float, float]]:
+    """Each factor's median and spread, from a histogram of a few thousand bins."""
+    bins = (
+        rows.select(F.posexplode(F.array(*FACTORS)).alias("factor", "gap"))
+        .groupBy("factor", (F.rint(F.col("gap") * _BINS_PER_LOG_UNIT) / _BINS_PER_LOG_UNIT).alias("gap"))
+        .count()
+    )
+    deciles = bins.groupBy("factor").agg(F.percentile("gap", [0.1, 0.5, 0.9], F.col("count")).alias("found")).dropna()
+    return {
+        FACTORS[position]: (middle, max((high - low) / _DEVIATIONS_P10_TO_P90, _MIN_SPREAD))
+        for position, (low, middle, high) in deciles.collect()
+    }

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.cleaning import keep_finite
 from tripflow.schemas import MINUTES
-from tripflow.sources.merging import cached
-from tripflow.sources.scratch import materialize
+from tripflow.sources.scratch import cached, materialize
 
 # Trips are clustered as cells of a grid with this many steps per standard deviation.
 _CELLS_PER_DEVIATION = 16

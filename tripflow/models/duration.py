@@ -1,24 +1,27 @@
 """Predicting a trip's duration from what is known at pickup."""
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.models.tariff import keep_plausible
+from tripflow.functions.measures import clamp
 from tripflow.operators.areas import with_districts
+from tripflow.operators.cleaning import keep_plausible
 from tripflow.schemas import MINUTES, WEEKDAY
 from tripflow.sources.scratch import materialize
 
 # Minutes per mile to assume when there is nothing to learn from.
 DEFAULT_PACE = 5.0
 
-_CATEGORIES = ("hour", "weekday", "pickup_district", "dropoff_district")
-_NUMBERS = ("log_miles", "log_miles_squared")
+_CATEGORIES = ("pickup_hour", WEEKDAY, "pickup_district", "dropoff_district")
+_UNKNOWN = "(unknown)"
 _MILES_RANGE = (0.05, 50.0)
 _MINUTES_RANGE = (1 / 60, 24 * 60.0)
 _BANDS_PER_LOG_UNIT = 4
@@ -26,64 +29,71 @@ _BANDS_PER_LOG_UNIT = 4
 
 @dataclass(frozen=True)
 class DurationModel:
-    """A ridge regression of the logarithm of minutes per mile on distance, hour, weekday and districts."""
+    """The logarithm of minutes per mile: a curve in distance, plus effects of hour, weekday and districts.
 
-    areas: DataFrame
-    regression: PipelineModel | None
+    It is plain numbers, so applying it is an ordinary Spark expression.
+    """
+
+    intercept: float
+    slopes: Mapping[str, float]
+    effects: Mapping[str, Mapping[str, float]]
 
-    def predict(self, trips: DataFrame) -> DataFrame:
-        """Add `predicted_minutes`, always finite and positive. Unknown areas simply contribute nothing."""
-        featured = _with_features(trips, self.areas)
-        if self.regression is None:
-            scored = featured.withColumn("prediction", F.lit(math.log(DEFAULT_PACE)))
-        else:
-            scored = self.regression.transform(featured)
-        minutes = _clamp(F.col("trip_distance") * F.exp("prediction"), *_MINUTES_RANGE)
-        return scored.select(*trips.columns, minutes.alias("predicted_minutes"))
+    def minutes(self) -> Column:
+        """The prediction for trips that have their districts: finite and positive, also for unseen values."""
+        numbers = _numbers()
+        log_pace = sum((slope * numbers[name] for name, slope in self.slopes.items()), F.lit(self.intercept))
+        for category, by_level in self.effects.items():
+            lookup = F.create_map(*(F.lit(item) for item in chain(*by_level.items())))
+            log_pace += F.zeroifnull(F.try_element_at(lookup, _level(category)))
+        return clamp(F.col("trip_distance") * F.exp(log_pace), *_MINUTES_RANGE)
+
+    def predict(self, trips: DataFrame, areas: DataFrame) -> DataFrame:
+        """Add `predicted_minutes`."""
+        return with_districts(trips, areas).select(*trips.columns, self.minutes().alias("predicted_minutes"))
 
 
 def fit_duration_model(trips: DataFrame, areas: DataFrame) -> DurationModel:
-    """Learn from all plausible trips.
+    """Fit a ridge regression to all plausible trips.
 
     Trips that agree in every category and nearly in distance become one weighted row, so the regression
     runs on a table whose size does not depend on the number of trips.
     """
+    numbers = _numbers()
     cells = materialize(
-        _with_features(keep_plausible(trips), areas)
-        .groupBy(*_CATEGORIES, F.floor(F.col("log_miles") * _BANDS_PER_LOG_UNIT).alias("band"))
+        with_districts(keep_plausible(trips), areas)
+        .groupBy(*_CATEGORIES, F.floor(numbers["log_miles"] * _BANDS_PER_LOG_UNIT).alias("band"))
         .agg(
             F.count("*").alias("weight"),
             F.avg(F.log(F.col(MINUTES) / F.col("trip_distance"))).alias("label"),
-            *(F.avg(name).alias(name) for name in _NUMBERS),
+            *(F.avg(value).alias(name) for name, value in numbers.items()),
         )
+        .withColumns({category: _level(category) for category in _CATEGORIES})
     )
     if cells.isEmpty():
-        return DurationModel(areas, None)
+        return DurationModel(math.log(DEFAULT_PACE), {}, {})
+
     indexes, vectors = ([f"{name}_{suffix}" for name in _CATEGORIES] for suffix in ("index", "vector"))
+    # The index that "keep" adds is the one that the encoder leaves out, so every seen level has a coefficient.
     stages = [
-        StringIndexer(inputCols=list(_CATEGORIES), outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        StringIndexer(inputCols=list(_CATEGORIES), outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=vectors),
-        VectorAssembler(inputCols=[*_NUMBERS, *vectors], outputCol="features"),
+        VectorAssembler(inputCols=[*numbers, *vectors], outputCol="features"),
         LinearRegression(weightCol="weight", regParam=1e-3, solver="normal"),
     ]
-    return DurationModel(areas, Pipeline(stages=stages).fit(cells))
-
-
-def _with_features(trips: DataFrame, areas: DataFrame) -> DataFrame:
-    log_miles = F.log(_clamp(F.col("trip_distance"), *_MILES_RANGE))
-    return (
-        with_districts(trips, areas)
-        .withColumns({name: F.concat(F.lit("in "), F.coalesce(name, F.lit("none"))) for name in _CATEGORIES[2:]})
-        .withColumns(
-            {
-                "hour": F.col("pickup_hour").cast("string"),
-                "weekday": F.col(WEEKDAY).cast("string"),
-                "log_miles": log_miles,
-                "log_miles_squared": log_miles * log_miles,
-            }
-        )
-    )
+    indexer, *_, regression = Pipeline(stages=stages).fit(cells).stages
+    coefficients = iter(regression.coefficients.toArray().tolist())
+    slopes = {name: next(coefficients) for name in numbers}
+    effects = {
+        category: {level: next(coefficients) for level in levels}
+        for category, levels in zip(_CATEGORIES, indexer.labelsArray, strict=True)
+    }
+    return DurationModel(regression.intercept, slopes, effects)
+
+
+def _numbers() -> dict[str, Column]:
+    log_miles = F.log(clamp(F.col("trip_distance"), *_MILES_RANGE))
+    return {"log_miles": log_miles, "log_miles_squared": log_miles * log_miles}
 
 
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+def _level(category: str) -> Column:
+    return F.coalesce(F.nullif(F.col(category).cast("string"), F.lit("")), F.lit(_UNKNOWN))

@@ -7,9 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.models.tariff import MIN_PLAUSIBLE_MPH, Tariff, fit_tariff
+from tripflow.functions.measures import clamp
+from tripflow.functions.rules import MAX_PLAUSIBLE_MINUTES, MAX_PLAUSIBLE_MPH, MIN_PLAUSIBLE_MPH
+from tripflow.models.tariff import Tariff, fit_tariff
 from tripflow.operators.versions import effective_changes
-from tripflow.reports.faults import MAX_PLAUSIBLE_MINUTES, MAX_PLAUSIBLE_MPH
 from tripflow.schemas import MINUTES, SPEED
 from tripflow.sources.scratch import materialize
 
@@ -58,7 +59,7 @@ def fit_risk_model(labelled: DataFrame) -> RiskModel:
 
 def _signs(tariff: Tariff) -> list[Column]:
     def graded(log_ratio: Column) -> Column:
-        return F.floor(F.least(F.greatest(log_ratio, F.lit(0.0)), F.lit(1.0)) * _STEPS_PER_LOG_UNIT) / _STEPS_PER_LOG_UNIT
+        return F.floor(clamp(log_ratio, 0.0, 1.0) * _STEPS_PER_LOG_UNIT) / _STEPS_PER_LOG_UNIT
 
     flags = [
         F.col("fare_amount") % FARE_STEP != 0,

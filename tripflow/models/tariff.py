@@ -5,12 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.rules import MAX_PLAUSIBLE_MINUTES
 from tripflow.functions.times import month_start
-from tripflow.operators.cleaning import keep_finite
-from tripflow.reports.faults import MAX_PLAUSIBLE_MINUTES, MAX_PLAUSIBLE_MPH
-from tripflow.schemas import MINUTES, PICKUP, SPEED
-
-MIN_PLAUSIBLE_MPH = 1
+from tripflow.operators.cleaning import keep_finite, keep_plausible
+from tripflow.schemas import MINUTES, PICKUP
 
 # Distance and duration count as collinear when their squared correlation is this close to 1.
 _COLLINEAR = 1e-12
@@ -30,13 +28,6 @@ class Tariff:
         return F.log("fare_amount") - F.log(F.greatest(expected, F.lit(0.01)))
 
 
-def keep_plausible(trips: DataFrame) -> DataFrame:
-    """The trips that are safe to learn from: no meter left running, no stuck or slipped odometer."""
-    return keep_finite(trips).where(
-        (F.col(MINUTES) <= MAX_PLAUSIBLE_MINUTES) & F.col(SPEED).between(MIN_PLAUSIBLE_MPH, MAX_PLAUSIBLE_MPH)
-    )
-
-
 def fit_prices(trips: DataFrame, *keys: Column | str) -> DataFrame:
     """Least-squares prices and their `rmse` per key; null where no single set of prices is best.
 

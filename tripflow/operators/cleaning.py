@@ -1,11 +1,13 @@
 """From raw rows to cleaned trips. Every step works row by row, on a batch or a stream, without a shuffle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tripflow.functions.measures import is_finite, minutes_between, speed_mph
-from tripflow.functions.rules import passes_rules
+from tripflow.functions.rules import MAX_PLAUSIBLE_MINUTES, MAX_PLAUSIBLE_MPH, MIN_PLAUSIBLE_MPH, passes_rules
 from tripflow.functions.times import UTC, day_of_week, hour_of_day, to_instant
 from tripflow.functions.zips import clean_zip
 from tripflow.schemas import DROPOFF, MINUTES, PICKUP, ROUTE, SILVER_SCHEMA, SPEED
@@ -13,17 +15,10 @@ from tripflow.schemas import DROPOFF, MINUTES, PICKUP, ROUTE, SILVER_SCHEMA, SPE
 
 def with_parsed_times(rows: DataFrame, pickup: str = PICKUP, dropoff: str = DROPOFF) -> DataFrame:
     """Fill the two standard time columns from typed, zoneless or text columns; unreadable text gives null."""
-    types = {target: rows.schema[source].dataType for target, source in {PICKUP: pickup, DROPOFF: dropoff}.items()}
-    instants = {
-        PICKUP: to_instant(F.col(pickup), types[PICKUP]),
-        DROPOFF: to_instant(F.col(dropoff), types[DROPOFF]),
-    }
-    if not any(isinstance(data_type, StringType) for data_type in types.values()):
-        return rows.withColumns(instants)
-    # Spark copies a projected expression into each filter that uses it, so the quality rules would parse
-    # the same text four more times. It does not look through a generator.
-    parsed = rows.withColumn("_times", F.explode(F.array(F.struct(*(c.alias(n) for n, c in instants.items())))))
-    return parsed.withColumns({name: F.col("_times")[name] for name in instants}).drop("_times")
+    sources = {PICKUP: rows.schema[pickup], DROPOFF: rows.schema[dropoff]}
+    parsed = rows.withColumns({name: to_instant(F.col(field.name), field.dataType) for name, field in sources.items()})
+    from_text = [name for name, field in sources.items() if isinstance(field.dataType, StringType)]
+    return _computed_once(parsed, from_text) if from_text else parsed
 
 
 def with_clean_zips(rows: DataFrame) -> DataFrame:
@@ -71,9 +66,15 @@ def keep_finite(trips: DataFrame) -> DataFrame:
     return trips.where(is_finite("fare_amount") & is_finite("trip_distance"))
 
 
+def keep_plausible(trips: DataFrame) -> DataFrame:
+    """Keep the trips that are safe to learn from: no meter left running, no stuck or slipped odometer."""
+    sane_speed = F.col(SPEED).between(MIN_PLAUSIBLE_MPH, MAX_PLAUSIBLE_MPH)
+    return keep_finite(trips).where(sane_speed & (F.col(MINUTES) <= MAX_PLAUSIBLE_MINUTES))
+
+
 def keep_routed(trips: DataFrame) -> DataFrame:
     """Keep the trips whose two ZIPs are both usable."""
-    return trips.dropna(subset=list(ROUTE))
+    return _computed_once(trips, ROUTE).dropna(subset=list(ROUTE))
 
 
 def valid_trips(raw: DataFrame, zone: str = UTC) -> DataFrame:
@@ -84,3 +85,13 @@ def valid_trips(raw: DataFrame, zone: str = UTC) -> DataFrame:
 def to_silver(raw: DataFrame, zone: str = UTC) -> DataFrame:
     """The valid trips with exactly the columns of the cleaned table."""
     return valid_trips(raw, zone).select(SILVER_SCHEMA.names)
+
+
+def _computed_once(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The same rows, with costly columns shielded from the filters that follow.
+
+    Spark copies a column's expression into each filter that uses it, so the quality rules alone would parse
+    a text time four more times. It does not look through a generator. Other filters still reach the scan.
+    """
+    packed = rows.withColumn("_packed", F.explode(F.array(F.struct(*names))))
+    return packed.withColumns({name: F.col("_packed")[name] for name in names}).drop("_packed")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tripflow.functions.times import DAY, MINUTE, time_slot
 from tripflow.sources.scratch import materialize
 
-# The grids on which intervals meet: cells of 64 seconds, 16 times wider on each further level.
-_FINEST_CELL_BITS = 6
-_BITS_PER_LEVEL = 4
-_CELLS_PER_INTERVAL = 4
+# The grids on which intervals meet: cells of 1,024 seconds, 32 times wider on each further level.
+_FINEST_CELL_BITS = 10
+_BITS_PER_LEVEL = 5
+_CELLS_PER_INTERVAL = 8
 
 
 def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], label: str) -> DataFrame:

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.operators.joins import join_null_safe
 from tripflow.operators.scans import magnitude_block
 
 # Takes a group's size and returns a position in its ascending values, counted from 1.
@@ -46,12 +47,9 @@ def values_at_ranks(
     )
     wanted = histogram.where(F.lit(True).isin(*(holds(rank) for rank in ranks.values())))
 
-    same_block = [F.col(f"counts.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in (*keys, "_block")]
     within_block = Window.partitionBy(*keys, "_block").orderBy(value)
     return (
-        counts.alias("counts")
-        .join(wanted.alias("wanted"), same_block)
-        .select("counts.*", "size", "_before")
+        join_null_safe(counts, wanted.drop("_count"), [*keys, "_block"])
         .withColumn("_before", F.col("_before") + F.sum("_count").over(within_block) - F.col("_count"))
         .groupBy(*keys, "size")
         .agg(*(F.max(F.when(holds(rank), F.col(value))).alias(name) for name, rank in ranks.items()))

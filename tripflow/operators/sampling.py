@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.operators.joins import join_null_safe
+from tripflow.operators.scans import running
 from tripflow.sources.scratch import materialize
 
 _COPIES_PER_CHUNK = 10_000
-_DRAW_BLOCK_BITS = 14
+_DRAWS_PER_BLOCK = 100_000
 
 
 def stored_row_hash(seed: int = 0) -> Column:
@@ -24,44 +26,32 @@ def bernoulli_sample(stored: DataFrame, one_in: int, seed: int = 0) -> DataFrame
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0) -> DataFrame:
     """Draw exactly ceil(n / `one_in`) of each stratum's n rows, and add the `weight` that restores n.
 
-    The sample depends on the rows alone, not on their files or order. The rows with the smallest draws are
-    taken. A histogram of the draws gives each narrow block of them a quota, so no stratum is sorted whole.
+    The sample depends on the rows alone, not on their files or order. It is the rows with the smallest draws.
+    As in Meng (2013), only draws that can be among those are ranked: the margin is ten standard deviations
+    plus a hundred rows, which falls short with a chance below 1e-20.
     """
-    drawn = materialize(_with_draws(rows, seed)).withColumn("_block", F.shiftright("_draw", 64 - _DRAW_BLOCK_BITS))
-
-    blocks = Window.partitionBy(*strata).orderBy("_block")
-    size = F.sum("count").over(blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    wanted = F.ceil(size / one_in)
-    quotas = (
-        drawn.groupBy(*strata, "_block")
-        .count()
-        .withColumns({"_quota": wanted - F.sum("count").over(blocks) + F.col("count"), "weight": size / wanted})
-        .where(F.col("_quota") > 0)
-    )
-
-    same_block = [F.col(f"drawn.{name}").eqNullSafe(F.col(f"quotas.{name}")) for name in (*strata, "_block")]
-    place = F.row_number().over(Window.partitionBy(*strata, "_block").orderBy("_draw", *rows.columns))
-    return (
-        drawn.alias("drawn")
-        .join(materialize(quotas).alias("quotas"), same_block)
-        .select("drawn.*", "_quota", "weight")
-        .withColumn("_place", place)
-        .where(F.col("_place") <= F.col("_quota"))
-        .select(*rows.columns, "weight")
-    )
+    sizes = materialize(rows.groupBy(*strata).agg(F.count("*").alias("_size")))
+    wanted = F.ceil(F.col("_size") / one_in)
+    expected_place = F.col("_draw") * F.col("_size")
+    drawn = join_null_safe(_with_draws(rows, seed), sizes, strata)
+    candidates = materialize(drawn.where(expected_place <= wanted + 10 * F.sqrt(wanted) + 100))
+    block = F.floor(expected_place / _DRAWS_PER_BLOCK)
+    ranked = running(candidates, strata, ["_draw", *rows.columns], block, {"_place": (F.sum, F.lit(1))})
+    return ranked.where(F.col("_place") <= wanted).select(*rows.columns, (F.col("_size") / wanted).alias("weight"))
 
 
 def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
-    """Give every row a draw. Copies are numbered first, or they would be taken all together or not at all."""
+    """Give every row a draw from 0 to 1. Copies are numbered first, or they would all be taken or all be left."""
     copies = F.col("_copies")
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     chunks = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
     # A row with very many copies is spread over the cluster before it is expanded again.
     spread = chunks.where(copies > _COPIES_PER_CHUNK).repartition(*rows.columns, "_first")
     numbers = F.sequence("_first", F.least(F.col("_first") + _COPIES_PER_CHUNK - 1, copies))
+    draw = F.xxhash64(F.lit(seed), "_copy", *rows.columns) / 2.0**64 + 0.5
     return (
         chunks.where(copies <= _COPIES_PER_CHUNK)
         .unionByName(spread)
         .withColumn("_copy", F.explode(numbers))
-        .select(*rows.columns, F.xxhash64(F.lit(seed), "_copy", *rows.columns).alias("_draw"))
+        .select(*rows.columns, draw.alias("_draw"))
     )

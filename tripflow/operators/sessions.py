@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import time_slot
+from tripflow.functions.times import MICROS, time_slot
 
 
 def sessionize(
@@ -22,7 +22,7 @@ def sessionize(
 
     in_order = Window.partitionBy(*keys).orderBy("_period")
     ended = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.unix_micros(start) - F.unix_micros(ended) > gap_seconds * 1_000_000
+    opens = F.unix_micros(start) - F.unix_micros(ended) > gap_seconds * MICROS
     return (
         periods.withColumn("_opens", opens)
         .withColumn("_session", F.count_if("_opens").over(in_order))

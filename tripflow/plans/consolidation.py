@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.times import calendar_date
 from tripflow.operators.cleaning import to_silver
 from tripflow.schemas import DROPOFF, PICKUP
-from tripflow.sources.merging import merge
+from tripflow.operators.merging import merge
 from tripflow.sources.scratch import materialize
 from tripflow.sources.tables import Store, Table
 

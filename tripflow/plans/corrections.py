@@ -4,44 +4,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import HOUR, time_slot
+from tripflow.operators import versions
 from tripflow.operators.cleaning import valid_trips
 from tripflow.operators.scans import running
-from tripflow.operators.versions import (
-    CHANGE_COLUMNS,
-    CHANGE_ORDER,
-    DELETE,
-    IDS_PER_BLOCK,
-    effective_changes,
-    last_changes,
-    latest_deliveries,
-    trip_block,
-)
 from tripflow.schemas import TRIP_COLUMNS, WEEKDAY
-from tripflow.sources.merging import merge
+from tripflow.operators.merging import upsert
 from tripflow.sources.scratch import materialize
 from tripflow.sources.tables import Store, Table
 
+# Of two versions of a trip, the greater in these columns holds. Nulls are lowest, so any correction beats any
+# delivery, and deliveries are decided by their arrival and then by their values.
+_VERSION_ORDER = (*versions.CHANGE_ORDER, "change_type", "received_at", *TRIP_COLUMNS)
+
 
 class TripLedger:
-    """A stored table with one row per trip, to which corrections are applied.
+    """A stored table with one row per trip, into which deliveries and corrections are merged.
 
-    Each row remembers the correction that decided it, and a deleted trip stays as a hidden row. An older
-    or repeated correction therefore changes nothing, in whichever delivery it comes.
+    Each row remembers what decided it, and a deleted trip stays as a hidden row. Deliveries and corrections
+    may therefore come in any order and any number of times. A merge rewrites only the blocks of trip ids that
+    it names; choose `ids_per_block` so that a block fills a few large files, and keep it for the table's life.
     """
 
-    def __init__(self, store: Store, ids_per_block: int = IDS_PER_BLOCK):
+    def __init__(self, store: Store, ids_per_block: int = versions.IDS_PER_BLOCK):
         self.table = store.table("trip_ledger", "The current version of each trip, corrections applied.", "trip_block")
         self._ids_per_block = ids_per_block
 
-    def load(self, raw: DataFrame) -> None:
-        """Start the ledger from the latest delivery of each trip."""
+    def add_deliveries(self, raw: DataFrame) -> None:
+        """Take in rows of the source; the last one received stands for its trip until that is corrected."""
         no_change = {"changed_at": "timestamp", "change_id": "bigint", "change_type": "string"}
-        current = latest_deliveries(raw).withColumns({name: F.lit(None).cast(t) for name, t in no_change.items()})
-        self.table.overwrite(self._as_entries(current, in_source=True))
+        self._merge(raw.withColumns({name: F.lit(None).cast(to) for name, to in no_change.items()}), in_source=True)
 
     def apply(self, corrections: DataFrame) -> None:
-        """Apply updates, inserts and deletes, rewriting only the blocks of trip ids that they name."""
-        merge(self.table, self._as_entries(last_changes(corrections), in_source=False), _keep_newer)
+        """Apply updates, inserts and deletes."""
+        changes = versions.effective_changes(corrections).withColumn("received_at", F.lit(None).cast("timestamp"))
+        self._merge(changes, in_source=False)
 
     def trips(self) -> DataFrame:
         """The trips that exist now, each with its `outcome` and the `last_change_id` behind it."""
@@ -52,17 +48,28 @@ class TripLedger:
             .select("trip_id", *TRIP_COLUMNS, outcome.alias("outcome"), F.col("change_id").alias("last_change_id"))
         )
 
-    def _as_entries(self, rows: DataFrame, in_source: bool) -> DataFrame:
-        block = trip_block(self._ids_per_block).alias("trip_block")
-        return rows.select("trip_id", *CHANGE_COLUMNS, F.lit(in_source).alias("in_source"), block)
+    def _merge(self, rows: DataFrame, in_source: bool) -> None:
+        changes = self._winners(rows.withColumn("in_source", F.lit(in_source)))
+        upsert(self.table, changes, ["trip_id"], lambda stored, new: self._winners(stored.unionByName(new)))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("trip_id")
+            .agg(F.max(F.struct(*_VERSION_ORDER)).alias("winner"), F.bool_or("in_source").alias("in_source"))
+            .select("trip_id", "winner.*", "in_source", versions.trip_block(self._ids_per_block).alias("trip_block"))
+        )
 
 
 def change_history(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     """Every version of each trip and the period in which it held; version 0 is the delivered trip."""
-    changes = effective_changes(corrections).select("trip_id", *CHANGE_ORDER, "change_type", "fare_amount").distinct()
-    numbered = running(changes, ["trip_id"], CHANGE_ORDER, time_slot("changed_at", HOUR), {"version": (F.sum, F.lit(1))})
+    changes = (
+        versions.effective_changes(corrections)
+        .select("trip_id", *versions.CHANGE_ORDER, "change_type", "fare_amount")
+        .distinct()
+    )
+    count = {"version": (F.sum, F.lit(1))}
     corrected = materialize(
-        numbered.select(
+        running(changes, ["trip_id"], versions.CHANGE_ORDER, time_slot("changed_at", HOUR), count).select(
             "trip_id",
             F.col("version").cast("int"),
             "change_id",
@@ -71,7 +78,7 @@ def change_history(raw: DataFrame, corrections: DataFrame) -> DataFrame:
             F.col("changed_at").alias("valid_from"),
         )
     )
-    delivered = latest_deliveries(raw).select(
+    delivered = versions.latest_deliveries(raw).select(
         "trip_id", F.lit(0).alias("version"), F.lit("source").alias("change_type"), "fare_amount"
     )
     ends = corrected.select("trip_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
@@ -91,8 +98,9 @@ def write_change_history(raw: DataFrame, corrections: DataFrame, store: Store) -
 
 def restatement(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     """Valid rides and fares per pickup weekday, before and after the corrections."""
-    delivered = latest_deliveries(raw).select("trip_id", F.struct(*TRIP_COLUMNS).alias("delivered"))
-    corrected = last_changes(corrections).select("trip_id", "change_type", F.struct(*TRIP_COLUMNS).alias("corrected"))
+    trip = F.struct(*TRIP_COLUMNS)
+    delivered = versions.latest_deliveries(raw).select("trip_id", trip.alias("delivered"))
+    corrected = versions.last_changes(corrections).select("trip_id", "change_type", trip.alias("corrected"))
     after = F.when(F.isnull("change_type"), F.col("delivered")).when(_is_live(), F.col("corrected"))
     # A trip that is missing on one side becomes a row of nulls there, which the quality rules drop.
     sides = (
@@ -100,26 +108,16 @@ def restatement(raw: DataFrame, corrections: DataFrame) -> DataFrame:
         .select(F.explode(F.create_map(F.lit("before"), "delivered", F.lit("after"), after)).alias("side", "trip"))
         .select("side", "trip.*")
     )
-    on_side = {side: F.col("side") == side for side in ("before", "after")}
+    fares = {side: F.when(F.col("side") == side, F.col("fare_amount")) for side in ("before", "after")}
     return (
         valid_trips(sides)
         .groupBy(WEEKDAY)
         .agg(
-            *(F.count_if(on).alias(f"rides_{side}") for side, on in on_side.items()),
-            *(F.sum(F.when(on, F.col("fare_amount")).otherwise(0.0)).alias(f"fare_{side}") for side, on in on_side.items()),
+            *(F.count(fare).alias(f"rides_{side}") for side, fare in fares.items()),
+            *(F.zeroifnull(F.sum(fare)).alias(f"fare_{side}") for side, fare in fares.items()),
         )
     )
 
 
 def _is_live() -> Column:
-    return ~F.col("change_type").eqNullSafe(DELETE)
-
-
-def _keep_newer(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    old, new = (F.struct(*(F.col(f"{side}.{name}") for name in CHANGE_COLUMNS)) for side in ("old", "new"))
-    return (
-        stored.alias("old")
-        .join(changes.alias("new"), ["trip_id", "trip_block"], "full")
-        .select("trip_id", F.greatest(old, new).alias("newer"), F.col("old.in_source").eqNullSafe(True).alias("in_source"), "trip_block")
-        .select("trip_id", "newer.*", "in_source", "trip_block")
-    )
+    return ~F.col("change_type").eqNullSafe(versions.DELETE)

@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.cleaning import to_silver, valid_trips
-from tripflow.plans.layers import BRONZE_DESCRIPTION, SILVER_DESCRIPTION
+from tripflow.functions.rules import passes_rules
+from tripflow.operators.cleaning import enrich, to_silver
+from tripflow.schemas import BRONZE_DESCRIPTION, SILVER_DESCRIPTION, SILVER_SCHEMA
 from tripflow.sources.csv_files import loaded_rows, malformed_lines, read_lines, stream_lines
 from tripflow.sources.inputs import FILES_PER_BATCH
-from tripflow.sources.merging import cached
+from tripflow.sources.scratch import cached
+from tripflow.sources.sinks import prepare, process_batches
 from tripflow.sources.tables import Store, Table
-from tripflow.streaming.sinks import process_batches, require_progress
 
 _MALFORMED_DESCRIPTION = "CSV lines that could not be loaded, with the file that they came in."
 
@@ -47,31 +48,36 @@ def ingest_landing_folder(folder: str, store: Store, files_per_batch: int = FILE
         store.table("landed_malformed_lines", _MALFORMED_DESCRIPTION, "batch"),
         store.table("landed_files", "Malformed lines, loaded rows and valid trips of each file.", "batch"),
     )
-    outputs = {
-        tables.bronze: loaded_rows,
-        tables.silver: lambda lines: to_silver(loaded_rows(lines)),
-        tables.malformed: malformed_lines,
-        tables.audit: audit_files,
-    }
-
-    def store_batch(lines: DataFrame, batch: int) -> None:
+
+    def store_batch(lines: DataFrame, number: int) -> None:
+        def of_batch(table: Table) -> DataFrame:
+            return table.read().where(F.col("batch") == number)
+
         with cached(lines):
-            for table, derive in outputs.items():
-                table.overwrite_partition(batch, derive(lines))
+            tables.bronze.overwrite_batch(number, loaded_rows(lines))
+            tables.malformed.overwrite_batch(number, malformed_lines(lines))
+        loaded = of_batch(tables.bronze)
+        tables.silver.overwrite_batch(number, to_silver(loaded))
+        tables.audit.overwrite_batch(number, _audit(loaded, of_batch(tables.malformed)))
 
-    require_progress(tables.bronze)
     lines = stream_lines(store.spark, folder, files_per_batch)
-    for table, derive in outputs.items():
-        table.declare(derive(lines).withColumn("batch", F.lit(0)).schema)
+    loaded, malformed = loaded_rows(lines), malformed_lines(lines)
+    prepare(tables.bronze, loaded)
+    tables.malformed.declare(malformed.schema)
+    tables.silver.declare(SILVER_SCHEMA)
+    tables.audit.declare(_audit(loaded, malformed).schema)
     process_batches(lines, tables.bronze, store_batch)
     return tables
 
 
-def audit_files(lines: DataFrame) -> DataFrame:
-    """Count each file's malformed lines, loaded rows and valid trips."""
-    outcome = F.when(F.col("malformed"), "malformed_lines").otherwise("loaded_rows")
-    outcomes = lines.select("file_name", outcome.alias("outcome")).unionByName(
-        valid_trips(loaded_rows(lines)).select("file_name", F.lit("valid_trips").alias("outcome"))
+def _audit(loaded: DataFrame, malformed: DataFrame) -> DataFrame:
+    verdicts = enrich(loaded).select("file_name", passes_rules().eqNullSafe(True).alias("is_valid"))
+    return (
+        verdicts.unionByName(malformed.select("file_name"), allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            F.count_if(F.isnull("is_valid")).alias("malformed_lines"),
+            F.count("is_valid").alias("loaded_rows"),
+            F.count_if("is_valid").alias("valid_trips"),
+        )
     )
-    counts = (F.count_if(F.col("outcome") == name).alias(name) for name in ("malformed_lines", "loaded_rows", "valid_trips"))
-    return outcomes.groupBy("file_name").agg(*counts)

@@ -13,15 +13,12 @@ from pyspark.sql import SparkSession
 
 from tripflow.operators.cleaning import to_silver
 from tripflow.operators.metrics import weekday_report
+from tripflow.schemas import BRONZE_DESCRIPTION, GOLD_DESCRIPTION, SILVER_DESCRIPTION
 from tripflow.sources import files
+from tripflow.sources.sinks import append_stream, last_batch
 from tripflow.sources.tables import Store, Table
-from tripflow.streaming.sinks import append_stream, last_batch
 from tripflow.targets import Target, select_target
 
-BRONZE_DESCRIPTION = "Trips exactly as the source delivered them."
-SILVER_DESCRIPTION = "Valid trips with parsed times, clean ZIPs, duration, speed, pickup hour and weekday."
-GOLD_DESCRIPTION = "Rides, total fare and mean distance, fare and speed for each day of the week."
-
 _GENERATION = "generation-"
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.rules import failed_rules
 from tripflow.operators.cleaning import enrich, to_silver
-from tripflow.plans.layers import SILVER_DESCRIPTION
+from tripflow.schemas import SILVER_DESCRIPTION
 from tripflow.sources.tables import Store, Table
 
 

@@ -23,7 +23,7 @@ def latest_trip_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per trip, then merge the back office's updates, inserts and deletes into it."""
     ledger = corrections.TripLedger(scratch_store(spark, "ledger"))
-    ledger.load(read(spark, data_dir))
+    ledger.add_deliveries(read(spark, data_dir))
     ledger.apply(read(spark, data_dir, CORRECTIONS))
     return ledger.trips().drop("last_change_id")
 

@@ -16,7 +16,12 @@ def stated_queries(folder: Path = SQL_FOLDER) -> list[str]:
 
 
 def expected_sql(name: str, folder: Path = SQL_FOLDER) -> str:
-    """The statement for one query, complete with the shared views that it uses."""
+    """The complete statement for one query."""
+    return with_shared_views((folder / f"{name}.sql").read_text())
+
+
+def with_shared_views(statement: str) -> str:
+    """`statement` preceded by the definitions of the shared views that it uses."""
     shared = {path.stem: path.read_text() for path in sorted((SQL_FOLDER / "shared").glob("*.sql"))}
     used: dict[str, str] = {}
 
@@ -26,7 +31,6 @@ def expected_sql(name: str, folder: Path = SQL_FOLDER) -> str:
                 include_views_of(definition)
                 used[view] = definition
 
-    statement = (folder / f"{name}.sql").read_text()
     include_views_of(statement)
     views = ",\n".join(f"{view} AS (\n{definition})" for view, definition in used.items())
     return f"WITH {views}\nSELECT * FROM (\n{statement})" if used else statement

@@ -24,8 +24,9 @@ def fare_formula_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_duration_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = PICKUP_CUTOFF) -> DataFrame:
     """Predicted beside true minutes for the trips picked up from the cutoff on."""
     trips, earlier = keep_finite(read_trips(spark, data_dir)), F.col(PICKUP) < cutoff
-    model = duration.fit_duration_model(trips.where(earlier), read_areas(spark, data_dir))
-    return model.predict(trips.where(~earlier)).select(
+    areas = read_areas(spark, data_dir)
+    model = duration.fit_duration_model(trips.where(earlier), areas)
+    return model.predict(trips.where(~earlier), areas).select(
         "trip_id", PICKUP, "trip_distance", F.col(MINUTES).alias("minutes"), "predicted_minutes"
     )
 

@@ -49,7 +49,7 @@ def stream_cab_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that are valid once the stream of corrections has been applied."""
     ledger = TripLedger(scratch_store(spark, "ledger"))
-    ledger.load(read(spark, data_dir))
+    ledger.add_deliveries(read(spark, data_dir))
     histories.apply_corrections(stream(spark, data_dir, CORRECTIONS), ledger)
     return valid_trips(ledger.trips()).select(
         "trip_id", PICKUP, DROPOFF, "trip_distance", "fare_amount", "last_change_id"

@@ -87,7 +87,7 @@ def daily_series(trips: DataFrame, areas: DataFrame) -> DataFrame:
     last_busy_day = F.max(F.when(F.col("rides") > 0, F.col("day"))).over(Window.partitionBy("zip").orderBy("day"))
     return (
         grid.join(daily, ["zip", "pickup_date"], "left")
-        .fillna(0, ["rides", "total_fare"])
+        .withColumns({name: F.zeroifnull(name) for name in ("rides", "total_fare")})
         .withColumn("idle_days", F.col("day") - F.coalesce(last_busy_day, F.lit(-1)))
         .drop("day")
     )

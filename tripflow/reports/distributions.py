@@ -9,7 +9,7 @@ from tripflow.operators.cleaning import keep_finite
 from tripflow.operators.quantiles import percentiles
 from tripflow.schemas import MINUTES, SPEED, WEEKDAY
 from tripflow.sources.literals import small_frame
-from tripflow.sources.merging import cached
+from tripflow.sources.scratch import cached
 
 MEASURES = {"fare": "fare_amount", "distance": "trip_distance", "minutes": MINUTES, "speed": SPEED}
 

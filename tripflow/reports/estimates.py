@@ -13,7 +13,7 @@ from tripflow.sources.tables import Store, Table
 # Sketches of 2^14 entries have a standard error of about 0.8%.
 SKETCH_BITS = 14
 # Quantile ranks are off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+QUANTILE_ACCURACY = 250
 # Sketches of single tasks are first merged in this many groups, so that no task has to read them all.
 MERGE_GROUPS = 256
 
@@ -51,7 +51,8 @@ def frequent_routes(trips: DataFrame, one_in: int = 500) -> DataFrame:
     groups = keep_routed(trips).groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
         F.call_function("approx_top_k_accumulate", _route_text(), counters).alias("sketch"), F.count("*").alias("trips")
     )
-    merged = groups.agg(
+    # Grouping by a constant gives no row for no trips, where a global aggregate would fail on an empty sketch.
+    merged = groups.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("trips").alias("routed_trips"),
     )

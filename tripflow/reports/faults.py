@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.rules import MAX_PLAUSIBLE_MINUTES, MAX_PLAUSIBLE_MPH
 from tripflow.functions.times import epoch_seconds, week_start
 from tripflow.operators.areas import with_straight_miles
 from tripflow.operators.cleaning import keep_finite, keep_routed
@@ -12,8 +13,6 @@ from tripflow.operators.scans import magnitude_block, running
 from tripflow.schemas import DROPOFF, MINUTES, PICKUP, ROUTE, SPEED
 from tripflow.sources.scratch import materialize
 
-MAX_PLAUSIBLE_MPH = 80
-MAX_PLAUSIBLE_MINUTES = 180
 MIN_SHARE_OF_STRAIGHT_LINE = 0.5
 
 

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +45,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     files.make_temporary_folder(spark, folder)
     rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in memory while they are used several times; what a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

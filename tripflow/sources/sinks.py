@@ -42,11 +42,12 @@ def process_batches(
     _catching_up(stream, table).outputMode(output_mode).foreachBatch(process).start().awaitTermination()
 
 
-def require_progress(table: Table) -> None:
-    """Check a table that only `process_batches` fills: rows need progress, and progress needs rows."""
+def prepare(table: Table, rows: DataFrame) -> None:
+    """Declare a table that only `process_batches` fills, once its rows and its progress are seen to agree."""
     consistent = _last_started(table) >= 0 if table.is_written() else last_batch(table) < 0
     if not consistent:
         raise LostProgressError(table)
+    table.declare(rows.schema)
 
 
 def last_batch(table: Table) -> int:

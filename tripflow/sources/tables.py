@@ -6,9 +6,8 @@ new process finds both even when the catalog is the in-memory one, which starts
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructType
 
 from tripflow.schemas import column_types
 from tripflow.sources import files
@@ -88,47 +87,56 @@ class Table:
         return TableSource(self.name).stream(self.spark)
 
     def declare(self, schema: StructType) -> None:
-        """Make the catalog show this table with `schema`, replacing a stale entry of the same name."""
+        """Make the catalog show this table with `schema`, replacing a stale entry of the same name.
+
+        A partition column that `schema` lacks is taken to be a batch number.
+        """
         spark = self.spark
-        schema = StructType(sorted(schema, key=lambda field: field.name == self.partition)).toNullable()
+        columns = StructType([field for field in schema if field.name != self.partition]).toNullable()
+        if self.partition:
+            is_given = self.partition in schema.names
+            columns.add(self.partition, schema[self.partition].dataType if is_given else LongType())
         files.make_folder(spark, self.location)
-        if not (self._is_attached() and column_types(spark.table(self.name).schema) == column_types(schema)):
-            partitioning = f"PARTITIONED BY ({self.partition})" if self.partition else ""
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.store.schema} LOCATION {self._quoted(self.store.root)}")
-            spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-            spark.sql(
-                f"CREATE TABLE {self.name} ({schema.toDDL()}) USING parquet {partitioning} "
-                f"LOCATION {self._quoted(self.location)} COMMENT {_literal(self.description)}"
-            )
+        if not (self._is_attached() and column_types(spark.table(self.name).schema) == column_types(columns)):
+            self._create(columns)
         if self.partition:
             spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
         spark.catalog.refreshTable(self.name)
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """`rows` arranged for writing: each partition gathered into few tasks, and a large one split."""
+        return rows.hint("rebalance", self.partition)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.location)
-        self.declare(rows.schema)
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave the files of the others untouched."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
-        self.declare(rows.schema)
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
-    def overwrite_partition(self, value: int, rows: DataFrame) -> None:
-        """Make `rows`, which lack the partition column, the content of one partition."""
-        rows.write.mode("overwrite").parquet(f"{self.location}/{self.partition}={value}")
-        self.declare(rows.withColumn(self.partition, F.lit(value)).schema)
+    def overwrite_batch(self, number: int, rows: DataFrame) -> None:
+        """Make `rows` the content of one partition of a table that is partitioned by batch number."""
+        rows.write.mode("overwrite").parquet(f"{self.location}/{self.partition}={number}")
+        self.declare(rows.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._writer(rows).mode("append").parquet(self.location)
+        self._write(rows, "append")
+
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        rows.write.options(**options).parquet(self.location, mode, self.partition)
         self.declare(rows.schema)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if not self.partition:
-            return rows.write
-        # Rebalancing gathers each partition into few files and splits a large one among several tasks.
-        return rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+    def _create(self, columns: StructType) -> None:
+        root, location = (_literal(files.qualified(self.spark, path)) for path in (self.store.root, self.location))
+        partitioning = f"PARTITIONED BY ({self.partition})" if self.partition else ""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.store.schema} LOCATION {root}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({columns.toDDL()}) USING parquet {partitioning} "
+            f"LOCATION {location} COMMENT {_literal(self.description)}"
+        )
 
     def _is_attached(self) -> bool:
         if not self.spark.catalog.tableExists(self.name):
@@ -144,9 +152,6 @@ class Table:
             raise MissingTableError(f"{self.name} has not been written yet; nothing is in {self.location}.")
         self.declare(self.spark.read.parquet(self.location).schema)
 
-    def _quoted(self, path: str) -> str:
-        return _literal(files.qualified(self.spark, path))
-
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

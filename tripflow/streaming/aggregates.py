@@ -15,11 +15,10 @@ from tripflow.functions.times import month_start
 from tripflow.operators.areas import with_area
 from tripflow.operators.cleaning import enrich, valid_trips
 from tripflow.operators.metrics import weekday_report
-from tripflow.plans.layers import GOLD_DESCRIPTION
-from tripflow.schemas import DROPOFF, MINUTES, PICKUP
-from tripflow.sources.merging import upsert
+from tripflow.schemas import DROPOFF, GOLD_DESCRIPTION, MINUTES, PICKUP
+from tripflow.operators.merging import upsert
+from tripflow.sources.sinks import prepare, process_batches
 from tripflow.sources.tables import Store, Table
-from tripflow.streaming.sinks import process_batches, require_progress
 
 ALERT_MIN_REJECTED = 3
 ALERT_ONE_IN = 10
@@ -30,8 +29,7 @@ def update_weekday_report(raw: DataFrame, store: Store) -> DataFrame:
     """Keep the weekday report current from new rows alone; the state holds unrounded sums and counts."""
     table = store.table("live_weekday_metrics", GOLD_DESCRIPTION)
     report = weekday_report(valid_trips(raw))
-    require_progress(table)
-    table.declare(report.schema)
+    prepare(table, report)
     process_batches(report, table, lambda rows, _: table.overwrite(rows), "complete")
     return table.read()
 
@@ -97,7 +95,6 @@ def _mirror_windows(windows: DataFrame, table: Table, keys: Sequence[str]) -> Da
 def _mirror(aggregate: DataFrame, table: Table, keys: Sequence[str], partition: Column) -> DataFrame:
     """Write the rows that each batch changes over their stored versions, which a repeated batch may do again."""
     changes = aggregate.withColumn(table.partition, partition)
-    require_progress(table)
-    table.declare(changes.schema)
+    prepare(table, changes)
     process_batches(changes, table, lambda rows, _: upsert(table, rows, keys), "update")
     return table.read().drop(table.partition)

@@ -1,21 +1,21 @@
 """Streaming jobs that must remember something about every trip, for ever.
 
 A state store cannot hold that much, and it sends all rows of a key to one task. These jobs use their stored
-table as the memory instead: each batch is reduced, then meets only the partitions that it can affect.
+table as the memory instead: each batch is reduced, then meets only the part of the table that it can affect.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import DAY, HOUR, MINUTE, epoch_seconds, week_start
+from tripflow.functions.times import DAY, HOUR, MICROS, MINUTE, epoch_seconds, time_slot, week_start
 from tripflow.operators.cleaning import valid_trips
 from tripflow.operators.sessions import sessionize
 from tripflow.operators.versions import IDS_PER_BLOCK, effective_changes, trip_block
 from tripflow.plans.corrections import TripLedger
 from tripflow.schemas import PICKUP, TRIP_COLUMNS
-from tripflow.sources.merging import cached, merge, touched_rows, without_keys_of
+from tripflow.operators.merging import append_missing, upsert
+from tripflow.sources.sinks import prepare, process_batches
 from tripflow.sources.tables import Store
-from tripflow.streaming.sinks import process_batches, require_progress
 
 SESSION_GAP_SECONDS = 90 * MINUTE
 
@@ -29,21 +29,11 @@ def drop_redeliveries(raw: DataFrame, store: Store, ids_per_block: int = IDS_PER
 
     Copies agree in the trip id and the six trip columns. A repeated batch finds its rows stored already.
     """
-    identity = ["trip_id", *TRIP_COLUMNS]
     table = store.table("first_deliveries", "Raw trips without redelivered copies.", "trip_block")
-    deliveries = raw.select(*identity, trip_block(ids_per_block).alias("trip_block"))
-
-    def append_unseen(batch: DataFrame, _: int) -> None:
-        if not table.is_written():
-            table.append(batch.distinct())
-            return
-        with cached(batch.distinct()) as arrived:
-            table.append(without_keys_of(arrived, touched_rows(table, arrived), identity))
-
-    require_progress(table)
-    table.declare(deliveries.schema)
-    process_batches(deliveries, table, append_unseen)
-    return table.read().select(identity)
+    deliveries = raw.select("trip_id", *TRIP_COLUMNS, trip_block(ids_per_block).alias("trip_block"))
+    prepare(table, deliveries)
+    process_batches(deliveries, table, lambda batch, _: append_missing(table, batch))
+    return table.read().drop("trip_block")
 
 
 def update_cab_sessions(raw: DataFrame, store: Store, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -53,6 +43,7 @@ def update_cab_sessions(raw: DataFrame, store: Store, gap_seconds: int = SESSION
     The result joins the pieces again.
     """
     table = store.table("cab_sessions", "Each cab's spells of activity, cut at the start of each week.", "week")
+    cab_week = ("cab_id", "week")
     spans = (
         valid_trips(raw)
         .dropna(subset="cab_id")
@@ -69,20 +60,19 @@ def update_cab_sessions(raw: DataFrame, store: Store, gap_seconds: int = SESSION
     def sessions(rows: DataFrame, *keys: str) -> DataFrame:
         return sessionize(rows, keys, "first_pickup", "last_pickup", gap_seconds, ["trips", "total_fare"])
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return sessions(stored.unionByName(new), "cab_id", "week")
+    def join_sessions(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return sessions(stored.unionByName(new), *cab_week)
 
     def merge_batch(batch: DataFrame, number: int) -> None:
-        merge(table, sessions(batch, "cab_id", "week"), combine, f"batch{number}")
+        upsert(table, sessions(batch, *cab_week), cab_week, join_sessions, delivery=f"batch{number}")
 
-    require_progress(table)
-    table.declare(spans.schema)
+    prepare(table, spans)
     process_batches(spans, table, merge_batch)
     return sessions(table.read(), "cab_id")
 
 
 def apply_corrections(corrections: DataFrame, ledger: TripLedger) -> None:
-    """Apply each new delivery of corrections to a loaded ledger. Repeating any of them changes nothing."""
+    """Apply each new delivery of corrections to the ledger. Repeating any of them changes nothing."""
     process_batches(corrections, ledger.table, lambda batch, _: ledger.apply(batch))
 
 
@@ -93,36 +83,38 @@ def match_corrections(raw: DataFrame, corrections: DataFrame, store: Store) -> D
     """
     arrivals = store.table("match_arrivals", "Deliveries and corrections in the order of their arrival.", "batch")
     matches = store.table("matched_corrections", "Corrections beside the deliveries that they follow.", "batch")
-    events = raw.select("trip_id", F.col("received_at").alias("at"), "fare_amount").unionByName(
-        effective_changes(corrections).select(
-            "trip_id", F.col("changed_at").alias("at"), "fare_amount", "change_id", "change_type"
-        ),
-        allowMissingColumns=True,
+    deliveries = raw.select("trip_id", F.col("received_at").alias("at"), "fare_amount")
+    changes = effective_changes(corrections).select(
+        "trip_id", F.col("changed_at").alias("at"), "fare_amount", "change_id", "change_type"
     )
+    events = deliveries.unionByName(changes, allowMissingColumns=True)
 
     def match_batch(batch: DataFrame, number: int) -> None:
-        arrivals.overwrite_partition(number, batch)
+        arrivals.overwrite_batch(number, batch)
         stored = arrivals.read()
         new = stored.where(F.col("batch") == number)
-        # Both sides arrive roughly in time order, so the bounds let Parquet skip most of the earlier files.
-        reach = F.make_dt_interval(secs=F.lit(max(MATCH_SECONDS_BEFORE, MATCH_SECONDS_AFTER) + HOUR))
-        earliest = new.agg(F.unix_micros(F.min("at") - reach)).first()[0]
-        old = stored.where((F.col("batch") < number) & (F.col("at") >= F.timestamp_micros(F.lit(earliest))))
-        matches.overwrite_partition(number, _pairs(new, new.unionByName(old)).unionByName(_pairs(old, new)))
-
-    require_progress(arrivals)
-    matches.declare(_pairs(events, events).withColumn("batch", F.lit(0)).schema)
+        # Both sides arrive roughly in time order, so this bound lets Parquet skip most of the earlier files.
+        reach = max(MATCH_SECONDS_BEFORE, MATCH_SECONDS_AFTER)
+        earliest = new.agg(F.unix_seconds(F.min("at")) - reach).first()[0]
+        old = stored.where((F.col("batch") < number) & (F.col("at") >= F.timestamp_seconds(F.lit(earliest))))
+        matches.overwrite_batch(number, _pairs(new, new.unionByName(old)).unionByName(_pairs(old, new)))
+
+    prepare(arrivals, events)
+    matches.declare(_pairs(events, events).schema)
     process_batches(events, arrivals, match_batch)
     return matches.read().drop("batch")
 
 
-def _pairs(deliveries: DataFrame, corrections: DataFrame) -> DataFrame:
+def _pairs(with_deliveries: DataFrame, with_changes: DataFrame) -> DataFrame:
+    """Join on the day of arrival as well, so that a much-used trip id meets only its own days' corrections."""
+    trips = with_deliveries.where(F.isnull("change_type")).withColumn("day", time_slot("at", DAY))
+    reaches = (F.floor((F.unix_seconds("at") + shift) / DAY) for shift in (-MATCH_SECONDS_AFTER, MATCH_SECONDS_BEFORE))
+    changes = with_changes.where(F.isnotnull("change_type")).withColumn("day", F.explode(F.sequence(*reaches)))
     delay = F.unix_micros("change.at") - F.unix_micros("trip.at")
     return (
-        deliveries.where(F.isnull("change_type"))
-        .alias("trip")
-        .join(corrections.where(F.isnotnull("change_type")).alias("change"), "trip_id")
-        .where(delay.between(-MATCH_SECONDS_BEFORE * 1_000_000, MATCH_SECONDS_AFTER * 1_000_000))
+        trips.alias("trip")
+        .join(changes.alias("change"), ["trip_id", "day"])
+        .where(delay.between(-MATCH_SECONDS_BEFORE * MICROS, MATCH_SECONDS_AFTER * MICROS))
         .select(
             "trip_id",
             "change.change_id",
