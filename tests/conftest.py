@@ -75,6 +75,12 @@ def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables())
 
 
+@pytest.fixture(params=["medium_data", "odd_data"])
+def any_data(request: pytest.FixtureRequest) -> str:
+    """Each of the generated tables and the odd ones in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))

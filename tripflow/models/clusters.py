@@ -1,80 +1,78 @@
 """K-means clusters of trips and of areas."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.cleaning import keep_finite
+from tripflow.operators.kmeans import fit_centres, nearest_centre
 from tripflow.schemas import MINUTES
 from tripflow.sources.scratch import cached, materialize
 
+_MEASURES = {"log_miles": "trip_distance", "log_minutes": MINUTES, "log_fare": "fare_amount"}
 # Trips are clustered as cells of a grid with this many steps per standard deviation.
 _CELLS_PER_DEVIATION = 16
-# The random start depends on how points are partitioned, so that must not depend on the cluster.
-_PARTITIONS = 8
-_ATTEMPTS = 10
+# A taxi day begins at this hour, so that the small hours count as late.
+_FIRST_HOUR = 5
 
 
 def segment_trips(trips: DataFrame, segments: int = 5) -> DataFrame:
     """Add a `segment` by standardized log distance, duration and fare, numbered from 1 by mean distance.
 
-    K-means runs on the occupied cells of a fine grid, weighted by their trips. Every trip counts, yet the
-    trips are scanned three times in all and not once per iteration.
+    K-means starts from equal bands of distance and runs on the occupied cells of a fine grid, weighted by
+    their trips. Every trip counts, yet the trips are scanned three times in all and not once per step.
     """
     trips = keep_finite(trips)
-    logs = [F.log(name) for name in ("trip_distance", MINUTES, "fare_amount")]
-    scales = trips.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
-    if scales[0][0] is None:
-        return trips.withColumn("segment", F.lit(None).cast("int"))
-    cell = F.array(
-        *(F.rint((value - mean) / (spread or 1.0) * _CELLS_PER_DEVIATION) for value, (mean, spread) in zip(logs, scales))
-    )
-    cells = materialize(
-        trips.groupBy(cell.alias("point")).agg(F.count("*").alias("weight"), F.sum("trip_distance").alias("miles"))
+    logs = {axis: F.log(column) for axis, column in _MEASURES.items()}
+    scales = trips.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logs.values())).first()
+    placed = trips.withColumns(
+        {
+            axis: F.rint((value - (mean or 0.0)) / (spread or 1.0) * _CELLS_PER_DEVIATION)
+            for (axis, value), (mean, spread) in zip(logs.items(), scales, strict=True)
+        }
     )
-    model, numbers = _fit(cells, segments, F.sum("miles") / F.sum("weight"), iterations=40, tolerance=0.02)
-    return _assign(model, trips.withColumn("point", cell)).select(*trips.columns, numbers.alias("segment"))
+    cells = placed.groupBy(*logs).agg(F.count("*").alias("weight"), F.sum("trip_distance").alias("miles"))
+    mean_miles = F.sum("miles") / F.sum("weight")
+    segment = _numbered_cluster(cells, list(logs), segments, "log_miles", mean_miles, tolerance=0.5)
+    return placed.select(*trips.columns, segment.alias("segment"))
 
 
 def cluster_area_rhythms(trips: DataFrame, clusters: int = 4, min_trips: int = 24) -> DataFrame:
-    """Group pickup ZIPs by the shares of their trips in each hour of the day, numbered by smallest ZIP."""
-    by_hour = F.array(*(F.count_if(F.col("pickup_hour") == hour) for hour in range(24)))
+    """Group pickup ZIPs by the shares of their trips in each hour of the day, numbered by smallest ZIP.
+
+    K-means starts from equal bands by how late in the day an area's trips are, and runs until nothing moves.
+    """
+    hour, rides = F.col("pickup_hour"), F.count("*")
+    shares = {f"share_{number}": F.count_if(hour == number) / rides for number in range(24)}
     profiles = materialize(
-        trips.dropna(subset="pickup_zip")
-        .groupBy("pickup_zip")
-        .agg(F.count("*").alias("trips"), by_hour.alias("by_hour"))
-        .where(F.col("trips") >= min_trips)
-        .select(
-            "pickup_zip",
-            "trips",
-            (F.array_position("by_hour", F.array_max("by_hour")) - 1).cast("int").alias("peak_hour"),
-            F.transform("by_hour", lambda rides: rides / F.col("trips")).alias("point"),
+        trips.groupBy("pickup_zip")
+        .agg(
+            rides.alias("trips"),
+            F.mode(hour, deterministic=True).alias("peak_hour"),
+            F.round(F.avg(F.pmod(hour - _FIRST_HOUR, 24)), 2).alias("lateness"),
+            *(share.alias(name) for name, share in shares.items()),
         )
+        .where(F.isnotnull("pickup_zip") & (F.col("trips") >= min_trips))
     )
-    if profiles.isEmpty():
-        return profiles.drop("point").withColumn("cluster", F.lit(None).cast("int"))
-    points = materialize(profiles.groupBy("point").agg(F.count("*").alias("weight"), F.min("pickup_zip").alias("first_zip")))
-    model, numbers = _fit(points, clusters, F.min("first_zip"), iterations=1000, tolerance=1e-9)
-    return _assign(model, profiles).select("pickup_zip", "trips", "peak_hour", numbers.alias("cluster"))
+    points = profiles.withColumn("weight", F.lit(1))
+    cluster = _numbered_cluster(points, list(shares), clusters, "lateness", F.min("pickup_zip"), tolerance=1e-9)
+    return profiles.select("pickup_zip", "trips", "peak_hour", cluster.alias("cluster"))
 
 
-def _fit(points: DataFrame, k: int, order: Column, iterations: int, tolerance: float) -> tuple[KMeansModel, Column]:
-    """Cluster different, weighted points. Also returns the clusters' numbers by ascending `order`.
+def _numbered_cluster(
+    points: DataFrame, axes: Sequence[str], k: int, banded: str, order: Column, tolerance: float
+) -> Column:
+    """Cluster weighted points, starting from `k` equal bands of the column `banded`, which has few values.
 
-    K-means can end with an empty cluster; it is then started again from another seed.
+    Returns the cluster of any row that has the `axes`, numbered from 1 by the ascending aggregate `order`.
     """
-    wanted = min(k, points.count())
-    arranged = points.repartition(_PARTITIONS, "point").sortWithinPartitions("point")
-    with cached(arranged.withColumn("features", array_to_vector(F.col("point")))) as prepared:
-        for seed in range(_ATTEMPTS):
-            model = KMeans(k=k, weightCol="weight", seed=seed, initSteps=2 + seed, maxIter=iterations, tol=tolerance).fit(prepared)
-            found = model.transform(prepared).groupBy("prediction").agg(order).collect()
-            if len(found) == wanted:
-                break
-    ranked = [label for label, _ in sorted(found, key=lambda row: (row[1], row[0]))]
-    return model, F.array_position(F.lit(ranked), F.col("prediction")).cast("int")
-
-
-def _assign(model: KMeansModel, rows: DataFrame) -> DataFrame:
-    return model.transform(rows.withColumn("features", array_to_vector(F.col("point"))))
+    with cached(points):
+        shares = [step / k for step in range(1, k + 1)]
+        (cuts,) = points.agg(F.percentile(banded, shares, F.col("weight"))).first()
+        if cuts is None:
+            return F.lit(None).cast("int")
+        band = sum((F.col(banded) > cut).cast("int") for cut in cuts)
+        cluster = nearest_centre(axes, fit_centres(points, axes, band, k, tolerance))["cluster"]
+        ranked = sorted(points.groupBy(cluster.alias("cluster")).agg(order).collect(), key=lambda row: row[::-1])
+    return F.array_position(F.lit([row.cluster for row in ranked]), cluster).cast("int")
