@@ -30,7 +30,8 @@ SCHEMAS = {
     "taxi_trips_text": pa.schema([*_trip_fields(pa.string(), pa.string()), ("remark", pa.string())]),
     "taxi_trips_archive": pa.schema(_trip_fields(pa.timestamp("us"), pa.float64())),
     "trip_corrections": pa.schema(
-        [("change_id", pa.int64()), ("trip_id", pa.int64()), ("change_type", pa.string()), ("changed_at", INSTANT), *_TYPED]
+        [("change_id", pa.int64()), ("trip_id", pa.int64()), ("change_type", pa.string()), ("changed_at", INSTANT)]
+        + _TYPED
     ),
     "zip_areas": pa.schema(
         [(name, pa.string()) for name in ("zip", "area_name", "district", "area_type")]
@@ -41,7 +42,8 @@ SCHEMAS = {
 SUNDAY = datetime(2024, 1, 7)
 LISTED_ZIPS = [f"{number:05}" for number in range(907, 927)]
 
-_ODD_ZIPS = [None, "", " ", "N/A", "907", "00907.0", " 00908 ", "00909.", "00910.5", "\t00911", "00912\n", "００９１３", "9" * 40]
+_ODD_ZIPS = [None, "", " ", "N/A", "907", "00907.0", " 00908 ", "00909.", "00910.5"]
+_ODD_ZIPS += ["\t00911", "00912\n", "００９１３", "9" * 40]
 _ODD_NUMBERS = [None, 0.0, -0.0, -3.5, 1e-3, 5e4]
 _ODD_TIMES = [None, "", "junk", "10:15", "01/17/2024 10:15", "2024-02-30 10:00:00", "2024-01-17T25:61:00", "2024-01-17"]
 
@@ -100,7 +102,7 @@ def areas() -> list[dict]:
 def odd_trips(count: int = 2500, seed: int = 1) -> list[dict]:
     """Raw rows full of ties, repeats and hot keys, whose times crowd around every boundary that the jobs use."""
     chance = random.Random(seed)
-    days = [datetime(2024, 2, 12), datetime(2024, 2, 19), datetime(2024, 3, 10), datetime(2024, 3, 11), datetime(2024, 3, 25)]
+    days = [datetime(2024, month, day) for month, day in ((2, 12), (2, 19), (3, 10), (3, 11), (3, 25))]
 
     def sometimes(share: float, odd: list, usual: object) -> object:
         return chance.choice(odd) if chance.random() < share else usual
@@ -146,7 +148,8 @@ def odd_corrections(trips: list[dict], seed: int = 2) -> list[dict]:
         trip_id = original["trip_id"] if chance.random() < 0.9 else 10**12 + change_id % 20
         changed_at = original["received_at"] + timedelta(seconds=chance.choice(delays))
         change_type = chance.choice(["upsert", "upsert", "upsert", "delete", "review", "UPSERT", None])
-        rows += [correction(change_id, chance.choice(trips) | {"trip_id": trip_id}, changed_at, change_type)] * chance.choice([1, 1, 2])
+        change = correction(change_id, chance.choice(trips) | {"trip_id": trip_id}, changed_at, change_type)
+        rows += [change] * chance.choice([1, 1, 2])
     chance.shuffle(rows)
     return rows
 
@@ -165,12 +168,11 @@ def odd_tables() -> dict[str, list[dict]]:
     def as_number() -> float | None:
         return chance.choice([907.0, 908.0, 909.0, None, 0.0, -1.0, 993.5, 9_999_999.0, 1e7, math.nan])
 
+    archived = trips[:300] + odd_trips(300, seed=4)
     return {
         "taxi_trips": trips,
         "taxi_trips_text": [row | {name: as_text(row[name]) for name in (PICKUP, DROPOFF)} for row in trips[:600] * 2],
-        "taxi_trips_archive": [
-            row | {"pickup_zip": as_number(), "dropoff_zip": as_number()} for row in trips[:300] + odd_trips(300, seed=4)
-        ],
+        "taxi_trips_archive": [row | {"pickup_zip": as_number(), "dropoff_zip": as_number()} for row in archived],
         "trip_corrections": odd_corrections(trips),
         "zip_areas": areas(),
     }

@@ -92,7 +92,8 @@ def test_duration_cuts_each_end_to_whole_seconds(evaluate):
 
 def test_speed_is_signed_and_null_at_zero_minutes(evaluate):
     cases = {(10.0, 30.0): 20.0, (10.0, 0.0): None, (10.0, -30.0): -20.0, (None, 5.0): None, (5.0, None): None}
-    assert evaluate(measures.speed_mph("miles", "minutes"), "miles double, minutes double", cases) == list(cases.values())
+    speeds = evaluate(measures.speed_mph("miles", "minutes"), "miles double, minutes double", cases)
+    assert speeds == list(cases.values())
 
 
 def test_only_ordinary_numbers_are_finite(evaluate):

@@ -153,7 +153,7 @@ def test_another_process_resumes_from_the_stored_progress(spark, frame, deliver,
     deliver("second", TRIPS[100:])
     config = tmp_path / "targets.toml"
     config.write_text(f'[targets.dev]\nsource_path = "{target.source.path}"\nroot = "{target.root}"\n')
-    command = [sys.executable, "-m", "tripflow", "--master", "local[2]", "update", "--config", config, "--target", "dev"]
+    command = [sys.executable, "-m", "tripflow", "--master", "local[2]", "update", "--config", config]
     environment = os.environ | {"PYTHONPATH": str(Path(__file__).parent.parent)}
     finished = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=300)
     assert finished.returncode == 0 and "Monday" in finished.stdout, finished.stderr

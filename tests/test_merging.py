@@ -100,4 +100,4 @@ def test_a_backfill_adds_each_missing_trip_once(frame, store):
     archive = [trip(fare_amount=99.0), trip(start=DAYS[1], fare_amount=7.0), trip(start=DAYS[1], fare_amount=8.0)]
     for _ in range(2):
         consolidation.backfill(table, frame(archive), "archive")
-        assert_same_rows(table.read().select("source", "fare_amount"), [("live", 10.0), ("live", 10.0), ("archive", 8.0)])
+        assert_same_rows(table.read().select("source", "fare_amount"), [("live", 10.0)] * 2 + [("archive", 8.0)])

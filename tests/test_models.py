@@ -105,7 +105,8 @@ def test_segments_are_ordered_and_tighter_than_bands_of_distance(spark, any_data
     assert list(distances.index) == [1, 2, 3, 4, 5] and distances.is_monotonic_increasing
     logs = np.log(found[measures])
     points = (logs - logs.mean()) / logs.std(ddof=0)
-    assert scatter(points, found.segment) <= scatter(points, pd.qcut(found.trip_distance.rank(method="first"), 5, False))
+    bands = pd.qcut(found.trip_distance.rank(method="first"), 5, labels=False)
+    assert scatter(points, found.segment) <= scatter(points, bands)
 
 
 def test_segments_do_not_depend_on_the_order_of_rows(spark, odd_data, tmp_path):

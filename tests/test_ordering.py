@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of, shared_view
+from tripflow.operators import quantiles
 from tripflow.operators.intervals import daily_peaks, overlapping_pairs
-from tripflow.operators.quantiles import percentiles
 from tripflow.operators.scans import in_overlapping_blocks, running
 from tripflow.operators.sessions import sessionize
 from tripflow.queries import corrections, reports
@@ -43,7 +43,17 @@ def test_percentiles_are_exact_at_any_scale(spark, rows):
     shares = {"least": 0.0, "median": 0.5, "tail": 0.99, "most": 1.0}
     expected = [(key, len(group), *np.quantile(group, list(shares.values()))) for key, group in by_key(rows)]
     values = small_frame(spark, [*rows, ("hot", None)], "key string, value double")
-    assert_same_rows(percentiles(values, ["key"], "value", shares), expected)
+    assert_same_rows(quantiles.percentiles(values, ["key"], "value", shares), expected)
+
+
+def test_crowded_blocks_are_split_until_little_is_left_to_sort(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MAX_SORTED_VALUES", 10)
+    chance = np.random.default_rng(1)
+    scales = {"wide": 1.0, "narrow": 1e-4, "narrower": 1e-8, None: 1e-13}
+    groups = {key: np.sort(7 + scale * chance.standard_normal(2000)).tolist() for key, scale in scales.items()}
+    values = small_frame(spark, [(key, x) for key, group in groups.items() for x in group], "key string, value double")
+    found = quantiles.values_at_ranks(values, ["key"], "value", {"low": lambda n: n / 4, "high": lambda n: n - 1})
+    assert set(rows_of(found)) == {(key, 2000, group[499], group[1998]) for key, group in groups.items()}
 
 
 @few_examples

@@ -1,0 +1,75 @@
+"""The shape of the plans, which decides how the jobs behave on far more data than a test can hold."""
+
+import re
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+
+from compare import assert_matches_sql
+from tripflow.operators.cleaning import to_silver
+from tripflow.queries import all_queries
+from tripflow.queries.crosscheck import expected_sql
+from tripflow.queries.inputs import TEXT_TRIPS, TRIPS, read
+from tripflow.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+
+QUERIES = all_queries()
+
+
+@pytest.fixture
+def plan(capsys, configure):
+    """The physical plan of a DataFrame, as text."""
+    configure("spark.sql.maxMetadataStringLength", 1000)
+
+    def explain(result):
+        result.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.mark.parametrize("table", [TRIPS, TEXT_TRIPS])
+def test_cleaning_is_one_pass_whose_filters_reach_the_scan(spark, small_data, plan, table):
+    text = plan(to_silver(read(spark, small_data, table)))
+    assert "Exchange" not in text and "Python" not in text
+    assert set(re.findall(r"\*\((\d+)\)", text)) == {"1"}
+    pushed = re.search(r"PushedFilters: \[(.*?)\]", text).group(1)
+    assert "GreaterThan(fare_amount,0.0)" in pushed and "GreaterThan(trip_distance,0.0)" in pushed
+
+
+def test_each_text_time_is_parsed_once(spark, small_data, plan):
+    text = plan(to_silver(read(spark, small_data, TEXT_TRIPS)))
+    assert text.count("T00:00:00Z") == 2
+
+
+def test_the_weekday_report_reads_four_columns_and_aggregates_before_its_shuffle(spark, small_data, plan):
+    text = plan(QUERIES["gold_weekday_report"](spark, small_data))
+    columns = re.findall(r"(\w+):\w+", re.search(r"ReadSchema: struct<(.*?)>", text).group(1))
+    assert columns == ["tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "fare_amount"]
+    assert text.index("Exchange hashpartitioning") < text.index("partial_count")
+
+
+def test_latest_versions_need_no_window(spark, small_data, plan):
+    text = plan(QUERIES["latest_trip_versions"](spark, small_data))
+    assert "partial_max" in text and "Window" not in text
+
+
+@pytest.mark.parametrize(
+    "name", ["district_flows", "route_fare_outliers", "overlapping_cab_trips", "zip_daily_demand_series"]
+)
+def test_joins_use_keys_and_work_without_broadcasts(spark, configure, odd_data, plan, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    result = QUERIES[name](spark, odd_data)
+    assert not re.search("Broadcast|Cartesian", plan(result))
+    assert_matches_sql(result, odd_data, expected_sql(name))
+
+
+def test_intermediate_results_are_read_back_from_the_shared_folder(spark):
+    (file,) = materialize(spark.range(0, 5, numPartitions=1)).inputFiles()
+    assert Path(file.removeprefix("file:")).is_relative_to(spark.conf.get(SHARED_FOLDER_SETTING))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -38,13 +38,16 @@ def upsert_corrections(feed, store):
     if not ledger.table.is_written():
         ledger.add_deliveries(feed.all_trips)
     histories.apply_corrections(feed.stream("trip_corrections"), ledger)
-    return valid_trips(ledger.trips()).select("trip_id", PICKUP, DROPOFF, "trip_distance", "fare_amount", "last_change_id")
+    trips = valid_trips(ledger.trips())
+    return trips.select("trip_id", PICKUP, DROPOFF, "trip_distance", "fare_amount", "last_change_id")
 
 
 JOBS = {
     "stream_gold_running_totals": lambda feed, store: aggregates.update_weekday_report(feed.stream(), store),
     "stream_hourly_zip_demand": lambda feed, store: aggregates.update_hourly_demand(feed.stream(), store),
-    "stream_sliding_district_speed": lambda feed, store: aggregates.update_district_speed(feed.stream(), feed.areas, store),
+    "stream_sliding_district_speed": lambda feed, store: aggregates.update_district_speed(
+        feed.stream(), feed.areas, store
+    ),
     "stream_reject_rate_alerts": lambda feed, store: aggregates.update_reject_rates(feed.stream(), store),
     "stream_cab_latest_state": lambda feed, store: aggregates.update_cab_states(feed.stream(), store),
     "stream_drop_redeliveries": lambda feed, store: histories.drop_redeliveries(feed.stream(), store),

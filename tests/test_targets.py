@@ -51,7 +51,8 @@ def test_incomplete_or_overlapping_targets_are_refused(second, message):
 def test_commands_load_and_inspect_a_target(spark, small_data, store, tmp_path, capsys):
     config = tmp_path / "targets.toml"
     schemas = "".join(f'{layer}_schema = "{store.schema}_{layer}"\n' for layer in ("bronze", "silver", "gold"))
-    config.write_text(f'[targets.dev]\nsource_path = "{small_data}/taxi_trips.parquet"\nroot = "{store.root}"\n{schemas}')
+    places = f'source_path = "{small_data}/taxi_trips.parquet"\nroot = "{store.root}"\n'
+    config.write_text(f"[targets.dev]\n{places}{schemas}")
 
     def run(command):
         status = main([command, "--config", str(config), "--target", "dev"])

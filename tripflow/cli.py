@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, action in {**_LOADS, **_INSPECTIONS}.items():
         command = commands.add_parser(name, help=_summary(action))
         command.add_argument("--config", required=True, help="TOML file of targets")
-        command.add_argument("--target", required=True, help="name of the target")
+        command.add_argument("--target", default="dev", help="name of the target (default: %(default)s)")
 
     commands.add_parser("list", help="List the queries.")
     query = commands.add_parser("query", help="Run a query on a folder of Parquet tables.")

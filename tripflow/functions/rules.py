@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripflow.schemas import DROPOFF, MINUTES, PICKUP
+from tripflow.schemas import DROPOFF, MINUTES, PICKUP, SPEED
 
 # Beyond these limits a trip is still valid, but its meter is suspect.
 MIN_PLAUSIBLE_MPH = 1
@@ -31,6 +31,11 @@ def passes_rules() -> Column:
     return reduce(and_, quality_rules().values())
 
 
+def is_plausible() -> Column:
+    """True unless the meter was left running, or the odometer stuck or slipped."""
+    return F.col(SPEED).between(MIN_PLAUSIBLE_MPH, MAX_PLAUSIBLE_MPH) & (F.col(MINUTES) <= MAX_PLAUSIBLE_MINUTES)
+
+
 def fails(rule: Column) -> Column:
     """True where `rule` is false or null."""
     return ~rule.eqNullSafe(True)

@@ -1,18 +1,16 @@
 """K-means clusters of trips and of areas."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.cleaning import keep_finite
-from tripflow.operators.kmeans import fit_centres, nearest_centre
+from tripflow.operators.kmeans import kmeans
 from tripflow.schemas import MINUTES
-from tripflow.sources.scratch import cached, materialize
+from tripflow.sources.scratch import materialize
 
-_MEASURES = {"log_miles": "trip_distance", "log_minutes": MINUTES, "log_fare": "fare_amount"}
+_MEASURES = {"miles_step": "trip_distance", "minutes_step": MINUTES, "fare_step": "fare_amount"}
 # Trips are clustered as cells of a grid with this many steps per standard deviation.
-_CELLS_PER_DEVIATION = 16
+_STEPS_PER_DEVIATION = 16
 # A taxi day begins at this hour, so that the small hours count as late.
 _FIRST_HOUR = 5
 
@@ -26,16 +24,19 @@ def segment_trips(trips: DataFrame, segments: int = 5) -> DataFrame:
     trips = keep_finite(trips)
     logs = {axis: F.log(column) for axis, column in _MEASURES.items()}
     scales = trips.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logs.values())).first()
-    placed = trips.withColumns(
-        {
-            axis: F.rint((value - (mean or 0.0)) / (spread or 1.0) * _CELLS_PER_DEVIATION)
-            for (axis, value), (mean, spread) in zip(logs.items(), scales, strict=True)
-        }
+    steps = {
+        axis: F.rint((value - (mean or 0.0)) / (spread or 1.0) * _STEPS_PER_DEVIATION)
+        for (axis, value), (mean, spread) in zip(logs.items(), scales, strict=True)
+    }
+    placed = trips.withColumns(steps)
+    cells = materialize(
+        placed.groupBy(*steps)
+        .agg(F.count("*").alias("weight"), F.sum("trip_distance").alias("miles"))
+        .withColumn("point", F.array(*steps))
     )
-    cells = placed.groupBy(*logs).agg(F.count("*").alias("weight"), F.sum("trip_distance").alias("miles"))
-    mean_miles = F.sum("miles") / F.sum("weight")
-    segment = _numbered_cluster(cells, list(logs), segments, "log_miles", mean_miles, tolerance=0.5)
-    return placed.select(*trips.columns, segment.alias("segment"))
+    clustered = kmeans(cells, _equal_bands(cells, "miles_step", segments), segments, tolerance=0.5)
+    numbered = _renumber(clustered, F.sum("miles") / F.sum("weight")).select(*steps, F.col("cluster").alias("segment"))
+    return placed.join(numbered, list(steps)).select(*trips.columns, "segment")
 
 
 def cluster_area_rhythms(trips: DataFrame, clusters: int = 4, min_trips: int = 24) -> DataFrame:
@@ -43,36 +44,35 @@ def cluster_area_rhythms(trips: DataFrame, clusters: int = 4, min_trips: int = 2
 
     K-means starts from equal bands by how late in the day an area's trips are, and runs until nothing moves.
     """
-    hour, rides = F.col("pickup_hour"), F.count("*")
-    shares = {f"share_{number}": F.count_if(hour == number) / rides for number in range(24)}
+    hour, rides = F.col("pickup_hour"), F.col("count")
+    shares = F.array(*(F.sum(F.when(hour == number, rides).otherwise(0)) / F.sum(rides) for number in range(24)))
     profiles = materialize(
-        trips.groupBy("pickup_zip")
+        trips.groupBy("pickup_zip", hour)
+        .count()
+        .groupBy("pickup_zip")
         .agg(
-            rides.alias("trips"),
-            F.mode(hour, deterministic=True).alias("peak_hour"),
-            F.round(F.avg(F.pmod(hour - _FIRST_HOUR, 24)), 2).alias("lateness"),
-            *(share.alias(name) for name, share in shares.items()),
+            F.sum(rides).alias("trips"),
+            F.max_by(hour, F.struct(rides, -hour)).alias("peak_hour"),
+            F.round(F.sum(F.pmod(hour - _FIRST_HOUR, 24) * rides) / F.sum(rides), 2).alias("lateness"),
+            shares.alias("point"),
+            F.lit(1).alias("weight"),
         )
         .where(F.isnotnull("pickup_zip") & (F.col("trips") >= min_trips))
     )
-    points = profiles.withColumn("weight", F.lit(1))
-    cluster = _numbered_cluster(points, list(shares), clusters, "lateness", F.min("pickup_zip"), tolerance=1e-9)
-    return profiles.select("pickup_zip", "trips", "peak_hour", cluster.alias("cluster"))
+    clustered = kmeans(profiles, _equal_bands(profiles, "lateness", clusters), clusters, tolerance=1e-9)
+    return _renumber(clustered, F.min("pickup_zip")).select("pickup_zip", "trips", "peak_hour", "cluster")
 
 
-def _numbered_cluster(
-    points: DataFrame, axes: Sequence[str], k: int, banded: str, order: Column, tolerance: float
-) -> Column:
-    """Cluster weighted points, starting from `k` equal bands of the column `banded`, which has few values.
+def _equal_bands(points: DataFrame, column: str, bands: int) -> Column:
+    """The band of each point, where bands hold about the same weight. `column` must have few values."""
+    shares = [band / bands for band in range(1, bands + 1)]
+    (cuts,) = points.agg(F.percentile(column, shares, F.col("weight"))).first()
+    return sum((F.col(column) > cut).cast("int") for cut in cuts or [0])
 
-    Returns the cluster of any row that has the `axes`, numbered from 1 by the ascending aggregate `order`.
-    """
-    with cached(points):
-        shares = [step / k for step in range(1, k + 1)]
-        (cuts,) = points.agg(F.percentile(banded, shares, F.col("weight"))).first()
-        if cuts is None:
-            return F.lit(None).cast("int")
-        band = sum((F.col(banded) > cut).cast("int") for cut in cuts)
-        cluster = nearest_centre(axes, fit_centres(points, axes, band, k, tolerance))["cluster"]
-        ranked = sorted(points.groupBy(cluster.alias("cluster")).agg(order).collect(), key=lambda row: row[::-1])
-    return F.array_position(F.lit([row.cluster for row in ranked]), cluster).cast("int")
+
+def _renumber(clustered: DataFrame, order: Column) -> DataFrame:
+    """Number the clusters from 1 by the ascending aggregate `order`."""
+    # The window holds one row per cluster.
+    number = F.row_number().over(Window.orderBy("order", "cluster"))
+    numbers = clustered.groupBy("cluster").agg(order.alias("order")).select("cluster", number.alias("number"))
+    return materialize(clustered.join(numbers, "cluster").drop("cluster").withColumnRenamed("number", "cluster"))

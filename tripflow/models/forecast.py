@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import DAY, HOUR, epoch_seconds, hour_start
+from tripflow.functions.times import DAY, HOUR, time_slot
 from tripflow.operators.areas import with_area
 from tripflow.schemas import PICKUP
 from tripflow.sources.scratch import materialize
@@ -22,9 +22,10 @@ def forecast_week(trips: DataFrame, areas: DataFrame, start: datetime) -> DataFr
     Only trips before `start` are learned from. The forecast is the mean of the same hour in earlier weeks,
     recent ones weighing more, drawn towards the city's weekly pattern where a district has few rides.
     """
+    first_hour = time_slot(F.lit(start), HOUR)
     hourly = materialize(
         with_area(trips, areas, "pickup_zip", {"district": "district"})
-        .groupBy("district", ((epoch_seconds(hour_start(PICKUP)) - epoch_seconds(F.lit(start))) / HOUR).cast("bigint").alias("hour"))
+        .groupBy("district", (time_slot(PICKUP, HOUR) - first_hour).alias("hour"))
         .count()
     )
     history = hourly.where(F.col("hour") < 0).select(
@@ -66,7 +67,7 @@ def forecast_week(trips: DataFrame, areas: DataFrame, start: datetime) -> DataFr
         .withColumn("typical", typical)
         .select(
             "district",
-            F.timestamp_seconds(epoch_seconds(F.lit(start)) + hour * HOUR).alias("hour_start"),
+            F.timestamp_seconds((first_hour + hour) * HOUR).alias("hour_start"),
             F.col("count").alias("actual_rides"),
             F.zeroifnull(forecast).alias("forecast_rides"),
         )

@@ -38,19 +38,19 @@ class DistrictModel:
 
 def fit_district_model(trips: DataFrame, areas: DataFrame) -> DistrictModel:
     """Count where trips end, by where they start and how far they go, each level smoothed by the one above."""
-    counts = materialize(
-        _with_features(with_districts(trips, areas)).dropna(subset="dropoff_district").groupBy(*LEVELS[-1], "dropoff_district").count()
-    )
+    known = _with_features(with_districts(trips, areas)).dropna(subset="dropoff_district")
+    counts = materialize(known.groupBy(*LEVELS[-1], "dropoff_district").agg(F.count("*").alias("evidence")))
     choices, above = [], None
     for keys in LEVELS:
-        seen = counts.groupBy(*keys, "dropoff_district").agg(F.sum("count").alias("evidence"))
+        evidence = counts.select(*keys, "dropoff_district", "evidence")
         if above is not None:
             prior = counts.select(*keys).distinct().join(above, list(keys[:-1]))
-            seen = seen.unionByName(prior.select(*keys, "dropoff_district", (F.col("share") * PRIOR_TRIPS).alias("evidence")))
+            evidence = evidence.unionByName(prior.withColumn("evidence", F.col("share") * PRIOR_TRIPS).drop("share"))
+        share = F.col("evidence") / F.sum("evidence").over(Window.partitionBy(*keys))
         above = materialize(
-            seen.groupBy(*keys, "dropoff_district")
+            evidence.groupBy(*keys, "dropoff_district")
             .agg(F.sum("evidence").alias("evidence"))
-            .select(*keys, "dropoff_district", (F.col("evidence") / F.sum("evidence").over(Window.partitionBy(*keys))).alias("share"))
+            .select(*keys, "dropoff_district", share.alias("share"))
         )
         # Shares are cut to nine decimals so that the order of a floating-point sum cannot decide a tie.
         likeliest = F.max_by("dropoff_district", F.struct(F.round("share", 9), "dropoff_district"))

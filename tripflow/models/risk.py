@@ -46,9 +46,8 @@ def fit_risk_model(labelled: DataFrame) -> RiskModel:
     optimizer iterates.
     """
     tariff = fit_tariff(labelled)
-    cells = materialize(
-        labelled.groupBy(F.array(*_signs(tariff)).alias("signs"), F.col("corrected").cast("double").alias("label")).count()
-    )
+    signs, label = F.array(*_signs(tariff)).alias("signs"), F.col("corrected").cast("double").alias("label")
+    cells = materialize(labelled.groupBy(signs, label).count())
     labels = {row.label for row in cells.select("label").distinct().collect()}
     if len(labels) < 2:
         return RiskModel(tariff, float("inf" if labels == {1.0} else "-inf"), ())

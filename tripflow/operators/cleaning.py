@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tripflow.functions.measures import is_finite, minutes_between, speed_mph
-from tripflow.functions.rules import MAX_PLAUSIBLE_MINUTES, MAX_PLAUSIBLE_MPH, MIN_PLAUSIBLE_MPH, passes_rules
+from tripflow.functions.rules import is_plausible, passes_rules
 from tripflow.functions.times import UTC, day_of_week, hour_of_day, to_instant
 from tripflow.functions.zips import clean_zip
 from tripflow.schemas import DROPOFF, MINUTES, PICKUP, ROUTE, SILVER_SCHEMA, SPEED
@@ -67,9 +67,8 @@ def keep_finite(trips: DataFrame) -> DataFrame:
 
 
 def keep_plausible(trips: DataFrame) -> DataFrame:
-    """Keep the trips that are safe to learn from: no meter left running, no stuck or slipped odometer."""
-    sane_speed = F.col(SPEED).between(MIN_PLAUSIBLE_MPH, MAX_PLAUSIBLE_MPH)
-    return keep_finite(trips).where(sane_speed & (F.col(MINUTES) <= MAX_PLAUSIBLE_MINUTES))
+    """Keep the trips that are safe to learn from."""
+    return keep_finite(trips).where(is_plausible())
 
 
 def keep_routed(trips: DataFrame) -> DataFrame:

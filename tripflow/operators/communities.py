@@ -33,7 +33,8 @@ def improve_communities(edges: DataFrame, start: DataFrame) -> DataFrame:
 
 def _undirected(edges: DataFrame) -> DataFrame:
     both_ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return materialize(edges.select(F.inline(both_ways), "weight").groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    links = edges.select(F.inline(both_ways), "weight")
+    return materialize(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
 def _move_nodes(links: DataFrame, start: DataFrame) -> DataFrame:
@@ -59,7 +60,8 @@ def _move_nodes(links: DataFrame, start: DataFrame) -> DataFrame:
         else:
             one_in *= 2
         takes_turn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(one_in)) == 0
-        members = best.select("node", F.coalesce(F.when(takes_turn, F.col("better")), "community").alias("community"), "degree")
+        moved = F.coalesce(F.when(takes_turn, F.col("better")), "community")
+        members = best.select("node", moved.alias("community"), "degree")
     return best.select("node", "community")
 
 
@@ -68,11 +70,12 @@ def _best_moves(links: DataFrame, members: DataFrame, total: int) -> DataFrame:
     volumes = members.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
     neighbours = members.select(F.col("node").alias("dst"), F.col("community").alias("option"))
     staying = members.select(F.col("node").alias("src"), F.col("community").alias("option"), F.lit(0).alias("weight"))
+    loop = F.when(F.col("src") == F.col("dst"), F.col("weight"))
     ties = (
         links.join(neighbours, "dst")
         .unionByName(staying, allowMissingColumns=True)
         .groupBy(F.col("src").alias("node"), "option")
-        .agg(F.sum("weight").alias("weight"), F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight"))).alias("loop"))
+        .agg(F.sum("weight").alias("weight"), F.sum(loop).alias("loop"))
     )
     is_own, share = F.col("option") == F.col("community"), F.col("degree") / total
     fit = F.col("weight") - share * F.col("volume")

@@ -4,7 +4,7 @@ A graph is a DataFrame of `src`, `dst` and, where it matters, `weight`, with one
 writes its state to the shared folder, so plans stay short and a lost executor costs one pass.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.sources.scratch import materialize
@@ -38,7 +38,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
         for _ in range(_STEPS_PER_PASS):
             scores = step(scores)
         scores = materialize(scores)
-        least, most, mean, total = scores.agg(F.min("surplus"), F.max("surplus"), F.avg("surplus"), F.sum("score")).first()
+        summary = scores.agg(F.min("surplus"), F.max("surplus"), F.avg("surplus"), F.sum("score"))
+        least, most, mean, total = summary.first()
         if total is None or most <= least * (1 + tolerance):
             return scores.select("node", (F.col("score") / F.lit(total).cast("double")).alias("score"))
         # Dead ends leak score, which plain steps make up for only slowly.
@@ -72,8 +73,8 @@ def pointer_components(pointers: DataFrame) -> DataFrame:
     """
     walks = materialize(pointers.select("node", "next", F.col("node").alias("smallest")))
 
-    def doubled(state: DataFrame, smallest) -> DataFrame:
-        onward = state.select(F.col("node").alias("next"), F.col("next").alias("after"), F.col("smallest").alias("smallest_after"))
+    def doubled(state: DataFrame, smallest: Column) -> DataFrame:
+        onward = state.select("node", "next", "smallest").toDF("next", "after", "smallest_after")
         return state.join(onward, "next").select("node", F.col("after").alias("next"), smallest.alias("smallest"))
 
     for _ in range(walks.count().bit_length()):

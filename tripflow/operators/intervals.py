@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import DAY, MINUTE, time_slot
@@ -74,7 +74,7 @@ def daily_peaks(intervals: DataFrame, start: str, end: str) -> DataFrame:
     return _raise_by_earlier(stretches, Window.orderBy("at")).dropna(subset="peak").select("peak", "peak_at")
 
 
-def _raise_by_earlier(stretches: DataFrame, in_order) -> DataFrame:
+def _raise_by_earlier(stretches: DataFrame, in_order: WindowSpec) -> DataFrame:
     return stretches.withColumn("peak", F.col("peak") + F.sum("net").over(in_order) - F.col("net"))
 
 

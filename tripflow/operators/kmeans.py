@@ -5,42 +5,44 @@ few stray points. Starting from a sensible grouping instead, the result can only
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Point = Sequence[float]
+from tripflow.sources.scratch import cached, materialize
 
 
-def fit_centres(points: DataFrame, axes: Sequence[str], start: Column, k: int, tolerance: float) -> list[Point]:
-    """Up to `k` centres of `points`, whose coordinates are the columns `axes` and which count `weight` times.
+def kmeans(points: DataFrame, start: Column, k: int, tolerance: float) -> DataFrame:
+    """Add a `cluster` to rows that have an array `point` and count `weight` times.
 
-    `start` gives each point its first group. Every step is one aggregation that returns a row per cluster, so
-    cache the points. The steps end when no centre moves by more than `tolerance`. While there are fewer than
-    `k` clusters, the point that is served worst founds a new one.
+    `start` gives each row its first group. Every step is one aggregation that returns a row per cluster, and
+    the steps end when no centre moves by more than `tolerance`. While there are fewer than `k` clusters, the
+    point that is served worst founds a new one.
     """
-    weight = F.col("weight")
-    mean = F.array(*(F.sum(F.col(axis) * weight) / F.sum(weight) for axis in axes)).alias("mean")
-    worst = F.max(F.struct((F.col("nearest.gap") * weight).alias("loss"), F.array(*axes).alias("point"))).alias("worst")
-
-    centres = sorted(row.mean for row in points.groupBy(start).agg(mean).collect())
-    while centres:
-        assigned = points.withColumn("nearest", nearest_centre(axes, centres))
-        clusters = assigned.groupBy("nearest.cluster").agg(mean, worst).collect()
-        loss, point = max(row.worst for row in clusters)
-        is_short = len(clusters) < k and loss > tolerance**2
-        if not is_short and all(math.dist(row.mean, centres[row.cluster]) <= tolerance for row in clusters):
-            return sorted(row.mean for row in clusters)
-        centres = sorted(row.mean for row in clusters) + ([point] if is_short else [])
-    return []
-
-
-def nearest_centre(axes: Sequence[str], centres: Sequence[Point]) -> Column:
-    """A struct of the squared distance, `gap`, to the nearest of `centres`, and of its index, `cluster`."""
-
-    def option(index: int, centre: Point) -> Column:
-        offsets = [F.col(axis) - position for axis, position in zip(axes, centre, strict=True)]
-        return F.struct(sum(offset * offset for offset in offsets).alias("gap"), F.lit(index).alias("cluster"))
-
-    return F.array_min(F.array(*(option(index, centre) for index, centre in enumerate(centres))))
+    with cached(points):
+        example = points.first()
+        if example is None:
+            return points.withColumn("cluster", F.lit(None).cast("int"))
+        point, weight = F.col("point"), F.col("weight")
+        mean = F.array(*(F.sum(point[axis] * weight) / F.sum(weight) for axis in range(len(example.point))))
+        worst = F.max(F.struct(F.col("gap") * weight, point))
+
+        centres = sorted(row.mean for row in points.groupBy(start).agg(mean.alias("mean")).collect())
+        while True:
+            assigned = _with_nearest(points, centres)
+            clusters = assigned.groupBy("cluster").agg(mean.alias("mean"), worst.alias("worst")).collect()
+            loss, stray = max(row.worst for row in clusters)
+            is_short = len(clusters) < k and loss > tolerance**2
+            if not is_short and all(math.dist(row.mean, centres[row.cluster]) <= tolerance for row in clusters):
+                return materialize(assigned.drop("gap"))
+            centres = sorted(row.mean for row in clusters) + ([stray] if is_short else [])
+
+
+def _with_nearest(points: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Add the index of the nearest centre as `cluster`, and the squared distance to it as `gap`."""
+
+    def option(centre: Column, index: Column) -> Column:
+        squares = F.zip_with("point", centre, lambda here, there: (here - there) * (here - there))
+        return F.struct(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b).alias("gap"), index.alias("cluster"))
+
+    return points.select("*", F.inline(F.array(F.array_min(F.transform(F.lit(centres), option)))))

@@ -1,10 +1,11 @@
 """Exact quantiles of groups of any size.
 
 Spark's `percentile` gathers all different values of a group in one task. Here a histogram finds the narrow
-block of values that holds each wanted rank, and only those blocks are sorted.
+block of values that holds each wanted rank, finer histograms follow while such a block is still crowded, and
+only what is left is sorted.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,10 +13,16 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.joins import join_null_safe
 from tripflow.operators.scans import magnitude_block
+from tripflow.sources.scratch import materialize
 
 # Takes a group's size and returns a position in its ascending values, counted from 1.
 Rank = Callable[[Column], Column]
 
+# The most different values that one task is given to sort.
+MAX_SORTED_VALUES = 1_000_000
+# Blocks per doubling of the value in each histogram. A block of the last holds a few thousand doubles at most.
+_RESOLUTIONS = (2**7, 2**19, 2**31, 2**43)
+
 
 def values_at_ranks(
     rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank], weight: str | None = None
@@ -24,35 +31,21 @@ def values_at_ranks(
 
     `weight` names a column that says how many times a row counts. Null values are ignored.
     """
-    counts = (
-        rows.where(F.isnotnull(value))
-        .groupBy(*keys, value)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("_count"))
-        .withColumn("_block", magnitude_block(value))
-    )
-
-    def holds(rank: Rank) -> Column:
-        return rank(F.col("size")).between(F.col("_before") + 1, F.col("_before") + F.col("_count"))
-
-    blocks = Window.partitionBy(*keys).orderBy("_block")
-    histogram = (
-        counts.groupBy(*keys, "_block")
-        .agg(F.sum("_count").alias("_count"))
-        .withColumns(
-            {
-                "size": F.sum("_count").over(blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-                "_before": F.sum("_count").over(blocks) - F.col("_count"),
-            }
-        )
-    )
-    wanted = histogram.where(F.lit(True).isin(*(holds(rank) for rank in ranks.values())))
-
-    within_block = Window.partitionBy(*keys, "_block").orderBy(value)
+    count = F.sum(weight) if weight else F.count("*")
+    counts = materialize(rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(count.alias("_count")))
+    # At first a group is a single block, with nothing before it and a size that the first histogram finds.
+    candidates = counts.withColumns({"_block": F.lit(0), "_before": F.lit(0), "size": F.lit(None).cast("bigint")})
+    for resolution in _RESOLUTIONS:
+        split = candidates.withColumn("_part", magnitude_block(value, resolution))
+        wanted = materialize(_parts_that_hold(split, keys, ranks.values()))
+        candidates = join_null_safe(split.select(*counts.columns, "_part"), wanted, [*keys, "_part"])
+        candidates = candidates.withColumnRenamed("_part", "_block")
+        if wanted.where(F.col("_values") > MAX_SORTED_VALUES).isEmpty():
+            break
     return (
-        join_null_safe(counts, wanted.drop("_count"), [*keys, "_block"])
-        .withColumn("_before", F.col("_before") + F.sum("_count").over(within_block) - F.col("_count"))
+        _count_earlier(candidates, keys, value)
         .groupBy(*keys, "size")
-        .agg(*(F.max(F.when(holds(rank), F.col(value))).alias(name) for name, rank in ranks.items()))
+        .agg(*(F.max(F.when(_holds(rank), F.col(value))).alias(name) for name, rank in ranks.items()))
     )
 
 
@@ -84,3 +77,27 @@ def percentiles(
 def medians(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """One row per key with its `size` and exact `median`."""
     return percentiles(rows, keys, value, {"median": 0.5}, weight)
+
+
+def _parts_that_hold(split: DataFrame, keys: Sequence[str], ranks: Iterable[Rank]) -> DataFrame:
+    """The parts of blocks in which a rank lies, each with its number of different `_values`."""
+    histogram = split.groupBy(*keys, "_block", "_before", "size", "_part").agg(
+        F.sum("_count").alias("_count"), F.count("*").alias("_values")
+    )
+    whole_block = F.sum("_count").over(Window.partitionBy(*keys, "_block"))
+    return (
+        _count_earlier(histogram, keys, "_part")
+        .withColumn("size", F.coalesce("size", whole_block))
+        .where(F.lit(True).isin(*(_holds(rank) for rank in ranks)))
+        .select(*keys, "_part", "_before", "size", "_values")
+    )
+
+
+def _count_earlier(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Raise `_before` from the number of values before a row's block to the number before the row itself."""
+    up_to_here = F.sum("_count").over(Window.partitionBy(*keys, "_block").orderBy(order))
+    return rows.withColumn("_before", F.col("_before") + up_to_here - F.col("_count"))
+
+
+def _holds(rank: Rank) -> Column:
+    return rank(F.col("size")).between(F.col("_before") + 1, F.col("_before") + F.col("_count"))

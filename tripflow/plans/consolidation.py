@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.times import calendar_date
 from tripflow.operators.cleaning import to_silver
-from tripflow.schemas import DROPOFF, PICKUP
 from tripflow.operators.merging import merge
+from tripflow.schemas import DROPOFF, PICKUP
 from tripflow.sources.scratch import materialize
 from tripflow.sources.tables import Store, Table
 
@@ -25,6 +25,30 @@ def combine_sources(sources: Mapping[str, DataFrame], store: Store) -> Table:
     return table
 
 
+def reconcile(main: DataFrame, other: DataFrame) -> DataFrame:
+    """Compare the valid trips of two sources, for each pickup date that `other` covers.
+
+    Rows that describe the same trip count once, with their greatest fare. A trip is in both sources with the
+    same fare, in both with different fares, or in only one. `fare_gap` is what `other` has more on shared trips.
+    """
+    theirs = to_silver(other).select(*SAME_TRIP, F.col("fare_amount").alias("other_fare"))
+    ours = _on_days_of(to_silver(main), theirs).select(*SAME_TRIP, F.col("fare_amount").alias("main_fare"))
+    main_fare, other_fare = F.col("main_fare"), F.col("other_fare")
+    return (
+        ours.unionByName(theirs, allowMissingColumns=True)
+        .groupBy(*SAME_TRIP)
+        .agg(F.max(main_fare).alias("main_fare"), F.max(other_fare).alias("other_fare"))
+        .groupBy(calendar_date(PICKUP).alias("pickup_date"))
+        .agg(
+            F.count_if(main_fare == other_fare).alias("same_fare"),
+            F.count_if(main_fare != other_fare).alias("different_fare"),
+            F.count_if(other_fare.isNull()).alias("only_in_main"),
+            F.count_if(main_fare.isNull()).alias("only_in_other"),
+            F.zeroifnull(F.sum(other_fare - main_fare)).alias("fare_gap"),
+        )
+    )
+
+
 def backfill(table: Table, raw: DataFrame, source: str) -> None:
     """Add another source's valid trips to a table made by `combine_sources`, unless it holds them already.
 
@@ -38,9 +62,7 @@ def backfill(table: Table, raw: DataFrame, source: str) -> None:
         .agg(F.max(F.struct("fare_amount", *others)).alias("_best"))
         .select(*SAME_TRIP, "_best.*")
     )
-    # Only stored trips of the candidates' days can match, which keeps the bulk of the table out of the shuffle.
-    days = candidates.select(calendar_date(PICKUP).alias("_day")).distinct()
-    stored = table.read().join(materialize(days), calendar_date(PICKUP) == F.col("_day"), "left_semi")
+    stored = _on_days_of(table.read(), candidates)
     missing = candidates.join(stored.select(*SAME_TRIP).distinct(), list(SAME_TRIP), "left_anti")
     table.append(missing.select(*cleaned.columns, F.lit(source).alias("source")))
 
@@ -58,3 +80,9 @@ def deliver_by_date(table: Table, raw: DataFrame, delivery: str) -> None:
     """
     trips = to_silver(raw).withColumn("pickup_date", calendar_date(PICKUP))
     merge(table, trips, DataFrame.unionByName, delivery)
+
+
+def _on_days_of(trips: DataFrame, others: DataFrame) -> DataFrame:
+    """The trips of the dates on which `others` has any. Only these can match, so the rest is never shuffled."""
+    days = materialize(others.select(calendar_date(PICKUP).alias("_day")).distinct())
+    return trips.join(days, calendar_date(PICKUP) == F.col("_day"), "left_semi")

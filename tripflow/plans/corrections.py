@@ -1,14 +1,16 @@
 """Back-office corrections: the corrected table, each trip's history, and the effect on the report."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import HOUR, time_slot
 from tripflow.operators import versions
 from tripflow.operators.cleaning import valid_trips
+from tripflow.operators.merging import upsert
 from tripflow.operators.scans import running
 from tripflow.schemas import TRIP_COLUMNS, WEEKDAY
-from tripflow.operators.merging import upsert
 from tripflow.sources.scratch import materialize
 from tripflow.sources.tables import Store, Table
 
@@ -96,21 +98,21 @@ def write_change_history(raw: DataFrame, corrections: DataFrame, store: Store) -
     return table
 
 
+def trips_as_of(raw: DataFrame, corrections: DataFrame, instant: datetime) -> DataFrame:
+    """The raw trips as they were known at `instant`: the deliveries and corrections up to then, and no others."""
+    known = _before_and_after(
+        raw.where(F.col("received_at") <= instant), corrections.where(F.col("changed_at") <= instant)
+    )
+    return known.where(F.isnotnull("after")).select("trip_id", "after.*")
+
+
 def restatement(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     """Valid rides and fares per pickup weekday, before and after the corrections."""
-    trip = F.struct(*TRIP_COLUMNS)
-    delivered = versions.latest_deliveries(raw).select("trip_id", trip.alias("delivered"))
-    corrected = versions.last_changes(corrections).select("trip_id", "change_type", trip.alias("corrected"))
-    after = F.when(F.isnull("change_type"), F.col("delivered")).when(_is_live(), F.col("corrected"))
-    # A trip that is missing on one side becomes a row of nulls there, which the quality rules drop.
-    sides = (
-        delivered.join(corrected, "trip_id", "full")
-        .select(F.explode(F.create_map(F.lit("before"), "delivered", F.lit("after"), after)).alias("side", "trip"))
-        .select("side", "trip.*")
-    )
+    sides = _before_and_after(raw, corrections).unpivot([], ["before", "after"], "side", "trip")
     fares = {side: F.when(F.col("side") == side, F.col("fare_amount")) for side in ("before", "after")}
+    # A trip that is missing on one side is a row of nulls there, which the quality rules drop.
     return (
-        valid_trips(sides)
+        valid_trips(sides.select("side", "trip.*"))
         .groupBy(WEEKDAY)
         .agg(
             *(F.count(fare).alias(f"rides_{side}") for side, fare in fares.items()),
@@ -119,5 +121,14 @@ def restatement(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
+def _before_and_after(raw: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Each trip as a struct `before` and `after` its corrections; null on the side where it does not exist."""
+    trip = F.struct(*TRIP_COLUMNS)
+    delivered = versions.latest_deliveries(raw).select("trip_id", trip.alias("before"))
+    corrected = versions.last_changes(corrections).select("trip_id", "change_type", trip.alias("corrected"))
+    after = F.when(F.isnull("change_type"), F.col("before")).when(_is_live(), F.col("corrected"))
+    return delivered.join(corrected, "trip_id", "full").select("trip_id", "before", after.alias("after"))
+
+
 def _is_live() -> Column:
     return ~F.col("change_type").eqNullSafe(versions.DELETE)

@@ -11,8 +11,8 @@ from tripflow.sources.tables import Store, Table
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The invalid rows exactly as they were delivered, with the rules that each breaks in `failed_rules`."""
-    judged = enrich(raw.withColumn("_delivered", F.struct("*")))
-    return judged.select("_delivered.*", failed_rules().alias("failed_rules")).where(F.col("failed_rules") != "")
+    checked = enrich(raw.withColumn("_delivered", F.struct("*")))
+    return checked.select("_delivered.*", failed_rules().alias("failed_rules")).where(F.col("failed_rules") != "")
 
 
 def split_by_validity(raw: DataFrame, store: Store) -> tuple[Table, Table]:

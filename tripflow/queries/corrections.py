@@ -1,11 +1,13 @@
 """Queries that reconcile versions and sources of trips, or hand trips on to others."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import calendar_date, month_start
-from tripflow.operators.cleaning import keep_finite
-from tripflow.operators.metrics import metrics_by
+from tripflow.operators.cleaning import keep_finite, valid_trips
+from tripflow.operators.metrics import metrics_by, weekday_report
 from tripflow.operators.sampling import stratified_sample
 from tripflow.operators.versions import latest_deliveries
 from tripflow.plans import consolidation, corrections, exports
@@ -14,6 +16,8 @@ from tripflow.schemas import PICKUP
 from tripflow.sources.scratch import scratch_folder
 from tripflow.sources.tables import scratch_store
 
+AUDIT_INSTANT = datetime(2024, 3, 1, tzinfo=UTC)
+
 
 def latest_trip_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last delivered row of each trip, and how often the trip was delivered."""
@@ -39,6 +43,12 @@ def gold_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.restatement(read(spark, data_dir), read(spark, data_dir, CORRECTIONS))
 
 
+def weekday_report_as_of(spark: SparkSession, data_dir: str, instant: datetime = AUDIT_INSTANT) -> DataFrame:
+    """The weekday report, one row per trip and corrections applied, as it could have been known at an instant."""
+    known = corrections.trips_as_of(read(spark, data_dir), read(spark, data_dir, CORRECTIONS), instant)
+    return weekday_report(valid_trips(known))
+
+
 def monthly_metrics_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed, text and archived sources as one cleaned table, and compare them by month."""
     sources = {name: read(spark, data_dir, name) for name in (TRIPS, TEXT_TRIPS, ARCHIVED_TRIPS)}
@@ -46,6 +56,11 @@ def monthly_metrics_all_sources(spark: SparkSession, data_dir: str) -> DataFrame
     return metrics_by(table.read(), "source", month_start(PICKUP).alias("pickup_month"))
 
 
+def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each date that the archive covers, where it agrees with the main source, to vet it before a backfill."""
+    return consolidation.reconcile(read(spark, data_dir), read(spark, data_dir, ARCHIVED_TRIPS))
+
+
 def archive_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the archive's trips to the cleaned table where it lacks them, and count both kinds per date."""
     table = consolidation.combine_sources({TRIPS: read(spark, data_dir)}, scratch_store(spark, "backfill"))

@@ -19,6 +19,11 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rule_failures_by_arrival(read(spark, data_dir))
 
 
+def cab_fault_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cab's invalid and implausible rows against the fleet's rate, to find the meters that need service."""
+    return quality.faults_by_cab(read(spark, data_dir))
+
+
 def zip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ZIPs by what cleaning makes of them, with the commonest value of each kind."""
     return quality.zip_statuses(read(spark, data_dir), read_areas(spark, data_dir))

@@ -81,6 +81,11 @@ def wait_for_next_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.waits_by_dropoff_zip(read_trips(spark, data_dir))
 
 
+def empty_leg_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, how long and how far cabs drive empty from one district to their next fare in another."""
+    return fleet.empty_legs(read_trips(spark, data_dir), read_areas(spark, data_dir))
+
+
 def distance_band_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How common each trip length is, and what a mile costs there."""
     return distributions.fares_by_distance(read_trips(spark, data_dir))

@@ -6,4 +6,4 @@ SELECT received_at::DATE AS received_date, count(*) AS total_rows, count(*) FILT
     count(*) FILTER ('dropoff' IN failed) AS failed_dropoff,
     count(*) FILTER ('order' IN failed) AS failed_order,
     count(*) FILTER (len(failed) > 1) AS multi_failure_rows
-FROM judged_rows GROUP BY ALL
+FROM checked_rows GROUP BY ALL

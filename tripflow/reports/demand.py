@@ -83,7 +83,8 @@ def daily_series(trips: DataFrame, areas: DataFrame) -> DataFrame:
         )
     )
     service_dates = daily.select(F.array_sort(F.collect_set("pickup_date"))).scalar()
-    grid = areas.select("zip", service_dates.alias("dates")).select("zip", F.posexplode("dates").alias("day", "pickup_date"))
+    calendars = areas.select("zip", service_dates.alias("dates"))
+    grid = calendars.select("zip", F.posexplode("dates").alias("day", "pickup_date"))
     last_busy_day = F.max(F.when(F.col("rides") > 0, F.col("day"))).over(Window.partitionBy("zip").orderBy("day"))
     return (
         grid.join(daily, ["zip", "pickup_date"], "left")

@@ -29,7 +29,9 @@ def fares_by_distance(trips: DataFrame, top_band: int = 20) -> DataFrame:
     )
     # The window holds one row per band.
     share = F.col("total_rides") / F.sum("total_rides").over(Window.partitionBy())
-    return bands.select("band_miles", "total_rides", share.alias("ride_share"), "avg_fare", "fare_stddev", "fare_per_mile")
+    return bands.select(
+        "band_miles", "total_rides", share.alias("ride_share"), "avg_fare", "fare_stddev", "fare_per_mile"
+    )
 
 
 def percentiles_by_weekday(trips: DataFrame) -> DataFrame:
@@ -47,31 +49,36 @@ def clipped_speed(trips: DataFrame, deviations: float = 3) -> DataFrame:
     The trips are scanned once. What is kept is always a range of speeds, so each pass only aggregates the
     different speeds within the ranges and brings back one row per weekday.
     """
-    speed, count, weekday = F.col(SPEED), F.col("count"), F.col(WEEKDAY)
+    finished = []
     with cached(keep_finite(trips).groupBy(WEEKDAY, SPEED).count()) as speeds:
-        start = speeds.groupBy(WEEKDAY).agg(F.sum(count), F.percentile_approx(speed, 0.5, 100)).collect()
+        start = speeds.groupBy(WEEKDAY).agg(F.sum("count"), F.percentile_approx(SPEED, 0.5, 100)).collect()
         totals = {day: rides for day, rides, _ in start}
-        # Squares are taken around a typical speed, since squares around zero would cancel each other's digits.
-        pivots = {day: typical for day, _, typical in start}
-        ranges = dict.fromkeys(totals, (-math.inf, math.inf))
-        finished = []
+        typical = {day: speed for day, _, speed in start}
+        ranges = [(day, -math.inf, math.inf, typical[day]) for day in totals]
         while ranges:
-            bounds = [(day, low, high, pivots[day]) for day, (low, high) in ranges.items()]
-            offset = speed - F.col("pivot")
-            moments = (
-                speeds.join(small_frame(trips.sparkSession, bounds, f"{WEEKDAY} int, low double, high double, pivot double"), WEEKDAY)
-                .where(speed.between(F.col("low"), F.col("high")))
-                .groupBy(weekday)
-                .agg(F.sum(count), F.sum(count * offset), F.sum(count * offset * offset), F.min(speed), F.max(speed))
-            )
-            ranges = {}
-            for day, kept, first, second, slowest, fastest in moments.collect():
-                shift = first / kept
-                mean, spread = pivots[day] + shift, math.sqrt(max(second / kept - shift * shift, 0.0))
+            found, ranges = _speeds_within(speeds, ranges).collect(), []
+            for day, kept, mean, spread, slowest, fastest in found:
                 low, high = mean - deviations * spread, mean + deviations * spread
                 if slowest < fastest and (slowest < low or fastest > high):
-                    ranges[day] = (max(low, slowest), min(high, fastest))
+                    ranges.append((day, max(low, slowest), min(high, fastest), typical[day]))
                 else:
                     finished.append((day, totals[day], kept, mean, spread))
     columns = f"{WEEKDAY} int, total_rides bigint, kept_rides bigint, clipped_speed double, speed_stddev double"
     return small_frame(trips.sparkSession, sorted(finished), columns)
+
+
+def _speeds_within(speeds: DataFrame, ranges: list[tuple]) -> DataFrame:
+    """Per weekday, the number, mean, standard deviation, least and greatest of the counted speeds in its range.
+
+    Squares are taken around a typical speed, since squares around zero would cancel each other's digits.
+    """
+    bounds = small_frame(speeds.sparkSession, ranges, f"{WEEKDAY} int, low double, high double, typical double")
+    count, offset = F.col("count"), F.col(SPEED) - F.col("typical")
+    shift = F.sum(count * offset) / F.sum(count)
+    variance = F.sum(count * offset * offset) / F.sum(count) - shift * shift
+    return (
+        speeds.join(bounds, WEEKDAY)
+        .where(F.col(SPEED).between(F.col("low"), F.col("high")))
+        .groupBy(WEEKDAY)
+        .agg(F.sum(count), F.max("typical") + shift, F.sqrt(F.abs(variance)), F.min(SPEED), F.max(SPEED))
+    )

@@ -23,22 +23,36 @@ def daily_distincts(trips: DataFrame) -> DataFrame:
 
     A theta sketch is exact while small, and its estimate depends on the set of values alone.
     """
-    distinct = {"distinct_trips": F.col("trip_id"), "distinct_cabs": F.col("cab_id"), "distinct_routes": _route_text()}
+
+    def distinct(value: Column | str) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_BITS))
+
     return trips.groupBy(calendar_date(PICKUP).alias("pickup_date")).agg(
         F.count("*").alias("total_rides"),
-        *(F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_BITS)).alias(name) for name, value in distinct.items()),
+        distinct("trip_id").alias("distinct_trips"),
+        distinct("cab_id").alias("distinct_cabs"),
+        distinct(_route_text()).alias("distinct_routes"),
     )
 
 
 def zip_quantiles(trips: DataFrame) -> DataFrame:
     """Estimated median and 95th percentile of fare and duration per pickup ZIP."""
-    measures = {"fare": "fare_amount", "minutes": MINUTES}
-    sketched = keep_finite(trips).groupBy("pickup_zip").agg(
-        F.count("*").alias("trips"),
-        *(F.percentile_approx(column, [0.5, 0.95], QUANTILE_ACCURACY).alias(name) for name, column in measures.items()),
+
+    def sketched(column: str) -> Column:
+        return F.percentile_approx(column, [0.5, 0.95], QUANTILE_ACCURACY)
+
+    fare, minutes = sketched("fare_amount"), sketched(MINUTES)
+    return (
+        keep_finite(trips)
+        .groupBy("pickup_zip")
+        .agg(
+            F.count("*").alias("trips"),
+            fare[0].alias("fare_p50"),
+            fare[1].alias("fare_p95"),
+            minutes[0].alias("minutes_p50"),
+            minutes[1].alias("minutes_p95"),
+        )
     )
-    quantiles = (F.col(name)[i].alias(f"{name}_{label}") for name in measures for i, label in enumerate(("p50", "p95")))
-    return sketched.select("pickup_zip", "trips", *quantiles)
 
 
 def frequent_routes(trips: DataFrame, one_in: int = 500) -> DataFrame:
@@ -48,8 +62,11 @@ def frequent_routes(trips: DataFrame, one_in: int = 500) -> DataFrame:
     line is drawn at three quarters.
     """
     counters, candidates = F.lit(20 * one_in), F.lit(2 * one_in)
-    groups = keep_routed(trips).groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
-        F.call_function("approx_top_k_accumulate", _route_text(), counters).alias("sketch"), F.count("*").alias("trips")
+    sketch = F.call_function("approx_top_k_accumulate", _route_text(), counters)
+    groups = (
+        keep_routed(trips)
+        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("trips"))
     )
     # Grouping by a constant gives no row for no trips, where a global aggregate would fail on an empty sketch.
     merged = groups.groupBy(F.lit(True)).agg(
@@ -84,13 +101,14 @@ def store_cab_sketches(trips: DataFrame, areas: DataFrame, store: Store) -> Tabl
 def rolling_active_cabs(sketches: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Estimated different cabs per district over the trailing `spans` of days, from daily sketches alone."""
     age = F.col("age")
+
+    def cabs_within(days: int) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("cabs")))).alias(f"cabs_{days}d")
+
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
         .groupBy("district", F.date_add("pickup_date", age).alias("pickup_date"))
-        .agg(
-            F.min(age).alias("age"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("cabs")))).alias(f"cabs_{days}d") for days in spans),
-        )
+        .agg(F.min(age).alias("age"), *(cabs_within(days) for days in spans))
         .where(age == 0)
         .drop("age")
     )

@@ -1,13 +1,14 @@
 """How the fleet works: its size, its shifts and its waiting."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import DAY, HOUR, calendar_date, epoch_seconds
+from tripflow.functions.times import DAY, HOUR, MINUTE, calendar_date, epoch_seconds
+from tripflow.operators.areas import with_districts, with_straight_miles
 from tripflow.operators.intervals import daily_peaks
 from tripflow.operators.scans import in_overlapping_blocks
 from tripflow.operators.sessions import sessionize
-from tripflow.schemas import DROPOFF, MINUTES, PICKUP
+from tripflow.schemas import DROPOFF, MINUTES, PICKUP, ROUTE
 
 
 def peak_concurrency(trips: DataFrame) -> DataFrame:
@@ -33,28 +34,64 @@ def shifts(trips: DataFrame, break_seconds: int = 2 * HOUR) -> DataFrame:
 
 def waits_by_dropoff_zip(trips: DataFrame, max_wait_seconds: int = 2 * HOUR) -> DataFrame:
     """Per dropoff ZIP, how often the cab's next pickup follows within `max_wait_seconds`, and the mean wait."""
+    followed = F.when(F.col("wait") <= max_wait_seconds, F.col("dropoffs"))
+    return (
+        _with_next_pickup(trips, max_wait_seconds)
+        .groupBy("dropoff_zip")
+        .agg(
+            F.sum("dropoffs").alias("dropoffs"),
+            F.zeroifnull(F.sum(followed)).alias("followed"),
+            (_mean("wait", followed) / MINUTE).alias("avg_wait_minutes"),
+        )
+    )
+
+
+def empty_legs(trips: DataFrame, areas: DataFrame, max_wait_seconds: int = 2 * HOUR) -> DataFrame:
+    """Where cabs go without a passenger: from the district of a dropoff to that of the same cab's next pickup.
+
+    A longer wait than `max_wait_seconds` is a break and no leg. Miles are measured between the areas' centres,
+    over the legs for which both are known. An unknown district is kept as null.
+    """
+    legs = _with_next_pickup(trips, max_wait_seconds).where(F.col("wait") <= max_wait_seconds)
+    count = F.col("dropoffs")
+    return (
+        with_districts(with_straight_miles(legs, areas), areas)
+        .groupBy(F.col("dropoff_district").alias("from_district"), F.col("pickup_district").alias("to_district"))
+        .agg(
+            F.sum(count).alias("legs"),
+            (_mean("wait", count) / MINUTE).alias("avg_wait_minutes"),
+            _mean("straight_miles", count).alias("avg_straight_miles"),
+        )
+    )
+
+
+def _with_next_pickup(trips: DataFrame, max_wait_seconds: int) -> DataFrame:
+    """The `dropoffs` per cab, second and ZIP, with the `wait` in seconds for the next pickup and its `pickup_zip`.
+
+    Both are right wherever that pickup follows within `max_wait_seconds`; otherwise the wait is longer or null.
+    """
+    is_pickup = F.col("is_pickup")
     ends = F.array(
         F.struct(epoch_seconds(PICKUP).alias("second"), F.lit(True).alias("is_pickup")),
         F.struct(epoch_seconds(DROPOFF).alias("second"), F.lit(False).alias("is_pickup")),
     )
     events = (
         trips.dropna(subset="cab_id")
-        .select("cab_id", "dropoff_zip", F.inline(ends))
-        .groupBy("cab_id", "second", "is_pickup", F.when(~F.col("is_pickup"), F.col("dropoff_zip")).alias("dropoff_zip"))
-        .count()
+        .select("cab_id", *ROUTE, F.inline(ends))
+        .groupBy("cab_id", "second", is_pickup, F.when(~is_pickup, F.col("dropoff_zip")).alias("dropoff_zip"))
+        .agg(F.count("*").alias("dropoffs"), F.min("pickup_zip").alias("pickup_zip"))
     )
     blocked = in_overlapping_blocks(events, "second", max(DAY, max_wait_seconds), back=0, ahead=max_wait_seconds)
-    # Going backwards in time, the smallest pickup seen so far is the next one; the frame includes ties.
+    # Going backwards in time, the earliest pickup seen so far is the next one; the frame includes ties.
     backwards = Window.partitionBy("cab_id", "block").orderBy(F.desc("second"))
-    next_pickup = F.min(F.when(F.col("is_pickup"), F.col("second"))).over(backwards)
-    followed = F.when(F.col("wait") <= max_wait_seconds, F.col("count"))
-    return (
-        blocked.withColumn("wait", next_pickup - F.col("second"))
-        .where(F.col("is_home") & ~F.col("is_pickup"))
-        .groupBy("dropoff_zip")
-        .agg(
-            F.sum("count").alias("dropoffs"),
-            F.zeroifnull(F.sum(followed)).alias("followed"),
-            (F.sum(followed * F.col("wait")) / F.sum(followed) / 60).alias("avg_wait_minutes"),
-        )
-    )
+    pickup_second = F.when(is_pickup, F.col("second"))
+    return blocked.withColumns(
+        {
+            "wait": F.min(pickup_second).over(backwards) - F.col("second"),
+            "pickup_zip": F.min_by("pickup_zip", pickup_second).over(backwards),
+        }
+    ).where(F.col("is_home") & ~is_pickup)
+
+
+def _mean(value: str, weight: Column) -> Column:
+    return F.sum(F.col(value) * weight) / F.sum(F.when(F.isnotnull(value), weight))

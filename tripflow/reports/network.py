@@ -56,9 +56,8 @@ def service_zones(trips: DataFrame, areas: DataFrame) -> DataFrame:
     districts = with_area(nodes, areas, "node", {"district": "district"}).select("node", official.alias("community"))
     zones = improve_communities(flows, districts)
     names = zones.groupBy("community").agg(F.min("node").alias("name"))
-    return nodes.join(zones, "node").join(names, "community").select(
-        F.col("node").alias("zip"), "trip_ends", F.col("name").alias("community")
-    )
+    named = nodes.join(zones, "node").join(names, "community")
+    return named.select(F.col("node").alias("zip"), "trip_ends", F.col("name").alias("community"))
 
 
 def balanced_matrix(trips: DataFrame, sweeps: int = 20) -> DataFrame:
@@ -69,10 +68,8 @@ def balanced_matrix(trips: DataFrame, sweeps: int = 20) -> DataFrame:
     """
     counts = materialize(trips.groupBy(*ROUTE).agg(F.count("*").alias("observed_rides")))
     cells = keep_routed(counts)
-    targets = {
-        side: counts.join(cells.select(side), side, "left_semi").groupBy(side).agg(F.sum("observed_rides").alias("target"))
-        for side in ROUTE
-    }
+    target = F.sum("observed_rides").alias("target")
+    targets = {side: counts.join(cells.select(side), side, "left_semi").groupBy(side).agg(target) for side in ROUTE}
     pickups, dropoffs = (targets[side].agg(F.sum("target")).scalar() for side in ROUTE)
     cells = materialize(
         cells.join(targets["pickup_zip"].withColumnRenamed("target", "pickup_zip_target"), "pickup_zip")

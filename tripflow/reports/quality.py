@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.measures import is_finite
-from tripflow.functions.rules import fails, quality_rules
+from tripflow.functions.rules import fails, is_plausible, passes_rules, quality_rules
 from tripflow.functions.times import DAY, HOUR, calendar_date, epoch_seconds
 from tripflow.functions.zips import clean_zip
 from tripflow.operators.areas import with_area
 from tripflow.operators.cleaning import enrich, valid_trips
 from tripflow.schemas import DROPOFF, PICKUP, ROUTE, TRIP_COLUMNS
 from tripflow.sources.literals import small_frame
+from tripflow.sources.scratch import materialize
 
 
 def rule_failures_by_arrival(raw: DataFrame) -> DataFrame:
@@ -29,6 +30,29 @@ def rule_failures_by_arrival(raw: DataFrame) -> DataFrame:
     )
 
 
+def faults_by_cab(raw: DataFrame, min_faults: int = 5, deviations: float = 4) -> DataFrame:
+    """Per cab, the rows that are invalid or implausible, and whether its meter `needs_check`.
+
+    `expected_faults` is what the cab would have at the rate of the whole fleet. A meter needs a check when its
+    faults exceed that by `deviations` standard deviations of a Poisson count, which chance alone rarely does.
+    """
+    cabs = materialize(
+        enrich(raw)
+        .dropna(subset="cab_id")
+        .groupBy("cab_id")
+        .agg(
+            F.count("*").alias("total_rows"),
+            F.count_if(fails(passes_rules())).alias("invalid_rows"),
+            F.count_if(passes_rules() & ~is_plausible()).alias("implausible_rows"),
+        )
+    )
+    faults, expected = F.col("invalid_rows") + F.col("implausible_rows"), F.col("expected_faults")
+    fleet_rate = cabs.select(F.sum(faults) / F.sum("total_rows")).scalar()
+    return cabs.withColumn("expected_faults", F.col("total_rows") * fleet_rate).withColumn(
+        "needs_check", (faults >= min_faults) & (faults > expected + deviations * F.sqrt(expected))
+    )
+
+
 def zip_statuses(raw: DataFrame, areas: DataFrame) -> DataFrame:
     """Per side of the trip, how many raw ZIPs are ok, repaired, unlisted, rejected or missing.
 
@@ -36,7 +60,7 @@ def zip_statuses(raw: DataFrame, areas: DataFrame) -> DataFrame:
     """
     sides = F.create_map(F.lit("pickup"), "pickup_zip", F.lit("dropoff"), "dropoff_zip")
     values = raw.select(F.explode(sides).alias("side", "raw")).groupBy("side", "raw").count()
-    judged = with_area(values.withColumn("clean", clean_zip(F.col("raw"))), areas, "clean", {"listed": "zip"})
+    looked_up = with_area(values.withColumn("clean", clean_zip(F.col("raw"))), areas, "clean", {"listed": "zip"})
     status = (
         F.when(F.isnull("raw"), "missing")
         .when(F.isnull("clean"), "rejected")
@@ -44,7 +68,7 @@ def zip_statuses(raw: DataFrame, areas: DataFrame) -> DataFrame:
         .when(F.col("clean") != F.col("raw").cast("string"), "repaired")
         .otherwise("ok")
     )
-    return judged.groupBy("side", status.alias("status")).agg(
+    return looked_up.groupBy("side", status.alias("status")).agg(
         F.sum("count").alias("row_count"),
         F.count("raw").alias("distinct_values"),
         F.min_by("raw", F.struct(-F.col("count"), "raw")).alias("top_value"),
@@ -78,7 +102,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
         (F.sum(finite * F.col("count")) / F.sum(F.when(finite.isNotNull(), F.col("count")))).alias("mean_value"),
     )
     columns = small_frame(raw.sparkSession, list(enumerate(TRIP_COLUMNS)), "position int, column_name string")
-    return columns.join(profile, "position", "left").drop("position").fillna(0, ["row_count", "null_count", "distinct_count"])
+    counts = ["row_count", "null_count", "distinct_count"]
+    return columns.join(profile, "position", "left").drop("position").fillna(0, counts)
 
 
 def duplicate_groups(raw: DataFrame) -> DataFrame:

@@ -67,12 +67,14 @@ def poolable_share(trips: DataFrame, within_seconds: int = 5 * MINUTE) -> DataFr
     No pairs are formed. Trips are counted per route and second, and each second only has to know the nearest
     one before and after it that holds a different trip id.
     """
+    only_id = F.when(F.min("trip_id") == F.max("trip_id"), F.min("trip_id"))
     seconds = (
         keep_routed(trips)
         .groupBy(*ROUTE, epoch_seconds(PICKUP).alias("second"))
-        .agg(F.count("*").alias("trips"), F.when(F.min("trip_id") == F.max("trip_id"), F.min("trip_id")).alias("only_id"))
+        .agg(F.count("*").alias("trips"), only_id.alias("only_id"))
     )
-    blocked = in_overlapping_blocks(seconds, "second", max(BLOCK_SECONDS, within_seconds), within_seconds, within_seconds)
+    block_seconds = max(BLOCK_SECONDS, within_seconds)
+    blocked = in_overlapping_blocks(seconds, "second", block_seconds, back=within_seconds, ahead=within_seconds)
 
     def gap_to_other_trip(order: Column) -> Column:
         in_order = Window.partitionBy(*ROUTE, "block").orderBy(order)

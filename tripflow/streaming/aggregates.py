@@ -14,9 +14,9 @@ from tripflow.functions.rules import fails, passes_rules
 from tripflow.functions.times import month_start
 from tripflow.operators.areas import with_area
 from tripflow.operators.cleaning import enrich, valid_trips
+from tripflow.operators.merging import upsert
 from tripflow.operators.metrics import weekday_report
 from tripflow.schemas import DROPOFF, GOLD_DESCRIPTION, MINUTES, PICKUP
-from tripflow.operators.merging import upsert
 from tripflow.sources.sinks import prepare, process_batches
 from tripflow.sources.tables import Store, Table
 
@@ -74,7 +74,9 @@ def update_reject_rates(raw: DataFrame, store: Store) -> DataFrame:
 def update_cab_states(raw: DataFrame, store: Store) -> DataFrame:
     """Keep each cab's totals and its last trip, which is the latest to end and not the latest to arrive."""
     last_trip = F.struct(
-        F.col(DROPOFF).alias("last_dropoff"), F.col("trip_id").alias("last_trip_id"), F.col("dropoff_zip").alias("last_zip")
+        F.col(DROPOFF).alias("last_dropoff"),
+        F.col("trip_id").alias("last_trip_id"),
+        F.col("dropoff_zip").alias("last_zip"),
     )
     states = (
         valid_trips(raw)
