@@ -7,10 +7,11 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of, shared_view, to_pandas
 from made_up import SUNDAY, trip, write_tables
-from tripflow.operators.sampling import stratified_sample
+from tripflow.operators import sampling
 from tripflow.queries import corrections, estimates
 from tripflow.schemas import PICKUP, ROUTE, WEEKDAY
 from tripflow.sources.literals import small_frame
@@ -108,11 +109,16 @@ def test_the_stratified_sample_has_real_rows_in_the_right_numbers(spark, any_dat
 
 def test_a_stratified_sample_is_fair_to_copies_and_ignores_the_order_of_rows(spark):
     rows = [(None, 0)] * 25_000 + [(None, number) for number in range(1, 50_001)]
-    samples = [
-        stratified_sample(small_frame(spark, ordered, "stratum string, value int").repartition(parts), ["stratum"], 100)
-        for ordered, parts in ((rows, 1), (rows[::-1], 5))
-    ]
+    tables = [small_frame(spark, ordered, "stratum string, value int") for ordered in (rows, rows[::-1])]
+    samples = [sampling.stratified_sample(table, ["stratum"], 100) for table in tables]
     assert_same_rows(*samples)
     values = pd.Series([row[1] for row in rows_of(samples[0])])
     assert len(values) == 750 and 200 < (values == 0).sum() < 300
     assert values[values > 0].mean() == pytest.approx(25_000, rel=0.1)
+
+
+def test_a_stratum_that_runs_out_of_candidates_gets_the_same_sample_the_long_way(spark, monkeypatch):
+    rows = spark.range(5000).withColumn("stratum", F.col("id") % 3)
+    usual = sampling.stratified_sample(rows, ["stratum"], 100)
+    monkeypatch.setattr(sampling, "SAFETY_DEVIATIONS", -1)
+    assert_same_rows(sampling.stratified_sample(rows, ["stratum"], 100), usual)

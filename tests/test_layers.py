@@ -91,6 +91,15 @@ def test_an_update_resumes_after_a_stop_within_and_between_layers(spark, frame,
     assert_layers_hold(layers.update(spark, target), frame(TRIPS))
 
 
+def test_files_left_behind_by_a_lost_executor_are_never_read(spark, frame, deliver, target):
+    deliver("first", [trip(1)])
+    tables = layers.update(spark, target)
+    for table in (tables.bronze, tables.silver):
+        shutil.copy(next(iter(data_files(table))), Path(table.location) / "part-00009-uncommitted.parquet")
+    deliver("second", [trip(2), trip(3, fare_amount=0.0)])
+    assert inspection.row_counts(layers.update(spark, target)) == (3, 2, 1, 2)
+
+
 @pytest.mark.parametrize("lost", ["progress", "location"])
 def test_a_table_and_its_progress_cannot_be_used_apart(spark, frame, deliver, target, lost):
     deliver("first", [trip()])

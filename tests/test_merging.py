@@ -31,11 +31,15 @@ def test_a_late_delivery_rewrites_only_its_dates_and_only_once(frame, store):
     table = consolidation.dated_table(store)
     consolidation.deliver_by_date(table, frame(FIRST), "2024/first")
     untouched, touched = files_of(table, DAYS[0]), files_of(table, DAYS[1])
+    before = consolidation.date_totals(table)
     for _ in range(2):
         consolidation.deliver_by_date(table, frame(LATER), "2024/later")
         assert_same_rows(table.read().drop("pickup_date"), to_silver(frame(FIRST + LATER)))
     assert untouched and files_of(table, DAYS[0]) == untouched
     assert touched and not set(files_of(table, DAYS[1])) & set(touched)
+    changes = [(1, 1, 10.0, False), (2, 3, 30.0, True), (0, 1, 10.0, True)]
+    expected = [(day.date(), *change) for day, change in zip(DAYS, changes, strict=True)]
+    assert_same_rows(consolidation.date_changes(before, consolidation.date_totals(table)), expected)
 
 
 @pytest.mark.parametrize("marker", ["published-first", "staged-later", "published-later"])

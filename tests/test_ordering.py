@@ -66,10 +66,18 @@ def test_running_sums_carry_across_blocks(spark, amounts):
         for step, _ in group
     ]
     steps = small_frame(spark, rows, "key string, step int, amount int")
-    found = running(steps, ["key"], ["step"], F.floor(F.col("step") / 7), {"total": (F.sum, "amount")})
+    found = running(steps, ["key"], ["step"], {"total": (F.sum, "amount")}, block=F.floor(F.col("step") / 7))
     assert_same_rows(found.select("key", "step", "total"), expected)
 
 
+def test_running_counts_carry_across_sampled_ranges(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    steps = spark.range(3000).select((F.col("id") % 3 > 0).alias("is_hot"), F.col("id").alias("step"))
+    found = running(steps, ["is_hot"], ["step"], {"place": (F.sum, F.lit(1))})
+    groups = {is_hot: [step for step in range(3000) if (step % 3 > 0) == is_hot] for is_hot in (False, True)}
+    assert_same_rows(found, [(key, step, n) for key, group in groups.items() for n, step in enumerate(group, 1)])
+
+
 def test_overlapping_blocks_show_each_row_its_whole_neighbourhood(spark):
     seconds = spark.range(-25, 25).toDF("second")
     copies = rows_of(in_overlapping_blocks(seconds, "second", block_seconds=10, back=3, ahead=2))

@@ -48,14 +48,22 @@ def test_incomplete_or_overlapping_targets_are_refused(second, message):
         parse_targets({"targets": {"a": {"root": "/a", "source_table": "t"}, "b": second}})
 
 
+def test_an_unreadable_configuration_is_reported(tmp_path, capsys):
+    assert main(["update", "--config", str(tmp_path / "missing.toml")]) == 1
+    assert "Cannot read the targets" in capsys.readouterr().err
+
+
 def test_commands_load_and_inspect_a_target(spark, small_data, store, tmp_path, capsys):
     config = tmp_path / "targets.toml"
     schemas = "".join(f'{layer}_schema = "{store.schema}_{layer}"\n' for layer in ("bronze", "silver", "gold"))
     places = f'source_path = "{small_data}/taxi_trips.parquet"\nroot = "{store.root}"\n'
     config.write_text(f"[targets.dev]\n{places}{schemas}")
 
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "fleet.csv").write_text("2024-01-07,2024-01-08,00907,00908,2.5,12\n")
+
     def run(command):
-        status = main([command, "--config", str(config), "--target", "dev"])
+        status = main([*command.split(), "--config", str(config), "--target", "dev"])
         return status, "".join(capsys.readouterr())
 
     for command, status, shown in [
@@ -65,6 +73,8 @@ def test_commands_load_and_inspect_a_target(spark, small_data, store, tmp_path,
         ("full-refresh", 0, "Saturday"),
         ("validate", 0, "valid_trips"),
         ("preview", 0, "row_json"),
+        ("live reject-rates", 0, "reject_rate"),
+        (f"ingest-csv {tmp_path}/landing", 0, "fleet.csv"),
     ]:
         result = run(command)
         assert result[0] == status and shown in result[1], (command, result)

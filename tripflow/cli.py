@@ -1,22 +1,33 @@
-"""The command line: maintain a target's layers, or run a query on a folder of tables."""
+"""The command line: maintain a target's tables, or run a query on a folder of tables."""
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.metrics import sort_by_weekday
-from tripflow.plans import inspection, layers
+from tripflow.plans import csv_loads, inspection, layers
 from tripflow.queries import all_queries
 from tripflow.session import build_session
 from tripflow.sources.sinks import LostProgressError
 from tripflow.sources.tables import MissingTableError
-from tripflow.targets import ConfigError, Target, load_targets, select_target
+from tripflow.streaming import aggregates, histories
+from tripflow.targets import ConfigError, load_targets, select_target
 
 _LOADS = {"update": layers.update, "full-refresh": layers.full_refresh, "rebuild": layers.rebuild}
 _INSPECTIONS = {"validate": inspection.validate, "preview": inspection.preview}
+# Streaming jobs that need nothing but a target's bronze table.
+_LIVE_JOBS = {
+    "weekday-report": aggregates.update_weekday_report,
+    "hourly-demand": aggregates.update_hourly_demand,
+    "reject-rates": aggregates.update_reject_rates,
+    "cab-states": aggregates.update_cab_states,
+    "cab-sessions": histories.update_cab_sessions,
+    "first-deliveries": histories.drop_redeliveries,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -26,26 +37,34 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in all_queries().items():
             print(f"{name:32}{_summary(query)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tripflow").setLevel(logging.INFO)
     try:
         if options.command == "query":
-            _run_query(options)
+            _run_query(build_session(options.master), options)
         else:
-            target = select_target(load_targets(options.config), options.target)
-            _run_on_target(build_session(options.master), options.command, target).show(50, truncate=False)
+            _run_on_target(options).show(options.rows, truncate=False)
     except (ConfigError, LostProgressError, MissingTableError, inspection.LayerValidationError) as error:
         print(f"tripflow: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _run_on_target(spark: SparkSession, command: str, target: Target) -> DataFrame:
-    if command in _LOADS:
-        return sort_by_weekday(_LOADS[command](spark, target).gold.read())
-    return _INSPECTIONS[command](layers.open_layers(spark, target))
+def _run_on_target(options: argparse.Namespace) -> DataFrame:
+    target = select_target(load_targets(options.config), options.target)
+    spark = build_session(options.master)
+    if options.command in _LOADS:
+        return sort_by_weekday(_LOADS[options.command](spark, target).gold.read())
+    tables = layers.open_layers(spark, target)
+    if options.command == "live":
+        return _LIVE_JOBS[options.job](tables.bronze.stream(), tables.gold.store)
+    if options.command == "ingest-csv":
+        return csv_loads.ingest_landing_folder(options.folder, tables.bronze.store).audit.read()
+    return _INSPECTIONS[options.command](tables)
 
 
-def _run_query(options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](build_session(options.master), options.data_dir)
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = all_queries()[options.name](spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -55,18 +74,27 @@ def _run_query(options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripflow", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or all local cores")
+    parser.add_argument("--rows", type=int, default=30, help="rows of the result to show (default: %(default)s)")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, action in {**_LOADS, **_INSPECTIONS}.items():
-        command = commands.add_parser(name, help=_summary(action))
+
+    def target_command(name: str, summary: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary)
         command.add_argument("--config", required=True, help="TOML file of targets")
         command.add_argument("--target", default="dev", help="name of the target (default: %(default)s)")
+        return command
+
+    for name, action in {**_LOADS, **_INSPECTIONS}.items():
+        target_command(name, _summary(action))
+    live = target_command("live", "Bring a live table in the gold schema up to date with bronze.")
+    live.add_argument("job", choices=_LIVE_JOBS)
+    ingest = target_command("ingest-csv", "Take newly landed CSV files into tables in the bronze schema.")
+    ingest.add_argument("folder")
 
     commands.add_parser("list", help="List the queries.")
     query = commands.add_parser("query", help="Run a query on a folder of Parquet tables.")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write the whole result to this new Parquet folder")
-    query.add_argument("--rows", type=int, default=20, help="rows to show when there is no --output")
     return parser
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import DAY, HOUR, time_slot
+from tripflow.functions.times import HOUR, time_slot
 from tripflow.operators.areas import with_area
 from tripflow.schemas import PICKUP
 from tripflow.sources.scratch import materialize
@@ -28,47 +28,45 @@ def forecast_week(trips: DataFrame, areas: DataFrame, start: datetime) -> DataFr
         .groupBy("district", (time_slot(PICKUP, HOUR) - first_hour).alias("hour"))
         .count()
     )
-    history = hourly.where(F.col("hour") < 0).select(
-        "district",
-        "count",
-        F.pmod("hour", F.lit(HOURS_PER_WEEK)).alias("hour"),
-        F.floor(F.col("hour") * HOUR / DAY).alias("day"),
-    )
-    recency = F.pow(2, (F.col("day") - history.agg(F.max("day")).scalar()) / HALF_LIFE_DAYS)
-    history = history.withColumn("recency", recency)
-    seen = history.groupBy("district", "hour").agg(F.sum(F.col("count") * F.col("recency")).alias("seen"))
-    # Days with service anywhere are the exposure, so that a district's quiet hours count as zero.
-    exposure = (
-        history.select("day", "recency")
-        .distinct()
-        .groupBy(F.pmod("day", F.lit(7)).alias("day"))
-        .agg(F.sum("recency").alias("weeks"))
-    )
-
-    hour = F.col("hour")
+    seen, exposure = _weighted_history(hourly.where(F.col("hour") < 0))
     grid = (
         areas.select("district")
         .dropna()
         .distinct()
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
-        .withColumn("day", F.floor(hour * HOUR / DAY))
+        .withColumn("day", F.floor(F.col("hour") / 24))
         .join(seen, ["district", "hour"], "left")
         .join(exposure, "day", "left")
         .join(hourly, ["district", "hour"], "left")
         .fillna(0)
     )
-    district_seen = F.sum("seen").over(Window.partitionBy("district"))
-    same_hour = Window.partitionBy("hour")
-    # What the district would have seen in this hour if it followed the city's pattern exactly.
-    typical = F.sum("seen").over(same_hour) * F.try_divide("district_seen", F.sum("district_seen").over(same_hour))
     forecast = F.try_divide("typical", "weeks") * (F.col("seen") + PRIOR_RIDES) / (F.col("typical") + PRIOR_RIDES)
-    return (
-        grid.withColumn("district_seen", district_seen)
-        .withColumn("typical", typical)
-        .select(
-            "district",
-            F.timestamp_seconds((first_hour + hour) * HOUR).alias("hour_start"),
-            F.col("count").alias("actual_rides"),
-            F.zeroifnull(forecast).alias("forecast_rides"),
-        )
+    return _with_typical(grid).select(
+        "district",
+        F.timestamp_seconds((first_hour + F.col("hour")) * HOUR).alias("hour_start"),
+        F.col("count").alias("actual_rides"),
+        F.zeroifnull(forecast).alias("forecast_rides"),
     )
+
+
+def _weighted_history(earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rides `seen` per district and hour of the week, and the `weeks` observed per day of the week.
+
+    Both fade with age. Any day with service anywhere is observed, so a district's quiet hours count as zero.
+    """
+    days = earlier.withColumn("day", F.floor(F.col("hour") / 24))
+    age = days.agg(F.max("day")).scalar() - F.col("day")
+    weighted = days.withColumn("recency", F.pow(0.5, age / HALF_LIFE_DAYS))
+    seen = weighted.groupBy("district", F.pmod("hour", F.lit(HOURS_PER_WEEK)).alias("hour")).agg(
+        F.sum(F.col("count") * F.col("recency")).alias("seen")
+    )
+    observed = weighted.select("day", "recency").distinct()
+    return seen, observed.groupBy(F.pmod("day", F.lit(7)).alias("day")).agg(F.sum("recency").alias("weeks"))
+
+
+def _with_typical(grid: DataFrame) -> DataFrame:
+    """Add what each district would have seen in each hour if it followed the city's weekly pattern exactly."""
+    same_hour = Window.partitionBy("hour")
+    share_of_city = F.try_divide("district_seen", F.sum("district_seen").over(same_hour))
+    totalled = grid.withColumn("district_seen", F.sum("seen").over(Window.partitionBy("district")))
+    return totalled.withColumn("typical", F.sum("seen").over(same_hour) * share_of_city)

@@ -1,5 +1,7 @@
 """Scoring trips by how likely the back office is to correct them."""
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -25,11 +27,12 @@ class RiskModel:
 
     tariff: Tariff
     intercept: float
-    coefficients: tuple[float, ...]
+    weights: Mapping[str, float]
 
     def score(self, trips: DataFrame) -> DataFrame:
         """Add `risk`, the estimated chance of a correction."""
-        terms = (weight * sign for weight, sign in zip(self.coefficients, _signs(self.tariff)))
+        signs = _signs(self.tariff)
+        terms = (weight * signs[name] for name, weight in self.weights.items())
         return trips.withColumn("risk", 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept)))))
 
 
@@ -46,25 +49,32 @@ def fit_risk_model(labelled: DataFrame) -> RiskModel:
     optimizer iterates.
     """
     tariff = fit_tariff(labelled)
-    signs, label = F.array(*_signs(tariff)).alias("signs"), F.col("corrected").cast("double").alias("label")
-    cells = materialize(labelled.groupBy(signs, label).count())
+    signs = _signs(tariff)
+    cells = materialize(
+        labelled.withColumns(signs).groupBy(*signs, F.col("corrected").cast("double").alias("label")).count()
+    )
     labels = {row.label for row in cells.select("label").distinct().collect()}
     if len(labels) < 2:
-        return RiskModel(tariff, float("inf" if labels == {1.0} else "-inf"), ())
+        return RiskModel(tariff, math.inf if labels == {1.0} else -math.inf, {})
     regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-7)
-    model = regression.fit(cells.withColumn("features", array_to_vector(F.col("signs"))))
-    return RiskModel(tariff, model.intercept, tuple(model.coefficients.toArray().tolist()))
+    model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*signs))))
+    weights = dict(zip(signs, model.coefficients.toArray().tolist(), strict=True))
+    return RiskModel(tariff, model.intercept, weights)
 
 
-def _signs(tariff: Tariff) -> list[Column]:
+def _signs(tariff: Tariff) -> dict[str, Column]:
+    """What the model looks at, each from 0 to 1."""
+
     def graded(log_ratio: Column) -> Column:
         return F.floor(clamp(log_ratio, 0.0, 1.0) * _STEPS_PER_LOG_UNIT) / _STEPS_PER_LOG_UNIT
 
-    flags = [
-        F.col("fare_amount") % FARE_STEP != 0,
-        F.col(SPEED) > MAX_PLAUSIBLE_MPH,
-        F.col(SPEED) < MIN_PLAUSIBLE_MPH,
-        F.col(MINUTES) > MAX_PLAUSIBLE_MINUTES,
-        F.isnull("pickup_zip") | F.isnull("dropoff_zip"),
-    ]
-    return [graded(tariff.log_ratio()), graded(-tariff.log_ratio()), *(flag.cast("double") for flag in flags)]
+    signs = {
+        "above_tariff": graded(tariff.log_ratio()),
+        "below_tariff": graded(-tariff.log_ratio()),
+        "typed_fare": F.col("fare_amount") % FARE_STEP != 0,
+        "too_fast": F.col(SPEED) > MAX_PLAUSIBLE_MPH,
+        "too_slow": F.col(SPEED) < MIN_PLAUSIBLE_MPH,
+        "too_long": F.col(MINUTES) > MAX_PLAUSIBLE_MINUTES,
+        "unusable_zip": F.isnull("pickup_zip") | F.isnull("dropoff_zip"),
+    }
+    return {name: sign.cast("double") for name, sign in signs.items()}

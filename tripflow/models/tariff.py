@@ -33,21 +33,24 @@ def fit_prices(trips: DataFrame, *keys: Column | str) -> DataFrame:
 
     With two regressors the solution follows from means and covariances, which one aggregation yields.
     """
-    variables = {"x": "trip_distance", "t": MINUTES, "y": "fare_amount"}
-    moments = trips.groupBy(*keys).agg(
+    miles, minutes, fare = "trip_distance", MINUTES, "fare_amount"
+    variance, covariance = F.var_pop, F.covar_pop
+    spreads = variance(miles) * variance(minutes)
+    determinant = spreads - covariance(miles, minutes) ** 2
+    solvable = F.when(determinant > _COLLINEAR * spreads, determinant)
+
+    def price(unit: str, other: str) -> Column:
+        through_other = covariance(other, fare) * covariance(miles, minutes)
+        return (covariance(unit, fare) * variance(other) - through_other) / solvable
+
+    per_mile, per_minute = price(miles, minutes), price(minutes, miles)
+    unexplained = variance(fare) - per_mile * covariance(miles, fare) - per_minute * covariance(minutes, fare)
+    return trips.groupBy(*keys).agg(
         F.count("*").alias("trips"),
-        *(F.avg(column).alias(name) for name, column in variables.items()),
-        *(F.covar_pop(variables[a], variables[b]).alias(a + b) for a, b in ("xx", "xt", "tt", "xy", "ty", "yy")),
-    )
-    x, t, y, xx, xt, tt, xy, ty, yy = (F.col(name) for name in moments.columns[-9:])
-    determinant = F.when(xx * tt - xt * xt > _COLLINEAR * xx * tt, xx * tt - xt * xt)
-    per_mile, per_minute = (xy * tt - ty * xt) / determinant, (ty * xx - xy * xt) / determinant
-    return moments.select(
-        *moments.columns[:-9],
-        (y - per_mile * x - per_minute * t).alias("base_fare"),
+        (F.avg(fare) - per_mile * F.avg(miles) - per_minute * F.avg(minutes)).alias("base_fare"),
         per_mile.alias("per_mile"),
         per_minute.alias("per_minute"),
-        F.sqrt(F.abs(yy - per_mile * xy - per_minute * ty)).alias("rmse"),
+        F.sqrt(F.abs(unexplained)).alias("rmse"),
     )
 
 

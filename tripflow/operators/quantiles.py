@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import join_null_safe
-from tripflow.operators.scans import magnitude_block
 from tripflow.sources.scratch import materialize
 
 # Takes a group's size and returns a position in its ascending values, counted from 1.
@@ -24,19 +23,13 @@ MAX_SORTED_VALUES = 1_000_000
 _RESOLUTIONS = (2**7, 2**19, 2**31, 2**43)
 
 
-def values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank], weight: str | None = None
-) -> DataFrame:
-    """One row per key with the group's `size` and, for each of `ranks`, the value at that position.
-
-    `weight` names a column that says how many times a row counts. Null values are ignored.
-    """
-    count = F.sum(weight) if weight else F.count("*")
-    counts = materialize(rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(count.alias("_count")))
+def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank]) -> DataFrame:
+    """One row per key with its `size` and, for each of `ranks`, the value at that position. Nulls are ignored."""
+    counts = materialize(rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_count")))
     # At first a group is a single block, with nothing before it and a size that the first histogram finds.
     candidates = counts.withColumns({"_block": F.lit(0), "_before": F.lit(0), "size": F.lit(None).cast("bigint")})
     for resolution in _RESOLUTIONS:
-        split = candidates.withColumn("_part", magnitude_block(value, resolution))
+        split = candidates.withColumn("_part", _magnitude_block(value, resolution))
         wanted = materialize(_parts_that_hold(split, keys, ranks.values()))
         candidates = join_null_safe(split.select(*counts.columns, "_part"), wanted, [*keys, "_part"])
         candidates = candidates.withColumnRenamed("_part", "_block")
@@ -49,9 +42,7 @@ def values_at_ranks(
     )
 
 
-def percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], weight: str | None = None
-) -> DataFrame:
+def percentiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
     """One row per key with its `size` and, for each of `shares`, the linearly interpolated percentile."""
 
     def position(share: float, size: Column) -> Column:
@@ -70,13 +61,20 @@ def percentiles(
         for name, share in shares.items()
         for side, to_whole in (("low", F.floor), ("high", F.ceil))
     }
-    found = values_at_ranks(rows, keys, value, ranks, weight)
+    found = values_at_ranks(rows, keys, value, ranks)
     return found.select(*keys, "size", *(interpolated(name, share) for name, share in shares.items()))
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per key with its `size` and exact `median`."""
-    return percentiles(rows, keys, value, {"median": 0.5}, weight)
+    return percentiles(rows, keys, value, {"median": 0.5})
+
+
+def _magnitude_block(value: str, per_doubling: int) -> Column:
+    """A block number that rises with a double of any sign and scale."""
+    smallest_exponent = -1075
+    steps = F.floor((F.log2(F.abs(value)) - smallest_exponent) * per_doubling)
+    return F.zeroifnull(F.signum(value) * steps)
 
 
 def _parts_that_hold(split: DataFrame, keys: Sequence[str], ranks: Iterable[Rank]) -> DataFrame:

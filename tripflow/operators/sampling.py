@@ -9,6 +9,9 @@ from tripflow.operators.joins import join_null_safe
 from tripflow.operators.scans import running
 from tripflow.sources.scratch import materialize
 
+# A stratum's candidates exceed the wanted number by at least this many standard deviations.
+SAFETY_DEVIATIONS = 10
+
 _COPIES_PER_CHUNK = 10_000
 _DRAWS_PER_BLOCK = 100_000
 
@@ -27,17 +30,23 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     """Draw exactly ceil(n / `one_in`) of each stratum's n rows, and add the `weight` that restores n.
 
     The sample depends on the rows alone, not on their files or order. It is the rows with the smallest draws.
-    As in Meng (2013), only draws that can be among those are ranked: the margin is ten standard deviations
-    plus a hundred rows, which falls short with a chance below 1e-20.
+    As in Meng (2013), only draws that are likely to be among those are ranked. Should a stratum fall short,
+    which the margin all but rules out, every draw is ranked instead.
     """
     sizes = materialize(rows.groupBy(*strata).agg(F.count("*").alias("_size")))
     wanted = F.ceil(F.col("_size") / one_in)
-    expected_place = F.col("_draw") * F.col("_size")
+    (sample_size,) = sizes.agg(F.zeroifnull(F.sum(wanted))).first()
     drawn = join_null_safe(_with_draws(rows, seed), sizes, strata)
-    candidates = materialize(drawn.where(expected_place <= wanted + 10 * F.sqrt(wanted) + 100))
-    block = F.floor(expected_place / _DRAWS_PER_BLOCK)
-    ranked = running(candidates, strata, ["_draw", *rows.columns], block, {"_place": (F.sum, F.lit(1))})
-    return ranked.where(F.col("_place") <= wanted).select(*rows.columns, (F.col("_size") / wanted).alias("weight"))
+    expected_place = F.col("_draw") * F.col("_size")
+
+    def smallest_draws(candidates: DataFrame) -> DataFrame:
+        place = {"_place": (F.sum, F.lit(1))}
+        block = F.floor(expected_place / _DRAWS_PER_BLOCK)
+        chosen = running(candidates, strata, ["_draw", *rows.columns], place, block).where(F.col("_place") <= wanted)
+        return materialize(chosen.select(*rows.columns, (F.col("_size") / wanted).alias("weight")))
+
+    sample = smallest_draws(drawn.where(expected_place <= wanted + SAFETY_DEVIATIONS * (F.sqrt(wanted) + 10)))
+    return sample if sample.count() == sample_size else smallest_draws(drawn)
 
 
 def _with_draws(rows: DataFrame, seed: int) -> DataFrame:

@@ -10,6 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.sources.scratch import materialize
+
 # An aggregate that may be applied to its own partial results, such as `F.sum`, `F.min` or `F.max`.
 Fold = Callable[[str], Column]
 
@@ -17,18 +19,20 @@ Fold = Callable[[str], Column]
 def running(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
-    block: Column,
+    order: Sequence[str],
     folds: Mapping[str, tuple[Fold, Column | str]],
-    include_current: bool = True,
+    block: Column | None = None,
 ) -> DataFrame:
     """Add running aggregates per key. `folds` maps each new column's name to an aggregate and its input.
 
-    `block` must never fall along `order`. A task holds one block of rows, or one row per block of a key,
-    so reduce rows that tie on `order` to one beforehand. `rows` is read twice.
+    A task holds one block of rows, or one row per block of a key. Rows that tie on `order` share a block, so
+    reduce them to one beforehand. Blocks are ranges of about equal size, found by sampling. Where a `block`
+    expression is known that never falls along `order` and bounds the size, it saves that shuffle.
     """
+    if block is None:
+        rows, block = rows.repartitionByRange(*keys, *order), F.spark_partition_id()
     inputs = {name: F.col(value) if isinstance(value, str) else value for name, (_, value) in folds.items()}
-    blocked = rows.withColumns({"_block": block, **inputs})
+    blocked = materialize(rows.withColumn("_block", block)).withColumns(inputs)
 
     summaries = blocked.groupBy(*keys, "_block").agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -38,7 +42,7 @@ def running(
     so_far = (
         Window.partitionBy(*keys, "_block")
         .orderBy(F.desc("_is_carry"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         blocked.withColumn("_is_carry", F.lit(False))
@@ -63,10 +67,3 @@ def in_overlapping_blocks(rows: DataFrame, second: str, block_seconds: int, back
 
     copied = rows.withColumn("block", F.explode(F.sequence(block_at(-ahead), block_at(back))))
     return copied.withColumn("is_home", F.col("block") == block_at(0))
-
-
-def magnitude_block(value: Column | str, per_doubling: int = 128) -> Column:
-    """A block number that rises with a double of any scale; by default a block spans about half a percent."""
-    smallest_exponent = -1075
-    steps = F.floor((F.log2(F.abs(value)) - smallest_exponent) * per_doubling)
-    return F.zeroifnull(F.signum(value) * steps)

@@ -82,6 +82,30 @@ def deliver_by_date(table: Table, raw: DataFrame, delivery: str) -> None:
     merge(table, trips, DataFrame.unionByName, delivery)
 
 
+def date_totals(table: Table) -> DataFrame:
+    """A snapshot of a `dated_table`: each date's rows, fares and last file, for `date_changes`."""
+    return materialize(
+        table.read()
+        .groupBy("pickup_date")
+        .agg(F.count("*").alias("rows"), F.sum("fare_amount").alias("fare"), F.max("_metadata.file_name").alias("file"))
+    )
+
+
+def date_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What happened to each date between two `date_totals`. A date was `rewritten` if its files are new ones."""
+    return (
+        after.alias("after")
+        .join(before.alias("before"), "pickup_date", "left")
+        .select(
+            "pickup_date",
+            F.zeroifnull("before.rows").alias("rows_before"),
+            F.col("after.rows").alias("rows_after"),
+            F.col("after.fare").alias("total_fare"),
+            (~F.col("after.file").eqNullSafe(F.col("before.file"))).alias("rewritten"),
+        )
+    )
+
+
 def _on_days_of(trips: DataFrame, others: DataFrame) -> DataFrame:
     """The trips of the dates on which `others` has any. Only these can match, so the rest is never shuffled."""
     days = materialize(others.select(calendar_date(PICKUP).alias("_day")).distinct())

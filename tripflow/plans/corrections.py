@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import HOUR, time_slot
 from tripflow.operators import versions
 from tripflow.operators.cleaning import valid_trips
 from tripflow.operators.merging import upsert
@@ -71,7 +70,7 @@ def change_history(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     )
     count = {"version": (F.sum, F.lit(1))}
     corrected = materialize(
-        running(changes, ["trip_id"], versions.CHANGE_ORDER, time_slot("changed_at", HOUR), count).select(
+        running(changes, ["trip_id"], versions.CHANGE_ORDER, count).select(
             "trip_id",
             F.col("version").cast("int"),
             "change_id",

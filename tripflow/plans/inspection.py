@@ -1,6 +1,7 @@
-"""Looking at the stored layers after a load: a preview, and checks that fail loudly."""
+"""Looking at the stored layers after a load: row counts, a preview, and checks that fail loudly."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,21 @@ class LayerValidationError(RuntimeError):
         super().__init__("The layers failed validation: " + "; ".join(problems) + ".")
 
 
+class RowCounts(NamedTuple):
+    """How much the stored layers hold. After a complete run, `gold_rides` equals `silver_rows`."""
+
+    bronze_rows: int
+    silver_rows: int
+    gold_rows: int
+    gold_rides: int
+
+
+def row_counts(layers: Layers) -> RowCounts:
+    """Count the stored rows, which takes only Parquet's own bookkeeping for bronze and silver."""
+    gold = layers.gold.read().agg(F.count("*"), F.zeroifnull(F.sum("total_rides"))).first()
+    return RowCounts(layers.bronze.read().count(), layers.silver.read().count(), *gold)
+
+
 def preview(layers: Layers, rows: int = 10) -> DataFrame:
     """Up to `rows` arbitrary rows of each layer, as JSON because the layers' columns differ."""
     shown = []

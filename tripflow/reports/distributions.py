@@ -9,7 +9,7 @@ from tripflow.operators.cleaning import keep_finite
 from tripflow.operators.quantiles import percentiles
 from tripflow.schemas import MINUTES, SPEED, WEEKDAY
 from tripflow.sources.literals import small_frame
-from tripflow.sources.scratch import cached
+from tripflow.sources.scratch import materialize
 
 MEASURES = {"fare": "fare_amount", "distance": "trip_distance", "minutes": MINUTES, "speed": SPEED}
 
@@ -49,20 +49,19 @@ def clipped_speed(trips: DataFrame, deviations: float = 3) -> DataFrame:
     The trips are scanned once. What is kept is always a range of speeds, so each pass only aggregates the
     different speeds within the ranges and brings back one row per weekday.
     """
-    finished = []
-    with cached(keep_finite(trips).groupBy(WEEKDAY, SPEED).count()) as speeds:
-        start = speeds.groupBy(WEEKDAY).agg(F.sum("count"), F.percentile_approx(SPEED, 0.5, 100)).collect()
-        totals = {day: rides for day, rides, _ in start}
-        typical = {day: speed for day, _, speed in start}
-        ranges = [(day, -math.inf, math.inf, typical[day]) for day in totals]
-        while ranges:
-            found, ranges = _speeds_within(speeds, ranges).collect(), []
-            for day, kept, mean, spread, slowest, fastest in found:
-                low, high = mean - deviations * spread, mean + deviations * spread
-                if slowest < fastest and (slowest < low or fastest > high):
-                    ranges.append((day, max(low, slowest), min(high, fastest), typical[day]))
-                else:
-                    finished.append((day, totals[day], kept, mean, spread))
+    speeds = materialize(keep_finite(trips).groupBy(WEEKDAY, SPEED).count())
+    start = speeds.groupBy(WEEKDAY).agg(F.sum("count"), F.percentile_approx(SPEED, 0.5, 100)).collect()
+    totals = {day: rides for day, rides, _ in start}
+    typical = {day: speed for day, _, speed in start}
+    ranges, finished = [(day, -math.inf, math.inf, typical[day]) for day in totals], []
+    while ranges:
+        found, ranges = _speeds_within(speeds, ranges).collect(), []
+        for day, kept, mean, spread, slowest, fastest in found:
+            low, high = mean - deviations * spread, mean + deviations * spread
+            if slowest < fastest and (slowest < low or fastest > high):
+                ranges.append((day, max(low, slowest), min(high, fastest), typical[day]))
+            else:
+                finished.append((day, totals[day], kept, mean, spread))
     columns = f"{WEEKDAY} int, total_rides bigint, kept_rides bigint, clipped_speed double, speed_stddev double"
     return small_frame(trips.sparkSession, sorted(finished), columns)
 

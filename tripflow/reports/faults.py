@@ -9,7 +9,7 @@ from tripflow.operators.areas import with_straight_miles
 from tripflow.operators.cleaning import keep_finite, keep_routed
 from tripflow.operators.intervals import overlapping_pairs
 from tripflow.operators.quantiles import values_at_ranks
-from tripflow.operators.scans import magnitude_block, running
+from tripflow.operators.scans import running
 from tripflow.schemas import DROPOFF, MINUTES, PICKUP, ROUTE, SPEED
 from tripflow.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ def fare_drift(trips: DataFrame) -> DataFrame:
         .where((F.col("trips") > 0) & (F.col("previous_trips") > 0))
     )
     folds = {name: (F.sum, name) for name in ("current", "previous")}
-    cumulative = running(paired, ["week_start"], ["fare_amount"], magnitude_block("fare_amount"), folds)
+    cumulative = running(paired, ["week_start"], ["fare_amount"], folds)
     gap = F.abs(F.col("current") / F.col("trips") - F.col("previous") / F.col("previous_trips"))
     return (
         cumulative.join(materialize(sizes), "week_start")

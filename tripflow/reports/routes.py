@@ -114,7 +114,7 @@ def with_previous_duration(trips: DataFrame) -> DataFrame:
         F.struct(F.col("at").alias("previous_dropoff"), F.col("finished_in").alias("previous_minutes")),
     )
     known_at_pickup = (
-        running(materialize(timeline), ROUTE, ["at"], time_slot("at", BLOCK_SECONDS), {"latest": (F.max, finished)})
+        running(timeline, ROUTE, ["at"], {"latest": (F.max, finished)}, block=time_slot("at", BLOCK_SECONDS))
         .where("is_pickup")
         .select(*ROUTE, F.col("at").alias(PICKUP), "latest.*")
     )

@@ -5,14 +5,17 @@ and a sink skips the numbers that it has seen; a table that has lost its rows ne
 batches back. Spark reports neither, so both are checked here before a stream starts.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripflow.sources import files
 from tripflow.sources.tables import Table
 
+_log = logging.getLogger(__name__)
+
 
 class LostProgressError(RuntimeError):
     """A table and the progress of its stream no longer belong together."""
@@ -28,10 +31,12 @@ def append_stream(stream: DataFrame, table: Table) -> None:
     """Append the stream's new rows to the table, each exactly once."""
     sink_log = f"{table.location}/_spark_metadata"
     written_by_batch_job = table.is_written() and not files.exists(table.spark, sink_log)
-    if written_by_batch_job or not last_batch(table) <= _last_entry(table, sink_log) <= _last_started(table):
+    # A batch is started, then stored, then completed, so the three logs can only be in this order.
+    logs_agree = _last_started(table) >= _last_entry(table, sink_log) >= last_batch(table)
+    if written_by_batch_job or not logs_agree:
         raise LostProgressError(table)
     table.declare(stream.schema)
-    _catching_up(stream, table).format("parquet").toTable(table.name).awaitTermination()
+    _wait_for(_catching_up(stream, table).format("parquet").toTable(table.name), table)
     table.spark.catalog.refreshTable(table.name)
 
 
@@ -39,7 +44,7 @@ def process_batches(
     stream: DataFrame, table: Table, process: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> None:
     """Hand each new batch and its number to `process`, which gets the last one again after a crash."""
-    _catching_up(stream, table).outputMode(output_mode).foreachBatch(process).start().awaitTermination()
+    _wait_for(_catching_up(stream, table).outputMode(output_mode).foreachBatch(process).start(), table)
 
 
 def prepare(table: Table, rows: DataFrame) -> None:
@@ -66,3 +71,12 @@ def _last_entry(table: Table, log: str) -> int:
 
 def _catching_up(stream: DataFrame, table: Table) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", table.progress).trigger(availableNow=True)
+
+
+def _wait_for(query: StreamingQuery, table: Table) -> None:
+    """Wait until the query has caught up. If the wait is interrupted, the query does not go on unattended."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    _log.info("%s has caught up; its last batch is number %d.", table.name, last_batch(table))

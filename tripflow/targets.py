@@ -47,8 +47,11 @@ class Target:
 
 def load_targets(path: str | Path) -> dict[str, Target]:
     """Read the targets from a TOML file; `conf/targets.toml` shows the format."""
-    with open(path, "rb") as file:
-        return parse_targets(tomllib.load(file))
+    try:
+        config = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise ConfigError(f"Cannot read the targets in {path}: {error}") from error
+    return parse_targets(config)
 
 
 def parse_targets(config: Mapping[str, Any]) -> dict[str, Target]:
