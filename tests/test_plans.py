@@ -1,12 +1,15 @@
 """The shape of the plans, which decides how the jobs behave on far more data than a test can hold."""
 
 import re
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from compare import assert_matches_sql
+from compare import assert_matches_sql, assert_same_rows, rows_of
+from tripflow.operators import joins
 from tripflow.operators.cleaning import to_silver
 from tripflow.queries import all_queries
 from tripflow.queries.crosscheck import expected_sql
@@ -64,6 +67,19 @@ def test_joins_use_keys_and_work_without_broadcasts(spark, configure, odd_data,
     assert_matches_sql(result, odd_data, expected_sql(name))
 
 
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    a_third_alike = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    rows = spark.range(0, 3000, numPartitions=16).select(a_third_alike.alias("key"))
+    lookup = spark.range(2000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = joins.join_salted(rows, lookup, ["key"], rows.groupBy("key").count())
+    assert_same_rows(joined, rows.join(lookup, "key"))
+    tasks = Counter(task for key, task in rows_of(joined.select("key", F.spark_partition_id())) if key == 0)
+    assert max(tasks.values()) < 500
+
+
 def test_intermediate_results_are_read_back_from_the_shared_folder(spark):
     (file,) = materialize(spark.range(0, 5, numPartitions=1)).inputFiles()
     assert Path(file.removeprefix("file:")).is_relative_to(spark.conf.get(SHARED_FOLDER_SETTING))

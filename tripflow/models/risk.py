@@ -39,7 +39,8 @@ class RiskModel:
 def with_corrected(trips: DataFrame, corrections: DataFrame) -> DataFrame:
     """Add `corrected`: whether any update or delete names the trip."""
     changed = effective_changes(corrections).select("trip_id").distinct().withColumn("corrected", F.lit(True))
-    return trips.join(changed, "trip_id", "left").fillna({"corrected": False})
+    # Spark splits a hot key only if both sides come straight from a shuffle, and not out of an aggregation.
+    return trips.join(materialize(changed), "trip_id", "left").fillna({"corrected": False})
 
 
 def fit_risk_model(labelled: DataFrame) -> RiskModel:

@@ -1,13 +1,42 @@
-"""Joins on keys that may be null."""
+"""Joins on keys that may be null, or may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key with more rows than this is hot.
+HOT_KEY_ROWS = 50_000
+# Only the largest keys are spread, which bounds their list. Any other key has under a thousandth of the rows.
+MAX_HOT_KEYS = 1000
+SALTS = 4096
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like `left.join(right, keys, how)` for inner and left joins, except that null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sizes: DataFrame) -> DataFrame:
+    """An inner join of two large tables that spreads hot keys; `sizes` has each key's `count` in `rows`.
+
+    Spark finds skew by compressed bytes and so overlooks a key whose rows are all alike. Here the rows of a hot
+    key are salted by the partition that they come from, which a retried task repeats, and its lookup rows are
+    copied to every salt.
+    """
+    hot = (
+        sizes.where(F.col("count") > HOT_KEY_ROWS)
+        .orderBy(F.desc("count"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, F.lit(SALTS).alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_salts")
+
+    spread = salted(rows, F.spark_partition_id() % salts)
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*keys, "_salt"]).drop("_salt")

@@ -42,7 +42,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     def smallest_draws(candidates: DataFrame) -> DataFrame:
         place = {"_place": (F.sum, F.lit(1))}
         block = F.floor(expected_place / _DRAWS_PER_BLOCK)
-        chosen = running(candidates, strata, ["_draw", *rows.columns], place, block).where(F.col("_place") <= wanted)
+        ranked = running(materialize(candidates), strata, ["_draw", *rows.columns], place, block)
+        chosen = ranked.where(F.col("_place") <= wanted)
         return materialize(chosen.select(*rows.columns, (F.col("_size") / wanted).alias("weight")))
 
     sample = smallest_draws(drawn.where(expected_place <= wanted + SAFETY_DEVIATIONS * (F.sqrt(wanted) + 10)))

@@ -26,13 +26,14 @@ def running(
     """Add running aggregates per key. `folds` maps each new column's name to an aggregate and its input.
 
     A task holds one block of rows, or one row per block of a key. Rows that tie on `order` share a block, so
-    reduce them to one beforehand. Blocks are ranges of about equal size, found by sampling. Where a `block`
-    expression is known that never falls along `order` and bounds the size, it saves that shuffle.
+    reduce them to one beforehand. Blocks are ranges of about equal size, found by sampling. A `block` expression
+    that never falls along `order` and bounds the size saves that shuffle; `rows` is then read twice.
     """
     if block is None:
-        rows, block = rows.repartitionByRange(*keys, *order), F.spark_partition_id()
+        rows = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
+        block = F.col("_block")
     inputs = {name: F.col(value) if isinstance(value, str) else value for name, (_, value) in folds.items()}
-    blocked = materialize(rows.withColumn("_block", block)).withColumns(inputs)
+    blocked = rows.withColumns({"_block": block, **inputs})
 
     summaries = blocked.groupBy(*keys, "_block").agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,6 +7,7 @@ from tripflow.functions.measures import speed_mph
 from tripflow.functions.times import HOUR, MINUTE, epoch_seconds, time_slot
 from tripflow.operators.areas import with_area, with_districts
 from tripflow.operators.cleaning import keep_routed
+from tripflow.operators.joins import join_salted
 from tripflow.operators.metrics import metrics_by
 from tripflow.operators.quantiles import medians
 from tripflow.operators.scans import in_overlapping_blocks, running
@@ -104,20 +105,21 @@ def with_previous_duration(trips: DataFrame) -> DataFrame:
         F.struct(F.col(PICKUP).alias("at"), F.lit(None).cast("double").alias("finished_in")),
         F.struct(F.col(DROPOFF).alias("at"), F.col("minutes").alias("finished_in")),
     )
-    timeline = (
+    timeline = materialize(
         routed.select(*ROUTE, F.inline(ends))
         .groupBy(*ROUTE, "at")
-        .agg(F.min("finished_in").alias("finished_in"), F.bool_or(F.isnull("finished_in")).alias("is_pickup"))
-    )
-    finished = F.when(
-        F.isnotnull("finished_in"),
-        F.struct(F.col("at").alias("previous_dropoff"), F.col("finished_in").alias("previous_minutes")),
+        .agg(F.min("finished_in").alias("finished_in"), F.count_if(F.isnull("finished_in")).alias("pickups"))
     )
+    latest = {
+        "previous_dropoff": (F.max, F.when(F.isnotnull("finished_in"), F.col("at"))),
+        "previous_minutes": (lambda minutes: F.max_by(minutes, "previous_dropoff"), "finished_in"),
+    }
     known_at_pickup = (
-        running(timeline, ROUTE, ["at"], {"latest": (F.max, finished)}, block=time_slot("at", BLOCK_SECONDS))
-        .where("is_pickup")
-        .select(*ROUTE, F.col("at").alias(PICKUP), "latest.*")
+        running(timeline, ROUTE, ["at"], latest, block=time_slot("at", BLOCK_SECONDS))
+        .where(F.col("pickups") > 0)
+        .select(*ROUTE, F.col("at").alias(PICKUP), *latest)
     )
-    return routed.join(known_at_pickup, [*ROUTE, PICKUP]).select(
+    sizes = timeline.select(*ROUTE, F.col("at").alias(PICKUP), F.col("pickups").alias("count"))
+    return join_salted(routed, known_at_pickup, [*ROUTE, PICKUP], sizes).select(
         "trip_id", *ROUTE, PICKUP, "minutes", "previous_dropoff", "previous_minutes"
     )

@@ -14,6 +14,7 @@ from tripflow.operators.sessions import sessionize
 from tripflow.operators.versions import IDS_PER_BLOCK, effective_changes, trip_block
 from tripflow.plans.corrections import TripLedger
 from tripflow.schemas import PICKUP, TRIP_COLUMNS
+from tripflow.sources.scratch import materialize
 from tripflow.sources.sinks import prepare, process_batches
 from tripflow.sources.tables import Store
 
@@ -22,6 +23,7 @@ SESSION_GAP_SECONDS = 90 * MINUTE
 # A correction belongs to a delivery when it was made from this long before to this long after its arrival.
 MATCH_SECONDS_BEFORE = HOUR
 MATCH_SECONDS_AFTER = 7 * DAY
+_MATCH_SECONDS = MATCH_SECONDS_BEFORE + MATCH_SECONDS_AFTER
 
 
 def drop_redeliveries(raw: DataFrame, store: Store, ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
@@ -91,29 +93,30 @@ def match_corrections(raw: DataFrame, corrections: DataFrame, store: Store) -> D
 
     def match_batch(batch: DataFrame, number: int) -> None:
         arrivals.overwrite_batch(number, batch)
-        stored = arrivals.read()
-        new = stored.where(F.col("batch") == number)
+        stored, is_new, is_change = arrivals.read(), F.col("batch") == number, F.isnotnull("change_type")
         # Both sides arrive roughly in time order, so this bound lets Parquet skip most of the earlier files.
-        reach = max(MATCH_SECONDS_BEFORE, MATCH_SECONDS_AFTER)
-        earliest = new.agg(F.unix_seconds(F.min("at")) - reach).first()[0]
-        old = stored.where((F.col("batch") < number) & (F.col("at") >= F.timestamp_seconds(F.lit(earliest))))
-        matches.overwrite_batch(number, _pairs(new, new.unionByName(old)).unionByName(_pairs(old, new)))
+        earliest = stored.where(is_new).agg(F.unix_seconds(F.min("at")) - _MATCH_SECONDS).first()[0]
+        recent = stored.where((F.col("batch") <= number) & (F.col("at") >= F.timestamp_seconds(F.lit(earliest))))
+        # Corrections are few. Once Spark knows their size, it can match them without shuffling the deliveries.
+        trips, fixes = recent.where(~is_change), materialize(recent.where(is_change))
+        pairs = _pairs(trips.where(is_new), fixes).unionByName(_pairs(trips.where(~is_new), fixes.where(is_new)))
+        matches.overwrite_batch(number, pairs)
 
     prepare(arrivals, events)
-    matches.declare(_pairs(events, events).schema)
+    matches.declare(_pairs(deliveries, changes).schema)
     process_batches(events, arrivals, match_batch)
     return matches.read().drop("batch")
 
 
-def _pairs(with_deliveries: DataFrame, with_changes: DataFrame) -> DataFrame:
-    """Join on the day of arrival as well, so that a much-used trip id meets only its own days' corrections."""
-    trips = with_deliveries.where(F.isnull("change_type")).withColumn("day", time_slot("at", DAY))
-    reaches = (F.floor((F.unix_seconds("at") + shift) / DAY) for shift in (-MATCH_SECONDS_AFTER, MATCH_SECONDS_BEFORE))
-    changes = with_changes.where(F.isnotnull("change_type")).withColumn("day", F.explode(F.sequence(*reaches)))
+def _pairs(deliveries: DataFrame, changes: DataFrame) -> DataFrame:
+    """Join on the period of arrival as well, so that a much-used trip id meets only corrections of its own time."""
+    first = F.floor((F.unix_seconds("at") - MATCH_SECONDS_AFTER) / _MATCH_SECONDS)
     delay = F.unix_micros("change.at") - F.unix_micros("trip.at")
+    arrived = deliveries.withColumn("period", time_slot("at", _MATCH_SECONDS))
+    reaching = changes.withColumn("period", F.explode(F.array(first, first + 1)))
     return (
-        trips.alias("trip")
-        .join(changes.alias("change"), ["trip_id", "day"])
+        arrived.alias("trip")
+        .join(reaching.alias("change"), ["trip_id", "period"])
         .where(delay.between(-MATCH_SECONDS_BEFORE * MICROS, MATCH_SECONDS_AFTER * MICROS))
         .select(
             "trip_id",
