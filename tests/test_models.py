@@ -96,6 +96,14 @@ def test_the_forecast_is_blind_to_its_own_week(spark, odd_data, tmp_path):
     assert_same_rows(plain, altered)
 
 
+def test_a_burst_is_not_expected_to_come_back(spark, tmp_path):
+    mondays = [datetime(2024, 3, 25, 8) - timedelta(weeks=back) for back in range(1, 9)]
+    rows = [trip(start=monday) for monday in mondays] * 10 + [trip(start=mondays[2])] * 5000
+    data = write_tables(tmp_path, taxi_trips=rows, zip_areas=areas())
+    found = to_pandas(models.district_demand_forecast(spark, data))
+    assert found.forecast_rides.sum() == found.forecast_rides.max() and 10 <= found.forecast_rides.max() < 15
+
+
 def test_segments_are_ordered_and_tighter_than_bands_of_distance(spark, any_data):
     found = to_pandas(models.trip_segments(spark, any_data))
     measures = ["trip_distance", "minutes", "fare_amount"]
@@ -197,3 +205,11 @@ def test_every_finite_trip_gets_a_finite_anomaly_score(spark, any_data):
     assert len(found) == len(shared_view(any_data, "finite_trips"))
     assert np.isfinite(found.anomaly_score).all() and found.main_factor.notna().all()
     assert found.anomaly_score.median() < 3
+
+
+def test_absurd_fares_and_coordinates_spoil_no_other_score(spark, tmp_path):
+    rows = [trip(n, seconds=300 + n, trip_distance=1 + n % 9 / 4, fare_amount=5 + n % 9 / 2) for n in range(200)]
+    unmeasurable = [area | {"x_miles": math.nan} for area in areas()]
+    data = write_tables(tmp_path, taxi_trips=[*rows, trip(-1, fare_amount=1e200)], zip_areas=unmeasurable)
+    scores = to_pandas(models.trip_anomaly_scores(spark, data)).set_index("trip_id").anomaly_score
+    assert scores.drop(-1).max(skipna=False) < 5 < scores[-1] < math.inf

@@ -12,6 +12,7 @@ from tripflow.schemas import DROPOFF, MINUTES, PICKUP, SPEED
 MIN_PLAUSIBLE_MPH = 1
 MAX_PLAUSIBLE_MPH = 80
 MAX_PLAUSIBLE_MINUTES = 180
+MAX_PLAUSIBLE_FARE = 1000
 
 
 def quality_rules() -> dict[str, Column]:

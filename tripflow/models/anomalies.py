@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.functions.measures import is_finite
 from tripflow.models.duration import fit_duration_model
 from tripflow.models.tariff import fit_tariff
 from tripflow.operators.areas import with_districts, with_straight_miles
@@ -52,10 +53,11 @@ def _with_gaps(trips: DataFrame, areas: DataFrame) -> DataFrame:
     located = with_districts(trips, areas).withColumn("period", F.floor(F.col("pickup_hour") / _HOURS_PER_PERIOD))
     rarity = F.log(F.sum("count").over(Window.partitionBy("pickup_district")) / F.col("count"))
     rarities = materialize(located.groupBy(pattern).count().select(*pattern, rarity.alias("route")))
+    straight_miles = F.when(is_finite("straight_miles"), F.col("straight_miles"))
     gaps = {
         "fare": fit_tariff(trips).log_ratio(),
         "duration": F.log(F.col(MINUTES) / fit_duration_model(trips, areas).minutes()),
-        "distance": F.log((F.col("trip_distance") + _AREA_MILES) / (F.col("straight_miles") + _AREA_MILES)),
+        "distance": F.log((F.col("trip_distance") + _AREA_MILES) / (straight_miles + _AREA_MILES)),
     }
     return with_straight_miles(located, areas).join(rarities, pattern, "left").withColumns(gaps)
 

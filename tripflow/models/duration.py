@@ -55,15 +55,16 @@ class DurationModel:
 def fit_duration_model(trips: DataFrame, areas: DataFrame) -> DurationModel:
     """Fit a ridge regression to all plausible trips.
 
-    Trips that agree in every category and nearly in distance become one weighted row, so the regression
-    runs on a table whose size does not depend on the number of trips.
+    Trips that agree in every category and nearly in distance become one row, so the regression runs on a table
+    whose size does not depend on the number of trips. A row weighs the root of its count, so that a flood of
+    copies of one trip cannot pull the fit its way.
     """
     numbers = _numbers()
     cells = materialize(
         with_districts(keep_plausible(trips), areas)
         .groupBy(*_CATEGORIES, F.floor(numbers["log_miles"] * _BANDS_PER_LOG_UNIT).alias("band"))
         .agg(
-            F.count("*").alias("weight"),
+            F.sqrt(F.count("*")).alias("weight"),
             F.avg(F.log(F.col(MINUTES) / F.col("trip_distance"))).alias("label"),
             *(F.avg(value).alias(name) for name, value in numbers.items()),
         )

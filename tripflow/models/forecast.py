@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import HOUR, time_slot
@@ -14,13 +14,17 @@ HOURS_PER_WEEK = 168
 HALF_LIFE_DAYS = 21
 # A district's own history outweighs the city's weekly pattern once it has this many rides in an hour.
 PRIOR_RIDES = 8
+# An hour is a burst beyond this multiple of its usual rides plus this many standard deviations of chance.
+BURST_FACTOR = 2
+BURST_DEVIATIONS = 4
 
 
 def forecast_week(trips: DataFrame, areas: DataFrame, start: datetime) -> DataFrame:
     """Forecast every district's 168 hours from `start`, beside the rides that actually took place.
 
     Only trips before `start` are learned from. The forecast is the mean of the same hour in earlier weeks,
-    recent ones weighing more, drawn towards the city's weekly pattern where a district has few rides.
+    recent ones weighing more and bursts cut short. Where a district has few rides, it is drawn towards the
+    city's weekly pattern.
     """
     first_hour = time_slot(F.lit(start), HOUR)
     hourly = materialize(
@@ -54,14 +58,30 @@ def _weighted_history(earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Both fade with age. Any day with service anywhere is observed, so a district's quiet hours count as zero.
     """
-    days = earlier.withColumn("day", F.floor(F.col("hour") / 24))
-    age = days.agg(F.max("day")).scalar() - F.col("day")
-    weighted = days.withColumn("recency", F.pow(0.5, age / HALF_LIFE_DAYS))
-    seen = weighted.groupBy("district", F.pmod("hour", F.lit(HOURS_PER_WEEK)).alias("hour")).agg(
-        F.sum(F.col("count") * F.col("recency")).alias("seen")
+    day = F.floor(F.col("hour") / 24)
+    age = earlier.agg(F.max(day)).scalar() - day
+    weighted = earlier.withColumns(
+        {
+            "recency": F.pow(0.5, age / HALF_LIFE_DAYS),
+            "hour": F.pmod("hour", F.lit(HOURS_PER_WEEK)),
+            "day": F.pmod(day, F.lit(7)),
+            "date": day,
+        }
     )
-    observed = weighted.select("day", "recency").distinct()
-    return seen, observed.groupBy(F.pmod("day", F.lit(7)).alias("day")).agg(F.sum("recency").alias("weeks"))
+    exposure = weighted.select("day", "date", "recency").distinct().groupBy("day").agg(F.sum("recency").alias("weeks"))
+    damped = weighted.join(exposure, "day").withColumn("count", F.least("count", _burst_limit()))
+    return damped.groupBy("district", "hour").agg(F.sum(F.col("count") * F.col("recency")).alias("seen")), exposure
+
+
+def _burst_limit() -> Column:
+    """The most rides that an hour is believed to have had, going by the same hour of other weeks; null if too few.
+
+    A concert, or a trip that was delivered a million times, is then not expected to come back every week.
+    """
+    rides, other_weeks = F.col("count") * F.col("recency"), F.col("weeks") - F.col("recency")
+    other_rides = F.sum(rides).over(Window.partitionBy("district", "hour")) - rides
+    usual = F.when(other_weeks >= 0.5, other_rides / other_weeks)
+    return BURST_FACTOR * usual + BURST_DEVIATIONS * F.sqrt(usual + 1)
 
 
 def _with_typical(grid: DataFrame) -> DataFrame:
