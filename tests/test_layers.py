@@ -100,6 +100,17 @@ def test_files_left_behind_by_a_lost_executor_are_never_read(spark, frame, deliv
     assert inspection.row_counts(layers.update(spark, target)) == (3, 2, 1, 2)
 
 
+def test_a_refresh_that_fails_leaves_the_earlier_report(spark, deliver, target):
+    deliver("first", [trip()])
+    tables = layers.rebuild(spark, target)
+    report = rows_of(tables.gold.read())
+    # A made-up file, corrupted on purpose.
+    (Path(tables.silver.location) / "broken.parquet").write_text("not Parquet")
+    with pytest.raises(Exception, match="broken.parquet"):
+        layers.refresh_gold(tables)
+    assert rows_of(tables.gold.read()) == report
+
+
 @pytest.mark.parametrize("lost", ["progress", "location"])
 def test_a_table_and_its_progress_cannot_be_used_apart(spark, frame, deliver, target, lost):
     deliver("first", [trip()])

@@ -4,8 +4,9 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from compare import assert_matches_sql
+from compare import assert_matches_sql, rows_of
 from made_up import odd_tables, trip, write_rows
 from tripflow.operators.cleaning import valid_trips
 from tripflow.plans.corrections import TripLedger
@@ -85,3 +86,14 @@ def test_a_filled_table_without_its_progress_is_refused(spark, store, tmp_path):
     shutil.rmtree(Path(store.root) / "cab_sessions" / "progress")
     with pytest.raises(LostProgressError):
         histories.update_cab_sessions(source.stream(spark), store)
+
+
+def test_a_batch_that_fails_leaves_the_live_report_as_it_was(spark, store, tmp_path):
+    write_rows(tmp_path / "trips" / "0.parquet", "taxi_trips", [trip()])
+    stream = ParquetSource(str(tmp_path / "trips")).stream(spark)
+    report = rows_of(aggregates.update_weekday_report(stream, store))
+    # A made-up file, corrupted on purpose.
+    (tmp_path / "trips" / "broken.parquet").write_text("not Parquet")
+    with pytest.raises(StreamingQueryException, match="broken.parquet"):
+        aggregates.update_weekday_report(stream, store)
+    assert rows_of(store.table("live_weekday_metrics", "").read()) == report

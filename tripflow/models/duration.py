@@ -79,7 +79,7 @@ def fit_duration_model(trips: DataFrame, areas: DataFrame) -> DurationModel:
         StringIndexer(inputCols=list(_CATEGORIES), outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=vectors),
         VectorAssembler(inputCols=[*numbers, *vectors], outputCol="features"),
-        LinearRegression(weightCol="weight", regParam=1e-3, solver="normal"),
+        LinearRegression(weightCol="weight", regParam=1e-3),
     ]
     indexer, *_, regression = Pipeline(stages=stages).fit(cells).stages
     coefficients = iter(regression.coefficients.toArray().tolist())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.joins import join_null_safe
 from tripflow.sources import files
+from tripflow.sources.scratch import materialize
 from tripflow.sources.tables import Table
 
 # Takes stored rows and a delivery's rows, and returns the rows that take the place of both.
@@ -83,9 +84,7 @@ def append_missing(table: Table, rows: DataFrame) -> None:
 
 def _meet(table: Table, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored rows of the partitions that `changes` touch, and the changes, computed once and of known size."""
-    folder = f"{table.folder}/incoming"
-    table.clustered(changes).write.mode("overwrite").parquet(folder)
-    incoming = table.spark.read.schema(changes.schema).parquet(folder)
+    incoming = materialize(table.clustered(changes))
     touched = [row[0] for row in incoming.select(table.partition).distinct().collect()]
     table.declare(changes.schema)
     return table.read().where(F.col(table.partition).isin(touched)), incoming
