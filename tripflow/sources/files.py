@@ -59,3 +59,13 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
+
+
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; it is an error if `path` exists."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
