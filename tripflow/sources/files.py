@@ -55,6 +55,14 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder early that this application made with `make_temporary_folder`. Any other is an error."""
+    file_system, location = _locate(spark, path)
+    if not file_system.cancelDeleteOnExit(location):
+        raise PermissionError(f"{path} is not a temporary folder of this application.")
+    file_system.delete(location, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

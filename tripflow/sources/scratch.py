@@ -40,11 +40,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage of a loop and saves a second scan where a result is used twice. Unlike
     `checkpoint()`, it also tells Spark the true size, so a join broadcasts the result only if it is small.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    files.make_temporary_folder(spark, folder)
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return _written(rows, _temporary_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the space is freed when the block ends, as a job of many batches needs."""
+    folder = _temporary_folder(rows.sparkSession)
+    try:
+        yield _written(rows, folder)
+    finally:
+        files.remove_temporary_folder(rows.sparkSession, folder)
 
 
 @contextmanager
@@ -55,3 +61,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _temporary_folder(spark: SparkSession) -> str:
+    folder = scratch_folder(spark, "step")
+    files.make_temporary_folder(spark, folder)
+    return folder
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
