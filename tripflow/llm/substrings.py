@@ -24,19 +24,29 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tripflow.llm.rows import DOCUMENT, first_copies, identified, identity, unwrapped
-from tripflow.llm.tasks import Batches, batch_of, computed, map_batches, record_batches, records_of, stored
-from tripflow.llm.words import shingle_hashes, utf8_texts
+from tripflow.llm.tasks import (
+    Batches,
+    batch_of,
+    computed,
+    map_batches,
+    record_batches,
+    records_of,
+    stored,
+    stored_for_now,
+)
+from tripflow.llm.words import quick_shingle_hashes, utf8_texts
 
 MIN_WORDS = 13
 ANCHOR_WORDS = 6
 # The seeds of one region lie in one block of this many words, which bounds the size of a row.
 _BLOCK_WORDS = 512
-_TEXTS_AT_ONCE = 512
+_TEXTS_AT_ONCE = 128
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
 _SPAN = [("doc_id", pa.int64()), ("version", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]
 _SPAN_DDL = "doc_id long, version int, start int, end int"
 _SPAN_NAMES = [name for name, _ in _SPAN]
+_SOURCE_SPAN = ["source_id", "source_version", "source_start", "source_end"]
 
 
 def repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
@@ -50,10 +60,11 @@ def repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS, anchor_word
     sizes = {"min_words": min_words, "anchor_words": anchor_words}
     texts = documents.select(*identity(), F.col("text").cast("binary").alias("text")).dropna()
 
-    seeds = stored(map_batches(texts, partial(_seeds, **sizes), "anchor long, doc_id long, place long"))
-    regions = stored(_regions(seeds, **sizes))
-    aligned = _with_words(regions, texts)
-    findings = stored(map_batches(aligned, partial(_extended, **sizes), f"{_SPAN_DDL}, reseed binary"))
+    with stored_for_now(map_batches(texts, partial(_seeds, **sizes), "anchor long, doc_id long, place long")) as seeds:
+        regions = stored(_regions(seeds, **sizes))
+    with stored_for_now(_wanted_passages(regions, texts)) as passages:
+        aligned = _with_words(regions, passages)
+        findings = stored(map_batches(aligned, partial(_extended, **sizes), f"{_SPAN_DDL}, reseed binary"))
 
     matches = findings.where(F.col("reseed").isNull()).select(_SPAN_NAMES)
     return _merged(matches.union(_reseeded(findings.where(F.col("reseed").isNotNull()))))
@@ -104,8 +115,8 @@ def _seeds(batches: Batches, min_words: int, anchor_words: int) -> Batches:
         for first in range(0, batch.num_rows, _TEXTS_AT_ONCE):
             some = batch.slice(first, _TEXTS_AT_ONCE)
             anchors, places = [], []
-            for version, text in zip(some["version"].to_pylist(), utf8_texts(some["text"]), strict=True):
-                hashes = shingle_hashes(text.split(), anchor_words)
+            hashed = quick_shingle_hashes(list(utf8_texts(some["text"])), anchor_words)
+            for version, hashes in zip(some["version"].to_pylist(), hashed, strict=True):
                 positions = winnow(hashes, min_words - anchor_words + 1)
                 anchors.append(hashes[positions].view(np.int64))
                 places.append(positions + (version << 32))
@@ -136,16 +147,17 @@ def _regions(seeds: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     )
 
 
-def _with_words(regions: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each region with its own words and its source's. A passage is cut once, however many regions want it."""
-    source_span = ["source_id", "source_version", "source_start", "source_end"]
-    wanted = regions.select(_SPAN_NAMES).union(regions.select(source_span))
+def _wanted_passages(regions: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `words` of every region and of its source. A passage is cut once, however many regions want it."""
+    wanted = regions.select(_SPAN_NAMES).union(regions.select(_SOURCE_SPAN))
     requests = wanted.groupBy(DOCUMENT).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    requested = first_copies(texts).join(requests, DOCUMENT)
-    passages = stored(map_batches(requested, _passages, f"{_SPAN_DDL}, words binary"))
+    return map_batches(first_copies(texts).join(requests, DOCUMENT), _passages, f"{_SPAN_DDL}, words binary")
+
+
+def _with_words(regions: DataFrame, passages: DataFrame) -> DataFrame:
     return (
         regions.join(passages, _SPAN_NAMES)
-        .join(passages.toDF(*source_span, "source_words"), source_span)
+        .join(passages.toDF(*_SOURCE_SPAN, "source_words"), _SOURCE_SPAN)
         .select(*_SPAN_NAMES, "seeds", "words", "source_id", "source_start", "source_words")
     )
 

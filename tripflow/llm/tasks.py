@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -10,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.session import setting
 from tripflow.sources import files
-from tripflow.sources.scratch import materialize, scratch_folder
+from tripflow.sources.scratch import materialize, materialized, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -49,13 +51,15 @@ def computed(rows: DataFrame, function: Callable[..., pa.Array], returns: str, *
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back, freeing the shuffle files behind them at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
         return materialize(rows)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+
+
+@contextmanager
+def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `stored`, for a large table whose own files are freed too when the block ends."""
+    with setting(rows.sparkSession, _FREE_SHUFFLES, "true"), materialized(rows) as table:
+        yield table
 
 
 def batch_of(**columns: Iterable) -> pa.RecordBatch:

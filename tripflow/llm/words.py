@@ -1,7 +1,7 @@
 """Words: the runs of characters between ASCII white space."""
 
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,8 @@ from xxhash import xxh64_intdigest
 
 HASH_SEED = 42
 _SPACE = r"[\x20\x09-\x0D]"
+# An odd number near 2**64 over the golden ratio, which spreads every input bit into the upper bits.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: Column | str) -> Column:
@@ -32,3 +34,28 @@ def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
     """The XXH64 of every `size` consecutive words, joined by spaces."""
     shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(size)), strict=False))
     return np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, max(len(words) - size + 1, 0))
+
+
+def quick_shingle_hashes(texts: list[bytes], size: int) -> list[np.ndarray]:
+    """Per text, a hash of every `size` consecutive words, computed for all the texts in a few array operations.
+
+    A word counts by its length and its first and last eight bytes, so equal hashes are a hint and no proof.
+    """
+    data = np.frombuffer(b" ".join([b"", *texts, b" " * 8]), np.uint8)
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    lengths, eight_bytes = (ends - starts).astype(np.uint64), np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    own_bytes = ~np.uint64(0) >> (64 - 8 * np.minimum(lengths, 8))
+    heads, tails = eight_bytes[starts] & own_bytes, eight_bytes[np.maximum(ends - 8, starts)] & own_bytes
+    hashes = words = _mixed(_mixed(heads + lengths) + tails)
+    for skip in range(1, size):
+        hashes = hashes[:-1] * _MIXER + words[skip:]
+    hashes = _mixed(hashes)
+    firsts = np.searchsorted(starts, np.cumsum([1, *(len(text) + 1 for text in texts)])).tolist()
+    return [hashes[first : max(last - size + 1, first)] for first, last in pairwise(firsts)]
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    spread = numbers * _MIXER
+    return spread ^ (spread >> 32)
