@@ -13,7 +13,8 @@ from tripflow.sources.literals import small_frame
 @pytest.fixture
 def counts(spark):
     def build(*rows):
-        return with_clashing_columns(small_frame(spark, rows, "source string, lang string, tokenizer string, tokens long"))
+        columns = "source string, lang string, tokenizer string, tokens long"
+        return with_clashing_columns(small_frame(spark, rows, columns))
 
     return build
 

@@ -27,7 +27,7 @@ BLOCK_DIMENSIONS = 16
 # A true neighbour fails one test with a chance that falls exponentially in the square of this.
 CAUTION = 2.1
 # A list is stored in chunks of about this many vectors, and a task scans one for about so many queries.
-CHUNK_ROWS = 1024
+CHUNK_ROWS = 512
 QUERY_BLOCK_ROWS = 256
 
 _SAMPLE_ROWS_PER_LIST = 16

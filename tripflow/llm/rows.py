@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.tasks import stored
+from tripflow.session import setting
 
 # A document's identity. The version, a hash of the text, tells apart different texts under one id.
 DOCUMENT = ["doc_id", "version"]
@@ -21,7 +22,9 @@ def identity() -> list[Column]:
 
 def numbered(rows: DataFrame) -> DataFrame:
     """The rows as structs called `row`, stored with a unique `row_id` that results can be joined back on."""
-    return stored(rows.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")))
+    # Unlike other intermediate tables, this one is as large as the corpus and lasts as long as the result.
+    with setting(rows.sparkSession, "spark.sql.parquet.compression.codec", "zstd"):
+        return stored(rows.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")))
 
 
 def first_copies(rows: DataFrame) -> DataFrame:

@@ -45,6 +45,7 @@ _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
 _SPAN = [("doc_id", pa.int64()), ("version", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]
 _SPAN_DDL = "doc_id long, version int, start int, end int"
+_FINDINGS_DDL = f"{_SPAN_DDL}, reseed binary"
 _SPAN_NAMES = [name for name, _ in _SPAN]
 _SOURCE_SPAN = ["source_id", "source_version", "source_start", "source_end"]
 
@@ -63,11 +64,10 @@ def repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS, anchor_word
     with stored_for_now(map_batches(texts, partial(_seeds, **sizes), "anchor long, doc_id long, place long")) as seeds:
         regions = stored(_regions(seeds, **sizes))
     with stored_for_now(_wanted_passages(regions, texts)) as passages:
-        aligned = _with_words(regions, passages)
-        findings = stored(map_batches(aligned, partial(_extended, **sizes), f"{_SPAN_DDL}, reseed binary"))
-
-    matches = findings.where(F.col("reseed").isNull()).select(_SPAN_NAMES)
-    return _merged(matches.union(_reseeded(findings.where(F.col("reseed").isNotNull()))))
+        extended = map_batches(_with_words(regions, passages), partial(_extended, **sizes), _FINDINGS_DDL)
+        with stored_for_now(extended) as findings:
+            matches = findings.where(F.col("reseed").isNull()).select(_SPAN_NAMES)
+            return stored(_merged(matches.union(_reseeded(findings.where(F.col("reseed").isNotNull())))))
 
 
 def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
