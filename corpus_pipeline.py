@@ -4,13 +4,15 @@ Each stage is a function of the session, the documents that the stage before it
 All but the last return the columns that they were given.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm import language, mixing, packing, simhash, substrings
 from tripflow.llm.queries import SOURCE_WEIGHTS, default_tokenizer
 from tripflow.llm.rows import unwrapped
-from tripflow.llm.tasks import stored
+from tripflow.llm.tasks import stored, stored_for_now
 from tripflow.llm.words import word_count
 from tripflow.queries.inputs import read
 
@@ -57,7 +59,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is written as Parquet and read by the next."""
+    *earlier, (_, last) = STAGES
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as intermediate:
+        for _, stage in earlier:
+            docs = intermediate.enter_context(stored_for_now(stage(spark, docs, sf_dir)))
+        return stored(last(spark, docs, sf_dir))
