@@ -4,7 +4,7 @@ from pathlib import Path
 
 from compare import assert_same_rows
 from tripflow.plans.csv_loads import ingest_landing_folder, load_csv_folder
-from tripflow.sources.csv_files import HEADER
+from tripflow.sources.csv_files import HEADER, landing_name
 
 START, END = "2024-01-07T10:00:00Z", "2024-01-07 10:10:00"
 VALID = f"{START},{END},00907,41234.0,2.5,12"
@@ -42,6 +42,16 @@ def test_lines_are_loaded_set_aside_or_skipped(store, tmp_path):
     assert_same_rows(malformed.read(), [(odd_name, line) for line in MALFORMED])
 
 
+def test_names_that_spark_would_skip_are_loaded_and_audited(store, tmp_path):
+    names = ["_late.csv", ".hidden.csv", "half._COPYING_", "~_late.csv~", "~plain.csv"]
+    for name in names:
+        land(tmp_path / "landing", landing_name(name), [VALID, "junk"])
+    trips, _ = load_csv_folder(str(tmp_path / "landing"), store)
+    assert_same_rows(trips.read().select("file_name"), [(name,) for name in names])
+    audit = ingest_landing_folder(str(tmp_path / "landing"), store).audit.read().drop("batch")
+    assert_same_rows(audit, [(name, 1, 1, 1) for name in names])
+
+
 def test_each_landed_file_is_taken_once_across_restarts(store, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

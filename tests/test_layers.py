@@ -18,9 +18,9 @@ from tripflow.operators.cleaning import to_silver
 from tripflow.operators.metrics import weekday_report
 from tripflow.plans import inspection, layers
 from tripflow.schemas import BRONZE_DESCRIPTION, GOLD_DESCRIPTION, SILVER_DESCRIPTION, WEEKDAY
-from tripflow.sources.inputs import ParquetSource, TableSource
+from tripflow.sources.inputs import ColumnConflictError, ParquetSource, TableSource
 from tripflow.sources.sinks import LostProgressError
-from tripflow.sources.tables import MissingTableError
+from tripflow.sources.tables import ForeignTableError, MissingTableError
 from tripflow.targets import scratch_target
 
 TRIPS = odd_trips(300)
@@ -130,13 +130,50 @@ def test_a_full_refresh_forgets_the_old_source_and_updates_go_on(spark, frame, d
     assert_layers_hold(layers.update(spark, target), frame(TRIPS[100:]))
 
 
-def test_a_rebuild_replaces_stale_tables_and_is_not_mistaken_for_a_stream(spark, frame, deliver, target):
-    spark.sql(f"CREATE SCHEMA {target.gold_schema}")
-    spark.range(3).write.saveAsTable(target.table_names()[2])
-    deliver("first", TRIPS)
+def test_a_full_refresh_that_fails_leaves_the_old_tables_in_use(spark, frame, deliver, target, monkeypatch):
+    deliver("first", TRIPS[:100])
     layers.update(spark, target)
+    deliver("second", TRIPS[100:])
+
+    def stop(_):
+        assert spark.table(target.table_names()[0]).count() == 100
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(layers, "refresh_gold", stop)
+        layers.full_refresh(spark, target)
+    assert_layers_hold(layers.open_layers(spark, target), frame(TRIPS[:100]))
+    layers.full_refresh(spark, target)
+    assert spark.table(target.table_names()[0]).count() == len(TRIPS)
+    assert [table.name for table in spark.catalog.listTables(target.silver_schema)] == [target.silver_table]
+
+
+@pytest.mark.parametrize("is_managed", [True, False])
+def test_somebody_elses_table_of_the_same_name_survives(spark, deliver, target, tmp_path, is_managed):
+    spark.sql(f"CREATE SCHEMA {target.silver_schema}")
+    deliver("first", [trip()])
+    tables = layers.update(spark, target)
+    forget_tables(spark, tables)
+    spark.range(3).write.saveAsTable(tables.silver.name, **({} if is_managed else {"path": str(tmp_path / "theirs")}))
+    attempts = [
+        lambda: layers.update(spark, target),
+        lambda: layers.full_refresh(spark, target),
+        lambda: inspection.preview(tables),
+        lambda: inspection.validate(tables),
+    ]
+    for attempt in attempts + [lambda: layers.rebuild(spark, target)] * is_managed:
+        with pytest.raises(ForeignTableError, match=tables.silver.name):
+            attempt()
+        assert spark.table(tables.silver.name).count() == 3
+
+
+def test_a_rebuild_replaces_stale_tables_and_is_not_mistaken_for_a_stream(spark, frame, deliver, target, tmp_path):
+    deliver("first", TRIPS)
+    forget_tables(spark, layers.update(spark, target))
+    spark.range(3).write.saveAsTable(target.table_names()[2], path=str(tmp_path / "stale"))
     for _ in range(2):
         assert_layers_hold(layers.rebuild(spark, target), frame(TRIPS))
+    assert spark.read.parquet(str(tmp_path / "stale")).count() == 3
     with pytest.raises(LostProgressError):
         layers.update(spark, target)
 
@@ -167,6 +204,30 @@ def test_bronze_takes_on_a_column_that_the_source_gains(spark, frame, store, tar
     assert tables.silver.read().count() == 2
 
 
+def test_bronze_keeps_every_column_of_a_folder_whose_files_differ(spark, frame, deliver, target):
+    first = deliver("a", [trip(1)])
+    layers.update(spark, target)
+    with_tip = frame([trip(2)]).withColumn("tip", F.lit(1.5))
+    with_tip.select(with_tip.columns[::-1]).write.mode("append").parquet(target.source.path)
+    forget_tables(spark, layers.update(spark, target))
+    # The files that had the new column are gone by the time of the next delivery.
+    for path in Path(target.source.path).glob("part-*"):
+        path.unlink()
+    frame([trip(3)]).drop("cab_id").write.mode("append").parquet(target.source.path)
+    tables = layers.update(spark, target)
+    stored = [(1, 1, None), (2, 1, 1.5), (3, None, None)]
+    assert_same_rows(tables.bronze.read().select("trip_id", "cab_id", "tip"), stored)
+    assert_same_rows(tables.silver.read(), to_silver(frame([trip()] * 3)))
+
+    frame([trip(4)]).withColumn("cab_id", F.lit("four")).write.mode("append").parquet(target.source.path)
+    with pytest.raises(ColumnConflictError, match="disagree"):
+        layers.update(spark, target)
+    first.unlink()
+    with pytest.raises(ColumnConflictError, match="cab_id is delivered as string"):
+        layers.update(spark, target)
+    assert_same_rows(tables.bronze.read().select("trip_id", "cab_id", "tip"), stored)
+
+
 def test_another_process_resumes_from_the_stored_progress(spark, frame, deliver, target, tmp_path):
     deliver("first", TRIPS[:100])
     layers.update(spark, target)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from compare import assert_same_rows
 from tripflow.cli import main
 from tripflow.queries import all_queries
 from tripflow.sources.inputs import ParquetSource, TableSource
@@ -41,6 +42,10 @@ def test_targets_inherit_defaults_and_may_differ_by_catalog_alone():
         ({"root": "/b", "catalog": "b", "source_table": "t", "colour": "red"}, "colour"),
         ({"root": "/a/", "catalog": "b", "source_table": "t"}, "uses /a"),
         ({"root": "/b", "source_table": "t", "bronze_schema": "BRONZE"}, "uses bronze.raw_trips"),
+        ({"root": "/b", "catalog": "b", "source_table": "b.Silver.trips"}, "its own tables"),
+        ({"root": "/b", "catalog": "b", "source_path": "/b/generation-1/bronze"}, "its own tables"),
+        ({"root": "/b", "catalog": "b", "source_table": "spark_catalog.silver.`trips`"}, "target 'a' writes"),
+        ({"root": "/b", "catalog": "b", "source_path": "/a/generation-1"}, "target 'a' writes"),
     ],
 )
 def test_incomplete_or_overlapping_targets_are_refused(second, message):
@@ -80,6 +85,30 @@ def test_commands_load_and_inspect_a_target(spark, small_data, store, tmp_path,
         assert result[0] == status and shown in result[1], (command, result)
 
 
+def test_live_tables_follow_the_targets_zone_and_refuse_a_rebuilt_bronze(spark, small_data, store, tmp_path, capsys):
+    config, schema = tmp_path / "targets.toml", store.schema
+    schemas = "".join(f'{layer}_schema = "{schema}"\n' for layer in ("bronze", "silver", "gold"))
+    places = f'source_path = "{small_data}/taxi_trips.parquet"\nroot = "{store.root}"\n'
+    config.write_text(f'[targets.dev]\n{places}{schemas}time_zone = "America/Chicago"\n')
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "fleet.csv").write_text("2024-01-07T03:00:00Z,2024-01-07T03:10:00Z,1,2,2.5,12\n")
+
+    def run(*commands):
+        return [main([*command.split(), "--config", str(config)]) for command in commands]
+
+    def assert_live_equals_gold():
+        live, gold = (spark.table(f"{schema}.{name}") for name in ("live_weekday_metrics", "weekday_metrics"))
+        assert_same_rows(live, gold, margin=0.0101)
+
+    assert run("update", "live weekday-report", f"ingest-csv {tmp_path}/landing") == [0, 0, 0]
+    assert_live_equals_gold()
+    assert_same_rows(spark.table(f"{schema}.landed_trips").select("pickup_hour", "pickup_day_of_week"), [(21, 7)])
+    assert run("rebuild", "live weekday-report") == [0, 1]
+    assert "Run a full refresh first" in capsys.readouterr().err
+    assert run("full-refresh", "live weekday-report") == [0, 0]
+    assert_live_equals_gold()
+
+
 def test_queries_can_be_listed_and_written(spark, small_data, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

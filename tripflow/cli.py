@@ -12,8 +12,9 @@ from tripflow.operators.metrics import sort_by_weekday
 from tripflow.plans import csv_loads, inspection, layers
 from tripflow.queries import all_queries
 from tripflow.session import build_session
+from tripflow.sources.inputs import ColumnConflictError
 from tripflow.sources.sinks import LostProgressError
-from tripflow.sources.tables import MissingTableError
+from tripflow.sources.tables import ForeignTableError, MissingTableError
 from tripflow.streaming import aggregates, histories
 from tripflow.targets import ConfigError, load_targets, select_target
 
@@ -28,6 +29,16 @@ _LIVE_JOBS = {
     "cab-sessions": histories.update_cab_sessions,
     "first-deliveries": histories.drop_redeliveries,
 }
+# What the user can put right, and is told without a traceback.
+_REFUSALS = (
+    ColumnConflictError,
+    ConfigError,
+    ForeignTableError,
+    LostProgressError,
+    MissingTableError,
+    inspection.LayerValidationError,
+    layers.RebuiltBronzeError,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -44,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             _run_query(build_session(options.master), options)
         else:
             _run_on_target(options).show(options.rows, truncate=False)
-    except (ConfigError, LostProgressError, MissingTableError, inspection.LayerValidationError) as error:
+    except _REFUSALS as error:
         print(f"tripflow: {error}", file=sys.stderr)
         return 1
     return 0
@@ -57,9 +68,11 @@ def _run_on_target(options: argparse.Namespace) -> DataFrame:
         return sort_by_weekday(_LOADS[options.command](spark, target).gold.read())
     tables = layers.open_layers(spark, target)
     if options.command == "live":
-        return _LIVE_JOBS[options.job](tables.bronze.stream(), tables.gold.store)
+        # The other jobs are keyed by instants and ids, which are the same in every zone.
+        local = {"zone": target.time_zone} if options.job == "weekday-report" else {}
+        return _LIVE_JOBS[options.job](layers.new_bronze_rows(tables), tables.gold.store, **local)
     if options.command == "ingest-csv":
-        return csv_loads.ingest_landing_folder(options.folder, tables.bronze.store).audit.read()
+        return csv_loads.ingest_landing_folder(options.folder, tables.bronze.store, zone=target.time_zone).audit.read()
     return _INSPECTIONS[options.command](tables)
 
 

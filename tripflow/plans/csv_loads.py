@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.rules import passes_rules
+from tripflow.functions.times import UTC
 from tripflow.operators.cleaning import enrich, to_silver
 from tripflow.schemas import BRONZE_DESCRIPTION, SILVER_DESCRIPTION, SILVER_SCHEMA
 from tripflow.sources.csv_files import loaded_rows, malformed_lines, read_lines, stream_lines
@@ -37,7 +38,9 @@ def load_csv_folder(folder: str, store: Store) -> tuple[Table, Table]:
     return trips, malformed
 
 
-def ingest_landing_folder(folder: str, store: Store, files_per_batch: int = FILES_PER_BATCH) -> CsvIngest:
+def ingest_landing_folder(
+    folder: str, store: Store, files_per_batch: int = FILES_PER_BATCH, zone: str = UTC
+) -> CsvIngest:
     """Take the files that have landed since the last run into bronze and silver, with an audit row for each.
 
     A batch replaces its own partition of each table, so a batch that is repeated after a crash doubles nothing.
@@ -57,7 +60,7 @@ def ingest_landing_folder(folder: str, store: Store, files_per_batch: int = FILE
             tables.bronze.overwrite_batch(number, loaded_rows(lines))
             tables.malformed.overwrite_batch(number, malformed_lines(lines))
         loaded = of_batch(tables.bronze)
-        tables.silver.overwrite_batch(number, to_silver(loaded))
+        tables.silver.overwrite_batch(number, to_silver(loaded, zone))
         tables.audit.overwrite_batch(number, _audit(loaded, of_batch(tables.malformed)))
 
     lines = stream_lines(store.spark, folder, files_per_batch)

@@ -3,23 +3,32 @@
     source --stream--> bronze --stream--> silver --batch--> gold
 
 A target's tables and their progress live in one numbered generation folder under its root. A full refresh
-starts the next generation, which resets all of them in one step and deletes nothing.
+fills the next generation and then switches to it, which resets all of them in one step and deletes nothing.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.cleaning import to_silver
 from tripflow.operators.metrics import weekday_report
 from tripflow.schemas import BRONZE_DESCRIPTION, GOLD_DESCRIPTION, SILVER_DESCRIPTION
 from tripflow.sources import files
-from tripflow.sources.sinks import append_stream, last_batch
+from tripflow.sources.sinks import append_stream, is_written_in_batch, last_batch
 from tripflow.sources.tables import Store, Table
 from tripflow.targets import Target, select_target
 
+_log = logging.getLogger(__name__)
+
 _GENERATION = "generation-"
+# A generation with the first of these markers is current only once it has the second.
+_STARTED, _FINISHED = "_refresh_started", "_refresh_finished"
+
+
+class RebuiltBronzeError(RuntimeError):
+    """A stream was to read a bronze table that is overwritten and not appended to."""
 
 
 @dataclass(frozen=True)
@@ -38,17 +47,21 @@ class Layers:
 
 def open_layers(spark: SparkSession, target: Target) -> Layers:
     """Find the target's current tables, whichever process wrote them."""
-    root = _generation_folder(target, _current_generation(spark, target))
 
-    def store(layer: str, schema: str) -> Store:
-        return Store(spark, target.qualify(schema), f"{root}/{layer}")
+    def is_usable(folder: str) -> bool:
+        return files.exists(spark, f"{folder}/{_FINISHED}") or not files.exists(spark, f"{folder}/{_STARTED}")
 
-    return Layers(
-        target,
-        store("bronze", target.bronze_schema).table(target.bronze_table, BRONZE_DESCRIPTION),
-        store("silver", target.silver_schema).table(target.silver_table, SILVER_DESCRIPTION),
-        store("gold", target.gold_schema).table(target.gold_table, GOLD_DESCRIPTION),
-    )
+    newest_first = (_generation_folder(target, number) for number in reversed(_generations(spark, target)))
+    return _layers_in(spark, target, next(filter(is_usable, newest_first)))
+
+
+def new_bronze_rows(layers: Layers) -> DataFrame:
+    """Bronze as a stream. A rebuilt one is refused, since its next rebuild would deliver every row again."""
+    if is_written_in_batch(layers.bronze):
+        raise RebuiltBronzeError(
+            f"{layers.bronze.name} was rebuilt in batch, so no stream can tell its new rows. Run a full refresh first."
+        )
+    return layers.bronze.stream()
 
 
 def stream_bronze(layers: Layers) -> None:
@@ -58,7 +71,7 @@ def stream_bronze(layers: Layers) -> None:
 
 def stream_silver(layers: Layers) -> None:
     """Append the valid trips among bronze's new rows to silver, however late they are."""
-    append_stream(to_silver(layers.bronze.stream(), layers.target.time_zone), layers.silver)
+    append_stream(to_silver(new_bronze_rows(layers), layers.target.time_zone), layers.silver)
 
 
 def rebuild_bronze(layers: Layers) -> None:
@@ -82,15 +95,7 @@ def update(spark: SparkSession, target: Target) -> Layers:
     The run may be stopped at any point; the next one stores each source row exactly once. When silver has
     not moved since gold was written, silver is not scanned again.
     """
-    layers = open_layers(spark, target)
-    stream_bronze(layers)
-    stream_silver(layers)
-    # The marker lies among gold's files, so any overwrite of gold, complete or not, takes it away.
-    gold_is_current = f"{layers.gold.location}/_silver_batch_{last_batch(layers.silver)}"
-    if not files.exists(spark, gold_is_current):
-        refresh_gold(layers)
-        files.touch(spark, gold_is_current)
-    return layers
+    return _catch_up(open_layers(spark, target))
 
 
 def update_target(spark: SparkSession, targets: Mapping[str, Target], name: str) -> Layers:
@@ -101,27 +106,68 @@ def update_target(spark: SparkSession, targets: Mapping[str, Target], name: str)
 def full_refresh(spark: SparkSession, target: Target) -> Layers:
     """Reprocess the source from its start, as is needed after rows were changed in place.
 
-    Later updates go on from here. The earlier generation stays on disk until its owner removes it.
+    Readers keep the old tables until the new gold is written, and for good if the refresh fails. Later updates
+    go on from here. Nothing reads an earlier generation again, but it stays on disk until its owner removes it.
     """
-    files.make_folder(spark, _generation_folder(target, _current_generation(spark, target) + 1))
-    return update(spark, target)
+    for table in open_layers(spark, target).by_name().values():
+        table.free_name()
+    folder = _generation_folder(target, _generations(spark, target)[-1] + 1)
+    files.touch(spark, f"{folder}/{_STARTED}")
+    unpublished = _layers_in(spark, target, folder, suffix="_refreshing")
+    try:
+        _catch_up(unpublished)
+        files.touch(spark, f"{folder}/{_FINISHED}")
+        layers = _layers_in(spark, target, folder)
+        for name, table in layers.by_name().items():
+            table.declare(unpublished.by_name()[name].read().schema)
+    finally:
+        for table in unpublished.by_name().values():
+            table.release_name()
+    _log.info("The tables are now in %s. The other generations beside it can be removed.", folder)
+    return layers
 
 
 def rebuild(spark: SparkSession, target: Target) -> Layers:
     """Overwrite the three layers in batch, each from the stored one before it.
 
     Rebuilt tables have no streaming progress, so the way back to incremental updates is a full refresh.
+    Stale external tables of the same names lose their catalog entries, but keep their files.
     """
     layers = open_layers(spark, target)
+    for table in layers.by_name().values():
+        table.free_name(from_anywhere=True)
     rebuild_bronze(layers)
     rebuild_silver(layers)
     refresh_gold(layers)
     return layers
 
 
-def _current_generation(spark: SparkSession, target: Target) -> int:
+def _catch_up(layers: Layers) -> Layers:
+    stream_bronze(layers)
+    stream_silver(layers)
+    # The marker lies among gold's files, so any overwrite of gold, complete or not, takes it away.
+    gold_is_current = f"{layers.gold.location}/_silver_batch_{last_batch(layers.silver)}"
+    if not files.exists(layers.gold.spark, gold_is_current):
+        refresh_gold(layers)
+        files.touch(layers.gold.spark, gold_is_current)
+    return layers
+
+
+def _layers_in(spark: SparkSession, target: Target, folder: str, suffix: str = "") -> Layers:
+    def store(layer: str, schema: str) -> Store:
+        return Store(spark, target.qualify(schema), f"{folder}/{layer}", target.root, suffix)
+
+    return Layers(
+        target,
+        store("bronze", target.bronze_schema).table(target.bronze_table, BRONZE_DESCRIPTION),
+        store("silver", target.silver_schema).table(target.silver_table, SILVER_DESCRIPTION),
+        store("gold", target.gold_schema).table(target.gold_table, GOLD_DESCRIPTION),
+    )
+
+
+def _generations(spark: SparkSession, target: Target) -> list[int]:
     numbers = (name.removeprefix(_GENERATION) for name in files.children(spark, target.root) if _GENERATION in name)
-    return max((int(number) for number in numbers if number.isdigit()), default=1)
+    return sorted({1, *(int(number) for number in numbers if number.isdigit())})
 
 
 def _generation_folder(target: Target, generation: int) -> str:

@@ -4,6 +4,8 @@ Files are read as lines and checked before they are parsed. Spark's CSV reader a
 fare, skip a header only at the top of a file, and report a malformed line only if all columns are selected.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -26,6 +28,15 @@ _WELL_FORMED = rf"\A(?:{_TEXT},){{4}}{_NUMBER},{_NUMBER}\z"
 
 _CSV_OPTIONS = {"escape": '"', "nullValue": "", "emptyValue": ""}
 
+# Spark skips files with such names, so they land between two tildes, as do names that are between two already.
+_NEEDS_ESCAPE = re.compile(r"[_.].*|.*\._COPYING_|~.*~", re.DOTALL)
+_ESCAPED = r"(?s)\A~(.*)~\z"
+
+
+def landing_name(file_name: str) -> str:
+    """The name under which to put a delivered file into the landing folder. Loading reports `file_name` again."""
+    return f"~{file_name}~" if _NEEDS_ESCAPE.fullmatch(file_name) else file_name
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name` and `line` of all data lines in a folder, and whether each is `malformed`."""
@@ -50,7 +61,8 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def _data_lines(text: DataFrame) -> DataFrame:
     # Spark percent-encodes file names but leaves a plus sign, which URL decoding would turn into a space.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    landed_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    file_name = F.regexp_replace(landed_name, _ESCAPED, "$1")
     line = F.col("line")
     return (
         text.select(file_name.alias("file_name"), F.rtrim("value", F.lit("\r")).alias("line"))

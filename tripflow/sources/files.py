@@ -34,6 +34,15 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def names_starting_with(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The few names with a plain `prefix` in a folder that may hold many others; none if it is missing."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
+    return [status.getPath().getName() for status in file_system.listStatus(location, matching)]
+
+
 def is_empty(spark: SparkSession, folder: str) -> bool:
     """Whether a folder is missing or holds nothing."""
     file_system, location = _locate(spark, folder)

@@ -3,8 +3,11 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tripflow.sources import files
 
@@ -12,6 +15,10 @@ from tripflow.sources import files
 FILES_PER_BATCH = 10_000
 
 
+class ColumnConflictError(RuntimeError):
+    """A delivered column does not have the type under which it is stored."""
+
+
 def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """A reader that takes every new file, however old its modification time.
 
@@ -45,8 +52,15 @@ class ParquetSource:
     files_per_batch: int = FILES_PER_BATCH
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All rows that the path holds now."""
-        return spark.read.parquet(self.path)
+        """All rows that the path holds now, with the columns of all its files, which belong together by name."""
+        try:
+            return spark.read.parquet(self.path, mergeSchema=True)
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+            raise ColumnConflictError(
+                f"The files in {self.path} disagree on a column's type. {error.java_exception.getMessage()}"
+            ) from error
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows as files are added."""
@@ -58,3 +72,22 @@ class ParquetSource:
 
 
 Source = TableSource | ParquetSource
+
+
+def with_stored_columns(rows: DataFrame, stored: StructType) -> DataFrame:
+    """The rows with all stored columns in their order, null where they lack one, and then with their new ones."""
+    delivered = {field.name.lower(): field for field in rows.schema}
+    columns = []
+    for field in stored:
+        own = delivered.pop(field.name.lower(), None)
+        if own and own.dataType.simpleString() != field.dataType.simpleString():
+            raise ColumnConflictError(
+                f"The column {field.name} is delivered as {own.dataType.simpleString()}, but stored as "
+                f"{field.dataType.simpleString()}. Nothing was loaded; repair the delivery, or refresh in full."
+            )
+        columns.append((_named(own.name) if own else F.lit(None).cast(field.dataType)).alias(field.name))
+    return rows.select(*columns, *(_named(field.name) for field in delivered.values()))
+
+
+def _named(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")

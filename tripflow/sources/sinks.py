@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripflow.sources import files
+from tripflow.sources.inputs import with_stored_columns
 from tripflow.sources.tables import Table
 
 _log = logging.getLogger(__name__)
@@ -28,13 +29,13 @@ class LostProgressError(RuntimeError):
 
 
 def append_stream(stream: DataFrame, table: Table) -> None:
-    """Append the stream's new rows to the table, each exactly once."""
-    sink_log = f"{table.location}/_spark_metadata"
-    written_by_batch_job = table.is_written() and not files.exists(table.spark, sink_log)
+    """Append the stream's new rows to the table, each exactly once. The table gains the columns that are new."""
     # A batch is started, then stored, then completed, so the three logs can only be in this order.
-    logs_agree = _last_started(table) >= _last_entry(table, sink_log) >= last_batch(table)
-    if written_by_batch_job or not logs_agree:
+    logs_agree = _last_started(table) >= _last_entry(table, _sink_log(table)) >= last_batch(table)
+    if is_written_in_batch(table) or not logs_agree:
         raise LostProgressError(table)
+    if _last_entry(table, _sink_log(table)) >= 0:
+        stream = with_stored_columns(stream, table.read().schema)
     table.declare(stream.schema)
     _wait_for(_catching_up(stream, table).format("parquet").toTable(table.name), table)
     table.spark.catalog.refreshTable(table.name)
@@ -55,11 +56,20 @@ def prepare(table: Table, rows: DataFrame) -> None:
     table.declare(rows.schema)
 
 
+def is_written_in_batch(table: Table) -> bool:
+    """Whether the table holds rows that no stream appended."""
+    return table.is_written() and not files.exists(table.spark, _sink_log(table))
+
+
 def last_batch(table: Table) -> int:
     """The number of the last batch that the table's stream completed; -1 before the first."""
     return _last_entry(table, f"{table.progress}/commits")
 
 
+def _sink_log(table: Table) -> str:
+    return f"{table.location}/_spark_metadata"
+
+
 def _last_started(table: Table) -> int:
     return _last_entry(table, f"{table.progress}/offsets")
 

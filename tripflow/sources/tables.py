@@ -2,6 +2,8 @@
 
 Every table has an explicit folder. Its rows and its streaming progress therefore lie side by side, and a
 new process finds both even when the catalog is the in-memory one, which starts empty.
+
+All entries are external, so dropping one removes no file. A managed table of the same name is never touched.
 """
 
 from dataclasses import dataclass
@@ -11,7 +13,7 @@ from pyspark.sql.types import LongType, StructType
 
 from tripflow.schemas import column_types
 from tripflow.sources import files
-from tripflow.sources.inputs import TableSource
+from tripflow.sources.inputs import TableSource, with_stored_columns
 from tripflow.sources.scratch import shared_folder, unique_name
 
 
@@ -19,17 +21,27 @@ class MissingTableError(RuntimeError):
     """A table was read before any job had written it."""
 
 
+class ForeignTableError(RuntimeError):
+    """A table's name is taken by one that belongs to somebody else."""
+
+
 @dataclass(frozen=True)
 class Store:
-    """A catalog schema, given as `schema` or `catalog.schema`, and the folder that holds its tables."""
+    """A catalog schema, given as `schema` or `catalog.schema`, and the folder that holds its tables.
+
+    The store owns the catalog entries that point below `home`, which is its `root` unless given. A `suffix`
+    shows its tables in the catalog under other names, while they are not ready to be read.
+    """
 
     spark: SparkSession
     schema: str
     root: str
+    home: str | None = None
+    suffix: str = ""
 
-    def table(self, name: str, description: str, partition: str | None = None) -> "Table":
+    def table(self, name: str, description: str, *partitions: str) -> "Table":
         """A handle on one of the store's tables. Nothing is created yet."""
-        return Table(self, name, description, partition)
+        return Table(self, name, description, partitions)
 
 
 def scratch_store(spark: SparkSession, purpose: str) -> Store:
@@ -40,12 +52,17 @@ def scratch_store(spark: SparkSession, purpose: str) -> Store:
 
 @dataclass(frozen=True)
 class Table:
-    """One table of a store, optionally with one folder per value of the column `partition`."""
+    """One table of a store, optionally with a level of folders for each column of `partitions`."""
 
     store: Store
     short_name: str
     description: str
-    partition: str | None = None
+    partitions: tuple[str, ...] = ()
+
+    @property
+    def partition(self) -> str:
+        """The outermost partition column."""
+        return self.partitions[0]
 
     @property
     def spark(self) -> SparkSession:
@@ -55,7 +72,7 @@ class Table:
     @property
     def name(self) -> str:
         """The name to use in SQL."""
-        return f"{self.store.schema}.{self.short_name}"
+        return f"{self.store.schema}.{self.short_name}{self.store.suffix}"
 
     @property
     def folder(self) -> str:
@@ -78,30 +95,51 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        self._attach()
+        self.attach()
         return TableSource(self.name).read(self.spark)
 
     def stream(self) -> DataFrame:
         """The stored rows as they are appended."""
-        self._attach()
+        self.attach()
         return TableSource(self.name).stream(self.spark)
 
+    def attach(self) -> None:
+        """Make the catalog show the stored rows, with the columns of all their files, unless it does already."""
+        if self._is_attached():
+            return
+        if not self.is_written():
+            raise MissingTableError(f"{self.name} has not been written yet; nothing is in {self.location}.")
+        self.declare(self.spark.read.parquet(self.location, mergeSchema=True).schema)
+
     def declare(self, schema: StructType) -> None:
-        """Make the catalog show this table with `schema`, replacing a stale entry of the same name.
+        """Make the catalog show this table with `schema` and all its partitions, replacing a stale entry of ours.
 
         A partition column that `schema` lacks is taken to be a batch number.
         """
-        spark = self.spark
-        columns = StructType([field for field in schema if field.name != self.partition]).toNullable()
-        if self.partition:
-            is_given = self.partition in schema.names
-            columns.add(self.partition, schema[self.partition].dataType if is_given else LongType())
-        files.make_folder(spark, self.location)
-        if not (self._is_attached() and column_types(spark.table(self.name).schema) == column_types(columns)):
-            self._create(columns)
-        if self.partition:
-            spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
-        spark.catalog.refreshTable(self.name)
+        if not self._register(schema):
+            self._find_partitions()
+        self.spark.catalog.refreshTable(self.name)
+
+    def release_name(self, from_anywhere: bool = False) -> None:
+        """Drop the catalog's entry of this name, but no file. An entry that is not the store's own is an error.
+
+        `from_anywhere` also gives up on an external table outside the store's home.
+        """
+        if not (entry := self._entry()):
+            return
+        kind, location = entry
+        home = files.qualified(self.spark, self.store.home or self.store.root)
+        if kind != "EXTERNAL" or not (from_anywhere or location.startswith(f"{home}/")):
+            raise ForeignTableError(
+                f"The name {self.name} is taken by a table that is not kept in {home}. "
+                "It was left as it is; configure another name, or drop that table yourself."
+            )
+        self.spark.sql(f"DROP TABLE {self.name}")
+
+    def free_name(self, from_anywhere: bool = False) -> None:
+        """Like `release_name`, but an entry that shows this very table stays."""
+        if not self._is_attached():
+            self.release_name(from_anywhere)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """`rows` arranged for writing: each partition gathered into few tasks, and a large one split."""
@@ -109,48 +147,69 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.location, "overwrite", list(self.partitions) or None)
+        self.declare(rows.schema)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave the files of the others untouched."""
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._insert(rows, overwrite=True)
 
     def overwrite_batch(self, number: int, rows: DataFrame) -> None:
         """Make `rows` the content of one partition of a table that is partitioned by batch number."""
         rows.write.mode("overwrite").parquet(f"{self.location}/{self.partition}={number}")
-        self.declare(rows.schema)
+        self._register(rows.schema)
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({self.partition} = {number})")
+        self.spark.catalog.refreshTable(self.name)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._write(rows, "append")
-
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        rows.write.options(**options).parquet(self.location, mode, self.partition)
-        self.declare(rows.schema)
-
-    def _create(self, columns: StructType) -> None:
-        root, location = (_literal(files.qualified(self.spark, path)) for path in (self.store.root, self.location))
-        partitioning = f"PARTITIONED BY ({self.partition})" if self.partition else ""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.store.schema} LOCATION {root}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns.toDDL()}) USING parquet {partitioning} "
-            f"LOCATION {location} COMMENT {_literal(self.description)}"
+        self._insert(rows, overwrite=False)
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        """Writing through the catalog registers just the new partitions, without listing the others' folders."""
+        self._register(rows.schema)
+        # A batch of a stream has a session of its own, which remembers tables separately.
+        rows.sparkSession.catalog.refreshTable(self.name)
+        with_stored_columns(rows, self._columns(rows.schema)).write.insertInto(self.name, overwrite)
+        self.spark.catalog.refreshTable(self.name)
+
+    def _columns(self, schema: StructType) -> StructType:
+        columns = StructType([field for field in schema if field.name not in self.partitions]).toNullable()
+        for name in self.partitions:
+            columns.add(name, schema[name].dataType if name in schema.names else LongType())
+        return columns
+
+    def _register(self, schema: StructType) -> bool:
+        """Create the catalog's entry unless it is right already, and say whether that was needed."""
+        spark, columns = self.spark, self._columns(schema)
+        files.make_folder(spark, self.location)
+        if self._is_attached() and column_types(spark.table(self.name).schema) == column_types(columns):
+            return False
+        root, location = (_literal(files.qualified(spark, path)) for path in (self.store.root, self.location))
+        partitioning = f"PARTITIONED BY ({', '.join(self.partitions)})" if self.partitions else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.store.schema} LOCATION {root}")
+        self.release_name()
+        spark.sql(
+            f"CREATE TABLE {self.name} ({columns.toDDL()}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+            f"{partitioning} LOCATION {location} COMMENT {_literal(self.description)}"
         )
+        self._find_partitions()
+        return True
 
-    def _is_attached(self) -> bool:
+    def _find_partitions(self) -> None:
+        if self.partitions:
+            self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+
+    def _entry(self) -> tuple[str, str] | None:
+        """The kind and the folder of the catalog's table of this name."""
         if not self.spark.catalog.tableExists(self.name):
-            return False
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        locations = {row.data_type for row in details if row.col_name == "Location"}
-        return files.qualified(self.spark, self.location) in {files.qualified(self.spark, x) for x in locations}
+            return None
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+        return details.get("Type"), files.qualified(self.spark, details["Location"]) if "Location" in details else ""
 
-    def _attach(self) -> None:
-        if self._is_attached():
-            return
-        if not self.is_written():
-            raise MissingTableError(f"{self.name} has not been written yet; nothing is in {self.location}.")
-        self.declare(self.spark.read.parquet(self.location).schema)
+    def _is_attached(self) -> bool:
+        return self._entry() == ("EXTERNAL", files.qualified(self.spark, self.location))
 
 
 def _literal(text: str) -> str:

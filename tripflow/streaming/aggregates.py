@@ -1,7 +1,8 @@
 """Live aggregates, kept in Spark's state store and mirrored to a stored table after each batch.
 
 None has a watermark: trips arrive weeks late, and one clock set to 2031 would push a watermark past all
-real trips. The state stays small all the same, because it has one row per key, not per trip.
+real trips. The state stays small all the same, because it has one row per key, not per trip. Windows
+never close, so their state is kept in RocksDB, on disk, and not on the executors' heap.
 """
 
 from collections.abc import Sequence
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.measures import speed_mph
 from tripflow.functions.rules import fails, passes_rules
-from tripflow.functions.times import month_start
+from tripflow.functions.times import UTC, month_start
 from tripflow.operators.areas import with_area
 from tripflow.operators.cleaning import enrich, valid_trips
 from tripflow.operators.merging import upsert
 from tripflow.operators.metrics import weekday_report
 from tripflow.schemas import DROPOFF, GOLD_DESCRIPTION, MINUTES, PICKUP
+from tripflow.session import setting
 from tripflow.sources.sinks import prepare, process_batches
 from tripflow.sources.tables import Store, Table
 
@@ -24,11 +26,14 @@ ALERT_MIN_REJECTED = 3
 ALERT_ONE_IN = 10
 CAB_BUCKETS = 8
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def update_weekday_report(raw: DataFrame, store: Store) -> DataFrame:
+
+def update_weekday_report(raw: DataFrame, store: Store, zone: str = UTC) -> DataFrame:
     """Keep the weekday report current from new rows alone; the state holds unrounded sums and counts."""
     table = store.table("live_weekday_metrics", GOLD_DESCRIPTION)
-    report = weekday_report(valid_trips(raw))
+    report = weekday_report(valid_trips(raw, zone))
     prepare(table, report)
     process_batches(report, table, lambda rows, _: table.overwrite(rows), "complete")
     return table.read()
@@ -91,7 +96,9 @@ def update_cab_states(raw: DataFrame, store: Store) -> DataFrame:
 
 def _mirror_windows(windows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
     rows = windows.select(F.col("window.start").alias("window_start"), "*").drop("window")
-    return _mirror(rows, table, ["window_start", *keys], month_start("window_start"))
+    spark = windows.sparkSession
+    with setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)):
+        return _mirror(rows, table, ["window_start", *keys], month_start("window_start"))
 
 
 def _mirror(aggregate: DataFrame, table: Table, keys: Sequence[str], partition: Column) -> DataFrame:

@@ -32,6 +32,17 @@ class Target:
     gold_table: str = "weekday_metrics"
     time_zone: str = UTC
 
+    def __post_init__(self) -> None:
+        if self.writes(self.source):
+            raise ConfigError(f"A target cannot read {self.source}, which is or holds one of its own tables.")
+
+    def writes(self, source: Source) -> bool:
+        """Whether the source has the name of one of the target's tables, or overlaps with the target's root."""
+        if isinstance(source, TableSource):
+            return _plain_name(source.name) in map(_plain_name, self.table_names())
+        path, root = (f"{folder.rstrip('/')}/" for folder in (source.path, self.root))
+        return path.startswith(root) or root.startswith(path)
+
     def qualify(self, schema: str) -> str:
         """A schema's name with the target's catalog, if it has one."""
         return f"{self.catalog}.{schema}" if self.catalog else schema
@@ -62,10 +73,12 @@ def parse_targets(config: Mapping[str, Any]) -> dict[str, Target]:
     }
     owners: dict[str, str] = {}
     for name, target in targets.items():
-        for claim in (target.root.rstrip("/"), *(table.lower() for table in target.table_names())):
+        for claim in (target.root.rstrip("/"), *map(_plain_name, target.table_names())):
             if claim in owners:
                 raise ConfigError(f"Target '{name}' uses {claim}, which target '{owners[claim]}' uses already.")
             owners[claim] = name
+        if writers := [other for other in targets if targets[other].writes(target.source)]:
+            raise ConfigError(f"Target '{name}' reads {target.source}, which target '{writers[0]}' writes.")
     return targets
 
 
@@ -88,6 +101,10 @@ def scratch_target(spark: SparkSession, source: Source, purpose: str = "layers")
     )
 
 
+def _plain_name(table: str) -> str:
+    return table.replace("`", "").lower().removeprefix("spark_catalog.")
+
+
 def _parse_target(name: str, settings: dict[str, Any]) -> Target:
     table, path = settings.pop("source_table", None), settings.pop("source_path", None)
     if bool(table) == bool(path):
