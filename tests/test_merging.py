@@ -4,14 +4,18 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from compare import assert_matches_sql, assert_same_rows
 from made_up import SUNDAY, correction, odd_tables, trip
 from tripflow.operators.cleaning import to_silver
+from tripflow.operators.merging import covering_ranges, merge
 from tripflow.plans import consolidation
 from tripflow.plans.corrections import TripLedger
 from tripflow.queries.crosscheck import expected_sql
 from tripflow.sources import files
+from tripflow.sources.scratch import shared_folder
 from tripflow.sources.tables import Table
 
 DAYS = [SUNDAY + timedelta(days=number) for number in range(3)]
@@ -99,6 +103,56 @@ def test_an_older_update_does_not_bring_a_deleted_trip_back(frame, store):
     assert other_block and sorted(Path(ledger.table.location).glob("trip_block=1/*.parquet")) == other_block
 
 
+def test_scattered_corrections_rewrite_no_base_file_until_they_pile_up(frame, store):
+    def base_files():
+        return {path.parent.name: path.name for path in Path(ledger.table.location).rglob("*.parquet")}
+
+    def correct(trip_ids, fare):
+        changes = [correction(int(fare), trip(trip_id, fare_amount=fare), DAYS[1]) for trip_id in trip_ids]
+        ledger.apply(frame(changes, "trip_corrections"))
+
+    ledger = TripLedger(store, ids_per_block=100, compact_from=3)
+    ledger.add_deliveries(frame([trip(trip_id) for trip_id in range(400)]))
+    before = base_files()
+    for fare in (11.0, 12.0, 13.0):
+        correct(range(0, 400, 100), fare)
+    assert len(before) == 4 and base_files() == before
+
+    correct(range(101, 110), 14.0)
+    assert [block for block, name in base_files().items() if name != before[block]] == ["trip_block=1"]
+    assert ledger.pending.read().where("trip_block = 1").count() == 1
+    assert_same_rows(ledger.trips().groupBy("fare_amount").count(), [(10.0, 387), (13.0, 4), (14.0, 9)])
+
+
+def test_many_batches_leave_no_markers_or_copies_and_list_no_folders(spark, frame, store, monkeypatch):
+    def merge_batch(number):
+        rows = frame([trip(number)]).withColumn("part", F.lit(number % 2))
+        merge(table, rows, DataFrame.unionByName, number)
+        batches.overwrite_batch(number, rows)
+
+    def leftovers():
+        markers = [path for state in ("staged", "published") for path in Path(table.folder).rglob(f"*{state}-*")]
+        return len(markers), len(list(Path(shared_folder(spark)).glob("*step*")))
+
+    table, batches = store.table("merged", "Made-up trips.", "part"), store.table("batches", "Made-up trips.", "batch")
+    for number in range(2):
+        merge_batch(number)
+    before = leftovers()
+    monkeypatch.setattr(Table, "_find_partitions", lambda _: pytest.fail("All partitions were listed."))
+    for number in (2, 3, 3, 4):
+        merge_batch(number)
+    assert leftovers() == before
+    for stored in (table, batches):
+        assert_same_rows(stored.read().select("trip_id"), [(number,) for number in range(5)])
+
+
+def test_ranges_cover_all_spans_and_part_at_the_widest_gaps():
+    spans = [(100, 101), (1, 9), (2, 3), (12, 12), (50, 60), (55, 58)]
+    assert covering_ranges(spans, 3) == [(1, 12), (50, 60), (100, 101)]
+    assert covering_ranges(spans, 99) == [(1, 9), (12, 12), (50, 60), (100, 101)]
+    assert covering_ranges([]) == []
+
+
 def test_a_backfill_adds_each_missing_trip_once(frame, store):
     table = consolidation.combine_sources({"live": frame([trip(), trip()])}, store)
     archive = [trip(fare_amount=99.0), trip(start=DAYS[1], fare_amount=7.0), trip(start=DAYS[1], fare_amount=8.0)]

@@ -1,13 +1,14 @@
 """Streaming jobs give the batch answer, across deliveries, restarts and a repeated batch."""
 
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from compare import assert_matches_sql, rows_of
-from made_up import odd_tables, trip, write_rows
+from made_up import SUNDAY, correction, odd_tables, trip, write_rows
 from tripflow.operators.cleaning import valid_trips
 from tripflow.plans.corrections import TripLedger
 from tripflow.queries.crosscheck import expected_sql
@@ -79,6 +80,30 @@ def test_deliveries_restarts_and_a_repeated_batch_give_the_batch_result(spark, f
     assert_matches_sql(JOBS[name](feed, store), odd_data, expected_sql(name), margin)
 
 
+def test_window_state_is_kept_on_disk(spark, store, tmp_path):
+    write_rows(tmp_path / "trips" / "0.parquet", "taxi_trips", [trip()])
+    aggregates.update_hourly_demand(ParquetSource(str(tmp_path / "trips")).stream(spark), store)
+    assert "RocksDB" in (Path(store.root) / "hourly_zip_demand" / "progress" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_one_old_correction_reads_no_period_between_its_own_and_today(spark, store, tmp_path):
+    def match(part, trips, changes):
+        write_rows(tmp_path / "trips" / f"{part}.parquet", "taxi_trips", trips)
+        write_rows(tmp_path / "changes" / f"{part}.parquet", "trip_corrections", changes)
+        streams = (ParquetSource(str(tmp_path / name)).stream(spark) for name in ("trips", "changes"))
+        return histories.match_corrections(*streams, store)
+
+    trips = [trip(number, SUNDAY + timedelta(days=50 * number)) for number in range(3)]
+    match(0, trips, [])
+    _, between, _ = sorted((Path(store.root) / "match_arrivals" / "rows").glob("period=*"))
+    for path in between.rglob("*.parquet"):
+        # Corrupted on purpose, so that reading it would fail.
+        path.write_text("not Parquet")
+    changes = [correction(number, trips[number], trips[number]["received_at"]) for number in (0, 2)]
+    assert sorted(row.change_id for row in match(1, [], changes).collect()) == [0, 2]
+
+
 def test_a_filled_table_without_its_progress_is_refused(spark, store, tmp_path):
     write_rows(tmp_path / "trips" / "0.parquet", "taxi_trips", [trip()])
     source = ParquetSource(str(tmp_path / "trips"))

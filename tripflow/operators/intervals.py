@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import DAY, MINUTE, time_slot
+from tripflow.operators.joins import join_salted
 from tripflow.sources.scratch import materialize
 
 # The grids on which intervals meet: cells of 1,024 seconds, 32 times wider on each further level.
@@ -21,33 +22,45 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], label: str) ->
     `<label>_b`, and the pair's greatest `overlap_seconds`.
 
     Of two overlapping intervals, one starts inside the other. Each interval is laid on the grid whose cells
-    suit its length and is joined only to the starts in those few cells. The work thus follows the number of
-    real overlaps, and an interval of many years costs no more copies than one of a minute.
+    suit its length and is joined only to the starts in those few cells, so one of many years costs no more
+    copies than one of a minute. Starts come in bundles of one label, and an interval skips its own label's
+    bundle unopened. The work thus follows the number of real overlaps.
     """
-    length = F.col("end") - F.col("start")
+    length, finest = F.col("end") - F.col("start"), 2.0**_FINEST_CELL_BITS
     levels = F.ceil((F.log2(length / _CELLS_PER_INTERVAL) - _FINEST_CELL_BITS) / _BITS_PER_LEVEL)
-    distinct = materialize(
-        intervals.select(*keys, label, "start", "end")
-        .where(length > 0)
-        .distinct()
-        .withColumn("width", F.pow(2, _FINEST_CELL_BITS + _BITS_PER_LEVEL * F.greatest(levels, F.lit(0))))
+    # Of a label's intervals with one start, the longest overlaps most. So a bundle has one per second at most.
+    bundles = materialize(
+        intervals.where(length > 0)
+        .groupBy(*keys, label, "start")
+        .agg(F.max("end").alias("end"))
+        .groupBy(*keys, F.col(label).alias("other"), (F.floor(F.col("start") / finest) * finest).alias("first"))
+        .agg(F.collect_list(F.struct("start", "end")).alias("starts"))
     )
-    widths_in_use = [row.width for row in distinct.select("width").distinct().collect()]
 
     def cell(second: Column) -> Column:
         return F.floor(second / F.col("width"))
 
-    covers = distinct.withColumn("cell", F.explode(F.sequence(cell(F.col("start")), cell(F.col("end") - 1))))
-    starts = distinct.withColumn("width", F.explode(F.lit(widths_in_use).cast("array<double>")))
-    starts = starts.withColumn("cell", cell(F.col("start")))
+    laid = bundles.select(*keys, F.col("other").alias(label), F.inline("starts")).withColumn(
+        "width", finest * F.pow(2, _BITS_PER_LEVEL * F.greatest(levels, F.lit(0)))
+    )
+    covers = laid.withColumn("cell", F.explode(F.sequence(cell(F.col("start")), cell(F.col("end") - 1))))
+    # Only keys that have long intervals get their starts copied to coarser grids.
+    coarse = laid.where(F.col("width") > finest).groupBy(*keys).agg(F.collect_set("width").alias("widths"))
+    widths = F.array_append(F.coalesce("widths", F.array()), finest)
+    starts = (
+        join_salted(bundles, materialize(coarse), keys, how="left")
+        .select(*keys, "other", "first", "starts", F.explode(widths).alias("width"))
+        .withColumn("cell", cell(F.col("first")))
+    )
 
-    outer, inner = (F.col(f"{side}.{label}") for side in ("outer", "inner"))
+    own, other = F.col(label), F.col("other")
     return (
-        covers.alias("outer")
-        .join(starts.alias("inner"), [*keys, "width", "cell"])
-        .where(F.col("inner.start").between(F.col("outer.start"), F.col("outer.end") - 1) & (outer != inner))
-        .groupBy(*keys, F.least(outer, inner).alias(f"{label}_a"), F.greatest(outer, inner).alias(f"{label}_b"))
-        .agg(F.max(F.least("outer.end", "inner.end") - F.col("inner.start")).alias("overlap_seconds"))
+        join_salted(covers, starts, [*keys, "width", "cell"], both_sides=True)
+        .where(own != other)
+        .withColumn("inner", F.explode("starts"))
+        .where(F.col("inner.start").between(F.col("start"), F.col("end") - 1))
+        .groupBy(*keys, F.least(own, other).alias(f"{label}_a"), F.greatest(own, other).alias(f"{label}_b"))
+        .agg(F.max(F.least("end", "inner.end") - F.col("inner.start")).alias("overlap_seconds"))
     )
 
 

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 50_000
 # Only the largest keys are spread, which bounds their list. Any other key has under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
-SALTS = 4096
+MAX_SALTS = 4096
+# Salts are dealt to tasks by hash, so some tasks get several. This many times the needed number evens that out.
+_SPARE_SALTS = 4
+_SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,24 +22,49 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sizes: DataFrame) -> DataFrame:
-    """An inner join of two large tables that spreads hot keys; `sizes` has each key's `count` in `rows`.
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    sizes: DataFrame | None = None,
+    how: str = "inner",
+    both_sides: bool = False,
+) -> DataFrame:
+    """An inner or left join of two large tables that spreads the keys that are hot in `rows`.
 
-    Spark finds skew by compressed bytes and so overlooks a key whose rows are all alike. Here the rows of a hot
-    key are salted by the partition that they come from, which a retried task repeats, and its lookup rows are
-    copied to every salt.
+    `sizes` has each key's `count` in `rows`; without it, a sample of `rows` finds the hot keys. Spark finds skew
+    by compressed bytes and so overlooks a key whose rows are all alike. Here the rows of a hot key are salted by
+    their values and the partition that they come from, both of which a retried task repeats, and its lookup rows
+    are copied to every salt. With `both_sides`, an inner join does the same for the keys that are hot in `lookup`.
     """
-    hot = (
-        sizes.where(F.col("count") > HOT_KEY_ROWS)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.lit(SALTS).alias("_salts"))
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_salts")
-
-    spread = salted(rows, F.spark_partition_id() % salts)
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, "_salt"]).drop("_salt")
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    own_salts = _salts(_sampled_sizes(rows, keys) if sizes is None else sizes, key)
+    lookup_salts = _salts(_sampled_sizes(lookup, keys), key) if both_sides and how == "inner" else None
+    added = []
+    if own_salts is not None:
+        rows, lookup = _salted(rows, lookup, own_salts, "_salt")
+        added.append("_salt")
+    if lookup_salts is not None:
+        lookup, rows = _salted(lookup, rows, lookup_salts, "_lookup_salt")
+        added.append("_lookup_salt")
+    return rows.join(lookup, [*keys, *added], how).drop(*added)
+
+
+def _sampled_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    share = min(_SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS, 1.0)
+    return rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("count"))
+
+
+def _salts(sizes: DataFrame, key: Column) -> Column | None:
+    """The number of salts for a row's key, which is 1 unless it is hot; None if no key is."""
+    largest = sizes.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    wanted = F.ceil(F.col("count") / HOT_KEY_ROWS) * _SPARE_SALTS
+    hot = dict(largest.select(key, F.least(wanted, F.lit(MAX_SALTS))).collect())
+    if not hot:
+        return None
+    return F.when(key.isin(*hot), F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[key]).otherwise(1)
+
+
+def _salted(spread: DataFrame, copied: DataFrame, salts: Column, name: str) -> tuple[DataFrame, DataFrame]:
+    salt = F.when(salts > 1, (F.pmod(F.xxhash64("*"), salts) + F.spark_partition_id()) % salts).otherwise(0)
+    return spread.withColumn(name, salt), copied.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))

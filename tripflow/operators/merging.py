@@ -2,11 +2,15 @@
 
 Parquet has no transactions, and replacing a partition removes its old files. The merged partitions are
 therefore written aside first, and a marker says so. A run that stops while publishing them is completed by
-the next one, and a delivery that has a marker is never merged again. One job at a time may write a table.
+the next one, and a delivery that has a marker is never merged again. The markers lie among the rows written
+aside, so the next merge replaces them too. One job at a time may write a table.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import accumulate, pairwise
+from operator import or_
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -14,48 +18,62 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.joins import join_null_safe
 from tripflow.sources import files
-from tripflow.sources.scratch import materialize
+from tripflow.sources.scratch import materialized
 from tripflow.sources.tables import Table
 
 # Takes stored rows and a delivery's rows, and returns the rows that take the place of both.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Starts the marker of a delivery that has no name. Quoting keeps it out of all names.
+_PASSING = "+"
+_RANGES_PER_SCAN = 64
 
-def merge(table: Table, changes: DataFrame, combine: Combine, delivery: str | None = None) -> None:
+
+def merge(table: Table, changes: DataFrame, combine: Combine, delivery: str | int | None = None) -> None:
     """Replace each partition that occurs in `changes` by what `combine` makes of it, which must not be nothing.
 
-    The first delivery to an empty table is stored as it is. Name the `delivery` unless combining the same
-    changes twice is harmless.
+    The first delivery to an empty table is stored as it is. Identify the `delivery` unless combining the same
+    changes twice is harmless. A name is remembered for good. A stream's batch number is remembered until the
+    next merge, since only the last batch can come again.
     """
-    spark = table.spark
-    staging, markers = f"{table.folder}/staging", f"{table.folder}/deliveries"
-    delivery = quote(delivery or uuid.uuid4().hex, safe="")
-
-    def publish(name: str) -> None:
-        table.overwrite_partitions(spark.read.parquet(staging))
-        files.touch(spark, f"{markers}/published-{name}")
-
-    recorded = [marker.split("-", 1) for marker in files.children(spark, markers)]
-    loading, staged, published = (
-        {name for state, name in recorded if state == wanted} for wanted in ("loading", "staged", "published")
-    )
-    for interrupted in staged - published:
-        publish(interrupted)
-    if delivery in staged | published:
-        return
-
-    if not (staged or published) and (loading or not table.is_written()):
-        files.touch(spark, f"{markers}/loading-{delivery}")
+    if isinstance(delivery, str):
+        name = quote(delivery, safe="")
+    else:
+        name = f"{_PASSING}{uuid.uuid4().hex if delivery is None else delivery}"
+    publish_staged(table)
+    if name in _marked(table, "published") or files.exists(table.spark, _lasting_marker(table, name)):
+        _mark(table, "published", name)
+    elif not is_loaded(table):
+        _mark(table, "loading", name)
         table.overwrite(table.clustered(changes))
-        files.touch(spark, f"{markers}/published-{delivery}")
+        _record_published(table, name)
     else:
-        combine(*_meet(table, changes)).write.mode("overwrite").parquet(staging)
-        files.touch(spark, f"{markers}/staged-{delivery}")
-        publish(delivery)
+        with materialized(table.clustered(changes)) as incoming:
+            touched = [row[0] for row in incoming.select(table.partition).distinct().collect()]
+            stored = table.read().where(F.col(table.partition).isin(touched))
+            combine(stored, incoming).write.mode("overwrite").parquet(_staging(table))
+        _mark(table, "staged", name)
+        publish_staged(table)
+
+
+def publish_staged(table: Table) -> None:
+    """Publish the partitions that a merge has written aside, if they are not in place yet."""
+    for name in _marked(table, "staged") - _marked(table, "published"):
+        table.overwrite_partitions(table.spark.read.parquet(_staging(table)))
+        _record_published(table, name)
+
+
+def is_loaded(table: Table) -> bool:
+    """Whether the table holds a first delivery, and the whole of it."""
+    return bool(_marked(table, "published")) or (table.is_written() and not _marked(table, "loading"))
 
 
 def upsert(
-    table: Table, changes: DataFrame, keys: Sequence[str], resolve: Combine | None = None, delivery: str | None = None
+    table: Table,
+    changes: DataFrame,
+    keys: Sequence[str],
+    resolve: Combine | None = None,
+    delivery: str | int | None = None,
 ) -> None:
     """Insert `changes` in place of the stored rows with the same keys, which must lie in the same partition.
 
@@ -72,19 +90,52 @@ def upsert(
     merge(table, changes, combine, delivery)
 
 
-def append_missing(table: Table, rows: DataFrame) -> None:
-    """Append one copy of each row that the table does not hold yet. Repeating this, even in part, is harmless."""
-    if table.is_written():
-        stored, new = _meet(table, rows.distinct())
-        known = join_null_safe(stored, new, rows.columns, "left_semi")
-        table.append(table.clustered(join_null_safe(new, known, rows.columns, "left_anti")))
-    else:
+def append_missing(table: Table, rows: DataFrame, key: str) -> None:
+    """Append one copy of each row that the table does not hold yet. Repeating this, even in part, is harmless.
+
+    Only the touched partitions are read, and in them only the row groups near the new values of the whole
+    number `key`, which is never null.
+    """
+    if not table.is_written():
         table.append(table.clustered(rows.distinct()))
+        return
+    with materialized(rows.distinct()) as new:
+        spans = new.groupBy(table.partition).agg(F.min(key), F.max(key)).collect()
+        near = [F.col(key).between(*bounds) for bounds in covering_ranges([span[1:] for span in spans])]
+        is_touched = F.col(table.partition).isin([span[0] for span in spans]) & reduce(or_, near, F.lit(False))
+        known = join_null_safe(table.read().where(is_touched), new, rows.columns, "left_semi")
+        table.append(table.clustered(join_null_safe(new, known, rows.columns, "left_anti")))
+
+
+def covering_ranges(spans: Sequence[tuple[int, int]], most: int = _RANGES_PER_SCAN) -> list[tuple[int, int]]:
+    """At most so many ranges that hold all the spans, parted where the gaps between those are widest."""
+    if not spans:
+        return []
+    lows, highs = zip(*sorted(spans), strict=True)
+    reached = list(accumulate(highs, max))
+    widest = sorted(range(1, len(lows)), key=lambda index: reached[index - 1] - lows[index])[: most - 1]
+    cuts = sorted(index for index in widest if lows[index] > reached[index - 1])
+    return [(lows[start], reached[end - 1]) for start, end in pairwise([0, *cuts, len(lows)])]
+
+
+def _record_published(table: Table, name: str) -> None:
+    if not name.startswith(_PASSING):
+        files.touch(table.spark, _lasting_marker(table, name))
+    _mark(table, "published", name)
+
+
+def _mark(table: Table, state: str, name: str) -> None:
+    files.touch(table.spark, f"{_staging(table)}/_{state}-{name}")
+
+
+def _marked(table: Table, state: str) -> set[str]:
+    prefix = f"_{state}-"
+    return {name.removeprefix(prefix) for name in files.names_starting_with(table.spark, _staging(table), prefix)}
+
+
+def _lasting_marker(table: Table, name: str) -> str:
+    return f"{table.folder}/deliveries/published-{name}"
 
 
-def _meet(table: Table, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rows of the partitions that `changes` touch, and the changes, computed once and of known size."""
-    incoming = materialize(table.clustered(changes))
-    touched = [row[0] for row in incoming.select(table.partition).distinct().collect()]
-    table.declare(changes.schema)
-    return table.read().where(F.col(table.partition).isin(touched)), incoming
+def _staging(table: Table) -> str:
+    return f"{table.folder}/staging"

@@ -22,7 +22,10 @@ MAX_BLOCKS = 4096
 
 
 def trip_block(ids_per_block: int = IDS_PER_BLOCK) -> Column:
-    """The partition of a trip in tables that are looked up by id. Blocks wrap, so their number is bounded."""
+    """The partition of a trip in tables that are looked up by id.
+
+    Blocks wrap, or ids that are scattered over the whole range would each get a folder of their own.
+    """
     return F.pmod(F.floor(F.col("trip_id") / ids_per_block), F.lit(MAX_BLOCKS)).cast("int")
 
 

@@ -7,28 +7,34 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import versions
 from tripflow.operators.cleaning import valid_trips
-from tripflow.operators.merging import upsert
+from tripflow.operators.merging import is_loaded, publish_staged, upsert
 from tripflow.operators.scans import running
 from tripflow.schemas import TRIP_COLUMNS, WEEKDAY
-from tripflow.sources.scratch import materialize
+from tripflow.sources.scratch import cached, materialize, materialized
 from tripflow.sources.tables import Store, Table
 
 # Of two versions of a trip, the greater in these columns holds. Nulls are lowest, so any correction beats any
 # delivery, and deliveries are decided by their arrival and then by their values.
 _VERSION_ORDER = (*versions.CHANGE_ORDER, "change_type", "received_at", *TRIP_COLUMNS)
+_BASE_ROWS_PER_PENDING_ROW = 20
 
 
 class TripLedger:
     """A stored table with one row per trip, into which deliveries and corrections are merged.
 
     Each row remembers what decided it, and a deleted trip stays as a hidden row. Deliveries and corrections
-    may therefore come in any order and any number of times. A merge rewrites only the blocks of trip ids that
-    it names; choose `ids_per_block` so that a block fills a few large files, and keep it for the table's life.
+    may therefore come in any order and any number of times.
+
+    A merge only appends its winners to a table of pending changes, so it costs what the delivery does, and
+    reading lays those over the base. A block of trip ids is rewritten once it has `compact_from` pending rows
+    and these are a twentieth of the block. Choose `ids_per_block` so that a block fills a few large files, and
+    keep it for the table's life.
     """
 
-    def __init__(self, store: Store, ids_per_block: int = versions.IDS_PER_BLOCK):
-        self.table = store.table("trip_ledger", "The current version of each trip, corrections applied.", "trip_block")
-        self._ids_per_block = ids_per_block
+    def __init__(self, store: Store, ids_per_block: int = versions.IDS_PER_BLOCK, compact_from: int = 100_000):
+        self.table = store.table("trip_ledger", "The version of each trip at its block's last rewrite.", "trip_block")
+        self.pending = store.table("trip_ledger_pending", "Changes that have yet to reach the ledger.", "trip_block")
+        self._ids_per_block, self._compact_from = ids_per_block, compact_from
 
     def add_deliveries(self, raw: DataFrame) -> None:
         """Take in rows of the source; the last one received stands for its trip until that is corrected."""
@@ -43,14 +49,37 @@ class TripLedger:
     def trips(self) -> DataFrame:
         """The trips that exist now, each with its `outcome` and the `last_change_id` behind it."""
         outcome = F.when(F.isnull("change_id"), "unchanged").when(F.col("in_source"), "updated").otherwise("inserted")
-        return (
-            self.table.read()
-            .where(_is_live())
-            .select("trip_id", *TRIP_COLUMNS, outcome.alias("outcome"), F.col("change_id").alias("last_change_id"))
+        rows = self.table.read()
+        if self.pending.is_written():
+            changes = self.pending.read()
+            contested = rows.join(changes, "trip_id", "left_semi").unionByName(changes)
+            rows = rows.join(changes, "trip_id", "left_anti").unionByName(self._winners(contested))
+        return rows.where(_is_live()).select(
+            "trip_id", *TRIP_COLUMNS, outcome.alias("outcome"), F.col("change_id").alias("last_change_id")
         )
 
     def _merge(self, rows: DataFrame, in_source: bool) -> None:
         changes = self._winners(rows.withColumn("in_source", F.lit(in_source)))
+        publish_staged(self.table)
+        if not is_loaded(self.table):
+            self._rewrite(changes)
+            return
+        with cached(changes):
+            self.pending.append(self.pending.clustered(changes))
+            touched = [row.trip_block for row in changes.select("trip_block").distinct().collect()]
+        waiting = {block: n for block, n in _block_sizes(self.pending, touched).items() if n >= self._compact_from}
+        sizes = _block_sizes(self.table, list(waiting))
+        if due := [block for block, n in waiting.items() if n * _BASE_ROWS_PER_PENDING_ROW >= sizes.get(block, 0)]:
+            self._compact(due)
+
+    def _compact(self, blocks: list[int]) -> None:
+        """Move the blocks' pending changes to the base. Being in both places, as after a crash, is harmless."""
+        with materialized(self._winners(self.pending.read().where(F.col("trip_block").isin(blocks)))) as changes:
+            self._rewrite(changes)
+            # Spark replaces only partitions that it is given a row for.
+            self.pending.overwrite_partitions(changes.dropDuplicates(["trip_block"]))
+
+    def _rewrite(self, changes: DataFrame) -> None:
         upsert(self.table, changes, ["trip_id"], lambda stored, new: self._winners(stored.unionByName(new)))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
@@ -61,6 +90,12 @@ class TripLedger:
         )
 
 
+def _block_sizes(table: Table, blocks: list[int]) -> dict[int, int]:
+    if not (blocks and table.is_written()):
+        return {}
+    return dict(table.read().where(F.col("trip_block").isin(blocks)).groupBy("trip_block").count().collect())
+
+
 def change_history(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     """Every version of each trip and the period in which it held; version 0 is the delivered trip."""
     changes = (

@@ -8,6 +8,7 @@ from tripflow.functions.times import epoch_seconds, week_start
 from tripflow.operators.areas import with_straight_miles
 from tripflow.operators.cleaning import keep_finite, keep_routed
 from tripflow.operators.intervals import overlapping_pairs
+from tripflow.operators.joins import join_salted
 from tripflow.operators.quantiles import values_at_ranks
 from tripflow.operators.scans import running
 from tripflow.schemas import DROPOFF, MINUTES, PICKUP, ROUTE, SPEED
@@ -38,10 +39,10 @@ def fare_outliers(trips: DataFrame, min_trips: int = 12, spreads: float = 3) ->
     """Trips whose fare lies more than `spreads` interquartile ranges outside their route's quartiles."""
     fares = keep_routed(keep_finite(trips)).select("trip_id", *ROUTE, "fare_amount")
     ranks = {"q1": lambda size: F.ceil(size / 4), "q3": lambda size: F.ceil(3 * size / 4)}
-    quartiles = values_at_ranks(fares, ROUTE, "fare_amount", ranks).where(F.col("size") >= min_trips)
+    quartiles = materialize(values_at_ranks(fares, ROUTE, "fare_amount", ranks).where(F.col("size") >= min_trips))
     fare, q1, q3 = F.col("fare_amount"), F.col("q1"), F.col("q3")
     return (
-        fares.join(materialize(quartiles), list(ROUTE))
+        join_salted(fares, quartiles, ROUTE, quartiles.withColumnRenamed("size", "count"))
         .where((fare > q3 + spreads * (q3 - q1)) | (fare < q1 - spreads * (q3 - q1)))
         .select(*fares.columns, "q1", "q3")
     )

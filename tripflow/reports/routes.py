@@ -58,7 +58,8 @@ def congestion(trips: DataFrame, min_trips: int = 5) -> DataFrame:
     hour_of_week = [WEEKDAY, "pickup_hour"]
     durations = keep_routed(trips).select(*ROUTE, *hour_of_week, MINUTES)
     usual = materialize(medians(durations, ROUTE, MINUTES).where(F.col("size") >= min_trips))
-    ratios = durations.join(usual, list(ROUTE)).withColumn("ratio", F.col(MINUTES) / F.col("median"))
+    compared = join_salted(durations, usual, ROUTE, usual.withColumnRenamed("size", "count"))
+    ratios = compared.withColumn("ratio", F.col(MINUTES) / F.col("median"))
     return medians(ratios, hour_of_week, "ratio").withColumnsRenamed({"size": "trips", "median": "congestion_index"})
 
 

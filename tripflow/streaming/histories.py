@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.times import DAY, HOUR, MICROS, MINUTE, epoch_seconds, time_slot, week_start
 from tripflow.operators.cleaning import valid_trips
+from tripflow.operators.joins import join_salted
 from tripflow.operators.merging import append_missing, upsert
 from tripflow.operators.sessions import sessionize
 from tripflow.operators.versions import IDS_PER_BLOCK, effective_changes, trip_block
 from tripflow.plans.corrections import TripLedger
 from tripflow.schemas import PICKUP, TRIP_COLUMNS
-from tripflow.sources.scratch import materialize
+from tripflow.sources.scratch import materialized
 from tripflow.sources.sinks import prepare, process_batches
 from tripflow.sources.tables import Store
 
@@ -24,6 +25,7 @@ SESSION_GAP_SECONDS = 90 * MINUTE
 MATCH_SECONDS_BEFORE = HOUR
 MATCH_SECONDS_AFTER = 7 * DAY
 _MATCH_SECONDS = MATCH_SECONDS_BEFORE + MATCH_SECONDS_AFTER
+_MATCH_KEYS = ["trip_id", "period"]
 
 
 def drop_redeliveries(raw: DataFrame, store: Store, ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
@@ -34,7 +36,7 @@ def drop_redeliveries(raw: DataFrame, store: Store, ids_per_block: int = IDS_PER
     table = store.table("first_deliveries", "Raw trips without redelivered copies.", "trip_block")
     deliveries = raw.select("trip_id", *TRIP_COLUMNS, trip_block(ids_per_block).alias("trip_block"))
     prepare(table, deliveries)
-    process_batches(deliveries, table, lambda batch, _: append_missing(table, batch))
+    process_batches(deliveries, table, lambda batch, _: append_missing(table, batch, "trip_id"))
     return table.read().drop("trip_block")
 
 
@@ -66,7 +68,7 @@ def update_cab_sessions(raw: DataFrame, store: Store, gap_seconds: int = SESSION
         return sessions(stored.unionByName(new), *cab_week)
 
     def merge_batch(batch: DataFrame, number: int) -> None:
-        upsert(table, sessions(batch, *cab_week), cab_week, join_sessions, delivery=f"batch{number}")
+        upsert(table, sessions(batch, *cab_week), cab_week, join_sessions, delivery=number)
 
     prepare(table, spans)
     process_batches(spans, table, merge_batch)
@@ -81,49 +83,53 @@ def apply_corrections(corrections: DataFrame, ledger: TripLedger) -> None:
 def match_corrections(raw: DataFrame, corrections: DataFrame, store: Store) -> DataFrame:
     """Pair corrections with the deliveries that they follow, whichever of the two arrives first.
 
-    Each batch is stored under its number, and a pair is written by the batch that brings its later half.
+    Arrivals are stored by period of time and batch, and a pair is written by the batch that brings its later
+    half. A batch reads only the periods that its own rows can reach, however old some of them are.
     """
-    arrivals = store.table("match_arrivals", "Deliveries and corrections in the order of their arrival.", "batch")
+    arrivals = store.table("match_arrivals", "Deliveries and corrections by period of time.", "period", "batch")
     matches = store.table("matched_corrections", "Corrections beside the deliveries that they follow.", "batch")
     deliveries = raw.select("trip_id", F.col("received_at").alias("at"), "fare_amount")
     changes = effective_changes(corrections).select(
         "trip_id", F.col("changed_at").alias("at"), "fare_amount", "change_id", "change_type"
     )
+    # A delivery has one period. A correction is stored under each of the two in which its delivery can lie.
+    first = F.floor((F.unix_seconds("at") - MATCH_SECONDS_AFTER) / _MATCH_SECONDS)
+    deliveries = deliveries.withColumn("period", time_slot("at", _MATCH_SECONDS))
+    changes = changes.withColumn("period", F.explode(F.array(first, first + 1)))
     events = deliveries.unionByName(changes, allowMissingColumns=True)
 
     def match_batch(batch: DataFrame, number: int) -> None:
-        arrivals.overwrite_batch(number, batch)
+        arrivals.overwrite_partitions(arrivals.clustered(batch).withColumn("batch", F.lit(number).cast("bigint")))
         stored, is_new, is_change = arrivals.read(), F.col("batch") == number, F.isnotnull("change_type")
-        # Both sides arrive roughly in time order, so this bound lets Parquet skip most of the earlier files.
-        earliest = stored.where(is_new).agg(F.unix_seconds(F.min("at")) - _MATCH_SECONDS).first()[0]
-        recent = stored.where((F.col("batch") <= number) & (F.col("at") >= F.timestamp_seconds(F.lit(earliest))))
+        named = stored.where(is_new).select("period", is_change.alias("by_change")).distinct().collect()
+        earlier = stored.where(F.col("batch") < number)
+
+        def reached(by_change: bool) -> DataFrame:
+            return earlier.where(F.col("period").isin([row.period for row in named if row.by_change == by_change]))
+
+        new_trips, old_trips = stored.where(is_new & ~is_change), reached(True).where(~is_change)
         # Corrections are few. Once Spark knows their size, it can match them without shuffling the deliveries.
-        trips, fixes = recent.where(~is_change), materialize(recent.where(is_change))
-        pairs = _pairs(trips.where(is_new), fixes).unionByName(_pairs(trips.where(~is_new), fixes.where(is_new)))
-        matches.overwrite_batch(number, pairs)
+        with materialized(stored.where(is_new).union(reached(False)).where(is_change)) as fixes:
+            matches.overwrite_batch(number, _pairs(new_trips, fixes).union(_pairs(old_trips, fixes.where(is_new))))
 
     prepare(arrivals, events)
-    matches.declare(_pairs(deliveries, changes).schema)
+    matches.declare(_matched(deliveries.alias("trip").join(changes.alias("change"), _MATCH_KEYS)).schema)
     process_batches(events, arrivals, match_batch)
     return matches.read().drop("batch")
 
 
 def _pairs(deliveries: DataFrame, changes: DataFrame) -> DataFrame:
-    """Join on the period of arrival as well, so that a much-used trip id meets only corrections of its own time."""
-    first = F.floor((F.unix_seconds("at") - MATCH_SECONDS_AFTER) / _MATCH_SECONDS)
+    """Join on the period as well, so that a much-used trip id meets only corrections of its own time."""
+    return _matched(join_salted(deliveries.alias("trip"), changes.alias("change"), _MATCH_KEYS, both_sides=True))
+
+
+def _matched(joined: DataFrame) -> DataFrame:
     delay = F.unix_micros("change.at") - F.unix_micros("trip.at")
-    arrived = deliveries.withColumn("period", time_slot("at", _MATCH_SECONDS))
-    reaching = changes.withColumn("period", F.explode(F.array(first, first + 1)))
-    return (
-        arrived.alias("trip")
-        .join(reaching.alias("change"), ["trip_id", "period"])
-        .where(delay.between(-MATCH_SECONDS_BEFORE * MICROS, MATCH_SECONDS_AFTER * MICROS))
-        .select(
-            "trip_id",
-            "change.change_id",
-            "change.change_type",
-            F.col("trip.fare_amount").alias("old_fare"),
-            F.col("change.fare_amount").alias("new_fare"),
-            (epoch_seconds("change.at") - epoch_seconds("trip.at")).alias("delay_seconds"),
-        )
+    return joined.where(delay.between(-MATCH_SECONDS_BEFORE * MICROS, MATCH_SECONDS_AFTER * MICROS)).select(
+        "trip_id",
+        "change.change_id",
+        "change.change_type",
+        F.col("trip.fare_amount").alias("old_fare"),
+        F.col("change.fare_amount").alias("new_fare"),
+        (epoch_seconds("change.at") - epoch_seconds("trip.at")).alias("delay_seconds"),
     )
