@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of, shared_view, to_pandas
-from made_up import SUNDAY, trip, write_tables
+from made_up import SUNDAY, trip, write_rows, write_tables
 from tripflow.operators import sampling
 from tripflow.queries import corrections, estimates
 from tripflow.schemas import PICKUP, ROUTE, WEEKDAY
@@ -97,6 +97,20 @@ def test_copies_of_one_row_are_sampled_independently(spark, tmp_path):
     assert 850 < min(rows_of(estimates.sampled_weekday_estimate(spark, data)))[1] < 1150
 
 
+def test_folders_that_repeat_one_file_name_are_sampled_independently(spark, tmp_path):
+    for part in range(200):
+        write_rows(tmp_path / "taxi_trips.parquet" / f"part={part}" / "0.parquet", "taxi_trips", [trip()] * 5)
+    assert 70 < min(rows_of(estimates.sampled_weekday_estimate(spark, str(tmp_path))))[1] < 130
+
+
+def test_renaming_a_table_of_one_file_changes_no_draw(spark, tmp_path):
+    def sample(name):
+        write_rows(tmp_path / name, "taxi_trips", [trip(number) for number in range(300)])
+        return sampling.bernoulli_sample(spark.read.parquet(str(tmp_path / name)), 10)
+
+    assert_same_rows(sample("first.parquet"), sample("elsewhere/second.parquet"))
+
+
 def test_the_stratified_sample_has_real_rows_in_the_right_numbers(spark, any_data):
     columns = ["trip_id", "pickup_zip", PICKUP, "fare_amount"]
     trips = shared_view(any_data, "finite_trips")[columns].fillna({"pickup_zip": NO_ZIP})

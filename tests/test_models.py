@@ -9,7 +9,12 @@ import pytest
 
 from compare import assert_same_rows, rows_of, shared_view, to_pandas
 from made_up import LISTED_ZIPS, SUNDAY, areas, odd_tables, trip, write_tables
+from tripflow.functions.rules import FitLimits
+from tripflow.models import risk
+from tripflow.models.tariff import fit_tariff
+from tripflow.operators.cleaning import keep_finite, valid_trips
 from tripflow.queries import models
+from tripflow.queries.inputs import CORRECTIONS, read, read_trips
 from tripflow.schemas import DROPOFF, PICKUP
 
 CUTOFF = datetime(2024, 3, 11)
@@ -171,6 +176,22 @@ def test_corrected_trips_outscore_the_others(spark, medium_data):
     assert corrected >= 100 and wins / (corrected * others) >= 0.66
 
 
+def test_a_risk_model_that_has_not_converged_is_refused(spark, small_data):
+    trips, changes = keep_finite(read_trips(spark, small_data)), read(spark, small_data, CORRECTIONS)
+    with pytest.raises(risk.NotConvergedError):
+        risk.fit_risk_model(trips, risk.corrected_trips(changes), max_iterations=2)
+
+
+def test_the_limits_of_a_fit_can_be_widened(frame):
+    cheap, dear = (
+        [trip(seconds=60 * m, trip_distance=float(d), fare_amount=base + d + m) for d in (1, 2, 5) for m in (8, 20)]
+        for base in (3.0, 2003.0)
+    )
+    trips = valid_trips(frame(cheap + dear))
+    assert fit_tariff(trips).base_fare == pytest.approx(3)
+    assert fit_tariff(trips, FitLimits(max_fare=math.inf)).base_fare == pytest.approx(1003)
+
+
 def test_risk_is_a_chance_beside_the_true_outcome(spark, odd_data):
     changes = shared_view(odd_data, "effective_changes")
     later = shared_view(odd_data, "finite_trips").query("received_at >= '2024-03-01'")
@@ -200,9 +221,15 @@ def test_planted_faults_score_highest_for_the_right_reason(spark, tmp_path):
     }
 
 
-def test_every_finite_trip_gets_a_finite_anomaly_score(spark, any_data):
-    found = to_pandas(models.trip_anomaly_scores(spark, any_data))
-    assert len(found) == len(shared_view(any_data, "finite_trips"))
+def test_every_valid_trip_gets_a_finite_anomaly_score(spark, any_data):
+    scores = models.trip_anomaly_scores(spark, any_data)
+    assert not any("taxi_trips" in path for path in scores.inputFiles())
+    found = to_pandas(scores)
+    assert len(found) == len(shared_view(any_data, "valid_trips"))
+    for factor, column in (("fare", found.fare_amount), ("distance", found.trip_distance)):
+        unmeasurable = found[~np.isfinite(column)]
+        assert (unmeasurable.anomaly_score == found.anomaly_score.max()).all()
+        assert (unmeasurable.main_factor == factor).all()
     assert np.isfinite(found.anomaly_score).all() and found.main_factor.notna().all()
     assert found.anomaly_score.median() < 3
 

@@ -80,6 +80,18 @@ def test_service_zones_hold_their_trips_better_than_the_districts(spark, any_dat
     assert modularity(edges, zones.community.to_dict()) > modularity(edges, districts)
 
 
+def test_communities_end_with_no_move_and_no_merger_that_helps(spark):
+    # A ring of many small cliques is merged over several levels, a few neighbours at a time.
+    edges = [(f"{clique}:{a}", f"{clique}:{b}", 1.0) for clique in range(40) for a, b in ((0, 1), (1, 2), (0, 2))]
+    edges += [(f"{clique}:2", f"{(clique + 1) % 40}:0", 1.0 + clique % 7 / 4) for clique in range(40)]
+    alone = small_frame(spark, [(node, node) for node in {e[0] for e in edges}], "node string, community string")
+    found = dict(rows_of(improve_communities(small_frame(spark, edges, EDGE), alone)))
+    reached = modularity(edges, found) + 1e-9
+    for here, there in [ends for src, dst, _ in edges for ends in ((src, dst), (dst, src))]:
+        assert modularity(edges, found | {here: found[there]}) <= reached
+        assert modularity(edges, {n: found[there] if c == found[here] else c for n, c in found.items()}) <= reached
+
+
 def test_planted_communities_are_found_from_a_poor_start(spark):
     chance = random.Random(5)
     groups = {f"{group}{member}": group for group in "abc" for member in range(8)}

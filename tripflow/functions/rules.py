@@ -1,5 +1,6 @@
 """The quality rules that decide which trips reach the cleaned table."""
 
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -15,6 +16,19 @@ MAX_PLAUSIBLE_MINUTES = 180
 MAX_PLAUSIBLE_FARE = 1000
 
 
+@dataclass(frozen=True)
+class FitLimits:
+    """The trips that a model learns from. Those beyond are left out of the fit, but are scored like all others."""
+
+    min_mph: float = MIN_PLAUSIBLE_MPH
+    max_mph: float = MAX_PLAUSIBLE_MPH
+    max_minutes: float = MAX_PLAUSIBLE_MINUTES
+    max_fare: float = MAX_PLAUSIBLE_FARE
+
+
+USUAL_LIMITS = FitLimits()
+
+
 def quality_rules() -> dict[str, Column]:
     """The conditions that a valid trip meets, by name. Null fails a rule; NaN counts as positive."""
     return {
@@ -32,9 +46,9 @@ def passes_rules() -> Column:
     return reduce(and_, quality_rules().values())
 
 
-def is_plausible() -> Column:
+def is_plausible(limits: FitLimits = USUAL_LIMITS) -> Column:
     """True unless the meter was left running, or the odometer stuck or slipped."""
-    return F.col(SPEED).between(MIN_PLAUSIBLE_MPH, MAX_PLAUSIBLE_MPH) & (F.col(MINUTES) <= MAX_PLAUSIBLE_MINUTES)
+    return F.col(SPEED).between(limits.min_mph, limits.max_mph) & (F.col(MINUTES) <= limits.max_minutes)
 
 
 def fails(rule: Column) -> Column:

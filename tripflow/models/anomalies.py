@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.measures import is_finite
+from tripflow.functions.rules import USUAL_LIMITS, FitLimits
 from tripflow.models.duration import fit_duration_model
 from tripflow.models.tariff import fit_tariff
 from tripflow.operators.areas import with_districts, with_straight_miles
@@ -12,6 +13,8 @@ from tripflow.schemas import MINUTES
 from tripflow.sources.scratch import materialize
 
 FACTORS = ("fare", "duration", "distance", "route")
+# Above any score that finite values can reach.
+UNMEASURABLE_SCORE = 1e6
 
 # Centres say little about trips within an area or to the next, so this much is added to both distances.
 _AREA_MILES = 1.0
@@ -23,16 +26,19 @@ _BINS_PER_LOG_UNIT = 200
 _HOURS_PER_PERIOD = 4
 
 
-def score_anomalies(trips: DataFrame, areas: DataFrame) -> DataFrame:
+def score_anomalies(trips: DataFrame, areas: DataFrame, limits: FitLimits = USUAL_LIMITS) -> DataFrame:
     """Add an `anomaly_score` and the `main_factor` behind it. Usual trips score under 3.
 
     Four factors each compare the trip with what the rest of it suggests: the fare with the tariff, the
     duration with the traffic model, the distance with the line between its areas, and its route with how
     common that is at the time of day. Each is put in robust standard deviations; the score is their norm.
+
+    A fare or distance that is NaN or infinite takes no part in the fits, and gets `UNMEASURABLE_SCORE`. The
+    trips are read and located once and stored, so pass only the columns that the result needs.
     """
-    trips = keep_finite(trips)
-    rows = _with_gaps(trips, areas)
-    scales = _robust_scales(rows)
+    located = materialize(with_straight_miles(with_districts(trips, areas), areas))
+    rows = _with_gaps(located, limits)
+    scales = _robust_scales(keep_finite(rows))
     deviations = {}
     for factor in FACTORS:
         middle, spread = scales.get(factor, (0.0, _MIN_SPREAD))
@@ -42,24 +48,27 @@ def score_anomalies(trips: DataFrame, areas: DataFrame) -> DataFrame:
 
     score = F.sqrt(sum(F.col(factor) * F.col(factor) for factor in FACTORS))
     main_factor = F.coalesce(*(F.when(F.col(factor) == F.greatest(*FACTORS), factor) for factor in FACTORS))
+    unmeasurable = F.when(~is_finite("fare_amount"), "fare").when(~is_finite("trip_distance"), "distance")
     return rows.withColumns(deviations).select(
-        *trips.columns, score.alias("anomaly_score"), main_factor.alias("main_factor")
+        *trips.columns,
+        F.when(unmeasurable.isNull(), score).otherwise(UNMEASURABLE_SCORE).alias("anomaly_score"),
+        F.coalesce(unmeasurable, main_factor).alias("main_factor"),
     )
 
 
-def _with_gaps(trips: DataFrame, areas: DataFrame) -> DataFrame:
+def _with_gaps(located: DataFrame, limits: FitLimits) -> DataFrame:
     """Add one column per factor: the logarithm of what was seen over what was expected, or null if unknown."""
     pattern = ["pickup_district", "period", "dropoff_district"]
-    located = with_districts(trips, areas).withColumn("period", F.floor(F.col("pickup_hour") / _HOURS_PER_PERIOD))
+    located = located.withColumn("period", F.floor(F.col("pickup_hour") / _HOURS_PER_PERIOD))
     rarity = F.log(F.sum("count").over(Window.partitionBy("pickup_district")) / F.col("count"))
-    rarities = materialize(located.groupBy(pattern).count().select(*pattern, rarity.alias("route")))
+    rarities = materialize(keep_finite(located).groupBy(pattern).count().select(*pattern, rarity.alias("route")))
     straight_miles = F.when(is_finite("straight_miles"), F.col("straight_miles"))
     gaps = {
-        "fare": fit_tariff(trips).log_ratio(),
-        "duration": F.log(F.col(MINUTES) / fit_duration_model(trips, areas).minutes()),
+        "fare": fit_tariff(located, limits).log_ratio(),
+        "duration": F.log(F.col(MINUTES) / fit_duration_model(located, limits).minutes()),
         "distance": F.log((F.col("trip_distance") + _AREA_MILES) / (straight_miles + _AREA_MILES)),
     }
-    return with_straight_miles(located, areas).join(rarities, pattern, "left").withColumns(gaps)
+    return located.join(rarities, pattern, "left").withColumns(gaps)
 
 
 def _robust_scales(rows: DataFrame) -> dict[str, tuple[float, float]]:

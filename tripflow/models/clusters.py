@@ -1,10 +1,10 @@
 """K-means clusters of trips and of areas."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.cleaning import keep_finite
-from tripflow.operators.kmeans import kmeans
+from tripflow.operators.kmeans import kmeans, nearest
 from tripflow.schemas import MINUTES
 from tripflow.sources.scratch import materialize
 
@@ -20,6 +20,7 @@ def segment_trips(trips: DataFrame, segments: int = 5) -> DataFrame:
 
     K-means starts from equal bands of distance and runs on the occupied cells of a fine grid, weighted by
     their trips. Every trip counts, yet the trips are scanned three times in all and not once per step.
+    The centres are then applied to each trip as an expression, without a shuffle.
     """
     trips = keep_finite(trips)
     logs = {axis: F.log(column) for axis, column in _MEASURES.items()}
@@ -34,9 +35,9 @@ def segment_trips(trips: DataFrame, segments: int = 5) -> DataFrame:
         .agg(F.count("*").alias("weight"), F.sum("trip_distance").alias("miles"))
         .withColumn("point", F.array(*steps))
     )
-    clustered = kmeans(cells, _equal_bands(cells, "miles_step", segments), segments, tolerance=0.5)
-    numbered = _renumber(clustered, F.sum("miles") / F.sum("weight")).select(*steps, F.col("cluster").alias("segment"))
-    return placed.join(numbered, list(steps)).select(*trips.columns, "segment")
+    centres = kmeans(cells, _equal_bands(cells, "miles_step", segments), segments, tolerance=0.5)
+    segment = _numbered_cluster(cells, centres, F.sum("miles") / F.sum("weight"))
+    return placed.withColumn("point", F.array(*steps)).select(*trips.columns, segment.alias("segment"))
 
 
 def cluster_area_rhythms(trips: DataFrame, clusters: int = 4, min_trips: int = 24) -> DataFrame:
@@ -59,8 +60,9 @@ def cluster_area_rhythms(trips: DataFrame, clusters: int = 4, min_trips: int = 2
         )
         .where(F.isnotnull("pickup_zip") & (F.col("trips") >= min_trips))
     )
-    clustered = kmeans(profiles, _equal_bands(profiles, "lateness", clusters), clusters, tolerance=1e-9)
-    return _renumber(clustered, F.min("pickup_zip")).select("pickup_zip", "trips", "peak_hour", "cluster")
+    centres = kmeans(profiles, _equal_bands(profiles, "lateness", clusters), clusters, tolerance=1e-9)
+    cluster = _numbered_cluster(profiles, centres, F.min("pickup_zip"))
+    return profiles.select("pickup_zip", "trips", "peak_hour", cluster.alias("cluster"))
 
 
 def _equal_bands(points: DataFrame, column: str, bands: int) -> Column:
@@ -70,9 +72,8 @@ def _equal_bands(points: DataFrame, column: str, bands: int) -> Column:
     return sum((F.col(column) > cut).cast("int") for cut in cuts or [0])
 
 
-def _renumber(clustered: DataFrame, order: Column) -> DataFrame:
-    """Number the clusters from 1 by the ascending aggregate `order`."""
-    # The window holds one row per cluster.
-    number = F.row_number().over(Window.orderBy("order", "cluster"))
-    numbers = clustered.groupBy("cluster").agg(order.alias("order")).select("cluster", number.alias("number"))
-    return materialize(clustered.join(numbers, "cluster").drop("cluster").withColumnRenamed("number", "cluster"))
+def _numbered_cluster(points: DataFrame, centres: list[list[float]], order: Column) -> Column:
+    """The cluster of a `point`, where clusters are numbered from 1 by the ascending aggregate `order` of `points`."""
+    cluster = nearest(F.col("point"), centres)["cluster"]
+    ranked = points.groupBy(cluster.alias("cluster")).agg(order.alias("order")).orderBy("order", "cluster").collect()
+    return F.array_position(F.lit([row.cluster for row in ranked]).cast("array<int>"), cluster).cast("int")

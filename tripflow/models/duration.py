@@ -12,18 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.measures import clamp
-from tripflow.operators.areas import with_districts
+from tripflow.functions.rules import USUAL_LIMITS, FitLimits
 from tripflow.operators.cleaning import keep_plausible
 from tripflow.schemas import MINUTES, WEEKDAY
 from tripflow.sources.scratch import materialize
 
 # Minutes per mile to assume when there is nothing to learn from.
 DEFAULT_PACE = 5.0
+# The pace of a trip outside this range of distances is that at its nearer end, where the curve was still fitted.
+MILES_RANGE = (0.05, 50.0)
+# No prediction lies outside this range.
+MINUTES_RANGE = (1 / 60, 24 * 60.0)
 
 _CATEGORIES = ("pickup_hour", WEEKDAY, "pickup_district", "dropoff_district")
 _UNKNOWN = "(unknown)"
-_MILES_RANGE = (0.05, 50.0)
-_MINUTES_RANGE = (1 / 60, 24 * 60.0)
 _BANDS_PER_LOG_UNIT = 4
 
 
@@ -37,31 +39,34 @@ class DurationModel:
     intercept: float
     slopes: Mapping[str, float]
     effects: Mapping[str, Mapping[str, float]]
+    miles_range: tuple[float, float] = MILES_RANGE
 
-    def minutes(self) -> Column:
+    def minutes(self, minutes_range: tuple[float, float] = MINUTES_RANGE) -> Column:
         """The prediction for trips that have their districts: finite and positive, also for unseen values."""
-        numbers = _numbers()
+        numbers = _numbers(self.miles_range)
         log_pace = sum((slope * numbers[name] for name, slope in self.slopes.items()), F.lit(self.intercept))
         for category, by_level in self.effects.items():
             lookup = F.create_map(*(F.lit(item) for item in chain(*by_level.items())))
             log_pace += F.zeroifnull(F.try_element_at(lookup, _level(category)))
-        return clamp(F.col("trip_distance") * F.exp(log_pace), *_MINUTES_RANGE)
+        return clamp(F.col("trip_distance") * F.exp(log_pace), *minutes_range)
 
-    def predict(self, trips: DataFrame, areas: DataFrame) -> DataFrame:
-        """Add `predicted_minutes`."""
-        return with_districts(trips, areas).select(*trips.columns, self.minutes().alias("predicted_minutes"))
+    def predict(self, located: DataFrame, minutes_range: tuple[float, float] = MINUTES_RANGE) -> DataFrame:
+        """Add `predicted_minutes` to trips that have their districts."""
+        return located.withColumn("predicted_minutes", self.minutes(minutes_range))
 
 
-def fit_duration_model(trips: DataFrame, areas: DataFrame) -> DurationModel:
-    """Fit a ridge regression to all plausible trips.
+def fit_duration_model(
+    located: DataFrame, limits: FitLimits = USUAL_LIMITS, miles_range: tuple[float, float] = MILES_RANGE
+) -> DurationModel:
+    """Fit a ridge regression to all trips within the limits. They need their districts, from `with_districts`.
 
     Trips that agree in every category and nearly in distance become one row, so the regression runs on a table
     whose size does not depend on the number of trips. A row weighs the root of its count, so that a flood of
     copies of one trip cannot pull the fit its way.
     """
-    numbers = _numbers()
+    numbers = _numbers(miles_range)
     cells = materialize(
-        with_districts(keep_plausible(trips), areas)
+        keep_plausible(located, limits)
         .groupBy(*_CATEGORIES, F.floor(numbers["log_miles"] * _BANDS_PER_LOG_UNIT).alias("band"))
         .agg(
             F.sqrt(F.count("*")).alias("weight"),
@@ -71,7 +76,7 @@ def fit_duration_model(trips: DataFrame, areas: DataFrame) -> DurationModel:
         .withColumns({category: _level(category) for category in _CATEGORIES})
     )
     if cells.isEmpty():
-        return DurationModel(math.log(DEFAULT_PACE), {}, {})
+        return DurationModel(math.log(DEFAULT_PACE), {}, {}, miles_range)
 
     indexes, vectors = ([f"{name}_{suffix}" for name in _CATEGORIES] for suffix in ("index", "vector"))
     # The index that "keep" adds is the one that the encoder leaves out, so every seen level has a coefficient.
@@ -88,11 +93,11 @@ def fit_duration_model(trips: DataFrame, areas: DataFrame) -> DurationModel:
         category: {level: next(coefficients) for level in levels}
         for category, levels in zip(_CATEGORIES, indexer.labelsArray, strict=True)
     }
-    return DurationModel(regression.intercept, slopes, effects)
+    return DurationModel(regression.intercept, slopes, effects, miles_range)
 
 
-def _numbers() -> dict[str, Column]:
-    log_miles = F.log(clamp(F.col("trip_distance"), *_MILES_RANGE))
+def _numbers(miles_range: tuple[float, float]) -> dict[str, Column]:
+    log_miles = F.log(clamp(F.col("trip_distance"), *miles_range))
     return {"log_miles": log_miles, "log_miles_squared": log_miles * log_miles}
 
 

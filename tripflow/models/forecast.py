@@ -19,12 +19,18 @@ BURST_FACTOR = 2
 BURST_DEVIATIONS = 4
 
 
-def forecast_week(trips: DataFrame, areas: DataFrame, start: datetime) -> DataFrame:
+def forecast_week(
+    trips: DataFrame,
+    areas: DataFrame,
+    start: datetime,
+    burst_factor: float = BURST_FACTOR,
+    burst_deviations: float = BURST_DEVIATIONS,
+) -> DataFrame:
     """Forecast every district's 168 hours from `start`, beside the rides that actually took place.
 
     Only trips before `start` are learned from. The forecast is the mean of the same hour in earlier weeks,
     recent ones weighing more and bursts cut short. Where a district has few rides, it is drawn towards the
-    city's weekly pattern.
+    city's weekly pattern. Infinite `burst_deviations` leave all bursts as they are.
     """
     first_hour = time_slot(F.lit(start), HOUR)
     hourly = materialize(
@@ -32,7 +38,7 @@ def forecast_week(trips: DataFrame, areas: DataFrame, start: datetime) -> DataFr
         .groupBy("district", (time_slot(PICKUP, HOUR) - first_hour).alias("hour"))
         .count()
     )
-    seen, exposure = _weighted_history(hourly.where(F.col("hour") < 0))
+    seen, exposure = _weighted_history(hourly.where(F.col("hour") < 0), _burst_limit(burst_factor, burst_deviations))
     grid = (
         areas.select("district")
         .dropna()
@@ -53,7 +59,7 @@ def forecast_week(trips: DataFrame, areas: DataFrame, start: datetime) -> DataFr
     )
 
 
-def _weighted_history(earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _weighted_history(earlier: DataFrame, burst_limit: Column) -> tuple[DataFrame, DataFrame]:
     """The rides `seen` per district and hour of the week, and the `weeks` observed per day of the week.
 
     Both fade with age. Any day with service anywhere is observed, so a district's quiet hours count as zero.
@@ -69,11 +75,11 @@ def _weighted_history(earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
         }
     )
     exposure = weighted.select("day", "date", "recency").distinct().groupBy("day").agg(F.sum("recency").alias("weeks"))
-    damped = weighted.join(exposure, "day").withColumn("count", F.least("count", _burst_limit()))
+    damped = weighted.join(exposure, "day").withColumn("count", F.least("count", burst_limit))
     return damped.groupBy("district", "hour").agg(F.sum(F.col("count") * F.col("recency")).alias("seen")), exposure
 
 
-def _burst_limit() -> Column:
+def _burst_limit(factor: float, deviations: float) -> Column:
     """The most rides that an hour is believed to have had, going by the same hour of other weeks; null if too few.
 
     A concert, or a trip that was delivered a million times, is then not expected to come back every week.
@@ -81,7 +87,7 @@ def _burst_limit() -> Column:
     rides, other_weeks = F.col("count") * F.col("recency"), F.col("weeks") - F.col("recency")
     other_rides = F.sum(rides).over(Window.partitionBy("district", "hour")) - rides
     usual = F.when(other_weeks >= 0.5, other_rides / other_weeks)
-    return BURST_FACTOR * usual + BURST_DEVIATIONS * F.sqrt(usual + 1)
+    return factor * usual + deviations * F.sqrt(usual + 1)
 
 
 def _with_typical(grid: DataFrame) -> DataFrame:

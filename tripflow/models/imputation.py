@@ -31,7 +31,9 @@ class DistrictModel:
         """Add `predicted_district` from the most specific level that has seen such a trip."""
         rows = _with_features(with_area(trips, self.areas, "pickup_zip", {"pickup_district": "district"}))
         names = [f"_choice{depth}" for depth in range(len(LEVELS))]
-        for keys, choices, name in zip(LEVELS, self.choices, names, strict=True):
+        # The top level is one choice for the whole city.
+        rows = rows.withColumn(names[0], self.choices[0].agg(F.max("choice")).scalar())
+        for keys, choices, name in zip(LEVELS[1:], self.choices[1:], names[1:], strict=True):
             rows = rows.join(choices.withColumnRenamed("choice", name), list(keys), "left")
         return rows.select(*trips.columns, F.coalesce(*reversed(names)).alias("predicted_district"))
 

@@ -10,8 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.measures import clamp
-from tripflow.functions.rules import MAX_PLAUSIBLE_MINUTES, MAX_PLAUSIBLE_MPH, MIN_PLAUSIBLE_MPH
+from tripflow.functions.rules import (
+    MAX_PLAUSIBLE_MINUTES,
+    MAX_PLAUSIBLE_MPH,
+    MIN_PLAUSIBLE_MPH,
+    USUAL_LIMITS,
+    FitLimits,
+)
 from tripflow.models.tariff import Tariff, fit_tariff
+from tripflow.operators.joins import join_salted
 from tripflow.operators.versions import effective_changes
 from tripflow.schemas import MINUTES, SPEED
 from tripflow.sources.scratch import materialize
@@ -36,29 +43,40 @@ class RiskModel:
         return trips.withColumn("risk", 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept)))))
 
 
-def with_corrected(trips: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Add `corrected`: whether any update or delete names the trip."""
-    changed = effective_changes(corrections).select("trip_id").distinct().withColumn("corrected", F.lit(True))
-    # Spark splits a hot key only if both sides come straight from a shuffle, and not out of an aggregation.
-    return trips.join(materialize(changed), "trip_id", "left").fillna({"corrected": False})
+class NotConvergedError(RuntimeError):
+    """The optimizer ran out of iterations before it reached its tolerance."""
 
 
-def fit_risk_model(labelled: DataFrame) -> RiskModel:
-    """Learn from trips that have a `corrected` column.
+def corrected_trips(corrections: DataFrame) -> DataFrame:
+    """The `trip_id` of every trip that an update or delete names, stored so that Spark knows their size."""
+    return materialize(effective_changes(corrections).select("trip_id").distinct())
 
-    The signs take few different values, so all trips collapse into a small weighted table before the
-    optimizer iterates.
+
+def with_corrected(trips: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Add `corrected`: whether the trip is among the `corrected_trips`."""
+    marked = corrected.withColumn("corrected", F.lit(True))
+    return join_salted(trips, marked, ["trip_id"], how="left").fillna({"corrected": False})
+
+
+def fit_risk_model(
+    trips: DataFrame, corrected: DataFrame, limits: FitLimits = USUAL_LIMITS, max_iterations: int = 10_000
+) -> RiskModel:
+    """Learn which of the trips are among the `corrected_trips`, to the optimizer's tolerance or not at all.
+
+    The tariff needs no labels, so only ids and signs are joined, once. The signs take few different values,
+    so all trips collapse into a small weighted table before the optimizer iterates.
     """
-    tariff = fit_tariff(labelled)
+    tariff = fit_tariff(trips, limits)
     signs = _signs(tariff)
-    cells = materialize(
-        labelled.withColumns(signs).groupBy(*signs, F.col("corrected").cast("double").alias("label")).count()
-    )
+    labelled = with_corrected(trips.withColumns(signs).select("trip_id", *signs), corrected)
+    cells = materialize(labelled.groupBy(*signs, F.col("corrected").cast("double").alias("label")).count())
     labels = {row.label for row in cells.select("label").distinct().collect()}
     if len(labels) < 2:
         return RiskModel(tariff, math.inf if labels == {1.0} else -math.inf, {})
-    regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-7)
+    regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=max_iterations, tol=1e-7)
     model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*signs))))
+    if model.summary.totalIterations >= max_iterations:
+        raise NotConvergedError(f"The risk model had not converged after {max_iterations} iterations.")
     weights = dict(zip(signs, model.coefficients.toArray().tolist(), strict=True))
     return RiskModel(tariff, model.intercept, weights)
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.rules import MAX_PLAUSIBLE_FARE, MAX_PLAUSIBLE_MINUTES
+from tripflow.functions.rules import MAX_PLAUSIBLE_MINUTES, USUAL_LIMITS, FitLimits
 from tripflow.functions.times import month_start
 from tripflow.operators.cleaning import keep_finite, keep_plausible
 from tripflow.schemas import MINUTES, PICKUP
@@ -60,9 +60,9 @@ def monthly_prices(trips: DataFrame, min_trips: int = 100) -> DataFrame:
     return fit_prices(usable, month_start(PICKUP).alias("pickup_month")).where(F.col("trips") >= min_trips)
 
 
-def fit_tariff(trips: DataFrame) -> Tariff:
-    """One tariff for all plausible trips; a flat fare of 1 where they do not determine one."""
-    prices = fit_prices(keep_plausible(trips).where(F.col("fare_amount") <= MAX_PLAUSIBLE_FARE)).first()
+def fit_tariff(trips: DataFrame, limits: FitLimits = USUAL_LIMITS) -> Tariff:
+    """One tariff for all trips within the limits; a flat fare of 1 where they do not determine one."""
+    prices = fit_prices(keep_plausible(trips, limits).where(F.col("fare_amount") <= limits.max_fare)).first()
     if prices.base_fare is None:
         return Tariff(1.0, 0.0, 0.0)
     return Tariff(prices.base_fare, prices.per_mile, prices.per_minute)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tripflow.functions.measures import is_finite, minutes_between, speed_mph
-from tripflow.functions.rules import is_plausible, passes_rules
+from tripflow.functions.rules import USUAL_LIMITS, FitLimits, is_plausible, passes_rules
 from tripflow.functions.times import UTC, day_of_week, hour_of_day, to_instant
 from tripflow.functions.zips import clean_zip
 from tripflow.schemas import DROPOFF, MINUTES, PICKUP, ROUTE, SILVER_SCHEMA, SPEED
@@ -66,9 +66,9 @@ def keep_finite(trips: DataFrame) -> DataFrame:
     return trips.where(is_finite("fare_amount") & is_finite("trip_distance"))
 
 
-def keep_plausible(trips: DataFrame) -> DataFrame:
+def keep_plausible(trips: DataFrame, limits: FitLimits = USUAL_LIMITS) -> DataFrame:
     """Keep the trips that are safe to learn from."""
-    return keep_finite(trips).where(is_plausible())
+    return keep_finite(trips).where(is_plausible(limits))
 
 
 def keep_routed(trips: DataFrame) -> DataFrame:

@@ -1,34 +1,37 @@
 """Community detection by the Louvain method (Blondel et al., 2008), with many nodes moving at once."""
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.sources.scratch import materialize
 
-_MAX_SWEEPS = 6
+# A move counts as an improvement when it raises the modularity by more than this, which rounding cannot.
 _MIN_GAIN = 1e-12
 
 
 def improve_communities(edges: DataFrame, start: DataFrame) -> DataFrame:
-    """Improve a grouping of `node` into `community`; its modularity never falls below that of `start`.
+    """Improve a grouping of `node` into `community` until no move of a node and no merger of two groups helps.
 
-    `edges` has `src`, `dst` and `weight`; direction is ignored. Single nodes move first, then whole groups.
+    `edges` has `src`, `dst` and `weight`; direction is ignored. Single nodes move first, then whole groups, and
+    that is repeated for as long as groups merge. The modularity never falls below that of `start`.
     """
-    links = _undirected(edges)
-    members = _move_nodes(links, start)
-
-    def end(name: str) -> DataFrame:
-        return members.select(F.col("node").alias(name), F.col("community").alias(f"{name}_community"))
-
-    between_groups = materialize(
-        links.join(end("src"), "src")
-        .join(end("dst"), "dst")
-        .groupBy(F.col("src_community").alias("src"), F.col("dst_community").alias("dst"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-    alone = between_groups.select(F.col("src").alias("node"), F.col("src").alias("community")).distinct()
-    merged = _move_nodes(between_groups, alone).toDF("community", "merged")
-    return members.join(merged, "community").select("node", F.col("merged").alias("community"))
+    links, members = _undirected(edges), start
+    while True:
+        members = _move_nodes(links, members)
+        between_groups = materialize(
+            links.join(members.toDF("src", "src_community"), "src")
+            .join(members.toDF("dst", "dst_community"), "dst")
+            .groupBy(F.col("src_community").alias("src"), F.col("dst_community").alias("dst"))
+            .agg(F.sum("weight").alias("weight"))
+        )
+        alone = between_groups.select(F.col("src").alias("node"), F.col("src").alias("community")).distinct()
+        merged = _move_nodes(between_groups, alone).toDF("community", "merged")
+        if merged.where("community != merged").isEmpty():
+            return members
+        members = members.join(merged, "community").select("node", F.col("merged").alias("community"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -41,7 +44,8 @@ def _move_nodes(links: DataFrame, start: DataFrame) -> DataFrame:
     """Move nodes to the neighbouring community that suits them best, as long as modularity rises.
 
     Moves that are good one by one can be bad together. A sweep that does not help is undone, and the next
-    one lets only half as many of the nodes move.
+    one lets only half as many of the nodes move. The node with most to gain always moves, and alone it is sure
+    to help, so the sweeps end with no node wanting to move.
     """
     total = links.agg(F.sum("weight")).first()[0]
     if not total:
@@ -49,24 +53,28 @@ def _move_nodes(links: DataFrame, start: DataFrame) -> DataFrame:
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     members = materialize(start.join(degrees, "node").select("node", "community", "degree"))
 
-    best, best_modularity, one_in = None, None, 1
-    for sweep in range(_MAX_SWEEPS):
+    best, best_modularity, one_in = None, -math.inf, 1
+    for sweep in count():
         options = materialize(_best_moves(links, members, total))
-        modularity, restless = options.agg(F.sum("fit") / total, F.count("better")).first()
-        if best is None or modularity > best_modularity + _MIN_GAIN:
-            best, best_modularity = options, modularity
-            if not restless:
-                break
+        keenest = F.max_by("node", F.when(F.isnotnull("better"), F.struct("gain", "node")))
+        modularity, wanting, leader = options.agg(F.sum("fit") / total, F.count("better"), keenest).first()
+        if modularity > best_modularity:
+            best, best_modularity, restless, first = options, modularity, wanting, leader
+            one_in = max(one_in // 2, 1)
+        elif one_in > restless:
+            raise ArithmeticError("The best single move did not raise the modularity.")
         else:
             one_in *= 2
-        takes_turn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(one_in)) == 0
+        if not restless:
+            return best.select("node", "community")
+        drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(one_in)) == 0
+        takes_turn = (F.col("node") == first) | (drawn & (one_in <= restless))
         moved = F.coalesce(F.when(takes_turn, F.col("better")), "community")
         members = best.select("node", moved.alias("community"), "degree")
-    return best.select("node", "community")
 
 
 def _best_moves(links: DataFrame, members: DataFrame, total: int) -> DataFrame:
-    """Each node's `fit`, which sums to the modularity times `total`, and a `better` community if there is one."""
+    """Each node's `fit`, which sums to the modularity times `total`, and any `better` community with its `gain`."""
     volumes = members.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
     neighbours = members.select(F.col("node").alias("dst"), F.col("community").alias("option"))
     staying = members.select(F.col("node").alias("src"), F.col("community").alias("option"), F.lit(0).alias("weight"))
@@ -82,10 +90,12 @@ def _best_moves(links: DataFrame, members: DataFrame, total: int) -> DataFrame:
     # A node's loop and its own volume go with it wherever it moves, so they are no reason to stay.
     pull = F.when(is_own, fit - F.zeroifnull("loop") + share * F.col("degree")).otherwise(fit)
     choice = F.max_by("option", F.struct(pull, is_own, "option"))
+    gain = 2 * (F.max(pull) - F.max(F.when(is_own, pull))) / total
     return (
         ties.join(members, "node")
         .join(volumes, "option")
         .groupBy("node", "community", "degree")
-        .agg(F.sum(F.when(is_own, fit)).alias("fit"), choice.alias("choice"))
-        .select("node", "community", "degree", "fit", F.nullif("choice", "community").alias("better"))
+        .agg(F.sum(F.when(is_own, fit)).alias("fit"), choice.alias("choice"), gain.alias("gain"))
+        .withColumn("better", F.when(F.col("gain") > _MIN_GAIN, F.col("choice")))
+        .drop("choice")
     )

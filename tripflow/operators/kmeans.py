@@ -9,11 +9,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.sources.scratch import cached, materialize
+from tripflow.sources.scratch import cached
 
 
-def kmeans(points: DataFrame, start: Column, k: int, tolerance: float) -> DataFrame:
-    """Add a `cluster` to rows that have an array `point` and count `weight` times.
+def kmeans(points: DataFrame, start: Column, k: int, tolerance: float) -> list[list[float]]:
+    """The centres of rows that have an array `point` and count `weight` times; none if there are no rows.
 
     `start` gives each row its first group. Every step is one aggregation that returns a row per cluster, and
     the steps end when no centre moves by more than `tolerance`. While there are fewer than `k` clusters, the
@@ -22,27 +22,28 @@ def kmeans(points: DataFrame, start: Column, k: int, tolerance: float) -> DataFr
     with cached(points):
         example = points.first()
         if example is None:
-            return points.withColumn("cluster", F.lit(None).cast("int"))
+            return []
         point, weight = F.col("point"), F.col("weight")
-        mean = F.array(*(F.sum(point[axis] * weight) / F.sum(weight) for axis in range(len(example.point))))
+        axes = range(len(example.point))
+        mean = F.array(*(F.sum(point[axis] * weight) / F.sum(weight) for axis in axes))
         worst = F.max(F.struct(F.col("gap") * weight, point))
 
         centres = sorted(row.mean for row in points.groupBy(start).agg(mean.alias("mean")).collect())
         while True:
-            assigned = _with_nearest(points, centres)
+            assigned = points.select("*", F.inline(F.array(nearest(point, centres))))
             clusters = assigned.groupBy("cluster").agg(mean.alias("mean"), worst.alias("worst")).collect()
             loss, stray = max(row.worst for row in clusters)
             is_short = len(clusters) < k and loss > tolerance**2
             if not is_short and all(math.dist(row.mean, centres[row.cluster]) <= tolerance for row in clusters):
-                return materialize(assigned.drop("gap"))
+                return centres
             centres = sorted(row.mean for row in clusters) + ([stray] if is_short else [])
 
 
-def _with_nearest(points: DataFrame, centres: list[list[float]]) -> DataFrame:
-    """Add the index of the nearest centre as `cluster`, and the squared distance to it as `gap`."""
+def nearest(point: Column, centres: list[list[float]]) -> Column:
+    """A struct of the squared distance to the nearest centre as `gap`, and that centre's index as `cluster`."""
 
     def option(centre: Column, index: Column) -> Column:
-        squares = F.zip_with("point", centre, lambda here, there: (here - there) * (here - there))
+        squares = F.zip_with(point, centre, lambda here, there: (here - there) * (here - there))
         return F.struct(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b).alias("gap"), index.alias("cluster"))
 
-    return points.select("*", F.inline(F.array(F.array_min(F.transform(F.lit(centres), option)))))
+    return F.array_min(F.transform(F.lit(centres).cast("array<array<double>>"), option))

@@ -1,5 +1,6 @@
 """Repeatable samples. Draws are hashes, so a retried task or another cluster size picks the same rows."""
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +17,23 @@ _COPIES_PER_CHUNK = 10_000
 _DRAWS_PER_BLOCK = 100_000
 
 
-def stored_row_hash(seed: int = 0) -> Column:
-    """A hash of a row's place in its Parquet file, which differs even between exact copies of a row."""
-    return F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+def stored_row_hash(stored: DataFrame, *values: Column | str) -> Column:
+    """A hash of `values` and of a row's place in a Parquet table, which differs even between exact copies.
+
+    The place is the file's path below the table's root, since the folders of a partitioned table repeat the
+    same file names. Moving the table, or renaming a table of one file, changes nothing.
+    """
+    paths = [path.split("/") for path in stored.inputFiles()]
+    depth = max(map(len, paths), default=0) - len(os.path.commonprefix(paths))
+    return F.xxhash64(*values, F.substring_index("_metadata.file_path", "/", -depth), "_metadata.row_index")
 
 
-def bernoulli_sample(stored: DataFrame, one_in: int, seed: int = 0) -> DataFrame:
-    """Keep each row of a Parquet scan independently with a chance of 1 in `one_in`, without a shuffle."""
-    return stored.where(F.pmod(stored_row_hash(seed), F.lit(one_in)) == 0)
+def bernoulli_sample(stored: DataFrame, one_in: int, columns: Sequence[str] = (), seed: int = 0) -> DataFrame:
+    """Keep each row of a Parquet scan independently with a chance of 1 in `one_in`, without a shuffle.
+
+    The values of `columns` go into the draw as well; name those that are read anyway.
+    """
+    return stored.where(F.pmod(stored_row_hash(stored, F.lit(seed), *columns), F.lit(one_in)) == 0)
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0) -> DataFrame:

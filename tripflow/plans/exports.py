@@ -16,7 +16,7 @@ def export_by_weekday(stored: DataFrame, folder: str) -> None:
     the source break the ties, so the ranges can be cut anywhere, even inside a run of identical rows.
     """
     pickup = to_instant(F.col(PICKUP), stored.schema[PICKUP].dataType)
-    keyed = stored.select(day_of_week(pickup).alias(WEEKDAY), "*", stored_row_hash().alias("_tie"))
+    keyed = stored.select(day_of_week(pickup).alias(WEEKDAY), "*", stored_row_hash(stored).alias("_tie"))
     keyed.orderBy(F.asc_nulls_first(WEEKDAY), PICKUP, "_tie").drop("_tie").write.parquet(folder)
 
 

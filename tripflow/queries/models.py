@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.models import anomalies, clusters, duration, forecast, imputation, risk, tariff
-from tripflow.operators.areas import with_area
+from tripflow.operators.areas import with_area, with_districts
 from tripflow.operators.cleaning import keep_finite
 from tripflow.queries.inputs import CORRECTIONS, read, read_areas, read_trips
-from tripflow.schemas import MINUTES, PICKUP, ROUTE
+from tripflow.schemas import DROPOFF, MINUTES, PICKUP, ROUTE
 
 PICKUP_CUTOFF = datetime(2024, 3, 11, tzinfo=UTC)
 ARRIVAL_CUTOFF = datetime(2024, 3, 1, tzinfo=UTC)
@@ -23,10 +23,10 @@ def fare_formula_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_duration_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = PICKUP_CUTOFF) -> DataFrame:
     """Predicted beside true minutes for the trips picked up from the cutoff on."""
-    trips, earlier = keep_finite(read_trips(spark, data_dir)), F.col(PICKUP) < cutoff
-    areas = read_areas(spark, data_dir)
-    model = duration.fit_duration_model(trips.where(earlier), areas)
-    return model.predict(trips.where(~earlier), areas).select(
+    trips = with_districts(keep_finite(read_trips(spark, data_dir)), read_areas(spark, data_dir))
+    earlier = F.col(PICKUP) < cutoff
+    model = duration.fit_duration_model(trips.where(earlier))
+    return model.predict(trips.where(~earlier)).select(
         "trip_id", PICKUP, "trip_distance", F.col(MINUTES).alias("minutes"), "predicted_minutes"
     )
 
@@ -59,15 +59,17 @@ def dropoff_district_imputation(spark: SparkSession, data_dir: str, cutoff: date
 
 def correction_risk_scores(spark: SparkSession, data_dir: str, cutoff: datetime = ARRIVAL_CUTOFF) -> DataFrame:
     """The risk of a correction, beside what really happened, for the trips received from the cutoff on."""
-    trips = risk.with_corrected(keep_finite(read_trips(spark, data_dir)), read(spark, data_dir, CORRECTIONS))
-    earlier = F.col("received_at") < cutoff
-    model = risk.fit_risk_model(trips.where(earlier))
-    return model.score(trips.where(~earlier)).select("trip_id", "fare_amount", "corrected", "risk")
+    trips, earlier = keep_finite(read_trips(spark, data_dir)), F.col("received_at") < cutoff
+    corrected = risk.corrected_trips(read(spark, data_dir, CORRECTIONS))
+    scored = risk.fit_risk_model(trips.where(earlier), corrected).score(trips.where(~earlier))
+    narrow = scored.select("trip_id", "fare_amount", "risk")
+    return risk.with_corrected(narrow, corrected).select("trip_id", "fare_amount", "corrected", "risk")
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each trip's mix of route, time, distance, duration and fare is, and what stands out most."""
-    return anomalies.score_anomalies(read_trips(spark, data_dir), read_areas(spark, data_dir)).select(
+    trips = read_trips(spark, data_dir).drop(DROPOFF, "cab_id", "received_at")
+    return anomalies.score_anomalies(trips, read_areas(spark, data_dir)).select(
         "trip_id",
         PICKUP,
         *ROUTE,

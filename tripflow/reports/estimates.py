@@ -117,7 +117,7 @@ def rolling_active_cabs(sketches: DataFrame, spans: tuple[int, ...] = (7, 28)) -
 def weekday_estimate(stored_raw: DataFrame, one_in: int = 10) -> DataFrame:
     """Rides and fares of all seven weekdays, scaled up from a sample of a Parquet scan of raw trips."""
     sampled = (
-        keep_finite(valid_trips(bernoulli_sample(stored_raw, one_in)))
+        keep_finite(valid_trips(bernoulli_sample(stored_raw, one_in, [PICKUP, "trip_distance", "fare_amount"])))
         .groupBy(WEEKDAY)
         .agg(F.count("*").alias("sampled_rides"), F.sum("fare_amount").alias("fare"))
     )
