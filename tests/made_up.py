@@ -38,6 +38,7 @@ SCHEMAS = {
         + [("x_miles", pa.float64()), ("y_miles", pa.float64())]
     ),
 }
+SCHEMAS["taxi_trips_leased"] = SCHEMAS["taxi_trips"]
 
 SUNDAY = datetime(2024, 1, 7)
 LISTED_ZIPS = [f"{number:05}" for number in range(907, 927)]

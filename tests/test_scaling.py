@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,11 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_matches_sql, assert_same_rows, rows_of
+from made_up import odd_tables, trip, write_rows, write_tables
 from tripflow.operators import joins
 from tripflow.operators.cleaning import to_silver
+from tripflow.operators.intervals import overlapping_pairs
 from tripflow.queries import all_queries
 from tripflow.queries.crosscheck import expected_sql
 from tripflow.queries.inputs import TEXT_TRIPS, TRIPS, read
+from tripflow.sources import files
 from tripflow.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 
 QUERIES = all_queries()
@@ -80,11 +84,75 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, configure, mo
     assert max(tasks.values()) < 500
 
 
+@pytest.fixture(scope="module")
+def hot_data(tmp_path_factory):
+    """Made-up tables in which a third of the rows, spread over many files, have one id, cab, route and hour."""
+    folder, tables = tmp_path_factory.mktemp("hot"), odd_tables()
+    start = datetime(2024, 3, 11, 8)
+    alike = [trip(7, start + timedelta(seconds=n % 900), 600 + n // 900, fare_amount=9.5) for n in range(1500)]
+    rows = tables.pop("taxi_trips") + alike
+    write_tables(folder, **tables)
+    (folder / "taxi_trips.parquet").unlink()
+    for part in range(12):
+        write_rows(folder / "taxi_trips.parquet" / f"{part}.parquet", "taxi_trips", rows[part::12])
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("name", "module"),
+    [
+        ("route_fare_outliers", "reports.faults"),
+        ("hourly_congestion_index", "reports.routes"),
+        ("overlapping_cab_trips", "operators.intervals"),
+        ("stream_match_corrections", "streaming.histories"),
+        ("correction_risk_scores", "models.risk"),
+        ("public_trip_release", "plans.release"),
+    ],
+)
+def test_no_task_of_a_join_holds_a_whole_hot_key(spark, configure, monkeypatch, hot_data, name, module):
+    expected, shares = rows_of(QUERIES[name](spark, hot_data)), []
+
+    def measured(rows, lookup, keys, *more, **named):
+        joined = joins.join_salted(rows, lookup, keys, *more, **named)
+        tasks = joined.groupBy(*keys, F.spark_partition_id()).count().groupBy(*keys)
+        hottest = tasks.agg(F.sum("count").alias("total"), F.max("count").alias("most")).orderBy(F.desc("total"))
+        shares.extend(row.most / row.total for row in hottest.take(1) if row.total >= 900)
+        return joined
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.files.maxPartitionBytes", "64k")
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    monkeypatch.setattr(f"tripflow.{module}.join_salted", measured)
+    assert_same_rows(QUERIES[name](spark, hot_data), expected, margin=1e-5)
+    assert shares and max(shares) < 0.6
+
+
+@pytest.mark.parametrize("name", ["trip_segments", "dropoff_district_imputation"])
+def test_a_model_of_a_few_numbers_is_applied_without_a_loop_over_a_join(spark, small_data, plan, name):
+    text = plan(QUERIES[name](spark, small_data))
+    assert "NestedLoop" not in text and (name != "trip_segments" or "Exchange" not in text)
+
+
+def test_overlaps_within_one_label_are_never_paired(spark):
+    # Pairing these would take forty billion comparisons.
+    start = F.col("id") % 500
+    own = spark.range(200_000).select(F.lit(1), F.lit(7), start, start + 1000 + F.col("id") / 500)
+    intervals = own.union(spark.range(1).selectExpr("1", "8", "0", "100")).toDF("cab", "trip", "start", "end")
+    assert rows_of(overlapping_pairs(intervals, ["cab"], "trip")) == [(1, 7, 8, 100)]
+
+
 def test_intermediate_results_are_read_back_from_the_shared_folder(spark):
     (file,) = materialize(spark.range(0, 5, numPartitions=1)).inputFiles()
     assert Path(file.removeprefix("file:")).is_relative_to(spark.conf.get(SHARED_FOLDER_SETTING))
 
 
+def test_only_a_temporary_folder_of_this_run_can_be_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        files.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

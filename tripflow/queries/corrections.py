@@ -10,8 +10,8 @@ from tripflow.operators.cleaning import keep_finite, valid_trips
 from tripflow.operators.metrics import metrics_by, weekday_report
 from tripflow.operators.sampling import stratified_sample
 from tripflow.operators.versions import latest_deliveries
-from tripflow.plans import consolidation, corrections, exports
-from tripflow.queries.inputs import ARCHIVED_TRIPS, CORRECTIONS, TEXT_TRIPS, TRIPS, read, read_trips
+from tripflow.plans import consolidation, corrections, exports, release
+from tripflow.queries.inputs import ARCHIVED_TRIPS, CORRECTIONS, TEXT_TRIPS, TRIPS, read, read_areas, read_trips
 from tripflow.schemas import PICKUP
 from tripflow.sources.scratch import scratch_folder
 from tripflow.sources.tables import scratch_store
@@ -44,7 +44,12 @@ def gold_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_report_as_of(spark: SparkSession, data_dir: str, instant: datetime = AUDIT_INSTANT) -> DataFrame:
-    """The weekday report, one row per trip and corrections applied, as it could have been known at an instant."""
+    """The weekday report that gold showed at an instant, to reproduce a published figure."""
+    return weekday_report(valid_trips(read(spark, data_dir).where(F.col("received_at") < instant)))
+
+
+def restated_report_as_of(spark: SparkSession, data_dir: str, instant: datetime = AUDIT_INSTANT) -> DataFrame:
+    """What the report would have shown at an instant with each trip counted once and known corrections applied."""
     known = corrections.trips_as_of(read(spark, data_dir), read(spark, data_dir, CORRECTIONS), instant)
     return weekday_report(valid_trips(known))
 
@@ -88,3 +93,9 @@ def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted one-percent sample that covers every pickup ZIP, for development."""
     trips = keep_finite(read_trips(spark, data_dir)).select("trip_id", "pickup_zip", PICKUP, "fare_amount")
     return stratified_sample(trips, ["pickup_zip"], one_in=100)
+
+
+def public_trip_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the valid trips for outside use: no ids, and time and place coarsened until three trips share them."""
+    store = scratch_store(spark, "release")
+    return release.write_release(read_trips(spark, data_dir), read_areas(spark, data_dir), store).read()

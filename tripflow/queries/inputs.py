@@ -8,6 +8,7 @@ from tripflow.sources.inputs import ParquetSource
 TRIPS = "taxi_trips"
 TEXT_TRIPS = "taxi_trips_text"
 ARCHIVED_TRIPS = "taxi_trips_archive"
+LEASED_TRIPS = "taxi_trips_leased"
 CORRECTIONS = "trip_corrections"
 AREAS = "zip_areas"
 
@@ -19,7 +20,7 @@ def source(data_dir: str, name: str = TRIPS) -> ParquetSource:
 
 def read(spark: SparkSession, data_dir: str, name: str = TRIPS) -> DataFrame:
     """A table's rows as they are stored."""
-    return source(data_dir, name).read(spark)
+    return spark.read.parquet(source(data_dir, name).path)
 
 
 def stream(spark: SparkSession, data_dir: str, name: str = TRIPS) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.plans.quarantine import split_by_validity
-from tripflow.queries.inputs import TEXT_TRIPS, read, read_areas, read_trips
+from tripflow.queries.inputs import LEASED_TRIPS, TEXT_TRIPS, read, read_areas, read_trips
 from tripflow.reports import faults, quality
 from tripflow.sources.tables import scratch_store
 
@@ -24,6 +24,11 @@ def cab_fault_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.faults_by_cab(read(spark, data_dir))
 
 
+def leased_cab_fault_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults of each leased cab against the rate of all leased ones, to find their worn meters."""
+    return quality.faults_by_cab(read(spark, data_dir, LEASED_TRIPS))
+
+
 def zip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ZIPs by what cleaning makes of them, with the commonest value of each kind."""
     return quality.zip_statuses(read(spark, data_dir), read_areas(spark, data_dir))
