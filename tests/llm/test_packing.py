@@ -94,7 +94,7 @@ def test_sequences_hold_every_document_without_gaps(spark):
     assert has_clashing_columns(placed)
 
 
-@pytest.mark.parametrize("length", [None, 0, 9])
-def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
-    with pytest.raises(ValueError, match="1 pieces"):
-        pack(small_frame(spark, [(1, 0, 3), (2, 0, length)], "doc_id long, piece int, length long"), capacity=8)
+def test_a_piece_that_cannot_be_placed_stays_without_a_place(spark):
+    rows = [(doc_id, 0, length) for doc_id, length in enumerate([3, None, 0, 9])]
+    placed = pack(small_frame(spark, rows, "doc_id long, piece int, length long"), capacity=8)
+    assert sorted(placed.collect()) == [(*rows[0], 0, 0), *((*row, None, None) for row in rows[1:])]

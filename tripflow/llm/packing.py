@@ -46,17 +46,15 @@ def cut_pieces(
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Every piece with its `sequence_id` and its `offset` there. A sequence is filled from 0 without gaps.
 
-    Each row is placed on its own, repeats included; equal lengths go in order of `doc_id` and `piece`. A
-    `length` that is null or not from 1 to `capacity` is an error.
+    Each row is placed on its own, repeats included; equal lengths go in order of `doc_id` and `piece`. A row
+    whose `length` is null or not from 1 to `capacity` stays, with null for its sequence and offset.
     """
     rows = numbered(pieces)
     sizes = rows.select("row_id", "row.doc_id", "row.piece", F.col("row.length").cast("long").alias("size"))
-    is_valid = F.col("size").between(1, capacity)
+    sizes = sizes.where(F.col("size").between(1, capacity))
     counts = np.zeros(capacity + 1, np.int64)
-    for size, count in sizes.groupBy(F.when(is_valid, F.col("size")).otherwise(0)).count().collect():
+    for size, count in sizes.groupBy("size").count().collect():
         counts[size] = count
-    if counts[0]:
-        raise ValueError(f"{counts[0]} pieces have no length from 1 to {capacity}.")
 
     # The plan's size depends on the number of distinct lengths alone, which the capacity bounds.
     slots = F.broadcast(small_frame(pieces.sparkSession, list(_slots(best_two_fit(counts))), _SLOTS))
@@ -72,7 +70,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
             (F.col("first_offset") + F.floor(turn / sequences) * F.col("size")).alias("offset"),
         )
     )
-    return unwrapped(rows.join(stored(places), "row_id"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    placed = rows.join(stored(places), "row_id", "left")
+    return unwrapped(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble(placed: DataFrame) -> DataFrame:
@@ -80,7 +79,8 @@ def assemble(placed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda left, right: F.concat(left, right))
     return (
-        placed.groupBy("sequence_id")
+        placed.dropna(subset="sequence_id")
+        .groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), pieces.alias("pieces"))
         .select(
             "sequence_id",
