@@ -21,6 +21,8 @@ ROLE_MARKS = {"system": ("[SYSTEM]", "[/SYSTEM]"), "user": ("[INST]", "[/INST]")
 NAME_MARKS = ("[ROLE]", "[/ROLE]")
 CONTROL_STRINGS = (BEGIN, *NAME_MARKS, *(mark for marks in ROLE_MARKS.values() for mark in marks if mark))
 
+_PAGE_CHARS = 512
+
 
 def escape(text: Column) -> Column:
     """The text without any control string in it; a null text is empty."""
@@ -84,8 +86,16 @@ def parse_turns(formatted: Column) -> Column:
 
 def masked_text(formatted: Column, loss_mask: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
-    spans = F.transform(loss_mask, lambda span: unescape(F.substring(formatted, span["start"] + 1, span["length"])))
-    return F.array_join(spans, "")
+
+    def text_of(span: Column, pages: Column) -> Column:
+        first, skipped = (span["start"] / _PAGE_CHARS).cast("int"), span["start"] % _PAGE_CHARS
+        count = ((skipped + span["length"]) / _PAGE_CHARS).cast("int") + 1
+        return unescape(F.substring(F.array_join(F.slice(pages, first + 1, count), ""), skipped + 1, span["length"]))
+
+    # Finding a position in a string takes as long as the position is large, so spans are cut from pages.
+    # Passing those as an argument has them computed once, and not once per span.
+    paged = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}"), 0))
+    return F.array_join(F.transform(paged, lambda pages: F.transform(loss_mask, lambda s: text_of(s, pages)))[0], "")
 
 
 def read_back(conversations: DataFrame) -> DataFrame:
