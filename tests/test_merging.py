@@ -66,6 +66,36 @@ def test_a_delivery_that_stops_before_a_marker_is_completed_by_repeating_it(fram
     assert_same_rows(table.read().drop("pickup_date"), to_silver(frame(FIRST + LATER)))
 
 
+def test_a_first_delivery_that_stops_at_its_last_marker_is_neither_lost_nor_doubled(frame, store, monkeypatch):
+    table, touch = consolidation.dated_table(store), files.touch
+
+    def crash_at_lasting_marker(spark, path):
+        if "/deliveries/" in path:
+            raise Crash
+        touch(spark, path)
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(files, "touch", crash_at_lasting_marker)
+        consolidation.deliver_by_date(table, frame(FIRST), "first")
+    consolidation.deliver_by_date(table, frame(LATER), "later")
+    consolidation.deliver_by_date(table, frame(FIRST), "first")
+    assert_same_rows(table.read().drop("pickup_date"), to_silver(frame(FIRST + LATER)))
+
+
+def test_a_new_process_goes_on_after_empty_deliveries(spark, frame, store):
+    def restart():
+        for table in spark.catalog.listTables(store.schema):
+            spark.sql(f"DROP TABLE {store.schema}.{table.name}")
+
+    table, ledger = consolidation.dated_table(store), TripLedger(store)
+    consolidation.deliver_by_date(table, frame([]), "nothing")
+    ledger.add_deliveries(frame([trip()]))
+    ledger.apply(frame([], "trip_corrections"))
+    restart()
+    consolidation.deliver_by_date(table, frame(FIRST), "first")
+    assert (table.read().count(), ledger.trips().count()) == (len(FIRST), 1)
+
+
 def test_a_partition_lost_while_publishing_is_restored_by_the_next_delivery(frame, store, monkeypatch):
     table = consolidation.dated_table(store)
     consolidation.deliver_by_date(table, frame(FIRST), "first")

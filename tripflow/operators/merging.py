@@ -42,25 +42,29 @@ def merge(table: Table, changes: DataFrame, combine: Combine, delivery: str | in
         name = f"{_PASSING}{uuid.uuid4().hex if delivery is None else delivery}"
     publish_staged(table)
     if name in _marked(table, "published") or files.exists(table.spark, _lasting_marker(table, name)):
-        _mark(table, "published", name)
-    elif not is_loaded(table):
+        return
+    if not is_loaded(table):
         _mark(table, "loading", name)
         table.overwrite(table.clustered(changes))
-        _record_published(table, name)
+        _mark(table, "published", name)
     else:
+        table.register(changes.schema)
         with materialized(table.clustered(changes)) as incoming:
             touched = [row[0] for row in incoming.select(table.partition).distinct().collect()]
             stored = table.read().where(F.col(table.partition).isin(touched))
             combine(stored, incoming).write.mode("overwrite").parquet(_staging(table))
         _mark(table, "staged", name)
-        publish_staged(table)
+    publish_staged(table)
 
 
 def publish_staged(table: Table) -> None:
-    """Publish the partitions that a merge has written aside, if they are not in place yet."""
+    """Publish the partitions that a merge has written aside, if they are not in place yet, and record its name."""
     for name in _marked(table, "staged") - _marked(table, "published"):
         table.overwrite_partitions(table.spark.read.parquet(_staging(table)))
-        _record_published(table, name)
+        _mark(table, "published", name)
+    for name in _marked(table, "published"):
+        if not name.startswith(_PASSING):
+            files.touch(table.spark, _lasting_marker(table, name))
 
 
 def is_loaded(table: Table) -> bool:
@@ -99,6 +103,7 @@ def append_missing(table: Table, rows: DataFrame, key: str) -> None:
     if not table.is_written():
         table.append(table.clustered(rows.distinct()))
         return
+    table.register(rows.schema)
     with materialized(rows.distinct()) as new:
         spans = new.groupBy(table.partition).agg(F.min(key), F.max(key)).collect()
         near = [F.col(key).between(*bounds) for bounds in covering_ranges([span[1:] for span in spans])]
@@ -118,12 +123,6 @@ def covering_ranges(spans: Sequence[tuple[int, int]], most: int = _RANGES_PER_SC
     return [(lows[start], reached[end - 1]) for start, end in pairwise([0, *cuts, len(lows)])]
 
 
-def _record_published(table: Table, name: str) -> None:
-    if not name.startswith(_PASSING):
-        files.touch(table.spark, _lasting_marker(table, name))
-    _mark(table, "published", name)
-
-
 def _mark(table: Table, state: str, name: str) -> None:
     files.touch(table.spark, f"{_staging(table)}/_{state}-{name}")
 

@@ -51,6 +51,7 @@ class TripLedger:
         outcome = F.when(F.isnull("change_id"), "unchanged").when(F.col("in_source"), "updated").otherwise("inserted")
         rows = self.table.read()
         if self.pending.is_written():
+            self.pending.register(rows.schema)
             changes = self.pending.read()
             contested = rows.join(changes, "trip_id", "left_semi").unionByName(changes)
             rows = rows.join(changes, "trip_id", "left_anti").unionByName(self._winners(contested))
@@ -64,6 +65,7 @@ class TripLedger:
         if not is_loaded(self.table):
             self._rewrite(changes)
             return
+        self.table.register(changes.schema)
         with cached(changes):
             self.pending.append(self.pending.clustered(changes))
             touched = [row.trip_block for row in changes.select("trip_block").distinct().collect()]

@@ -116,10 +116,27 @@ class Table:
 
         A partition column that `schema` lacks is taken to be a batch number.
         """
-        if not self._register(schema):
+        if not self.register(schema):
             self._find_partitions()
         self.spark.catalog.refreshTable(self.name)
 
+    def register(self, schema: StructType) -> bool:
+        """Like `declare`, but a right entry is trusted to know its partitions. True if a new one was needed."""
+        spark, columns = self.spark, self._columns(schema)
+        files.make_folder(spark, self.location)
+        if self._is_attached() and column_types(spark.table(self.name).schema) == column_types(columns):
+            return False
+        root, location = (_literal(files.qualified(spark, path)) for path in (self.store.root, self.location))
+        partitioning = f"PARTITIONED BY ({', '.join(self.partitions)})" if self.partitions else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.store.schema} LOCATION {root}")
+        self.release_name()
+        spark.sql(
+            f"CREATE TABLE {self.name} ({columns.toDDL()}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+            f"{partitioning} LOCATION {location} COMMENT {_literal(self.description)}"
+        )
+        self._find_partitions()
+        return True
+
     def release_name(self, from_anywhere: bool = False) -> None:
         """Drop the catalog's entry of this name, but no file. An entry that is not the store's own is an error.
 
@@ -158,7 +175,7 @@ class Table:
     def overwrite_batch(self, number: int, rows: DataFrame) -> None:
         """Make `rows` the content of one partition of a table that is partitioned by batch number."""
         rows.write.mode("overwrite").parquet(f"{self.location}/{self.partition}={number}")
-        self._register(rows.schema)
+        self.register(rows.schema)
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({self.partition} = {number})")
         self.spark.catalog.refreshTable(self.name)
 
@@ -168,7 +185,7 @@ class Table:
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         """Writing through the catalog registers just the new partitions, without listing the others' folders."""
-        self._register(rows.schema)
+        self.register(rows.schema)
         # A batch of a stream has a session of its own, which remembers tables separately.
         rows.sparkSession.catalog.refreshTable(self.name)
         with_stored_columns(rows, self._columns(rows.schema)).write.insertInto(self.name, overwrite)
@@ -180,23 +197,6 @@ class Table:
             columns.add(name, schema[name].dataType if name in schema.names else LongType())
         return columns
 
-    def _register(self, schema: StructType) -> bool:
-        """Create the catalog's entry unless it is right already, and say whether that was needed."""
-        spark, columns = self.spark, self._columns(schema)
-        files.make_folder(spark, self.location)
-        if self._is_attached() and column_types(spark.table(self.name).schema) == column_types(columns):
-            return False
-        root, location = (_literal(files.qualified(spark, path)) for path in (self.store.root, self.location))
-        partitioning = f"PARTITIONED BY ({', '.join(self.partitions)})" if self.partitions else ""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.store.schema} LOCATION {root}")
-        self.release_name()
-        spark.sql(
-            f"CREATE TABLE {self.name} ({columns.toDDL()}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"{partitioning} LOCATION {location} COMMENT {_literal(self.description)}"
-        )
-        self._find_partitions()
-        return True
-
     def _find_partitions(self) -> None:
         if self.partitions:
             self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
