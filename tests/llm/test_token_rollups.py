@@ -25,7 +25,7 @@ def test_inserts_revisions_and_deletes(spark, tmp_path, counts):
     rollup.commit(0, inserted(counts(web, web, ("web", "en", "v2", 7), (None, None, "v1", None), ("a", "de", "v1", 3))))
     rollup.commit(1, revised(counts(web, ("a", "de", "v1", 3)), counts(("web", "en", "v1", 4), ("a", "fr", "v1", 3))))
     rollup.commit(2, deleted(counts(("web", "en", "v2", 7))))
-    rollup.commit(3, inserted(counts()))
+    rollup.commit(3, with_clashing_columns(inserted(counts())))
     reopened = TokenRollup(spark, str(tmp_path))
     assert reopened.last_batch() == 3
     assert_same_rows(reopened.totals(), [("web", "en", "v1", 2, 14), (None, None, "v1", 1, 0), ("a", "fr", "v1", 1, 3)])

@@ -40,6 +40,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     The mask lists the `start`, from 0, and the `length` in code points of each assistant text in `formatted`.
     A null text or role is empty. A path becomes one string, so it has to fit into a row; a tree need not.
+    Other columns are not read, and no messages give no conversations.
     """
     role, text = F.coalesce("role", F.lit("")), escape(F.col("text"))
     turn = F.concat(F.lit(NAME_MARKS[0]), escape(role), F.lit(NAME_MARKS[1]), text, F.lit(END))

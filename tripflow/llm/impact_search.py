@@ -46,7 +46,7 @@ def build_index(embeddings: DataFrame, scale: float = SCALE, shard_rows: int = S
 
     Vectors that are null, hold a null or non-finite component, or are so large that a score could overflow
     take no part, nor do null ids. Shorter vectors are padded with zeros. Of several rows with one id, the
-    smallest vector counts.
+    smallest vector counts. Other columns are not read. An empty table gives an index in which nothing is found.
     """
     vectors = stored(_quantised(embeddings, scale))
     count = vectors.count() // shard_rows + 1

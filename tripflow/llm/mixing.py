@@ -47,7 +47,8 @@ def plan_mix(
     The sources divide `share` of all sizes by weight. No target exceeds `max_repeats` times its source, and
     the excess is shared among the others. A null source is a source of its own; one without a positive weight
     gets nothing. A null or negative size counts as 0, and such a row is taken only with its whole source.
-    Repeated rows are separate documents. The choice depends on the seed and the ids, not on the partitioning.
+    Repeated rows are separate documents. The choice depends on the seed and the ids, not on the partitioning,
+    and equal draws go by id. Other columns pass through whatever their names, and no rows give no rows.
     """
     size = F.greatest(size.cast("long"), F.lit(0))
     rows = numbered(documents.select(F.struct("*").alias("given"), size.alias("size")))
@@ -132,7 +133,7 @@ def closest_subset_sum(sizes: np.ndarray, counts: np.ndarray, goal: int) -> np.n
 
 
 def _targets(counts: DataFrame, weights: DataFrame, share: float, max_repeats: int) -> DataFrame:
-    """Each source's size and target. Only the level, the target per unit of weight, passes through the driver."""
+    """Each source's size and target. The passes find the level, which is the target per unit of weight."""
     usable = weights.withColumn("source", F.col("source").cast("string")).where(F.col("weight").between(0, 1e300))
     given = usable.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
     totals = counts.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))

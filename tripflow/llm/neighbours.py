@@ -71,7 +71,8 @@ def build_index(
     """Index every `embedding` by its `vec_id`, with enough probes for `target_recall` at `k` within the sample.
 
     Vectors that are null, zero, or hold a null or non-finite component take no part, nor do null ids. Shorter
-    vectors are padded with zeros. Of several rows with one id, the smallest vector counts.
+    vectors are padded with zeros. Of several rows with one id, the smallest vector counts. Other columns are
+    not read. An empty table gives an index in which nothing is found.
     """
     spark = embeddings.sparkSession
     vectors = stored(_usable(embeddings))

@@ -36,7 +36,7 @@ def cut_pieces(
 
     Only a document longer than `capacity` is cut, into full pieces and a rest. `ids` holds little-endian
     unsigned 32-bit numbers. A null or empty text is one piece with just the end id; repeated rows and rows
-    with a null id are cut like any other.
+    with a null id are cut like any other. Other columns are not read, and no rows give no pieces.
     """
     cut = partial(_pieces, tokenizer=tokenizer, capacity=capacity, end_id=end_id)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -47,7 +47,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Every piece with its `sequence_id` and its `offset` there. A sequence is filled from 0 without gaps.
 
     Each row is placed on its own, repeats included; equal lengths go in order of `doc_id` and `piece`. A row
-    whose `length` is null or not from 1 to `capacity` stays, with null for its sequence and offset.
+    whose `length` is null or not from 1 to `capacity` stays, with null for its sequence and offset. Other
+    columns pass through whatever their names, and no rows give no rows.
     """
     rows = numbered(pieces)
     sizes = rows.select("row_id", "row.doc_id", "row.piece", F.col("row.length").cast("long").alias("size"))

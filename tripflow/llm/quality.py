@@ -123,7 +123,8 @@ def train_quality(
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Every row with the `score` of its whole `text`, and `predicted`: 1 from `threshold` up, else 0.
 
-    A null text scores like an empty one. Rows are judged one by one, without a shuffle.
+    A null text scores like an empty one, and a very long one is read in parts. Rows are judged one by one,
+    without a shuffle, so repeated rows score alike and no rows give no rows. Other columns pass through.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     rows = documents.select(F.struct("*").alias("row"))

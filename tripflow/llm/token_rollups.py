@@ -49,12 +49,14 @@ class TokenRollup:
         """Apply a batch of changes once. Returns False, without reading them, if it was committed before.
 
         Null is a key like any other, and every row counts, repeats included. A group that falls to no
-        documents and no tokens disappears; deleting what was never added shows as a negative total.
+        documents and no tokens disappears; deleting what was never added shows as a negative total. An empty
+        batch is committed like any other, and columns besides the keys and the counts are not read.
         """
         if self._committed(batch):
             return False
         sums = [F.sum(name).alias(name) for name in ("documents", "tokens")]
-        totals = self.totals(batch - 1).unionByName(changes).groupBy(KEYS).agg(*sums)
+        earlier = self.totals(batch - 1)
+        totals = earlier.union(changes.select(earlier.columns)).groupBy(KEYS).agg(*sums)
         attempt = f"{self._batch_folder(batch)}/{unique_name('attempt')}"
         totals.where("documents != 0 OR tokens != 0").write.parquet(attempt)
         files.touch(self.spark, f"{attempt}/_committed")
