@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, extra ones included, and no rows give no rows.
+Texts of any length are processed whole. Null and empty ones go in the first stage and repeated rows in the
+second; a null language is just no label, and a null source is a source of its own.
 """
 
 from contextlib import ExitStack
