@@ -147,26 +147,35 @@ def train_languages(
 ) -> LanguageModel:
     """Learn from `text` and `lang`, on at most `sample_documents` excerpts of `excerpt_chars` per language.
 
-    The sample depends on the texts alone, and copies count once. Rows without a label or without a letter in
-    the excerpt are not used. More than `max_languages` labels are an error, since they bound the model's size.
+    The sample is drawn by a hash of `doc_id` and text, and copies in it count once. Rows without a label or
+    without a letter in the excerpt are not used. More than `max_languages` labels are an error, since they
+    bound the model's size.
     """
     middle = F.greatest(F.floor((F.length("text") - excerpt_chars) / 2), F.lit(0)).cast("int") + 1
     excerpt = F.substring("text", middle, excerpt_chars).alias("text")
-    excerpts = labelled.select(F.col("lang").cast("string").alias("lang"), excerpt)
-    draw = F.dense_rank().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
+    excerpts = labelled.select("doc_id", F.col("lang").cast("string").alias("lang"), excerpt)
+    excerpts = excerpts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = dict(excerpts.groupBy("lang").count().limit(max_languages + 1).collect())
+    if len(counts) > max_languages:
+        raise ValueError(f"The labels name more than {max_languages} languages.")
+    if not counts:
+        return LanguageModel({})
+
+    # Each language is thinned to about twice its sample first, so the commonest one crowds no task.
+    steps = [max(count // (2 * sample_documents), 1) for count in counts.values()]
+    one_in = F.map_from_arrays(F.lit(list(counts)), F.lit(steps))[F.col("lang")]
+    draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     sample = (
-        excerpts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        excerpts.where(F.pmod(F.xxhash64("doc_id", "text"), one_in) == 0)
+        .select("lang", "text")
         .distinct()
         .withColumn("draw", draw)
         .where(F.col("draw") <= sample_documents)
         .groupBy("lang")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("draw", "text")))["text"], " ").alias("text"))
-        .limit(max_languages + 1)
         .toArrow()
         .sort_by("lang")
     )
-    if len(sample) > max_languages:
-        raise ValueError(f"The labels name more than {max_languages} languages.")
     references = (normalised(text)[:reference_bytes] for text in utf8_texts(pc.utf8_lower(sample["text"])))
     return LanguageModel(dict(zip(sample["lang"].to_pylist(), map(build_automaton, references), strict=True)))
 
