@@ -21,11 +21,11 @@ def speech(lang: str, seed: int, words: int = 40) -> str:
     return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
 
 
-def plain_phrases(text: bytes, reference: bytes) -> int:
+def plain_phrases(text: bytes, exemplar: bytes) -> int:
     phrases, start = 0, 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in exemplar:
             end += 1
         phrases, start = phrases + 1, end
     return phrases
@@ -34,9 +34,9 @@ def plain_phrases(text: bytes, reference: bytes) -> int:
 @pytest.mark.parametrize("seed", range(10))
 def test_the_automaton_parses_into_longest_matches(seed):
     draw = random.Random(seed)
-    reference, text = bytes(draw.choices(b"abc ", k=300)), bytes(draw.choices(b"aaabbbccc  z", k=200))
+    exemplar, text = bytes(draw.choices(b"abc ", k=300)), bytes(draw.choices(b"aaabbbccc  z", k=200))
     column = np.frombuffer(text + bytes(9), np.uint8)[:, None]
-    assert language.build_automaton(reference).phrases(column)[0] == plain_phrases(text, reference)
+    assert language.build_automaton(exemplar).phrases(column)[0] == plain_phrases(text, exemplar)
 
 
 def test_languages_of_held_out_documents(spark, medium_data):

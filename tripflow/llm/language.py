@@ -1,9 +1,9 @@
 """Language identification by cross-parsing entropy.
 
-A text is parsed into phrases, each the longest match that a language's reference text holds. The better the
-language fits, the longer the matches and the fewer the phrases; phrases times the logarithm of the reference's
+A text is parsed into phrases, each the longest match that a language's exemplar text holds. The better the
+language fits, the longer the matches and the fewer the phrases; phrases times the logarithm of the exemplar's
 length estimates the bits that the text needs in that language. See Ziv and Merhav, "A Measure of Relative
-Entropy between Individual Sequences", 1993. Matches come from a suffix automaton of each reference.
+Entropy between Individual Sequences", 1993. Matches come from a suffix automaton of each exemplar.
 """
 
 from dataclasses import dataclass
@@ -19,11 +19,11 @@ from tripflow.llm.tasks import computed
 from tripflow.llm.words import utf8_texts
 
 UNDETERMINED = "und"
-# A reference is made of excerpts of this many sampled documents, and cut to this many bytes.
+# An exemplar is made of excerpts of this many sampled documents, and cut to this many bytes.
 SAMPLE_DOCUMENTS = 400
 EXCERPT_CHARS = 250
-REFERENCE_BYTES = 48_000
-# An automaton takes about 300 bytes per byte of reference, and every worker holds them all.
+EXEMPLAR_BYTES = 48_000
+# An automaton takes about 300 bytes per byte of exemplar, and every worker holds them all.
 MAX_LANGUAGES = 64
 MIN_SCORE = 0.5
 
@@ -121,9 +121,9 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     return moves
 
 
-def build_automaton(reference: bytes) -> Automaton:
-    """The parser for a normalised reference. A byte that the reference lacks is a phrase of its own."""
-    moves, alphabet = suffix_automaton(reference), sorted(set(reference))
+def build_automaton(exemplar: bytes) -> Automaton:
+    """The parser for a normalised exemplar. A byte that the exemplar lacks is a phrase of its own."""
+    moves, alphabet = suffix_automaton(exemplar), sorted(set(exemplar))
     unknown, padding, width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
     columns = np.full(256, unknown, np.int32)
     columns[alphabet], columns[_PADDING] = np.arange(unknown), padding
@@ -135,14 +135,14 @@ def build_automaton(reference: bytes) -> Automaton:
     edges = [(state, *move) for state in range(1, len(moves)) for move in moves[state].items()]
     states, symbols, targets = np.array(edges, np.int32).reshape(-1, 3).T
     steps[states, columns[symbols]] = 2 * width * targets
-    return Automaton(columns, steps.ravel(), float(np.log2(len(reference) + 256)))
+    return Automaton(columns, steps.ravel(), float(np.log2(len(exemplar) + 256)))
 
 
 def train_languages(
     labelled: DataFrame,
     sample_documents: int = SAMPLE_DOCUMENTS,
     excerpt_chars: int = EXCERPT_CHARS,
-    reference_bytes: int = REFERENCE_BYTES,
+    exemplar_bytes: int = EXEMPLAR_BYTES,
     max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
     """Learn from `text` and `lang`, on at most `sample_documents` excerpts of `excerpt_chars` per language.
@@ -176,15 +176,16 @@ def train_languages(
         .toArrow()
         .sort_by("lang")
     )
-    references = (normalised(text)[:reference_bytes] for text in utf8_texts(pc.utf8_lower(sample["text"])))
-    return LanguageModel(dict(zip(sample["lang"].to_pylist(), map(build_automaton, references), strict=True)))
+    exemplars = (normalised(text)[:exemplar_bytes] for text in utf8_texts(pc.utf8_lower(sample["text"])))
+    return LanguageModel(dict(zip(sample["lang"].to_pylist(), map(build_automaton, exemplars), strict=True)))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row with `lang_pred` and its `score` from 0 to 1, from the whole `text` and nothing else.
 
     A text that is null or has no letter gets `und` and 0, as does every text if the model knows no language.
-    A tie goes to the first language by name. Rows are judged one by one, without a shuffle.
+    A tie goes to the first language by name. Rows are judged one by one, without a shuffle, so repeated rows
+    agree and no rows give no rows. Very long texts are parsed in parts, and other columns pass through.
     """
     rows = documents.select(F.struct("*").alias("row"))
     if not model.automata:
