@@ -11,6 +11,7 @@ from corpora import documents, has_clashing_columns, prose, with_clashing_column
 from tripflow.llm import pigeonhole
 from tripflow.llm.components import component_roots
 from tripflow.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
+from tripflow.llm.tasks import stored
 from tripflow.sources.literals import small_frame
 
 
@@ -101,6 +102,12 @@ def test_groups_of_copies_near_copies_and_odd_rows(spark, rows):
     assert sum(row.component_id == 10 for row in groups) > 30
 
 
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    drop_near_duplicates(stored(documents(spark, [(1, "one"), (2, "two")]))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_one_row_of_each_group_stays(spark, rows):
     unnamed = [(None, prose(2, 50)), (None, "a text that only this row has")]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows + unnamed))).cache()

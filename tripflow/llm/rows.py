@@ -27,9 +27,9 @@ def numbered(rows: DataFrame) -> DataFrame:
         return stored(rows.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")))
 
 
-def first_copies(rows: DataFrame) -> DataFrame:
-    """One row per `DOCUMENT`. Each task drops its own repeats before the shuffle."""
-    copy = F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("doc_id"))
+def first_copies(rows: DataFrame, keys: list[str] = DOCUMENT) -> DataFrame:
+    """One row per key. Each task drops its own repeats before the shuffle, which a join on the key can reuse."""
+    copy = F.row_number().over(Window.partitionBy(keys).orderBy(keys))
     return rows.withColumn("copy", copy).where("copy = 1").drop("copy")
 
 

@@ -12,7 +12,6 @@ from tripflow.llm.pigeonhole import spanning_links
 from tripflow.llm.rows import DOCUMENT, first_copies, identified, identity, unwrapped
 from tripflow.llm.tasks import computed, stored
 from tripflow.llm.words import shingle_hashes, utf8_texts
-from tripflow.operators.joins import join_null_safe
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -49,8 +48,11 @@ def drop_near_duplicates(
     """One row of each group of near duplicates, unchanged: that with the smallest id, a null id counting last."""
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT)
     groups = _grouped(documents, shingle_words, max_distance).groupBy("root")
-    keepers = stored(groups.agg(F.min(order).alias("first")).select("first.doc_id", "first.version").distinct())
-    return unwrapped(first_copies(join_null_safe(identified(documents), keepers, DOCUMENT)))
+    # Structs are equal even if they hold a null id, so one key serves both steps and the texts are shuffled once.
+    document = F.struct(*DOCUMENT).cast("struct<doc_id: long, version: int>").alias("document")
+    keepers = stored(groups.agg(F.min(order).alias("first")).select("first.*").select(document).distinct())
+    rows = first_copies(identified(documents).select(document, "row"), ["document"])
+    return unwrapped(rows.join(keepers, "document"))
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
