@@ -8,7 +8,7 @@ import pytest
 
 from corpora import documents, has_clashing_columns, prose, with_clashing_columns
 from tripflow.llm.substrings import extend, remove_repeats, repeated_spans, winnow
-from tripflow.llm.words import quick_shingle_hashes
+from tripflow.llm.words import quick_shingle_hashes, words_of
 
 
 def by_all_windows(rows: list[tuple], size: int) -> list[tuple]:
@@ -48,6 +48,12 @@ def test_a_shingles_hash_depends_on_its_words_alone():
     assert [found.size for found in quick_shingle_hashes([b"", b"too short"], 6)] == [0, 0]
 
 
+def test_spark_and_python_agree_on_what_a_word_is(spark):
+    texts = [None, "", " \t\n\x0b\x0c\r", " a\tb\nc\x0bd\x0ce\r\nf  ", "no\xa0break\x85next\x1cfile\u2003em é"]
+    found = documents(spark, list(enumerate(texts))).orderBy("doc_id").select(words_of("text")).collect()
+    assert [row[0] for row in found] == [[w.decode() for w in (text or "").encode().split()] for text in texts]
+
+
 def test_a_match_grows_both_ways_and_a_false_seed_gives_none():
     own, source = [None, *"abcdexfg", None], [None, *"zbcdeyfg", None]
     assert list(extend(own, source, [3, 4, 7], 2)) == [(2, 6), (7, 9)]

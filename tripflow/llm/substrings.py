@@ -189,9 +189,9 @@ def _extended(batches: Batches, min_words: int, anchor_words: int) -> Batches:
                 if last - first >= min_words and source_id < doc_id:
                     yield doc_id, version, start + first, start + last, None
             for first in windows:
-                window = own[first : first + min_words]
-                if None not in window:
-                    yield doc_id, version, start + first, start + first + min_words, xxh3_128_digest(b" ".join(window))
+                if own[first] is not None and own[first + min_words - 1] is not None:
+                    digest = xxh3_128_digest(b" ".join(own[first : first + min_words]))
+                    yield doc_id, version, start + first, start + first + min_words, digest
 
     return record_batches(findings(), pa.schema([*_SPAN, ("reseed", pa.binary())]))
 

@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -79,11 +80,11 @@ def record_batches(records: Iterable[tuple], schema: pa.Schema, size: int = 4096
         yield pa.record_batch(list(zip(*held, strict=True)), schema)
 
 
-def records_of(batches: Batches, size: int = 256) -> Iterator[tuple]:
-    """The rows of Arrow batches as tuples, converted `size` at a time."""
+def records_of(batches: Batches, size: int = 1024) -> Iterator[tuple]:
+    """The rows of Arrow batches without nulls as tuples, converted `size` at a time."""
     for batch in batches:
         for start in range(0, batch.num_rows, size):
-            yield from zip(*(column.to_pylist() for column in batch.slice(start, size).columns), strict=True)
+            yield from zip(*map(_plain_values, batch.slice(start, size).columns), strict=True)
 
 
 def pack_arrays(**arrays: np.ndarray) -> bytes:
@@ -99,6 +100,14 @@ def unpack_arrays(content: bytes) -> dict[str, np.ndarray]:
         return dict(arrays)
 
 
+def _plain_values(column: pa.Array) -> list:
+    """What `to_pylist` gives, many times faster by way of numpy."""
+    if not pa.types.is_list(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    values, ends = _plain_values(column.flatten()), column.value_lengths().to_numpy().cumsum().tolist()
+    return [values[start:end] for start, end in pairwise([0, *ends])]
+
+
 def _supply_workers(spark: SparkSession) -> None:
     """Send this library to the Python workers, once per application, so that they need no installed copy."""
     context = spark.sparkContext
