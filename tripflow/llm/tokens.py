@@ -44,6 +44,8 @@ class Encoder:
         edges = [*np.flatnonzero(np.diff(parts, prepend=-1)), len(texts)]
         for start, end in zip(edges, edges[1:], strict=False):
             yield (self._by_word if self.by_word else self._whole)(texts[start:end])
+        # Arrow would otherwise keep its peak for as long as the worker lives, at the expense of later steps.
+        pa.default_memory_pool().release_unused()
 
     def _whole(self, texts: pa.Array) -> pa.ListArray:
         def ids() -> Iterator[list[int]]:
