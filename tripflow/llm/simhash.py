@@ -37,7 +37,8 @@ def near_duplicate_groups(
 
     Fingerprints link when at most `max_distance` bits differ. Equal ones are searched only once, so a group
     of copies costs what one document does. Null and empty texts have fingerprint zero and link like any
-    other. Repeated rows each get a row. A null id links its text, but names no component.
+    other. Repeated rows each get a row. A null id links its text, but names no component. Texts of any
+    length count whole, other columns are not read, and no rows give no rows.
     """
     return _grouped(documents, shingle_words, max_distance).select(*DOCUMENT, "fingerprint", "component_id")
 

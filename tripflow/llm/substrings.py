@@ -74,7 +74,8 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, anchor_word
     """Every row with its `repeated_spans` cut from `text`, and with `n_words` before and `n_removed`.
 
     A text without repeats, null and empty ones included, is unchanged. In the others each kept word keeps the
-    white space after it. Windows are judged on the input, and repeated rows are all cut alike.
+    white space after it. Windows are judged on the input, and repeated rows are all cut alike. A very
+    long text is compared region by region. Other columns pass through, and no rows give no rows.
     """
     bounds = F.flatten(F.sort_array(F.collect_list(F.array("start", "end"))))
     cuts = stored(repeated_spans(documents, min_words, anchor_words).groupBy(DOCUMENT).agg(bounds.alias("bounds")))
