@@ -66,6 +66,16 @@ def test_languages_of_odd_rows(spark):
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [4, 6, 6, None]
 
 
+def test_copies_do_not_change_what_is_learned(spark):
+    distinct = [(n, speech(lang, n), lang) for n, lang in enumerate(["aa", "bb"] * 60)] + [(120, speech("cc", 0), "cc")]
+    copies = [(1000 + n, *distinct[0][1:]) for n in range(3000)] + distinct[-1:] * 3000
+    plain, crowded = (
+        language.train_languages(documents(spark, rows), sample_documents=10) for rows in (distinct, distinct + copies)
+    )
+    assert list(crowded.automata) == list(SYLLABLES)
+    assert all(np.array_equal(crowded.automata[lang].steps, plain.automata[lang].steps) for lang in SYLLABLES)
+
+
 def test_without_labels_no_language_is_known_and_too_many_are_refused(spark):
     rows = documents(spark, [(1, "some words", None)])
     assert language.identify_languages(rows, language.train_languages(rows)).first()[-2:] == ("und", 0)

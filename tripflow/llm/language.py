@@ -147,15 +147,15 @@ def train_languages(
 ) -> LanguageModel:
     """Learn from `text` and `lang`, on at most `sample_documents` excerpts of `excerpt_chars` per language.
 
-    The sample is drawn by a hash of `doc_id` and text, and copies in it count once. Rows without a label or
-    without a letter in the excerpt are not used. More than `max_languages` labels are an error, since they
+    The sample is drawn by a hash of the excerpt, so ids and copies have no bearing on it. Rows without a label
+    or without a letter in the excerpt are not used. More than `max_languages` labels are an error, since they
     bound the model's size.
     """
     middle = F.greatest(F.floor((F.length("text") - excerpt_chars) / 2), F.lit(0)).cast("int") + 1
     excerpt = F.substring("text", middle, excerpt_chars).alias("text")
-    excerpts = labelled.select("doc_id", F.col("lang").cast("string").alias("lang"), excerpt)
+    excerpts = labelled.select(F.col("lang").cast("string").alias("lang"), excerpt)
     excerpts = excerpts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = dict(excerpts.groupBy("lang").count().limit(max_languages + 1).collect())
+    counts = dict(excerpts.groupBy("lang").agg(F.approx_count_distinct("text")).limit(max_languages + 1).collect())
     if len(counts) > max_languages:
         raise ValueError(f"The labels name more than {max_languages} languages.")
     if not counts:
@@ -166,8 +166,7 @@ def train_languages(
     one_in = F.map_from_arrays(F.lit(list(counts)), F.lit(steps))[F.col("lang")]
     draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     sample = (
-        excerpts.where(F.pmod(F.xxhash64("doc_id", "text"), one_in) == 0)
-        .select("lang", "text")
+        excerpts.where(F.pmod(F.xxhash64("text"), one_in) == 0)
         .distinct()
         .withColumn("draw", draw)
         .where(F.col("draw") <= sample_documents)
