@@ -117,5 +117,13 @@ def test_stuttering_is_recognised_in_unseen_words():
     assert bad < 0.3 and good > 0.7
 
 
+@pytest.mark.parametrize("words_at_once", [1, 2, 7])
+def test_a_text_read_in_parts_has_the_same_features(monkeypatch, words_at_once):
+    text = f"a b b é 日本語\n{prose(1, 30)}\n\nx".encode()
+    (whole,) = quality.features(text)
+    monkeypatch.setattr(quality, "_WORDS_AT_ONCE", words_at_once)
+    assert sorted(np.concatenate(list(quality.features(text)))) == sorted(whole)
+
+
 def test_without_examples_every_score_is_one_half():
     assert quality.fit([], []).scores(pa.array(["anything", None])).tolist() == [0.5, 0.5]

@@ -59,16 +59,20 @@ def features(text: bytes) -> Iterator[np.ndarray]:
     share a bucket, which lets the model recognise stuttering in words that it has never seen.
     """
     words = [*text.replace(b"\n", b" " + _END_OF_LINE + b" ").split(), _END_OF_LINE]
+    # The end of each part leads into the next, so that the features across the cut count too.
+    last_word, lead = np.empty(0, np.uint32), " "
     for start in range(0, len(words), _WORDS_AT_ONCE):
         some = words[start : start + _WORDS_AT_ONCE]
         singles = np.fromiter(map(crc32, some), np.uint32, len(some))
-        hashes = [singles, np.where(singles[:-1] == singles[1:], 0, singles[:-1] * _MIXER + singles[1:])]
-        spaced = b" ".join([b"", *some, b""]).decode(errors="replace")
+        paired = np.concatenate([last_word, singles])
+        hashes = [singles, np.where(paired[:-1] == paired[1:], 0, paired[:-1] * _MIXER + paired[1:])]
+        spaced = lead + b" ".join([*some, b""]).decode(errors="replace")
         grams = characters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
         for size in range(2, max(CHARACTER_GRAMS) + 1):
             grams = grams[:-1] * _MIXER + characters[size - 1 :]
             if size in CHARACTER_GRAMS:
-                hashes.append(grams)
+                hashes.append(grams[max(len(lead) - size + 1, 0) :])
+        last_word, lead = singles[-1:], spaced[1 - max(CHARACTER_GRAMS) :]
         yield np.concatenate(hashes) * _MIXER >> (32 - BUCKET_BITS)
 
 
