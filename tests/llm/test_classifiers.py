@@ -108,6 +108,15 @@ def test_quality_of_odd_rows(spark):
     assert has_clashing_columns(scored)
 
 
+def test_quality_is_learned_from_whole_texts_within_the_bound(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit", lambda texts, labels: sorted(map(len, texts)))
+    rows = documents(spark, [(1, "a" * 50_000), (2, "b" * 10), (3, "c" * 90_000), (4, None), (2, "b" * 10)])
+    marks = small_frame(spark, [(n, n % 2) for n in range(1, 5)], "doc_id long, label int")
+    assert quality.train_quality(rows, marks) == [0, 10, 10, 50_000, 90_000]
+    assert quality.train_quality(rows, marks, sample_bytes=60_000) == [0, 10, 10, 50_000]
+    assert len(quality.train_quality(rows, marks, sample_documents=2)) == 2
+
+
 def test_stuttering_is_recognised_in_unseen_words():
     def stutter(seed: int) -> bytes:
         return " ".join(word for word in prose(seed, 5).split() for _ in range(8)).encode()

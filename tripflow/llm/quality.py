@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.rows import unwrapped
+from tripflow.llm.rows import identity, numbered, unwrapped
 from tripflow.llm.tasks import computed
 from tripflow.llm.words import utf8_texts
+from tripflow.sources.literals import small_frame
 
-# The model is fitted on at most this many labelled documents, and on at most this many characters of each.
+# The model is fitted on at most this many labelled documents, whole, which together have at most this many bytes.
 SAMPLE_DOCUMENTS = 3000
-SAMPLE_CHARS = 20_000
+SAMPLE_BYTES = 24 << 20
 THRESHOLD = 0.7
 
 BUCKET_BITS = 18
@@ -103,24 +104,27 @@ def fit(
 
 
 def train_quality(
-    documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, sample_chars: int = SAMPLE_CHARS
+    documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, sample_bytes: int = SAMPLE_BYTES
 ) -> QualityModel:
-    """Learn the `label`, 0 or 1, that `labels` gives some `doc_id`s, from a bounded sample of their texts.
+    """Learn the `label`, 0 or 1, that `labels` gives some `doc_id`s, from a bounded sample of their whole texts.
 
+    Documents are drawn by a hash of their id, and one that no longer fits into `sample_bytes` is passed over.
     Other labels and null ids are ignored, and an id with both labels counts as 0. A null text is empty.
     Without any example every score is 0.5.
     """
     usable = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label IN (0, 1)").dropna()
     draw = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = usable.groupBy("doc_id").agg(F.min("label").alias("label")).orderBy(*draw).limit(sample_documents)
-    sample = (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", F.left("text", F.lit(sample_chars)).alias("text"), "label")
-        .orderBy(*draw, "text")
-        .limit(sample_documents)
-        .toArrow()
-    )
+    examples = numbered(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    examples = examples.select("row_id", "row.*")
+    sizes = examples.select("row_id", *identity(), F.zeroifnull(F.octet_length("text")).alias("size"))
+    taken, room = [], sample_bytes
+    for example in sizes.orderBy(*draw, "version").limit(sample_documents).collect():
+        if example.size <= room:
+            taken.append((example.row_id, len(taken)))
+            room -= example.size
+    turns = small_frame(documents.sparkSession, taken, "row_id long, turn int")
+    sample = examples.join(F.broadcast(turns), "row_id").toArrow().sort_by("turn")
     return fit(list(utf8_texts(sample["text"])), sample["label"].to_pylist())
 
 
