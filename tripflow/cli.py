@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.metrics import sort_by_weekday
-from tripflow.plans import csv_loads, inspection, layers
+from tripflow.plans import csv_loads, inspection, layers, maintenance
 from tripflow.queries import all_queries
 from tripflow.session import build_session
 from tripflow.sources.inputs import ColumnConflictError
@@ -66,13 +66,23 @@ def _run_on_target(options: argparse.Namespace) -> DataFrame:
     spark = build_session(options.master)
     if options.command in _LOADS:
         return sort_by_weekday(_LOADS[options.command](spark, target).gold.read())
+    if options.command == "compact":
+        return inspection.storage(maintenance.compact(spark, target, options.file_mb << 20))
+    if options.command == "erase":
+        return inspection.weekday_counts(maintenance.erase_trips(spark, target, spark.read.parquet(options.ids)))
     tables = layers.open_layers(spark, target)
+    if options.command == "retired-files":
+        retired = maintenance.retired_files(tables)
+        if options.output:
+            retired.select("path").write.text(options.output)
+        return retired
     if options.command == "live":
         # The other jobs are keyed by instants and ids, which are the same in every zone.
         local = {"zone": target.time_zone} if options.job == "weekday-report" else {}
         return _LIVE_JOBS[options.job](layers.new_bronze_rows(tables), tables.gold.store, **local)
     if options.command == "ingest-csv":
-        return csv_loads.ingest_landing_folder(options.folder, tables.bronze.store, zone=target.time_zone).audit.read()
+        store = layers.landing_store(tables)
+        return csv_loads.ingest_landing_folder(options.folder, store, zone=target.time_zone).audit.read()
     return _INSPECTIONS[options.command](tables)
 
 
@@ -102,6 +112,12 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("job", choices=_LIVE_JOBS)
     ingest = target_command("ingest-csv", "Take newly landed CSV files into tables in the bronze schema.")
     ingest.add_argument("folder")
+    compact = target_command("compact", "Merge the small files of bronze and silver.")
+    compact.add_argument("--file-mb", type=int, default=maintenance.FILE_BYTES >> 20, help="wanted size of a file")
+    erase = target_command("erase", "Take trips out of the layers and keep them out of later updates.")
+    erase.add_argument("ids", help="Parquet file or folder with a column trip_id")
+    retired = target_command("retired-files", "List the files that no table reads any more, for you to remove.")
+    retired.add_argument("--output", help="write all their paths as text to this new folder")
 
     commands.add_parser("list", help="List the queries.")
     query = commands.add_parser("query", help="Run a query on a folder of Parquet tables.")

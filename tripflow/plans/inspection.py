@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.rules import fails, passes_rules
 from tripflow.operators.cleaning import enrich
-from tripflow.plans.layers import Layers
-from tripflow.schemas import GOLD_SCHEMA, ROUTE, SILVER_SCHEMA, TRIP_COLUMNS, column_types
+from tripflow.plans.layers import Layers, without_erased
+from tripflow.schemas import GOLD_SCHEMA, ROUTE, SILVER_SCHEMA, TRIP_COLUMNS, WEEKDAY, column_types
+from tripflow.sources.file_lists import listed_files
 from tripflow.sources.literals import small_frame
 from tripflow.sources.scratch import materialize
 
@@ -42,6 +43,35 @@ def row_counts(layers: Layers) -> RowCounts:
     return RowCounts(layers.bronze.read().count(), layers.silver.read().count(), *gold)
 
 
+def weekday_counts(layers: Layers) -> DataFrame:
+    """Per pickup weekday, the rows of bronze and silver beside gold's rides and fares; 0 where a layer has none."""
+    gold = layers.gold.read().withColumnsRenamed({"total_rides": "gold_rides", "total_fare": "gold_fare"})
+    parts = [
+        enrich(layers.bronze.read(), layers.target.time_zone).select(WEEKDAY, F.lit(1).alias("bronze_rows")),
+        layers.silver.read().select(WEEKDAY, F.lit(1).alias("silver_rows")),
+        gold.select(WEEKDAY, "gold_rides", "gold_fare"),
+    ]
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return rows.groupBy(WEEKDAY).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[1:]))
+
+
+def storage(layers: Layers) -> DataFrame:
+    """The rows and fares of streamed bronze and silver, and the number and bytes of the files that hold them."""
+    summaries = []
+    for layer in ("bronze", "silver"):
+        table = layers.by_name()[layer]
+        sizes = [file.size for file in listed_files(table)]
+        summary = table.read().select(
+            F.lit(layer).alias("layer"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum("fare_amount")).alias("total_fare"),
+            F.lit(len(sizes)).cast("long").alias("data_files"),
+            F.lit(sum(sizes)).cast("long").alias("data_bytes"),
+        )
+        summaries.append(summary)
+    return reduce(DataFrame.union, summaries)
+
+
 def preview(layers: Layers, rows: int = 10) -> DataFrame:
     """Up to `rows` arbitrary rows of each layer, as JSON because the layers' columns differ."""
     shown = []
@@ -60,7 +90,7 @@ def validate(layers: Layers) -> DataFrame:
 
     summary = materialize(_summarize(bronze, silver, gold))
     found = {row.layer: row for row in summary.collect()}
-    source_rows = layers.target.source.read(layers.bronze.spark).count()
+    source_rows = without_erased(layers, layers.target.source.read(layers.bronze.spark)).count()
     if found["bronze"].row_count != source_rows:
         problems.append(f"bronze has {found['bronze'].row_count} rows, but the source has {source_rows}")
     for before, layer in (("bronze", "silver"), ("silver", "gold")):

@@ -3,27 +3,30 @@
     source --stream--> bronze --stream--> silver --batch--> gold
 
 A target's tables and their progress live in one numbered generation folder under its root. A full refresh
-fills the next generation and then switches to it, which resets all of them in one step and deletes nothing.
+fills the next generation and then switches to it, which resets all of them in one step. Compaction and erasure
+switch in the same way to a numbered edition inside the generation.
 """
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.operators.cleaning import to_silver
 from tripflow.operators.metrics import weekday_report
 from tripflow.schemas import BRONZE_DESCRIPTION, GOLD_DESCRIPTION, SILVER_DESCRIPTION
-from tripflow.sources import files
+from tripflow.sources import files, ownership
+from tripflow.sources.file_lists import listed_files
 from tripflow.sources.sinks import append_stream, is_written_in_batch, last_batch
 from tripflow.sources.tables import Store, Table
 from tripflow.targets import Target, select_target
 
 _log = logging.getLogger(__name__)
 
-_GENERATION = "generation-"
-# A generation with the first of these markers is current only once it has the second.
+GENERATION, _EDITION = "generation-", "edition-"
+# An edition, or a generation with the first of these markers, is current only once it has the second.
 _STARTED, _FINISHED = "_refresh_started", "_refresh_finished"
 
 
@@ -33,9 +36,10 @@ class RebuiltBronzeError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layers:
-    """The tables of one target."""
+    """The tables of one target, and the folder of their generation."""
 
     target: Target
+    generation: str
     bronze: Table
     silver: Table
     gold: Table
@@ -44,15 +48,38 @@ class Layers:
         """The tables by layer name, from raw to report."""
         return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
 
+    @property
+    def erased(self) -> Table:
+        """The ids that are kept out of the layers. They lie beside the generations, and so outlast a refresh."""
+        store = replace(self.bronze.store, root=f"{self.target.root.rstrip('/')}/erasures", suffix="")
+        return store.table(f"{self.bronze.short_name}_erased", "The ids of trips that must not be loaded again.")
+
 
 def open_layers(spark: SparkSession, target: Target) -> Layers:
     """Find the target's current tables, whichever process wrote them."""
 
+    def is_finished(folder: str) -> bool:
+        return files.exists(spark, f"{folder}/{_FINISHED}")
+
     def is_usable(folder: str) -> bool:
-        return files.exists(spark, f"{folder}/{_FINISHED}") or not files.exists(spark, f"{folder}/{_STARTED}")
+        return is_finished(folder) or not files.exists(spark, f"{folder}/{_STARTED}")
+
+    generation = next(filter(is_usable, _numbered(spark, target.root, GENERATION)[1:]))
+    edition = next(filter(is_finished, _numbered(spark, generation, _EDITION)[1:]), generation)
+    return _layers_in(spark, target, generation, edition)
+
+
+def landing_store(layers: Layers) -> Store:
+    """The store for further raw tables, which stay where they are when the layers get a new edition."""
+    return replace(layers.bronze.store, root=f"{layers.generation}/bronze")
 
-    newest_first = (_generation_folder(target, number) for number in reversed(_generations(spark, target)))
-    return _layers_in(spark, target, next(filter(is_usable, newest_first)))
+
+def without_erased(layers: Layers, rows: DataFrame) -> DataFrame:
+    """The rows, of a batch or a stream, whose `trip_id` has not been erased."""
+    if not layers.erased.is_written():
+        return rows
+    erased = layers.erased.read().toDF("_erased")
+    return rows.join(erased, F.col("trip_id") == F.col("_erased"), "left_anti")
 
 
 def new_bronze_rows(layers: Layers) -> DataFrame:
@@ -65,8 +92,8 @@ def new_bronze_rows(layers: Layers) -> DataFrame:
 
 
 def stream_bronze(layers: Layers) -> None:
-    """Append the source's new rows to bronze, with all their columns and unchanged."""
-    append_stream(layers.target.source.stream(layers.bronze.spark), layers.bronze)
+    """Append the source's new rows to bronze, with all their columns and unchanged, but for erased trips."""
+    append_stream(without_erased(layers, layers.target.source.stream(layers.bronze.spark)), layers.bronze)
 
 
 def stream_silver(layers: Layers) -> None:
@@ -75,8 +102,8 @@ def stream_silver(layers: Layers) -> None:
 
 
 def rebuild_bronze(layers: Layers) -> None:
-    """Replace bronze with the whole source."""
-    layers.bronze.overwrite(layers.target.source.read(layers.bronze.spark))
+    """Replace bronze with the whole source, but for erased trips."""
+    layers.bronze.overwrite(without_erased(layers, layers.target.source.read(layers.bronze.spark)))
 
 
 def rebuild_silver(layers: Layers) -> None:
@@ -89,13 +116,21 @@ def refresh_gold(layers: Layers) -> None:
     layers.gold.overwrite(weekday_report(layers.silver.read()))
 
 
+def mark_gold_current(layers: Layers) -> None:
+    """Record that gold is the report over silver as it is now."""
+    files.touch(layers.gold.spark, _gold_marker(layers))
+
+
 def update(spark: SparkSession, target: Target) -> Layers:
     """Carry new source rows through bronze and silver, refresh gold, and stop.
 
     The run may be stopped at any point; the next one stores each source row exactly once. When silver has
     not moved since gold was written, silver is not scanned again.
     """
-    return _catch_up(open_layers(spark, target))
+    layers = open_layers(spark, target)
+    with ownership.writing(*layers.by_name().values()):
+        _catch_up(layers)
+    return layers
 
 
 def update_target(spark: SparkSession, targets: Mapping[str, Target], name: str) -> Layers:
@@ -107,26 +142,20 @@ def full_refresh(spark: SparkSession, target: Target) -> Layers:
     """Reprocess the source from its start, as is needed after rows were changed in place.
 
     Readers keep the old tables until the new gold is written, and for good if the refresh fails. Later updates
-    go on from here. Nothing reads an earlier generation again, but it stays on disk until its owner removes it.
+    go on from here. Nothing reads an earlier generation again. Of its files, those that this run made are removed,
+    and the others stay on disk until their owner removes them.
     """
-    for table in open_layers(spark, target).by_name().values():
-        table.free_name()
-    folder = _generation_folder(target, _generations(spark, target)[-1] + 1)
-    files.touch(spark, f"{folder}/{_STARTED}")
-    unpublished = _layers_in(spark, target, folder, suffix="_refreshing")
-    try:
-        _catch_up(unpublished)
-        files.touch(spark, f"{folder}/{_FINISHED}")
-        layers = _layers_in(spark, target, folder)
-        for name, table in layers.by_name().items():
-            table.declare(unpublished.by_name()[name].read().schema)
-    finally:
-        for table in unpublished.by_name().values():
-            table.release_name()
+    folder = _numbered(spark, target.root, GENERATION)[0]
+    layers = _switch(open_layers(spark, target), folder, folder, _catch_up)
     _log.info("The tables are now in %s. The other generations beside it can be removed.", folder)
     return layers
 
 
+def next_edition(layers: Layers, fill: Callable[[Layers], None]) -> Layers:
+    """Have `fill` write a new edition of the tables, and switch to it once that has succeeded."""
+    return _switch(layers, layers.generation, _numbered(layers.gold.spark, layers.generation, _EDITION)[0], fill)
+
+
 def rebuild(spark: SparkSession, target: Target) -> Layers:
     """Overwrite the three layers in batch, each from the stored one before it.
 
@@ -142,33 +171,69 @@ def rebuild(spark: SparkSession, target: Target) -> Layers:
     return layers
 
 
-def _catch_up(layers: Layers) -> Layers:
+def _catch_up(layers: Layers) -> None:
     stream_bronze(layers)
     stream_silver(layers)
-    # The marker lies among gold's files, so any overwrite of gold, complete or not, takes it away.
-    gold_is_current = f"{layers.gold.location}/_silver_batch_{last_batch(layers.silver)}"
-    if not files.exists(layers.gold.spark, gold_is_current):
+    if not files.exists(layers.gold.spark, _gold_marker(layers)):
         refresh_gold(layers)
-        files.touch(layers.gold.spark, gold_is_current)
+        mark_gold_current(layers)
+
+
+def _gold_marker(layers: Layers) -> str:
+    """The marker lies among gold's files, so any overwrite of gold, complete or not, takes it away."""
+    return f"{layers.gold.location}/_silver_batch_{last_batch(layers.silver)}"
+
+
+def _switch(current: Layers, generation: str, folder: str, fill: Callable[[Layers], None]) -> Layers:
+    """Fill tables in `folder` under other names, then give them the current ones."""
+    spark, target = current.gold.spark, current.target
+    for table in current.by_name().values():
+        table.free_name()
+    files.touch(spark, f"{folder}/{_STARTED}")
+    unpublished = _layers_in(spark, target, generation, folder, suffix="_refreshing")
+    try:
+        with ownership.writing(*unpublished.by_name().values()):
+            fill(unpublished)
+        files.touch(spark, f"{folder}/{_FINISHED}")
+        layers = _layers_in(spark, target, generation, folder)
+        for name, table in layers.by_name().items():
+            table.declare(unpublished.by_name()[name].read().schema)
+    finally:
+        for table in unpublished.by_name().values():
+            table.release_name()
+    _remove_own_replaced_files(layers)
     return layers
 
 
-def _layers_in(spark: SparkSession, target: Target, folder: str, suffix: str = "") -> Layers:
+def _remove_own_replaced_files(layers: Layers) -> None:
+    own = ownership.own_tables(layers.target.root)
+    earlier = [table for table in own if _is_earlier(table, layers)]
+    in_use = {file.name for table in (layers.bronze, layers.silver) for file in listed_files(table)} if earlier else {}
+    for table in earlier:
+        ownership.remove_files(table, keep=in_use)
+
+
+def _is_earlier(table: Table, layers: Layers) -> bool:
+    """Whether the table is a former bronze, silver or gold of this target, and not of one nested in its root."""
+    is_current = any(table.location == current.location for current in layers.by_name().values())
+    return table.store.home == layers.target.root and not is_current
+
+
+def _layers_in(spark: SparkSession, target: Target, generation: str, folder: str, suffix: str = "") -> Layers:
     def store(layer: str, schema: str) -> Store:
         return Store(spark, target.qualify(schema), f"{folder}/{layer}", target.root, suffix)
 
     return Layers(
         target,
+        generation,
         store("bronze", target.bronze_schema).table(target.bronze_table, BRONZE_DESCRIPTION),
         store("silver", target.silver_schema).table(target.silver_table, SILVER_DESCRIPTION),
         store("gold", target.gold_schema).table(target.gold_table, GOLD_DESCRIPTION),
     )
 
 
-def _generations(spark: SparkSession, target: Target) -> list[int]:
-    numbers = (name.removeprefix(_GENERATION) for name in files.children(spark, target.root) if _GENERATION in name)
-    return sorted({1, *(int(number) for number in numbers if number.isdigit())})
-
-
-def _generation_folder(target: Target, generation: int) -> str:
-    return f"{target.root.rstrip('/')}/{_GENERATION}{generation}"
+def _numbered(spark: SparkSession, parent: str, prefix: str) -> list[str]:
+    """The path for the next numbered folder, and then those from the newest down to number 1."""
+    suffixes = (name.removeprefix(prefix) for name in files.names_starting_with(spark, parent, prefix))
+    numbers = sorted({1, *(int(suffix) for suffix in suffixes if suffix.isdigit())}, reverse=True)
+    return [f"{parent.rstrip('/')}/{prefix}{number}" for number in (numbers[0] + 1, *numbers)]

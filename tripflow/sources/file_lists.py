@@ -1,0 +1,81 @@
+"""The list of files that make up a streamed table.
+
+Spark's file sink keeps that list in a log, and readers see only what it names. A table can therefore be
+succeeded by one that shares most of its files, without any of them being moved or changed.
+"""
+
+import json
+from collections.abc import Container, Iterable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripflow.sources import files
+from tripflow.sources.sinks import log_entries, sink_log
+from tripflow.sources.tables import Table
+
+# An entry of the log is this line, and then a JSON object per file with these fields beside the file's own.
+_VERSION = "v1"
+_FIXED_FIELDS = {"isDir": False, "blockReplication": 1, "blockSize": 0, "action": "add"}
+
+
+class DataFile(NamedTuple):
+    """A Parquet file: its URI, its bytes, and when it was written, in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+    @property
+    def name(self) -> str:
+        """The last part of the path, which Spark makes unique."""
+        return self.path.rpartition("/")[2]
+
+
+def listed_files(table: Table) -> list[DataFile]:
+    """The files of a streamed table, without a look at any of them."""
+    entries = log_entries(table, sink_log(table))
+    # A compact entry repeats all before it.
+    first = max((position for position, name in enumerate(entries) if name.endswith(".compact")), default=0)
+    texts = (files.read_bytes(table.spark, f"{sink_log(table)}/{name}") for name in entries[first:])
+    records = (json.loads(line) for text in texts for line in text.splitlines()[1:])
+    return [DataFile(record["path"], record["size"], record["modificationTime"]) for record in records]
+
+
+def files_below(spark: SparkSession, folder: str) -> DataFrame:
+    """The Parquet files in the subfolders of `folder`, listed or not, with the columns of `DataFile` and `name`."""
+    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return found.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("length").alias("size"),
+        F.unix_millis("modificationTime").alias("modified"),
+        F.col("_metadata.file_name").alias("name"),
+    )
+
+
+def file_of(rows: DataFrame) -> Column:
+    """The `file_name` and `file_size` behind each row of a table. A filter on them opens only the matching files."""
+    return rows.metadataColumn("_metadata")
+
+
+def write_successor(
+    table: Table, successor: Table, replaced: Container[str], rows: DataFrame, log: Sequence[str]
+) -> None:
+    """Make the new `successor` hold the table's files, but `rows` in place of those whose names are `replaced`.
+
+    `log` names an entry for each batch that the successor's stream is to regard as stored.
+    """
+    listed = listed_files(table)
+    held = [file for file in listed if file.name not in replaced]
+    if len(held) < len(listed):
+        rows.write.parquet(successor.location)
+        held += [DataFile(*row[:-1]) for row in files_below(table.spark, successor.location).collect()]
+    for name in log:
+        files.write_new(table.spark, f"{sink_log(successor)}/{name}", _entry(held if name == log[-1] else []))
+    successor.declare(rows.schema)
+
+
+def _entry(held: Iterable[DataFile]) -> bytes:
+    records = ({"path": file.path, "size": file.size, "modificationTime": file.modified} for file in held)
+    return "\n".join([_VERSION, *(json.dumps(record | _FIXED_FIELDS) for record in records)]).encode()

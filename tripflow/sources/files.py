@@ -72,6 +72,30 @@ def remove_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
+def remove_file(spark: SparkSession, path: str) -> None:
+    """Remove one file, which the caller knows this application to have made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, False)
+
+
+def copy_folder(spark: SparkSession, folder: str, copy: str) -> None:
+    """Copy a small bookkeeping folder to a new path."""
+    (origin_system, origin), (copy_system, location) = _locate(spark, folder), _locate(spark, copy)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        origin_system, origin, copy_system, location, False, origin_system.getConf()
+    )
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a bookkeeping file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

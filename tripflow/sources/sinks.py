@@ -31,10 +31,10 @@ class LostProgressError(RuntimeError):
 def append_stream(stream: DataFrame, table: Table) -> None:
     """Append the stream's new rows to the table, each exactly once. The table gains the columns that are new."""
     # A batch is started, then stored, then completed, so the three logs can only be in this order.
-    logs_agree = _last_started(table) >= _last_entry(table, _sink_log(table)) >= last_batch(table)
+    logs_agree = _last_started(table) >= _last_entry(table, sink_log(table)) >= last_batch(table)
     if is_written_in_batch(table) or not logs_agree:
         raise LostProgressError(table)
-    if _last_entry(table, _sink_log(table)) >= 0:
+    if _last_entry(table, sink_log(table)) >= 0:
         stream = with_stored_columns(stream, table.read().schema)
     table.declare(stream.schema)
     _wait_for(_catching_up(stream, table).format("parquet").toTable(table.name), table)
@@ -58,7 +58,7 @@ def prepare(table: Table, rows: DataFrame) -> None:
 
 def is_written_in_batch(table: Table) -> bool:
     """Whether the table holds rows that no stream appended."""
-    return table.is_written() and not files.exists(table.spark, _sink_log(table))
+    return table.is_written() and not files.exists(table.spark, sink_log(table))
 
 
 def last_batch(table: Table) -> int:
@@ -66,17 +66,27 @@ def last_batch(table: Table) -> int:
     return _last_entry(table, f"{table.progress}/commits")
 
 
-def _sink_log(table: Table) -> str:
+def sink_log(table: Table) -> str:
+    """The folder in which the table's stream lists the files of each batch."""
     return f"{table.location}/_spark_metadata"
 
 
+def log_entries(table: Table, log: str) -> list[str]:
+    """The names in one of the table's logs, in order of batch."""
+    return sorted((name for name in files.children(table.spark, log) if _batch_of(name) >= 0), key=_batch_of)
+
+
 def _last_started(table: Table) -> int:
     return _last_entry(table, f"{table.progress}/offsets")
 
 
 def _last_entry(table: Table, log: str) -> int:
-    entries = (name.removesuffix(".compact") for name in files.children(table.spark, log))
-    return max((int(entry) for entry in entries if entry.isdigit()), default=-1)
+    return max(map(_batch_of, log_entries(table, log)), default=-1)
+
+
+def _batch_of(entry: str) -> int:
+    number = entry.removesuffix(".compact")
+    return int(number) if number.isdigit() else -1
 
 
 def _catching_up(stream: DataFrame, table: Table) -> DataStreamWriter:

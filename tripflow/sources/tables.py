@@ -109,7 +109,7 @@ class Table:
             return
         if not self.is_written():
             raise MissingTableError(f"{self.name} has not been written yet; nothing is in {self.location}.")
-        self.declare(self.spark.read.parquet(self.location, mergeSchema=True).schema)
+        self.declare(self.spark.read.options(**self._options()).parquet(self.location, mergeSchema=True).schema)
 
     def declare(self, schema: StructType) -> None:
         """Make the catalog show this table with `schema` and all its partitions, replacing a stale entry of ours.
@@ -128,10 +128,11 @@ class Table:
             return False
         root, location = (_literal(files.qualified(spark, path)) for path in (self.store.root, self.location))
         partitioning = f"PARTITIONED BY ({', '.join(self.partitions)})" if self.partitions else ""
+        options = ", ".join(f"{key} {_literal(value)}" for key, value in self._options().items())
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.store.schema} LOCATION {root}")
         self.release_name()
         spark.sql(
-            f"CREATE TABLE {self.name} ({columns.toDDL()}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+            f"CREATE TABLE {self.name} ({columns.toDDL()}) USING parquet OPTIONS ({options}) "
             f"{partitioning} LOCATION {location} COMMENT {_literal(self.description)}"
         )
         self._find_partitions()
@@ -191,6 +192,10 @@ class Table:
         with_stored_columns(rows, self._columns(rows.schema)).write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)
 
+    def _options(self) -> dict[str, str]:
+        """Without the lookup, Spark would skip the files that a streamed table lists outside its own folder."""
+        return {"partitionOverwriteMode": "dynamic"} if self.partitions else {"recursiveFileLookup": "true"}
+
     def _columns(self, schema: StructType) -> StructType:
         columns = StructType([field for field in schema if field.name not in self.partitions]).toNullable()
         for name in self.partitions:
