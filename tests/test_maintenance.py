@@ -15,6 +15,7 @@ from tripflow.plans import inspection, layers, maintenance
 from tripflow.sources import ownership
 from tripflow.sources.file_lists import listed_files
 from tripflow.sources.inputs import ParquetSource
+from tripflow.sources.tables import MissingTableError
 from tripflow.streaming.aggregates import update_weekday_report
 from tripflow.targets import scratch_target
 
@@ -70,7 +71,7 @@ def test_compaction_merges_only_small_files_and_updates_go_on(spark, frame, targ
     for table, file in zip((tables.bronze, tables.silver), kept, strict=True):
         assert len(listed_files(table)) == 2 and file in listed_files(table)
     before = on_disk(target)
-    assert len(before) == 5 and maintenance.retired_files(tables).isEmpty()
+    assert len(before) == 5 and maintenance.retired_files(spark, target).isEmpty()
     assert maintenance.compact(spark, target, file_bytes) == tables and on_disk(target) == before
 
     restart()
@@ -128,9 +129,10 @@ def test_a_stopped_job_changes_no_table_and_files_of_earlier_runs_are_only_liste
     before, tables = on_disk(target), run()
     assert before.items() < on_disk(target).items()
 
-    retired = [Path(row.path.removeprefix("file:")) for row in maintenance.retired_files(tables).collect()]
-    for path in retired:
-        path.unlink()
+    with pytest.raises(MissingTableError):
+        maintenance.retired_files(spark, replace(target, silver_table="misspelt"))
+    for row in maintenance.retired_files(spark, target).collect():
+        Path(row.path.removeprefix("file:")).unlink()
     assert len(on_disk(target)) == len(listed_files(tables.bronze)) + len(listed_files(tables.silver)) + 1
     assert_layers_hold(load([trip(3)]), frame([trip(1)] * (job == "compact") + [trip(2), trip(3)]))
 

@@ -70,12 +70,12 @@ def _run_on_target(options: argparse.Namespace) -> DataFrame:
         return inspection.storage(maintenance.compact(spark, target, options.file_mb << 20))
     if options.command == "erase":
         return inspection.weekday_counts(maintenance.erase_trips(spark, target, spark.read.parquet(options.ids)))
-    tables = layers.open_layers(spark, target)
     if options.command == "retired-files":
-        retired = maintenance.retired_files(tables)
+        retired = maintenance.retired_files(spark, target)
         if options.output:
             retired.select("path").write.text(options.output)
         return retired
+    tables = layers.open_layers(spark, target)
     if options.command == "live":
         # The other jobs are keyed by instants and ids, which are the same in every zone.
         local = {"zone": target.time_zone} if options.job == "weekday-report" else {}

@@ -80,13 +80,17 @@ def erase_trips(spark: SparkSession, target: Target, trips: DataFrame) -> Layers
     return layers
 
 
-def retired_files(layers: Layers) -> DataFrame:
+def retired_files(spark: SparkSession, target: Target) -> DataFrame:
     """The `path` and `size` of each Parquet file under the target's root that no table reads any more.
 
     They are left by refreshes, compactions, erasures and lost executors. A job removes only files that its
     own run made, so these are for the target's owner to remove, while no job is running.
     """
-    spark, landing = layers.gold.spark, plan.landing_store(layers)
+    layers = plan.open_layers(spark, target)
+    # Under a mistaken table name every file would seem unused, so a missing table is an error.
+    for table in layers.by_name().values():
+        table.attach()
+    landing = plan.landing_store(layers)
     streamed = [table for table in (layers.bronze, layers.silver) if not is_written_in_batch(table)]
     listed = small_frame(spark, [(file.name,) for table in streamed for file in listed_files(table)], "name string")
     landed = [name for name in files.children(spark, landing.root) if name != layers.bronze.short_name]
@@ -95,9 +99,9 @@ def retired_files(layers: Layers) -> DataFrame:
         *(f"{landing.root}/{name}" for name in landed),
         *(table.folder for table in (layers.bronze, layers.silver) if table not in streamed),
     ]
-    found = files_below(spark, layers.target.root)
+    found = files_below(spark, target.root)
     found = found.withColumn("path", F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
-    found = found.where(F.col("path").startswith(files.qualified(spark, f"{layers.target.root}/{plan.GENERATION}")))
+    found = found.where(F.col("path").startswith(files.qualified(spark, f"{target.root}/{plan.GENERATION}")))
     for folder in folders_in_use:
         found = found.where(~F.col("path").startswith(f"{files.qualified(spark, folder)}/"))
     return found.join(listed, "name", "left_anti").select("path", "size")
