@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,9 @@ from tripflow.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Frees the working folders of the result that is being computed, if any is.
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session without one gets a temporary folder instead."""
@@ -34,13 +38,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
+def working_folder(spark: SparkSession) -> str:
+    """A new folder that lasts until the enclosing `materialize_result` is written, or else as the application does."""
+    folder = _temporary_folder(spark)
+    if cleanup := _cleanup.get():
+        cleanup.callback(files.remove_temporary_folder, spark, folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and read them back from the shared folder, until the application ends.
+    """Compute `rows` once and read them back from a `working_folder`.
 
     This cuts the lineage of a loop and saves a second scan where a result is used twice. Unlike
     `checkpoint()`, it also tells Spark the true size, so a join broadcasts the result only if it is small.
     """
-    return _written(rows, _temporary_folder(rows.sparkSession))
+    return _written(rows, working_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that `compute` returns, and free every working folder that it made on the way."""
+    folder = working_folder(spark)
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        return _written(compute(), folder)
 
 
 @contextmanager
