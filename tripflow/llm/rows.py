@@ -1,13 +1,24 @@
-"""Carrying a caller's rows through an operator, whatever their columns are called and however often they repeat."""
+"""Carrying a caller's rows through an operator, whatever their columns are called and however often they repeat.
+
+Operators decide on narrow rows. `joined_back` and `sifted` bring those decisions to the wide rows where they lie.
+"""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.tasks import stored
-from tripflow.session import setting
+from tripflow.llm.tasks import shuffle_partitions, stored
+from tripflow.sources.scratch import unique_name, working_folder
 
-# A document's identity. The version, a hash of the text, tells apart different texts under one id.
+# A document's identity. The version, a digest of the text, tells apart different texts under one id.
 DOCUMENT = ["doc_id", "version"]
+# A Bloom filter has at most this many 64-bit words, which bounds its broadcast.
+FILTER_WORDS = 1 << 20
+
+_KEYS_PER_WORD, _BITS_PER_KEY = 6, 4
+# A page is up to 2**16 consecutive rows of one task.
+_PAGE_BITS = 16
 
 
 def identified(documents: DataFrame) -> DataFrame:
@@ -16,15 +27,61 @@ def identified(documents: DataFrame) -> DataFrame:
 
 
 def identity() -> list[Column]:
-    """The columns of `DOCUMENT`, from a table of documents."""
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version")]
+    """The columns of `DOCUMENT`, from a table of documents. The digest has 128 bits, and is null for a null text."""
+    digest = F.substring(F.unhex(F.sha2(F.col("text").cast("string"), 256)), 1, 16)
+    return [F.col("doc_id").cast("long").alias("doc_id"), digest.alias("version")]
 
 
 def numbered(rows: DataFrame) -> DataFrame:
-    """The rows as structs called `row`, stored with a unique `row_id` that results can be joined back on."""
-    # Unlike other intermediate tables, this one is as large as the corpus and lasts as long as the result.
-    with setting(rows.sparkSession, "spark.sql.parquet.compression.codec", "zstd"):
-        return stored(rows.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")))
+    """The rows as structs called `row`, stored with a unique `row_id` for `joined_back`.
+
+    The table is bucketed by `page`. A page comes from one task, so neither writing nor joining shuffles the rows.
+    """
+    spark, name = rows.sparkSession, unique_name("numbered")
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    paged = rows.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row"))
+    writer = paged.withColumn("page", F.shiftright("row_id", _PAGE_BITS)).write.bucketBy(buckets, "page")
+    writer.saveAsTable(name, "parquet", path=f"{working_folder(spark)}/rows", compression="zstd")
+    table = spark.table(name)
+    # Only the catalog can tell Spark about buckets, but a DataFrame remembers them. The entry is external.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
+def joined_back(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Each `row` of a `numbered` table with its `decision`, of which there must be exactly one per `row_id`."""
+    in_order = F.sort_array(F.collect_list(F.struct("row_id", "decision")))["decision"]
+    pages = stored(decisions.groupBy(F.shiftright("row_id", _PAGE_BITS).alias("page")).agg(in_order.alias("decisions")))
+    own = F.col("decisions")[(F.col("row_id") % (1 << _PAGE_BITS)).cast("int")]
+    return rows.join(pages.hint("shuffle_hash"), "page").select("row", own.alias("decision"))
+
+
+def sifted(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal one of the stored `keys` in its columns, and those that certainly do not.
+
+    A Bloom filter parts them without a shuffle, so only the first kind needs to enter a join. Null equals null.
+    Beyond some ten million keys the filter fills up, and more and more rows are of the first kind.
+    """
+    words, hashed = min(keys.count() // _KEYS_PER_WORD + 1, FILTER_WORDS), F.col("_hash")
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(words))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), _six_bits(hashed, n)) for n in range(_BITS_PER_KEY))
+    probe = {"_word": word, "_mask": reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)}
+    keyed, probing = (side.withColumn("_hash", F.xxhash64(*keys.columns)).withColumns(probe) for side in (keys, rows))
+
+    bloom = stored(keyed.groupBy("_word").agg(F.bit_or("_mask").alias("_bits")))
+    probed = probing.join(F.broadcast(bloom), "_word", "left")
+    is_hit = F.col("_bits").bitwiseAND(F.col("_mask")).eqNullSafe(F.col("_mask"))
+    return probed.where(is_hit).select(rows.columns), probed.where(~is_hit).select(rows.columns)
+
+
+def with_tied_texts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows with a null `text` wherever it is not needed to sort them by the keys and then by text.
+
+    It is needed where rows with equal keys differ in `content`, a digest that covers the text.
+    """
+    tied = rows.groupBy(keys).agg((F.min(F.xxhash64("content")) < F.max(F.xxhash64("content"))).alias("differ"))
+    suspects, others = sifted(rows, stored(tied.where("differ").select(keys)))
+    return suspects.unionByName(others.drop("text"), allowMissingColumns=True)
 
 
 def first_copies(rows: DataFrame, keys: list[str] = DOCUMENT) -> DataFrame:
@@ -38,3 +95,7 @@ def unwrapped(rows: DataFrame, **added: Column) -> DataFrame:
     row = F.col("row")
     columns = [added.pop(name.lower(), row[name]).alias(name) for name in rows.schema["row"].dataType.names]
     return rows.select(*columns, *(column.alias(name) for name, column in added.items()))
+
+
+def _six_bits(number: Column, place: int) -> Column:
+    return F.shiftright(number, 6 * place).bitwiseAND(63).cast("int")

@@ -4,17 +4,20 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.session import setting
 from tripflow.sources import files
-from tripflow.sources.scratch import materialize, materialized, scratch_folder
+from tripflow.sources.scratch import materialize, materialize_result, materialized, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -63,6 +66,43 @@ def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
         yield table
 
 
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that `compute` returns. The tables that it stored on the way have no reader left, and go."""
+    with setting(spark, _FREE_SHUFFLES, "true"):
+        return materialize_result(spark, compute)
+
+
+def stores_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame leave nothing on disk but its `stored_result`."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        return stored_result(rows.sparkSession, lambda: step(rows, *arguments, **options))
+
+    return run
+
+
+@contextmanager
+def shared_for_now(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Broadcast a value of bounded size to the jobs that run inside the block."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def slices_by_bytes(texts: pa.Array, size: int, overhead: int = 0) -> Iterator[slice]:
+    """Consecutive runs of whole texts that have about `size` bytes each, counting an `overhead` per text."""
+    runs = (pc.binary_length(texts).fill_null(0).to_numpy() + overhead).cumsum() // size
+    return (slice(*edges) for edges in pairwise([*np.flatnonzero(np.diff(runs, prepend=-1)).tolist(), len(texts)]))
+
+
 def batch_of(**columns: Iterable) -> pa.RecordBatch:
     """An Arrow batch of the named columns."""
     return pa.RecordBatch.from_pydict(columns)
