@@ -105,7 +105,15 @@ def test_groups_of_copies_near_copies_and_odd_rows(spark, rows):
 def test_dropping_near_duplicates_shuffles_the_texts_once(spark, configure, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     drop_near_duplicates(stored(documents(spark, [(1, "one"), (2, "two")]))).explain()
-    assert capsys.readouterr().out.count("Exchange") == 2
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
+def test_unrelated_texts_without_ids_survive_a_collision_of_their_short_hashes(spark):
+    texts = spark.range(400_000).select(F.sha1(F.col("id").cast("string")).alias("text"))
+    groups = texts.groupBy(F.hash("text")).agg(F.min("text").alias("first"), F.max("text").alias("last"))
+    pair = groups.where("first < last").first()[1:]
+    kept = drop_near_duplicates(documents(spark, [(None, text) for text in pair * 2]))
+    assert sorted(row.text for row in kept.collect()) == sorted(pair)
 
 
 def test_one_row_of_each_group_stays(spark, rows):

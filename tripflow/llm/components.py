@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.tasks import stored
+from tripflow.llm.tasks import stored, stores_result
+from tripflow.operators.joins import join_salted
 
 
 def star_forest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -21,17 +22,19 @@ def star_forest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return nodes[linked], nodes[roots[linked]]
 
 
+@stores_result
 def component_roots(links: DataFrame) -> DataFrame:
     """Each `node` with the smallest node of its component as `root`, from links of a `high` to a lower `low`.
 
     A root itself has no row. In each pass a node takes its smallest neighbour as its parent and moves on to
     that one's parent, and its other links move up to the parents of their ends. Links never become more,
-    and chains halve. Parents are stored before they are joined, so that Spark can split a popular one.
+    and chains halve. The links of a large component come to share one end, which is salted.
     """
     links = stored(links.select("high", "low").distinct())
     while True:
         parents = stored(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
-        ends = links.join(parents.toDF("high", "parent"), "high").join(parents.toDF("low", "above"), "low", "left")
+        ends = links.join(parents.toDF("high", "parent"), "high")
+        ends = join_salted(ends, parents.toDF("low", "above"), ["low"], links.groupBy("low").count(), "left")
         to_parent = F.col("low") == F.col("parent")
         near, far = F.when(to_parent, F.col("high")).otherwise(F.col("parent")), F.coalesce("above", "low")
         links = stored(

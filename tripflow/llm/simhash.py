@@ -4,14 +4,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import component_roots
 from tripflow.llm.pigeonhole import spanning_links
-from tripflow.llm.rows import DOCUMENT, first_copies, identified, identity, unwrapped
-from tripflow.llm.tasks import computed, stored
+from tripflow.llm.rows import DOCUMENT, first_copies, identified, identity, sifted, unwrapped
+from tripflow.llm.tasks import computed, stored, stores_result
 from tripflow.llm.words import shingle_hashes, utf8_texts
+from tripflow.operators.joins import join_salted
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -46,14 +47,30 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of each group of near duplicates, unchanged: that with the smallest id, a null id counting last."""
+    """One row of each of the `near_duplicate_groups`, unchanged: that with the smallest id, a null id counting last.
+
+    Different texts under one id go by their digest. A row that is alone in its group is not shuffled.
+    """
+    rivals = _rivals(documents, shingle_words, max_distance)
+    suspects, alone = sifted(identified(documents).select(_document(), "row"), rivals.select("document"))
+    kept = first_copies(suspects, ["document"]).join(rivals.where("NOT stays"), "document", "left_anti")
+    return unwrapped(kept.unionByName(alone))
+
+
+@stores_result
+def _rivals(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each `document` of the groups that have several rows, and whether it `stays`."""
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT)
-    groups = _grouped(documents, shingle_words, max_distance).groupBy("root")
-    # Structs are equal even if they hold a null id, so one key serves both steps and the texts are shuffled once.
-    document = F.struct(*DOCUMENT).cast("struct<doc_id: long, version: int>").alias("document")
-    keepers = stored(groups.agg(F.min(order).alias("first")).select("first.*").select(document).distinct())
-    rows = first_copies(identified(documents).select(document, "row"), ["document"])
-    return unwrapped(rows.join(keepers, "document"))
+    members = stored(_grouped(documents, shingle_words, max_distance).select(*DOCUMENT, "root"))
+    groups = members.groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("count"))
+    groups = stored(groups.where("count > 1"))
+    judged = join_salted(members, groups, ["root"], sizes=groups)
+    return judged.select(_document(), (order == F.col("first")).alias("stays")).distinct()
+
+
+def _document() -> Column:
+    """Structs are equal even if they hold nulls, so one shuffle on this key drops both repeats and rivals."""
+    return F.struct(*DOCUMENT).cast("struct<doc_id: long, version: binary>").alias("document")
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -61,12 +78,13 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
         raise ValueError("A shingle needs a word, and a distance cannot be negative.")
     code = computed(documents, partial(_fingerprints, shingle_words=shingle_words), "long", "text")
     prints = stored(documents.select(*identity(), code.alias("code")))
-    codes = stored(prints.groupBy("code").agg(F.min("doc_id").alias("first_id")))
+    codes = stored(prints.groupBy("code").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count")))
 
     roots = component_roots(spanning_links(codes, max_distance)).withColumnRenamed("node", "code")
-    rooted = codes.join(roots, "code", "left").withColumn("root", F.coalesce("root", "code"))
-    names = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    return prints.join(rooted.join(names, "root"), "code").withColumnRenamed("code", "fingerprint")
+    rooted = codes.join(roots, "code", "left").select("code", "first_id", F.coalesce("root", "code").alias("root"))
+    names = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("count")))
+    named = join_salted(rooted, names.drop("count"), ["root"], sizes=names)
+    return join_salted(prints, named, ["code"], sizes=codes).withColumnRenamed("code", "fingerprint")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
