@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 
 from corpora import documents, has_clashing_columns, prose, with_clashing_columns
-from tripflow.llm.substrings import extend, remove_repeats, repeated_spans, winnow
-from tripflow.llm.words import quick_shingle_hashes, words_of
+from tripflow.llm import anchors
+from tripflow.llm.anchors import winnow
+from tripflow.llm.substrings import extend, remove_repeats, repeated_spans
+from tripflow.llm.words import quick_word_hashes, run_hashes, words_of
 
 
 def by_all_windows(rows: list[tuple], size: int) -> list[tuple]:
@@ -42,10 +44,11 @@ def test_equal_windows_pick_the_same_anchor():
 def test_a_shingles_hash_depends_on_its_words_alone():
     texts = [b"", b"a b", b" a\x0b b\nc ", b"one", b"a-word-of-many-bytes c a b", b"\t", b"a-word-of-many-bytes\rc"]
     shingles = [list(itertools.pairwise(text.split())) for text in texts]
-    hashes = quick_shingle_hashes(texts, 2)
+    words, firsts = quick_word_hashes(texts)
+    hashes = [run_hashes(words[first:last], 2) for first, last in itertools.pairwise(firsts)]
     pairs = {pair for own, hashed in zip(shingles, hashes, strict=True) for pair in zip(own, hashed, strict=True)}
     assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values())) == 4
-    assert [found.size for found in quick_shingle_hashes([b"", b"too short"], 6)] == [0, 0]
+    assert run_hashes(quick_word_hashes([b"", b"too short"])[0], 6).size == 0
 
 
 def test_spark_and_python_agree_on_what_a_word_is(spark):
@@ -60,8 +63,14 @@ def test_a_match_grows_both_ways_and_a_false_seed_gives_none():
     assert list(extend(own, source, [5], 2)) == []
 
 
-@pytest.mark.parametrize(("vocabulary", "size", "anchor"), [(2, 13, 6), (4, 6, 2)])
-def test_a_tiny_vocabulary_in_which_most_seeds_meet_the_wrong_source(spark, vocabulary, size, anchor):
+@pytest.mark.parametrize(
+    ("vocabulary", "size", "anchor", "crowd"),
+    [(2, 13, 6, 9999), (4, 6, 2, 9999), (2, 13, 6, 2), (4, 6, 2, 16), (7, 4, 4, 1)],
+)
+def test_a_tiny_vocabulary_in_which_most_seeds_meet_the_wrong_source(
+    spark, monkeypatch, vocabulary, size, anchor, crowd
+):
+    monkeypatch.setattr(anchors, "CROWDED_SEEDS", crowd)
     draw = random.Random(vocabulary)
     rows = [(doc_id, prose(doc_id, draw.randrange(90), vocabulary)) for doc_id in draw.sample(range(-50, 500), 70)]
     assert found(remove_repeats(documents(spark, rows), size, anchor)) == by_all_windows(rows, size)

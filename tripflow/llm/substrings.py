@@ -1,51 +1,40 @@
 """Removing passages that an earlier document already holds, by seed and extend.
 
-1. Seed. Winnowing picks, in every window of `min_words` words, the shingle with the smallest hash. Equal
-   windows pick the same anchor, so no repeat of that length is missed.
-2. Join. Each seed is joined to the earliest seed of its anchor only, so a passage in n documents gives n hits
-   and not n squared. Hits with the same source and shift form one region.
-3. Extend. The words of a region and of its source are compared leftwards and rightwards from each seed.
-4. Reseed. A window that differs from the earliest holder of its anchor may still equal another holder. These
-   few windows are joined once more, with their whole length as the anchor.
-
-The matches are then merged into maximal repeats. Only the regions' words travel, never pairs of whole texts.
+1. Seed. Documents are joined on winnowed `anchors`. Hits with the same source and shift form one region.
+2. Extend. The words of a region and of its source are compared leftwards and rightwards from each seed.
+3. Reseed. A window that differs from its source, or has none, may still equal that of another holder of its
+   anchor. These few windows are joined once more, with their whole length as the anchor.
+
+The matches are then merged into maximal repeats. Only the regions' words meet, never pairs of whole texts, and
+a text without a region is not shuffled.
 """
 
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 
-import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tripflow.llm.rows import DOCUMENT, first_copies, identified, identity, unwrapped
-from tripflow.llm.tasks import (
-    Batches,
-    batch_of,
-    computed,
-    map_batches,
-    record_batches,
-    records_of,
-    stored,
-    stored_for_now,
-)
-from tripflow.llm.words import quick_shingle_hashes, utf8_texts
+from tripflow.llm.anchors import anchor_hits
+from tripflow.llm.rows import DOCUMENT, first_copies, sifted, unwrapped
+from tripflow.llm.tasks import Batches, computed, map_batches, record_batches, records_of, stored, stores_result
+from tripflow.llm.words import utf8_texts
+from tripflow.operators.joins import join_salted
 
 MIN_WORDS = 13
 ANCHOR_WORDS = 6
 # The seeds of one region lie in one block of this many words, which bounds the size of a row.
 _BLOCK_WORDS = 512
-_TEXTS_AT_ONCE = 128
+# So do the starts of the passages that one row asks of a text.
+_REQUEST_WORDS = 8 * _BLOCK_WORDS
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
-_SPAN = [("doc_id", pa.int64()), ("version", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]
-_SPAN_DDL = "doc_id long, version int, start int, end int"
-_FINDINGS_DDL = f"{_SPAN_DDL}, reseed binary"
+_SPAN = [("doc_id", pa.int64()), ("version", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]
+_SPAN_DDL = "doc_id long, version long, start int, end int"
 _SPAN_NAMES = [name for name, _ in _SPAN]
 _SOURCE_SPAN = ["source_id", "source_version", "source_start", "source_end"]
 
@@ -56,18 +45,7 @@ def repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS, anchor_word
     A word is in a run when it lies within `min_words` consecutive words that such a document also has. Repeats
     within one document or under one id do not count, and rows with a null id take no part.
     """
-    if not 1 <= anchor_words <= min_words:
-        raise ValueError("An anchor must have between one word and the words of the shortest repeat.")
-    sizes = {"min_words": min_words, "anchor_words": anchor_words}
-    texts = documents.select(*identity(), F.col("text").cast("binary").alias("text")).dropna()
-
-    with stored_for_now(map_batches(texts, partial(_seeds, **sizes), "anchor long, doc_id long, place long")) as seeds:
-        regions = stored(_regions(seeds, **sizes))
-    with stored_for_now(_wanted_passages(regions, texts)) as passages:
-        extended = map_batches(_with_words(regions, passages), partial(_extended, **sizes), _FINDINGS_DDL)
-        with stored_for_now(extended) as findings:
-            matches = findings.where(F.col("reseed").isNull()).select(_SPAN_NAMES)
-            return stored(_merged(matches.union(_reseeded(findings.where(F.col("reseed").isNotNull())))))
+    return _spans(*_surveyed(documents), min_words, anchor_words)
 
 
 def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
@@ -77,9 +55,11 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, anchor_word
     white space after it. Windows are judged on the input, and repeated rows are all cut alike. A very
     long text is compared region by region. Other columns pass through, and no rows give no rows.
     """
+    rows, text_bytes = _surveyed(documents)
     bounds = F.flatten(F.sort_array(F.collect_list(F.array("start", "end"))))
-    cuts = stored(repeated_spans(documents, min_words, anchor_words).groupBy(DOCUMENT).agg(bounds.alias("bounds")))
-    rows = identified(documents).join(cuts, DOCUMENT, "left")
+    cuts = stored(_spans(rows, text_bytes, min_words, anchor_words).groupBy(DOCUMENT).agg(bounds.alias("bounds")))
+    suspects, whole = sifted(rows, cuts.select(DOCUMENT))
+    rows = suspects.join(cuts, DOCUMENT, "left").unionByName(whole, allowMissingColumns=True)
     cut = computed(rows, _cut, "struct<text: binary, n_words: long, n_removed: long>", "row.text", "bounds")
     text = F.coalesce(F.col("cut.text").cast("string"), "row.text")
     return unwrapped(
@@ -87,14 +67,6 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, anchor_word
     )
 
 
-def winnow(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The positions that hold the leftmost minimum of some `width` consecutive hashes."""
-    if len(hashes) < width:
-        return np.empty(0, np.int64)
-    picks = sliding_window_view(hashes, width).argmin(axis=1) + np.arange(len(hashes) - width + 1)
-    return picks[np.diff(picks, prepend=-1) != 0]
-
-
 def extend(own: list, source: list, seeds: list[int], anchor_words: int) -> Iterator[tuple[int, int]]:
     """The maximal matches around the seeds of two aligned lists of words, in which None matches nothing."""
     end = 0
@@ -110,67 +82,80 @@ def extend(own: list, source: list, seeds: list[int], anchor_words: int) -> Iter
             yield start, end
 
 
-def _seeds(batches: Batches, min_words: int, anchor_words: int) -> Batches:
-    """A seed's `place` has its text's version in the upper half and its word's position in the lower."""
-    for batch in batches:
-        for first in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-            some = batch.slice(first, _TEXTS_AT_ONCE)
-            anchors, places = [], []
-            hashed = quick_shingle_hashes(list(utf8_texts(some["text"])), anchor_words)
-            for version, hashes in zip(some["version"].to_pylist(), hashed, strict=True):
-                positions = winnow(hashes, min_words - anchor_words + 1)
-                anchors.append(hashes[positions].view(np.int64))
-                places.append(positions + (version << 32))
-            ids = some["doc_id"].to_numpy().repeat([len(found) for found in anchors])
-            yield batch_of(anchor=np.concatenate(anchors), doc_id=ids, place=np.concatenate(places))
+def _surveyed(documents: DataFrame) -> tuple[DataFrame, int]:
+    """Each `row` with its `doc_id` and `version`, and the bytes of all texts.
 
+    Every seed carries the version, so it is a hash of the text only if some id is repeated, and otherwise zero.
+    """
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    ids_repeat = F.count("doc_id") > F.count_distinct("doc_id")
+    is_ambiguous, text_bytes = rows.agg(ids_repeat, F.zeroifnull(F.sum(F.octet_length("row.text")))).first()
+    return rows.withColumn("version", F.xxhash64("row.text") if is_ambiguous else F.lit(0).cast("long")), text_bytes
+
+
+@stores_result
+def _spans(rows: DataFrame, text_bytes: int, min_words: int, anchor_words: int) -> DataFrame:
+    if not 1 <= anchor_words <= min_words:
+        raise ValueError("An anchor must have between one word and the words of the shortest repeat.")
+    texts = rows.select(*DOCUMENT, F.col("row.text").cast("binary").alias("text")).dropna()
+    findings = _findings(texts, text_bytes, min_words=min_words, anchor_words=anchor_words)
+    matches = findings.where(F.col("reseed").isNull()).select(_SPAN_NAMES)
+    return _merged(matches.union(_reseeded(findings.where(F.col("reseed").isNotNull()))))
 
-def _regions(seeds: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
+
+@stores_result
+def _findings(texts: DataFrame, text_bytes: int, **sizes: int) -> DataFrame:
+    regions = stored(_regions(anchor_hits(texts, text_bytes, **sizes), **sizes))
+    paired = _with_words(regions, _wanted_passages(regions, texts))
+    return map_batches(paired, partial(_extended, **sizes), f"{_SPAN_DDL}, reseed binary")
+
+
+def _regions(hits: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """Runs of seeds that meet one source at one `shift`, with room for every window around them."""
-    # One number per place keeps this a hash aggregate.
-    earliest = _shared(seeds, "anchor", F.min_by("place", "doc_id").alias("origin"))
-    position, reach = _position("place"), min_words - anchor_words
+    block, reach = F.floor(F.col("position") / _BLOCK_WORDS), min_words - anchor_words
     return (
-        seeds.join(earliest, "anchor")
-        .where("doc_id != source_id OR place != origin")
-        .groupBy(
-            "doc_id",
-            _version("place").alias("version"),
-            "source_id",
-            _version("origin").alias("source_version"),
-            (position - _position("origin")).alias("shift"),
-            F.floor(position / _BLOCK_WORDS).alias("block"),
-        )
-        .agg(F.sort_array(F.collect_set(position)).alias("seeds"))
+        hits.groupBy(*DOCUMENT, "source_id", "source_version", "shift", block.alias("block"))
+        .agg(F.sort_array(F.collect_set("position")).alias("seeds"))
         .withColumns({"start": F.array_min("seeds") - reach, "end": F.array_max("seeds") + min_words})
         .withColumns({"source_start": F.col("start") - F.col("shift"), "source_end": F.col("end") - F.col("shift")})
         .drop("block", "shift")
     )
 
 
+@stores_result
 def _wanted_passages(regions: DataFrame, texts: DataFrame) -> DataFrame:
-    """The `words` of every region and of its source. A passage is cut once, however many regions want it."""
-    wanted = regions.select(_SPAN_NAMES).union(regions.select(_SOURCE_SPAN))
-    requests = wanted.groupBy(DOCUMENT).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    return map_batches(first_copies(texts).join(requests, DOCUMENT), _passages, f"{_SPAN_DDL}, words binary")
+    """The `words` of every region, as `side` 0, and of its source, which is cut once however many regions want it."""
+    own, sources = regions.select(*_SPAN_NAMES, F.lit(0).alias("side")), regions.select(*_SOURCE_SPAN, F.lit(1))
+    nearby = own.union(sources.dropna()).groupBy(*DOCUMENT, F.floor(F.col("start") / _REQUEST_WORDS).alias("stretch"))
+    requests = stored(nearby.agg(F.collect_set(F.array("start", "end", "side")).alias("spans")).drop("stretch"))
+    asked, _ = sifted(texts, requests.select(DOCUMENT))
+    return map_batches(first_copies(asked).join(requests, DOCUMENT), _passages, f"{_SPAN_DDL}, words binary, side int")
 
 
 def _with_words(regions: DataFrame, passages: DataFrame) -> DataFrame:
+    """A region without a source is compared with no words, so that all its windows are reseeded."""
+    own, sources = (passages.where(F.col("side") == side).drop("side") for side in (0, 1))
     return (
-        regions.join(passages, _SPAN_NAMES)
-        .join(passages.toDF(*_SOURCE_SPAN, "source_words"), _SOURCE_SPAN)
+        regions.join(own, _SPAN_NAMES)
+        # Its own key keeps such a region from joining all the others in one task. No passage ends at zero.
+        .withColumn("source_id", F.coalesce("source_id", "doc_id"))
+        .fillna(0, _SOURCE_SPAN)
+        .join(sources.toDF(*_SOURCE_SPAN, "source_words"), _SOURCE_SPAN, "left")
+        .withColumn("source_words", F.coalesce("source_words", F.lit(b"")))
         .select(*_SPAN_NAMES, "seeds", "words", "source_id", "source_start", "source_words")
     )
 
 
 def _passages(batches: Batches) -> Batches:
+    split = lru_cache(maxsize=1)(bytes.split)
+
     def cut() -> Iterator[tuple]:
         for doc_id, version, text, spans in records_of(batches):
-            words = text.split()
-            for start, end in spans:
-                yield doc_id, version, start, end, b" ".join(words[max(start, 0) : end])
+            words = split(text)
+            for start, end, side in spans:
+                yield doc_id, version, start, end, b" ".join(words[max(start, 0) : end]), side
 
-    return record_batches(cut(), pa.schema([*_SPAN, ("words", pa.binary())]))
+    return record_batches(cut(), pa.schema([*_SPAN, ("words", pa.binary()), ("side", pa.int32())]))
 
 
 def _extended(batches: Batches, min_words: int, anchor_words: int) -> Batches:
@@ -198,13 +183,10 @@ def _extended(batches: Batches, min_words: int, anchor_words: int) -> Batches:
 
 
 def _reseeded(windows: DataFrame) -> DataFrame:
-    return windows.join(_shared(windows, "reseed"), "reseed").where("source_id < doc_id").select(_SPAN_NAMES)
-
-
-def _shared(seeds: DataFrame, key: str, *details: Column) -> DataFrame:
-    """The keys that several documents hold, with the first as `source_id`; stored, so Spark can split a hot one."""
-    holders = seeds.groupBy(key).agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), *details)
-    return stored(holders.where("source_id < last").drop("last"))
+    first, last = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")
+    shared = stored(windows.groupBy("reseed").agg(first, last, F.count("*").alias("count")).where("source_id < last"))
+    sources = join_salted(windows, shared.select("reseed", "source_id"), ["reseed"], sizes=shared)
+    return sources.where("source_id < doc_id").select(_SPAN_NAMES)
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -234,11 +216,3 @@ def _cut(texts: pa.Array, bounds: pa.Array) -> pa.Array:
         kept = list(chain.from_iterable(words[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)))
         results.append((b"".join(kept).rstrip(), len(words), len(words) - len(kept)))
     return pa.array(results, pa.struct([("text", pa.binary()), ("n_words", pa.int64()), ("n_removed", pa.int64())]))
-
-
-def _version(place: str) -> Column:
-    return F.shiftright(place, 32).cast("int")
-
-
-def _position(place: str) -> Column:
-    return F.col(place).bitwiseAND(0xFFFFFFFF).cast("int")

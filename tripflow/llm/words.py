@@ -1,7 +1,7 @@
 """Words: the runs of characters between ASCII white space."""
 
 from collections.abc import Iterator
-from itertools import islice, pairwise, repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +36,8 @@ def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, max(len(words) - size + 1, 0))
 
 
-def quick_shingle_hashes(texts: list[bytes], size: int) -> list[np.ndarray]:
-    """Per text, a hash of every `size` consecutive words, computed for all the texts in a few array operations.
+def quick_word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of the texts, in a few array operations; and where each text starts and the last ends.
 
     A word counts by its length and its first and last eight bytes, so equal hashes are a hint and no proof.
     """
@@ -48,14 +48,19 @@ def quick_shingle_hashes(texts: list[bytes], size: int) -> list[np.ndarray]:
     lengths, eight_bytes = (ends - starts).astype(np.uint64), np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     own_bytes = ~np.uint64(0) >> (64 - 8 * np.minimum(lengths, 8))
     heads, tails = eight_bytes[starts] & own_bytes, eight_bytes[np.maximum(ends - 8, starts)] & own_bytes
-    hashes = words = _mixed(_mixed(heads + lengths) + tails)
+    firsts = np.searchsorted(starts, np.cumsum([1, *(len(text) + 1 for text in texts)]))
+    return mixed(mixed(heads + lengths) + tails), firsts
+
+
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every `size` consecutive hashes of words."""
+    hashes = words
     for skip in range(1, size):
         hashes = hashes[:-1] * _MIXER + words[skip:]
-    hashes = _mixed(hashes)
-    firsts = np.searchsorted(starts, np.cumsum([1, *(len(text) + 1 for text in texts)])).tolist()
-    return [hashes[first : max(last - size + 1, first)] for first, last in pairwise(firsts)]
+    return mixed(hashes)
 
 
-def _mixed(numbers: np.ndarray) -> np.ndarray:
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers with their bits scrambled, one to one."""
     spread = numbers * _MIXER
     return spread ^ (spread >> 32)
