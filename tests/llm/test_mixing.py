@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpora import documents, has_clashing_columns, with_clashing_columns
+from tripflow.llm import mixing, queries
 from tripflow.llm.mixing import closest_subset_sum, cyclic_weights, fit_budget, mix, plan_mix
 from tripflow.llm.words import word_count
 from tripflow.sources.literals import small_frame
@@ -31,6 +32,42 @@ def test_a_huge_budget_is_met_exactly_and_favours_no_length():
     assert np.allclose(taken[1:] / counts[1:], 1 / 3, atol=0.01)
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_a_few_long_documents_are_fitted_as_well_as_any_choice_could_be(seed):
+    random = np.random.default_rng(seed)
+    sizes, counts = random.integers(5000, 60_000, 9), random.integers(1, 4, 9)
+    budget, sums = int(random.integers(2 * mixing.KNAPSACK_TOKENS, sizes @ counts)), {0}
+    for size in sizes.repeat(counts).tolist():
+        sums |= {total + size for total in sums}
+    taken = fit_budget(sizes, counts, budget, random)
+    assert (taken <= counts).all() and (taken >= 0).all()
+    assert abs(sizes @ taken - budget) == min(abs(total - budget) for total in sums)
+
+
+@pytest.mark.parametrize("broadcast", [mixing.BROADCAST_CUTOFFS, 0])
+def test_the_query_equals_resharing_by_hand_and_trying_every_subset(spark, tmp_path, monkeypatch, broadcast):
+    monkeypatch.setattr(mixing, "BROADCAST_CUTOFFS", broadcast)
+    sizes = {"": [7, 7, 30], "a": [900, 1100, 5000, 5000, 20_000], "b": [150_000, 17, 400], None: [40_000, 9000, 0]}
+    rows = [(n, "w " * size, "en", source) for n, (source, size) in enumerate((s, z) for s in sizes for z in sizes[s])]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    totals, weights, targets = {s: sum(sizes[s]) for s in sizes}, dict(zip(sizes, itertools.cycle((5, 2, 1)))), {}
+    while True:
+        level = (sum(totals.values()) - sum(targets.values())) / sum(weights.values())
+        full = {source: 3 * totals[source] for source in weights if weights[source] * level > 3 * totals[source]}
+        if not full:
+            break
+        targets, weights = targets | full, {source: weight for source, weight in weights.items() if source not in full}
+    targets |= {source: weight * level for source, weight in weights.items()}
+
+    found = queries.source_mix(spark, str(tmp_path)).collect()
+    for source, target in targets.items():
+        own, passes = [row for row in found if row.source == source], target // totals[source]
+        choices = itertools.product((passes, min(passes + 1, 3)), repeat=len(own))
+        assert [row.target for row in own] == pytest.approx([target] * len(sizes[source]))
+        best = min(abs(np.dot(choice, sizes[source]) - target) for choice in choices)
+        assert abs(sum(row.taken for row in own) - target) == pytest.approx(best)
+
+
 def test_weights_go_by_code_point_with_null_last(spark):
     rows = [(n, "", "en", source) for n, source in enumerate(["é", "b", None, "B", "a10", "a9", "b"])]
     weights = dict(cyclic_weights(documents(spark, rows), (5, 2, 1)).collect())
@@ -80,6 +117,12 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitions(corpus, weights):
     assert first == taken(corpus.repartition(7), 1) != taken(corpus, 2)
 
 
+def test_only_some_of_the_rows_with_one_id_can_be_taken(spark, corpus):
+    mixed = mix(corpus, small_frame(spark, [("small", 1.0)], "source string, weight double"), word_count("text"), 0.045)
+    assert mixed.groupBy("doc_id").count().collect() == [(10, 27)]
+    assert has_clashing_columns(mixed)
+
+
 def test_a_source_without_weight_gets_nothing(spark, corpus):
     only_large = small_frame(spark, [("large", 1.0), ("small", None), ("tiny", -1.0)], "source string, weight double")
     mixed = mix(corpus, only_large, word_count("text"), share=0.1)

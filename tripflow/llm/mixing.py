@@ -2,7 +2,9 @@
 
 A source is first taken whole as often as its target allows. What remains of the target is fitted on the
 count of documents per exact size: the bulk in proportion, so that short and long documents have the same
-chance, and the last part by a bounded knapsack. Seeded ranks then pick that many documents of each size.
+chance, and the last part by a bounded knapsack, which is given more of the budget for as long as a better fit
+is possible. Seeded draws then pick that many documents of each size. Only the last draw that is taken has to be
+known, so every row decides for itself where it lies, and no text is copied or shuffled.
 """
 
 from collections.abc import Sequence
@@ -13,17 +15,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.rows import numbered, unwrapped
-from tripflow.llm.tasks import map_groups, stored
-from tripflow.operators.joins import join_null_safe
+from tripflow.llm.rows import joined_back, numbered, unwrapped
+from tripflow.llm.tasks import map_groups, stored, stores_result
+from tripflow.operators.joins import join_null_safe, join_salted
 from tripflow.operators.scans import running
 
 MAX_REPEATS = 3
 SEED = 17
-# The knapsack fits about this much of a budget, or one longest document if that is more.
+# The knapsack first fits this much of a budget, and at most the second amount, at about 8 bytes per token.
 KNAPSACK_TOKENS = 1 << 16
+MAX_KNAPSACK_TOKENS = 1 << 26
+# The cut-offs, one per source and size, are broadcast up to this number. More of them are joined by a shuffle.
+BROADCAST_CUTOFFS = 1_000_000
 
-_QUOTAS = "source string, size long, source_size long, target double, passes long, quota long"
+_QUOTAS = "source string, size long, count long, source_size long, target double, passes long, quota long"
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -47,31 +52,28 @@ def plan_mix(
     The sources divide `share` of all sizes by weight. No target exceeds `max_repeats` times its source, and
     the excess is shared among the others. A null source is a source of its own; one without a positive weight
     gets nothing. A null or negative size counts as 0, and such a row is taken only with its whole source.
-    Repeated rows are separate documents. The choice depends on the seed and the ids, not on the partitioning,
-    and equal draws go by id. Other columns pass through whatever their names, and no rows give no rows.
+    Repeated rows are separate documents. A very long one is never cut: it is taken or left whole, whichever
+    brings its source nearer to the target. The choice depends on the seed and the ids, not on the partitioning,
+    and rows of one id, source and size are interchangeable. Other columns pass through whatever their names,
+    and no rows give no rows. The documents are read twice, so `size` must not be random.
     """
-    size = F.greatest(size.cast("long"), F.lit(0))
-    rows = numbered(documents.select(F.struct("*").alias("given"), size.alias("size")))
-    source = F.col("row.given.source").cast("string").alias("source")
-    items = rows.select("row_id", "row.given.doc_id", source, "row.size")
-    counts = stored(items.groupBy("source", "size").count())
-    targets = _targets(counts, weights, share, max_repeats)
-
-    # A task holds one source's distinct sizes, of which there are at most the root of twice its total.
-    sized = join_null_safe(counts, targets, ["source"])
-    quotas = stored(map_groups(sized, ["source"], partial(_quotas, seed=seed), _QUOTAS))
-    # A quota goes before the documents of its size as one more row, so the ranking needs no skewed join.
-    drawn = items.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).unionByName(quotas, allowMissingColumns=True)
-    carried = {name: (F.max, name) for name in ("source_size", "target", "passes")}
-    spare = {"spare": (F.sum, F.coalesce("quota", F.lit(-1)))}
-    copies = F.col("passes") + (F.col("spare") >= 0).cast("long")
-    choices = (
-        running(drawn, ["source", "size"], ["draw", "doc_id", "row_id"], carried | spare)
-        .where(F.col("row_id").isNotNull())
-        .select("row_id", "size", "source_size", "target", copies.alias("copies"))
-    )
-    joined = rows.select("row_id", F.col("row.given").alias("row")).join(stored(choices), "row_id")
-    return unwrapped(joined, **{name: F.col(name) for name in ("size", "source_size", "target", "copies")})
+    source, size = F.col("source").cast("string"), F.greatest(size.cast("long"), F.lit(0))
+    # Null gets a name of its own, so that the cut-offs can be joined on plain keys.
+    keys = {"source": source, "name": _name(source), "size": size, "draw": F.xxhash64("doc_id", F.lit(seed))}
+    rows = documents.select(F.struct("*").alias("row"), *(key.alias(name) for name, key in keys.items()))
+    cutoffs = _cutoffs(rows, weights, share, max_repeats, seed)
+    n_cutoffs, has_ties = cutoffs.agg(F.count("*"), F.count("tied_quota") > 0).first()
+    if n_cutoffs <= BROADCAST_CUTOFFS:
+        rows = rows.join(F.broadcast(cutoffs), ["name", "size"])
+    else:
+        rows = join_salted(rows, cutoffs, ["name", "size"], sizes=cutoffs)
+
+    chosen = rows.withColumn("is_drawn", (F.col("draw") <= F.col("last_draw")).eqNullSafe(True))
+    if has_ties:
+        is_tied = F.col("draw").eqNullSafe(F.col("last_draw")) & F.col("tied_quota").isNotNull()
+        chosen = chosen.where(~is_tied).unionByName(_with_ties_broken(rows.where(is_tied)))
+    copies = F.col("passes") + F.col("is_drawn").cast("long")
+    return unwrapped(chosen, **{name: F.col(name) for name in ("size", "source_size", "target")}, copies=copies)
 
 
 def mix(
@@ -89,19 +91,24 @@ def mix(
 
 
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator) -> np.ndarray:
-    """How many documents to take of each size, at most `counts`, so that their sum comes closest to `budget`."""
+    """How many documents to take of each size, at most `counts`, so that their sum comes closest to `budget`.
+
+    Every sum is a multiple of the sizes' common divisor, so a fit on the nearest multiple is the best. Until then
+    the knapsack's window doubles, up to the whole budget. Only memory ends that earlier, at `MAX_KNAPSACK_TOKENS`,
+    and the fit is then still within half of the longest document.
+    """
     taken = np.zeros(len(sizes), np.int64)
     order = random.permutation(np.flatnonzero((sizes > 0) & (sizes < 2 * budget)))
-    available = sum(int(sizes[i]) * int(counts[i]) for i in order)
-    bulk = min(budget, available) - max(KNAPSACK_TOKENS, sizes[order].max(initial=0))
-    # What rounding leaves of one size's share is carried to the next, so less than one document is left over.
-    owed = 0
-    for i in order if bulk > 0 else ():
-        owed += int(sizes[i]) * int(counts[i]) * int(bulk)
-        taken[i] = min(counts[i], owed // (int(sizes[i]) * available))
-        owed -= int(taken[i]) * int(sizes[i]) * available
-    taken[order] += closest_subset_sum(sizes[order], (counts - taken)[order], budget - int(taken @ sizes))
-    return taken
+    sizes, counts = sizes[order], counts[order]
+    goal, divisor = min(budget, int(sizes @ counts)), int(np.gcd.reduce(sizes)) or 1
+    window = max(KNAPSACK_TOKENS, int(sizes.max(initial=0)))
+    while True:
+        fitted = _in_proportion(sizes, counts, max(goal - window, 0))
+        fitted += closest_subset_sum(sizes, counts - fitted, goal - int(fitted @ sizes))
+        if 2 * abs(goal - int(fitted @ sizes)) <= divisor or window >= min(goal, MAX_KNAPSACK_TOKENS):
+            taken[order] = fitted
+            return taken
+        window = min(2 * window, MAX_KNAPSACK_TOKENS)
 
 
 def closest_subset_sum(sizes: np.ndarray, counts: np.ndarray, goal: int) -> np.ndarray:
@@ -119,12 +126,15 @@ def closest_subset_sum(sizes: np.ndarray, counts: np.ndarray, goal: int) -> np.n
         left, bundle = min(int(counts[item]), limit // size), 1
         while left and not reached[goal]:
             bundle = min(bundle, left)
-            new = np.flatnonzero(reached[: limit + 1 - bundle * size] & ~reached[bundle * size :]) + bundle * size
-            reached[new], reached_by[new] = True, len(bundles)
+            step = bundle * size
+            new = reached[:-step] & ~reached[step:]
+            reached_by[step:][new] = len(bundles)
+            reached[step:] |= new
             bundles.append((item, bundle))
             left, bundle = left - bundle, 2 * bundle
-    sums, taken = np.flatnonzero(reached), np.zeros(len(sizes), np.int64)
-    total = sums[np.abs(sums - goal).argmin()]
+    short, over = int(reached[goal::-1].argmax()), int(reached[goal:].argmax())
+    total = goal + over if reached[goal + over] and over < short else goal - short
+    taken = np.zeros(len(sizes), np.int64)
     while total:
         item, bundle = bundles[reached_by[total]]
         taken[item] += bundle
@@ -132,6 +142,53 @@ def closest_subset_sum(sizes: np.ndarray, counts: np.ndarray, goal: int) -> np.n
     return taken
 
 
+def _in_proportion(sizes: np.ndarray, counts: np.ndarray, amount: int) -> np.ndarray:
+    """The same share of each count. What rounding leaves is carried on, so less than one document is left over."""
+    taken, available, owed = np.zeros(len(sizes), np.int64), int(sizes @ counts), 0
+    for item, (size, count) in enumerate(zip(sizes.tolist(), counts.tolist(), strict=True)):
+        owed += size * count * amount
+        taken[item] = min(count, owed // (size * available))
+        owed -= int(taken[item]) * size * available
+    return taken
+
+
+@stores_result
+def _cutoffs(rows: DataFrame, weights: DataFrame, share: float, max_repeats: int, seed: int) -> DataFrame:
+    """Per source and size its `count`, its whole `passes`, and the `last_draw` that is taken once more, if any is.
+
+    Where only some of the rows with that very draw are taken, `tied_quota` says how many.
+    """
+    draws = stored(rows.groupBy("source", "size", "draw").agg(F.count("*").alias("alike")))
+    counts = stored(draws.groupBy("source", "size").agg(F.sum("alike").alias("count")))
+    # A task holds one source's distinct sizes, of which there are at most the root of twice its total.
+    sized = join_null_safe(counts, _targets(counts, weights, share, max_repeats), ["source"])
+    quotas = stored(map_groups(sized, ["source"], partial(_quotas, seed=seed), _QUOTAS))
+
+    # A quota goes before the draws of its size as one more row, so the ranking needs no skewed join.
+    carried = {name: (F.max, name) for name in ("count", "source_size", "target", "passes")}
+    folds = carried | {"spare": (F.sum, F.coalesce("quota", -F.col("alike")))}
+    spare, before = F.col("spare"), F.col("spare") + F.col("alike")
+    return (
+        running(draws.unionByName(quotas, allowMissingColumns=True), ["source", "size"], ["draw"], folds)
+        .where((spare <= 0) & (before.isNull() | (before > 0)))
+        .withColumns({"name": _name(F.col("source")), "tied_quota": F.when(spare < 0, before)})
+        .select("name", "size", *carried, F.col("draw").alias("last_draw"), "tied_quota")
+    )
+
+
+def _with_ties_broken(tied: DataFrame) -> DataFrame:
+    """Rows with one id share a draw, so only numbering them can take some and leave the others."""
+    rows = numbered(tied)
+    narrow = rows.select("row_id", "row.name", "row.size", "row.tied_quota")
+    ranked = running(narrow, ["name", "size"], ["row_id"], {"rank": (F.sum, F.lit(1).cast("long"))})
+    decisions = ranked.select("row_id", (F.col("rank") <= F.col("tied_quota")).alias("decision"))
+    return unwrapped(joined_back(rows, decisions), is_drawn=F.col("decision"))
+
+
+def _name(source: Column) -> Column:
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+
+
 def _targets(counts: DataFrame, weights: DataFrame, share: float, max_repeats: int) -> DataFrame:
     """Each source's size and target. The passes find the level, which is the target per unit of weight."""
     usable = weights.withColumn("source", F.col("source").cast("string")).where(F.col("weight").between(0, 1e300))
@@ -155,5 +212,5 @@ def _quotas(counts: pa.Table, seed: int) -> pa.Table:
     source_size, target = counts["source_size"][0].as_py(), counts["target"][0].as_py()
     passes, budget = divmod(round(target), source_size) if source_size else (0, 0)
     quota = fit_budget(counts["size"].to_numpy(), counts["count"].to_numpy(), budget, np.random.default_rng(seed))
-    fitted = counts.select(["source", "size", "source_size", "target"])
+    fitted = counts.select(["source", "size", "count", "source_size", "target"])
     return fitted.append_column("passes", pa.array(np.full(len(quota), passes))).append_column("quota", pa.array(quota))
