@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.rows import numbered, unwrapped
-from tripflow.llm.tasks import Batches, map_batches, record_batches, stored
+from tripflow.llm.rows import joined_back, numbered, unwrapped
+from tripflow.llm.tasks import Batches, map_batches, record_batches, stores_result
 from tripflow.llm.tokens import SharedTokenizer
 from tripflow.operators.scans import running
 from tripflow.sources.literals import small_frame
@@ -48,31 +48,12 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     Each row is placed on its own, repeats included; equal lengths go in order of `doc_id` and `piece`. A row
     whose `length` is null or not from 1 to `capacity` stays, with null for its sequence and offset. Other
-    columns pass through whatever their names, and no rows give no rows.
+    columns pass through whatever their names, and no rows give no rows. The pieces are stored once and stay
+    where they are; only their lengths and places are shuffled.
     """
     rows = numbered(pieces)
-    sizes = rows.select("row_id", "row.doc_id", "row.piece", F.col("row.length").cast("long").alias("size"))
-    sizes = sizes.where(F.col("size").between(1, capacity))
-    counts = np.zeros(capacity + 1, np.int64)
-    for size, count in sizes.groupBy("size").count().collect():
-        counts[size] = count
-
-    # The plan's size depends on the number of distinct lengths alone, which the capacity bounds.
-    slots = F.broadcast(small_frame(pieces.sparkSession, list(_slots(best_two_fit(counts))), _SLOTS))
-    ranked = running(sizes, ["size"], ["doc_id", "piece", "row_id"], {"rank": (F.sum, F.lit(1).cast("long"))})
-    turn, sequences = F.col("rank") - F.col("first_rank"), F.col("sequences")
-    places = (
-        ranked.join(slots, "size")
-        .where((turn >= 0) & (turn < sequences * F.col("copies")))
-        .select(
-            "row_id",
-            # Neighbours in rank, such as the copies of a document, go to different sequences.
-            (F.col("first_sequence") + turn % sequences).alias("sequence_id"),
-            (F.col("first_offset") + F.floor(turn / sequences) * F.col("size")).alias("offset"),
-        )
-    )
-    placed = rows.join(stored(places), "row_id", "left")
-    return unwrapped(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    placed = joined_back(rows, _places(rows, capacity))
+    return unwrapped(placed, sequence_id=F.col("decision.sequence_id"), offset=F.col("decision.offset"))
 
 
 def assemble(placed: DataFrame) -> DataFrame:
@@ -119,6 +100,33 @@ def best_two_fit(counts: np.ndarray) -> Iterator[tuple[Counter, int]]:
         yield content, more + 1
 
 
+@stores_result
+def _places(rows: DataFrame, capacity: int) -> DataFrame:
+    """Per `row_id` its sequence and offset as a `decision`, which is null if the piece fits nowhere."""
+    sizes = rows.select("row_id", "row.doc_id", "row.piece", F.col("row.length").cast("long").alias("size"))
+    fits = F.col("size").between(1, capacity).eqNullSafe(True)
+    counts = np.zeros(capacity + 1, np.int64)
+    for size, count in sizes.where(fits).groupBy("size").count().collect():
+        counts[size] = count
+
+    # The plan's size depends on the number of distinct lengths alone, which the capacity bounds.
+    slots = F.broadcast(small_frame(rows.sparkSession, list(_slots(best_two_fit(counts))), _SLOTS))
+    rank = {"rank": (F.sum, F.lit(1).cast("long"))}
+    turn, sequences = F.col("rank") - F.col("first_rank"), F.col("sequences")
+    # Neighbours in rank, such as the copies of a document, go to different sequences.
+    place = F.struct(
+        (F.col("first_sequence") + turn % sequences).alias("sequence_id"),
+        (F.col("first_offset") + F.floor(turn / sequences) * F.col("size")).alias("offset"),
+    )
+    return (
+        running(sizes.where(fits), ["size"], ["doc_id", "piece", "row_id"], rank)
+        .join(slots, "size")
+        .where((turn >= 0) & (turn < sequences * F.col("copies")))
+        .select("row_id", place.alias("decision"))
+        .unionByName(sizes.where(~fits).select("row_id"), allowMissingColumns=True)
+    )
+
+
 def _tightest_pair(left: np.ndarray, room: int) -> tuple[int, ...]:
     """The two unpacked sizes with the largest sum within `room`, or nothing."""
     sizes = np.repeat(np.arange(room + 1), np.minimum(left[: room + 1], 2))
