@@ -3,18 +3,18 @@
 Each stage is a function of the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns that they were given, extra ones included, and no rows give no rows.
 Texts of any length are processed whole. Null and empty ones go in the first stage and repeated rows in the
-second; a null language is just no label, and a null source is a source of its own.
+second; a null language is just no label, and a null source is a source of its own. Called on its own, a later
+stage takes such rows too, as its docstring says. A stage leaves only narrow tables of decisions behind, but for
+the last, whose result reads the token ids that it stored.
 """
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm import language, mixing, packing, simhash, substrings
 from tripflow.llm.queries import SOURCE_WEIGHTS, default_tokenizer
 from tripflow.llm.rows import unwrapped
-from tripflow.llm.tasks import stored, stored_for_now
+from tripflow.llm.tasks import stored_result
 from tripflow.llm.words import word_count
 from tripflow.queries.inputs import read
 
@@ -22,18 +22,25 @@ from tripflow.queries.inputs import read
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those for which no language is likelier than all others together.
 
-    The languages are learned from the documents' own labels, so a corpus without any label keeps nothing.
+    The languages are learned from the documents' own labels, so a corpus without any label is refused.
+    A document on which the only two languages tie stays.
     """
     return language.keep_identified(docs, language.train_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints of 4-word shingles link within 4 bits."""
+    """Keep the first document of each group whose fingerprints of 4-word shingles link within 4 bits.
+
+    Null and empty texts are one group. Of repeated rows one stays, and different texts of one id go by digest.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds and correct `n_chars`. A document that loses every word goes."""
+    """Cut passages that an earlier document holds and correct `n_chars`. A document that loses every word goes.
+
+    Null and empty texts stay as they are. Rows with the same id do not cut each other.
+    """
     cut = substrings.remove_repeats(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
     is_whole = F.col("n_removed") == 0
     n_chars = F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("text"))
@@ -41,12 +48,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources' words weigh 5, 2 and 1 in turn."""
+    """Leave out and repeat documents until the sources' words weigh 5, 2 and 1 in turn.
+
+    Null and empty texts have no words and are taken as often as their whole source. Equal sizes go by a seeded draw.
+    """
     return mixing.mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), word_count("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise, and give every piece with its `ids` a place in a sequence of 4096 tokens."""
+    """Tokenise, and give every piece with its `ids` a place in a sequence of 4096 tokens.
+
+    A null or empty text is one piece of just the end id. Pieces of equal length are placed in order of id.
+    """
     return packing.pack(packing.cut_pieces(docs, default_tokenizer(spark)))
 
 
@@ -60,10 +73,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Each result is written as Parquet and read by the next."""
-    *earlier, (_, last) = STAGES
-    docs = read(spark, sf_dir, "documents")
-    with ExitStack() as intermediate:
-        for _, stage in earlier:
-            docs = intermediate.enter_context(stored_for_now(stage(spark, docs, sf_dir)))
-        return stored(last(spark, docs, sf_dir))
+    """Apply all stages to the folder's `documents`. Each result is written as Parquet and read by the next.
+
+    A stage's input and working tables are freed as soon as its result is written, so only the last result stays.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return stored_result(spark, lambda: last(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)
