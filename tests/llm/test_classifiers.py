@@ -1,6 +1,11 @@
 """Language identification and quality scores, on held-out documents and odd rows."""
 
 import random
+import re
+import string
+from functools import reduce
+from itertools import pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +14,7 @@ from pyspark.sql import functions as F
 
 from corpora import documents, has_clashing_columns, prose, with_clashing_columns
 from tripflow.llm import language, quality, queries
+from tripflow.llm.automata import Stretches, build_automaton
 from tripflow.queries.inputs import read
 from tripflow.sources.literals import small_frame
 
@@ -34,9 +40,58 @@ def plain_phrases(text: bytes, exemplar: bytes) -> int:
 @pytest.mark.parametrize("seed", range(10))
 def test_the_automaton_parses_into_longest_matches(seed):
     draw = random.Random(seed)
-    exemplar, text = bytes(draw.choices(b"abc ", k=300)), bytes(draw.choices(b"aaabbbccc  z", k=200))
-    column = np.frombuffer(text + bytes(9), np.uint8)[:, None]
-    assert language.build_automaton(exemplar).phrases(column)[0] == plain_phrases(text, exemplar)
+    exemplar = bytes(draw.choices(b"abc ", k=300)) + b"xy" * 700
+    texts = [bytes(draw.choices(b"aaabbbccc  z", k=size)) for size in (0, 1, 200, 511, 512, 513, 3000)]
+    # Parses of a periodic text never fall into step, and the exemplar itself is one match over many stretches.
+    texts += [b"xy" * 4000, b"abc" * 1000, exemplar]
+    found = build_automaton(exemplar).phrases(Stretches.of(texts))
+    assert found.tolist() == [plain_phrases(text, exemplar) for text in texts]
+
+
+def test_an_automaton_is_compact_whatever_its_alphabet():
+    exemplar = bytes(random.Random(0).choices(range(32, 256), k=20_000))
+    automaton = build_automaton(exemplar)
+    assert automaton.slots.nbytes < 20 * len(exemplar)
+    assert automaton.phrases(Stretches.of([exemplar, exemplar[::-1]]))[1] == plain_phrases(exemplar[::-1], exemplar)
+
+
+def test_predictions_equal_a_plain_parse_of_whole_texts(spark, small_data):
+    def plain(text: str) -> bytes:
+        return re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text} ".lower().encode())
+
+    docs = read(spark, small_data, "documents")
+    sample = sorted(language.training_sample(docs, sample_documents=3).collect())
+    assert {row.text for row in sample} <= {row.text for row in docs.collect()}
+    exemplars = {lang: plain(" ".join(row.text for row in sample if row.lang == lang)) for lang, *_ in sample}
+    judged = language.identify_languages(docs, language.train_languages(docs, sample_documents=3))
+    for row in judged.where("doc_id % 8 = 0").collect():
+        prices = np.log2([len(exemplar) + 256 for exemplar in exemplars.values()])
+        bits = prices * [plain_phrases(plain(row.text), exemplar) for exemplar in exemplars.values()]
+        bits += (prices.max() - prices) * [len(plain(row.text).translate(None, known)) for known in exemplars.values()]
+        score = 1 / np.exp((bits.min() - bits) / prices.max()).sum()
+        assert (row.lang_pred, row.score) == (list(exemplars)[bits.argmin()], pytest.approx(score))
+
+
+def test_a_language_is_learned_from_both_ends_of_a_long_text_and_a_tie_goes_to_the_first(spark):
+    padded = f"{speech('bb', 1)} {'1234567890 ' * 20_000} {speech('cc', 1)}"
+    model = language.train_languages(documents(spark, [(1, padded, "x"), (2, "kato", "tied2"), (3, "kato", "tied1")]))
+    rows = documents(spark, [(1, speech("bb", 2)), (2, speech("cc", 2)), (3, "kato " * 20)])
+    found = [(row.lang_pred, round(row.score, 2)) for row in sorted(language.identify_languages(rows, model).collect())]
+    assert found == [("x", 1), ("x", 1), ("tied1", 0.5)]
+
+
+def test_two_hundred_languages(spark):
+    # Made-up languages, each with thirty words of its own.
+    def text(lang: int, seed: int) -> str:
+        draw = random.Random(lang)
+        words = ["".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(30)]
+        return " ".join(random.Random(seed).choices(words, k=60))
+
+    labelled = documents(spark, [(n, text(n % 200, n), f"l{n % 200}") for n in range(1600)])
+    assert language.training_sample(labelled).count() == language.TOTAL_DOCUMENTS
+    unseen = documents(spark, [(n, text(n, 5000 + n), f"l{n}") for n in range(200)])
+    judged = language.identify_languages(unseen, language.train_languages(labelled))
+    assert judged.where("lang = lang_pred").count() == 200
 
 
 def test_languages_of_held_out_documents(spark, medium_data):
@@ -73,14 +128,36 @@ def test_copies_do_not_change_what_is_learned(spark):
         language.train_languages(documents(spark, rows), sample_documents=10) for rows in (distinct, distinct + copies)
     )
     assert list(crowded.automata) == list(SYLLABLES)
-    assert all(np.array_equal(crowded.automata[lang].steps, plain.automata[lang].steps) for lang in SYLLABLES)
+    assert all(np.array_equal(crowded.automata[lang].slots, plain.automata[lang].slots) for lang in SYLLABLES)
 
 
-def test_without_labels_no_language_is_known_and_too_many_are_refused(spark):
-    rows = documents(spark, [(1, "some words", None)])
+def test_texts_without_any_label_are_refused_unless_none_has_a_letter(spark):
+    with pytest.raises(language.NoLabelsError):
+        language.train_languages(documents(spark, [(1, "some words", None), (2, "123", "en")]))
+    rows = documents(spark, [(1, "123", None)])
     assert language.identify_languages(rows, language.train_languages(rows)).first()[-2:] == ("und", 0)
-    with pytest.raises(ValueError, match="more than 1"):
-        language.train_languages(documents(spark, [(1, "a", "x"), (2, "b", "y")]), max_languages=1)
+
+
+def plain_features(text: str) -> list[int]:
+    def mix(*numbers: int) -> int:
+        return reduce(lambda so_far, number: (so_far * 0x9E3779B1 + number) % 2**32, numbers)
+
+    words = [word for line in text.encode().split(b"\n") for word in [*line.split(), b"</s>"]]
+    singles, spaced = [crc32(word) for word in words], [ord(char) for char in f" {b' '.join(words).decode()} "]
+    pairs = [0 if first == second else mix(first, second) for first, second in pairwise(singles)]
+    grams = [mix(*spaced[start : start + size]) for size in (2, 3, 4) for start in range(len(spaced) - size + 1)]
+    return [mix(hashed, 0) >> (32 - quality.BUCKET_BITS) for hashed in singles + pairs + grams]
+
+
+def test_quality_scores_equal_the_softmax_of_a_plain_mean_of_vectors(spark):
+    model = quality.fit([prose(n, 9).encode() + b" !!" * 9 * (n % 2) for n in range(60)], [1, 0] * 30)
+    rows = documents(spark, list(enumerate(["", "a", "b b b\n\nc", "é 日本語 😀!!", prose(1, 9), prose(2, 3000)])))
+    scored = quality.score_quality(rows, model).collect()
+    for row in scored:
+        hidden = model.embeddings[plain_features(row.text)].astype(float).mean(axis=0)
+        odds = np.exp(hidden @ model.weights + model.bias)
+        assert row.score == pytest.approx(odds[1] / odds.sum(), abs=1e-5)
+    assert len({round(row.score, 3) for row in scored}) > 3
 
 
 def test_quality_of_held_out_documents(spark, medium_data):

@@ -4,6 +4,9 @@ A text is parsed into phrases, each the longest match that a language's exemplar
 language fits, the longer the matches and the fewer the phrases; phrases times the logarithm of the exemplar's
 length estimates the bits that the text needs in that language. See Ziv and Merhav, "A Measure of Relative
 Entropy between Individual Sequences", 1993. Matches come from a suffix automaton of each exemplar.
+
+A byte that an exemplar lacks costs as much as a phrase of the longest exemplar. Otherwise a text in an unknown
+script would seem to be in whichever language has the least text.
 """
 
 from dataclasses import dataclass
@@ -14,169 +17,91 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.rows import unwrapped
-from tripflow.llm.tasks import computed
+from tripflow.llm.automata import Automaton, Stretches, build_automaton
+from tripflow.llm.rows import first_copies, unwrapped
+from tripflow.llm.tasks import computed, map_groups, pack_arrays, slices_by_bytes, stored, stores_result, unpack_arrays
 from tripflow.llm.words import utf8_texts
 
 UNDETERMINED = "und"
-# An exemplar is made of excerpts of this many sampled documents, and cut to this many bytes.
-SAMPLE_DOCUMENTS = 400
-EXCERPT_CHARS = 250
-EXEMPLAR_BYTES = 48_000
-# An automaton takes about 300 bytes per byte of exemplar, and every worker holds them all.
-MAX_LANGUAGES = 64
+# The exemplars are whole texts: at most this many per language, and at most the second number in all.
+SAMPLE_DOCUMENTS = 32
+TOTAL_DOCUMENTS = 1024
 MIN_SCORE = 0.5
 
-# Texts are parsed in stretches of this many bytes, so that thousands of stretches can advance in step.
-_STRETCH = 256
-_STRETCHES_AT_ONCE = 8192
-_TEXTS_AT_ONCE = 1024
-_SPACE, _PADDING = 32, 0
+_BYTES_AT_ONCE = 4 << 20
+# Even an empty text takes about this much room while it is parsed.
+_BYTES_PER_TEXT = 512
+_LETTER = r"\p{L}"
+_SPACE = 32
 # ASCII digits, signs and controls all read as a space.
-_SYMBOLS = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
-
+_SYMBOLS = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256))
 
-@dataclass(frozen=True)
-class Automaton:
-    """A suffix automaton as a flat table, in which a symbol that ends a match also starts the next one.
-
-    `steps[state + columns[byte]]` is twice the next state, plus one if a new phrase has begun.
-    """
 
-    columns: np.ndarray
-    steps: np.ndarray
-    bits_per_phrase: float
-
-    def phrases(self, stretches: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of bytes, parsed greedily from the top."""
-        states, counts = np.zeros((2, stretches.shape[1]), np.int32)
-        for symbols in stretches:
-            steps = self.steps.take(states + self.columns.take(symbols))
-            counts += steps & 1
-            states = steps >> 1
-        return counts
+class NoLabelsError(ValueError):
+    """Languages were to be learned from texts of which none has a label."""
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One automaton per language, in order of name."""
+    """One automaton per language, in order of name, and the bits that a phrase of each one costs."""
 
     automata: dict[str, Automaton]
+    bits_per_phrase: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the position of the language that needs the fewest bits, and that language's likelihood."""
-        parts = (texts.slice(start, _TEXTS_AT_ONCE) for start in range(0, len(texts), _TEXTS_AT_ONCE))
-        bits = np.vstack([np.empty((0, len(self.automata))), *map(self._bits, parts)])
+        bits = np.zeros((len(texts), len(self.automata)))
+        for some in slices_by_bytes(texts, _BYTES_AT_ONCE, _BYTES_PER_TEXT):
+            bits[some] = self._bits([normalised(text) for text in utf8_texts(pc.utf8_lower(texts[some]))])
         # The estimate is only good to about a phrase, so a lead of one phrase counts as odds of e to 1.
-        behind = (bits - bits.min(axis=1, keepdims=True)) / max(a.bits_per_phrase for a in self.automata.values())
+        behind = (bits - bits.min(axis=1, keepdims=True)) / self.bits_per_phrase.max()
         return bits.argmin(axis=1), 1 / np.exp(-behind).sum(axis=1)
 
-    def _bits(self, texts: pa.Array) -> np.ndarray:
-        symbols = [normalised(text) for text in utf8_texts(pc.utf8_lower(texts))]
-        padded = b"".join(text + bytes(-len(text) % _STRETCH) for text in symbols)
-        stretches = np.frombuffer(padded, np.uint8).reshape(-1, _STRETCH)
-        owners = np.arange(len(texts)).repeat([-(-len(text) // _STRETCH) for text in symbols])
-        bits = np.zeros((len(texts), len(self.automata)))
-        for start in range(0, len(stretches), _STRETCHES_AT_ONCE):
-            some = slice(start, start + _STRETCHES_AT_ONCE)
-            columns = np.ascontiguousarray(stretches[some].T)
-            for position, automaton in enumerate(self.automata.values()):
-                phrases = np.bincount(owners[some], automaton.phrases(columns), len(texts))
-                bits[:, position] += phrases * automaton.bits_per_phrase
-        return bits
+    def _bits(self, texts: list[bytes]) -> np.ndarray:
+        stretches, automata = Stretches.of(texts), self.automata.values()
+        phrases = np.column_stack([automaton.phrases(stretches) for automaton in automata])
+        occurrences = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts], float)
+        unknown = occurrences @ np.column_stack([automaton.restarts == 0 for automaton in automata])
+        return (phrases - unknown) * self.bits_per_phrase + unknown * self.bits_per_phrase.max()
 
 
 def normalised(text: bytes) -> bytes:
     """The text between spaces, with each run of ASCII characters other than letters as one space."""
-    symbols = _SYMBOLS.take(np.frombuffer(b" " + text + b" ", np.uint8))
+    symbols = np.frombuffer(b" " + text.translate(_SYMBOLS) + b" ", np.uint8)
     is_letter = symbols != _SPACE
     return b" " + symbols[1:][is_letter[1:] | is_letter[:-1]].tobytes()
 
 
-def suffix_automaton(text: bytes) -> list[dict[int, int]]:
-    """The transitions of the smallest automaton that reads exactly the substrings of `text` from state 0."""
-    moves, links, lengths, last = [{}], [-1], [0], 0
-    for symbol in text:
-        state, last = last, len(moves)
-        moves.append({})
-        links.append(0)
-        lengths.append(lengths[state] + 1)
-        while state >= 0 and symbol not in moves[state]:
-            moves[state][symbol] = last
-            state = links[state]
-        if state < 0:
-            continue
-        known = moves[state][symbol]
-        if lengths[known] == lengths[state] + 1:
-            links[last] = known
-            continue
-        clone = len(moves)
-        moves.append(dict(moves[known]))
-        links.append(links[known])
-        lengths.append(lengths[state] + 1)
-        links[known] = links[last] = clone
-        while state >= 0 and moves[state].get(symbol) == known:
-            moves[state][symbol] = clone
-            state = links[state]
-    return moves
-
-
-def build_automaton(exemplar: bytes) -> Automaton:
-    """The parser for a normalised exemplar. A byte that the exemplar lacks is a phrase of its own."""
-    moves, alphabet = suffix_automaton(exemplar), sorted(set(exemplar))
-    unknown, padding, width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
-    columns = np.full(256, unknown, np.int32)
-    columns[alphabet], columns[_PADDING] = np.arange(unknown), padding
-    # State 0 stands for "no phrase is open", which is where parsing starts and where an unknown byte leads.
-    restart = np.ones(width, np.int32)
-    restart[columns[list(moves[0])]] += 2 * width * np.array(list(moves[0].values()), np.int32)
-    restart[padding] = 0
-    steps = np.tile(restart, (len(moves), 1))
-    edges = [(state, *move) for state in range(1, len(moves)) for move in moves[state].items()]
-    states, symbols, targets = np.array(edges, np.int32).reshape(-1, 3).T
-    steps[states, columns[symbols]] = 2 * width * targets
-    return Automaton(columns, steps.ravel(), float(np.log2(len(exemplar) + 256)))
-
-
 def train_languages(
-    labelled: DataFrame,
-    sample_documents: int = SAMPLE_DOCUMENTS,
-    excerpt_chars: int = EXCERPT_CHARS,
-    exemplar_bytes: int = EXEMPLAR_BYTES,
-    max_languages: int = MAX_LANGUAGES,
+    labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, total_documents: int = TOTAL_DOCUMENTS
 ) -> LanguageModel:
-    """Learn from `text` and `lang`, on at most `sample_documents` excerpts of `excerpt_chars` per language.
+    """Learn from the `training_sample` of `text` and `lang`. Each language's automaton is built by a task.
 
-    The sample is drawn by a hash of the excerpt, so ids and copies have no bearing on it. Rows without a label
-    or without a letter in the excerpt are not used. More than `max_languages` labels are an error, since they
-    bound the model's size.
+    It is an error if there are texts with letters but none of them has a label. Without any such text the
+    model knows no language, and needs none.
     """
-    middle = F.greatest(F.floor((F.length("text") - excerpt_chars) / 2), F.lit(0)).cast("int") + 1
-    excerpt = F.substring("text", middle, excerpt_chars).alias("text")
-    excerpts = labelled.select(F.col("lang").cast("string").alias("lang"), excerpt)
-    excerpts = excerpts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = dict(excerpts.groupBy("lang").agg(F.approx_count_distinct("text")).limit(max_languages + 1).collect())
-    if len(counts) > max_languages:
-        raise ValueError(f"The labels name more than {max_languages} languages.")
-    if not counts:
-        return LanguageModel({})
-
-    # Each language is thinned to about twice its sample first, so the commonest one crowds no task.
-    steps = [max(count // (2 * sample_documents), 1) for count in counts.values()]
-    one_in = F.map_from_arrays(F.lit(list(counts)), F.lit(steps))[F.col("lang")]
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    sample = (
-        excerpts.where(F.pmod(F.xxhash64("text"), one_in) == 0)
-        .distinct()
-        .withColumn("draw", draw)
-        .where(F.col("draw") <= sample_documents)
-        .groupBy("lang")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("draw", "text")))["text"], " ").alias("text"))
-        .toArrow()
-        .sort_by("lang")
-    )
-    exemplars = (normalised(text)[:exemplar_bytes] for text in utf8_texts(pc.utf8_lower(sample["text"])))
-    return LanguageModel(dict(zip(sample["lang"].to_pylist(), map(build_automaton, exemplars), strict=True)))
+    # An exemplar is far more work than its bytes suggest, so Spark must not merge the tasks by size.
+    tasks = labelled.sparkSession.sparkContext.defaultParallelism
+    sample = training_sample(labelled, sample_documents, total_documents).repartition(tasks, "lang")
+    learned = sorted(map_groups(sample, ["lang"], _learn, "lang string, size long, automaton binary").collect())
+    if not learned and not labelled.where(F.col("text").rlike(_LETTER)).isEmpty():
+        raise NoLabelsError("No text with a letter has a language label, so no language can be learned.")
+    automata = {row.lang: Automaton(**unpack_arrays(row.automaton)) for row in learned}
+    return LanguageModel(automata, np.log2([row.size + 256 for row in learned]))
+
+
+def training_sample(
+    labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, total_documents: int = TOTAL_DOCUMENTS
+) -> DataFrame:
+    """The whole texts to learn from, however long: `lang`, `text` and its `turn` within the language.
+
+    Texts are drawn by their hash, so ids and copies have no bearing. The languages draw in turns, the commoner
+    first, until each has `sample_documents` or all have `total_documents`; only a label that is rarer than that
+    many others gets no text. Rows without a label or without a letter are not used.
+    """
+    texts = labelled.select(F.col("lang").cast("string").alias("lang"), "text", F.xxhash64("text").alias("draw"))
+    found = texts.join(F.broadcast(_chosen_draws(texts, sample_documents, total_documents)), ["lang", "draw"])
+    return first_copies(found.select("lang", "turn", "text"), ["lang", "turn"])
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -184,7 +109,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets `und` and 0, as does every text if the model knows no language.
     A tie goes to the first language by name. Rows are judged one by one, without a shuffle, so repeated rows
-    agree and no rows give no rows. Very long texts are parsed in parts, and other columns pass through.
+    agree and no rows give no rows. A very long text is one parse from end to end. Other columns pass through.
     """
     rows = documents.select(F.struct("*").alias("row"))
     if not model.automata:
@@ -196,7 +121,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.StructArray.from_arrays([names.take(best), pa.array(scores)], ["lang", "score"])
 
     found = rows.withColumn("found", computed(rows, predict, "struct<lang: string, score: double>", "row.text"))
-    has_letter = F.col("row.text").rlike(r"\p{L}")
+    has_letter = F.col("row.text").rlike(_LETTER)
     return unwrapped(
         found,
         lang_pred=F.when(has_letter, F.col("found.lang")).otherwise(UNDETERMINED),
@@ -208,3 +133,22 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
     """The rows whose language is identified with at least `min_score`, unchanged."""
     judged = identify_languages(documents.select(F.struct("*").alias("row"), "text"), model)
     return unwrapped(judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)))
+
+
+@stores_result
+def _chosen_draws(texts: DataFrame, sample_documents: int, total_documents: int) -> DataFrame:
+    usable = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    draws = stored(usable.select("lang", "draw").distinct())
+    return (
+        draws.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("turn") <= sample_documents)
+        .join(draws.groupBy("lang").count(), "lang")
+        .orderBy("turn", F.desc("count"), "lang")
+        .limit(total_documents)
+    )
+
+
+def _learn(sample: pa.Table) -> pa.Table:
+    exemplar = normalised(b" ".join(utf8_texts(pc.utf8_lower(sample.sort_by("turn")["text"]))))
+    content = pack_arrays(**vars(build_automaton(exemplar)))
+    return pa.table({"lang": sample["lang"][:1], "size": [len(exemplar)], "automaton": [content]})
