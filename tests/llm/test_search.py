@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from corpora import embeddings, with_clashing_columns
 from tripflow.llm import impact_search, neighbours, queries
@@ -92,8 +93,37 @@ def test_the_proof_comes_before_the_last_segment_and_rules_out_most_rows():
 
 
 def test_top_scores_of_odd_rows(spark):
-    rows = [(1, [1.0, -0.01]), (1, [1.0, -0.01]), (2, [0.5]), (3, [0.0, 0.0]), (4, []), (5, [3e38, 1.0])]
+    rows = [(1, [1.0, -0.01]), (1, [1.0, -0.01]), (2, [0.5]), (3, [0.0, 0.0]), (4, []), (5, [0.0, 1.0, 3e38])]
     table = with_clashing_columns(embeddings(spark, [*rows, *UNUSABLE]))
     found = impact_search.top_scores(impact_search.build_index(table, shard_rows=2), table).collect()
-    vectors = {1: np.array([64, -1]), 2: np.array([32, 0]), 3: np.array([0, 0]), 4: np.array([0, 0])}
-    assert sorted(found) == ranked(vectors, [1, 2, 3, 4], 20, np.dot, -1)
+    vectors = {1: [64, -1], 2: [32, 0], 3: [0, 0], 4: [0, 0], 5: [0, 64]}
+    assert sorted(found) == ranked(vectors, list(vectors), 20, np.dot, -1)
+
+
+def test_large_vectors_are_queries_and_candidates(spark):
+    rows = [(0, [1.0, 0.0]), (1, [3e7, 0.0]), (2, [0.5, 0.5]), (20, [0.0, 3e7])]
+    table = embeddings(spark, rows)
+    found = impact_search.top_scores(impact_search.build_index(table), table.where("vec_id % 20 = 0")).collect()
+    vectors = {vec_id: [int(64 * x) for x in vector] for vec_id, vector in rows}
+    assert len(found) == 6 and sorted(found) == ranked(vectors, [0, 20], 20, np.dot, -1)
+
+
+def test_only_a_returned_score_has_to_fit(spark):
+    table = embeddings(spark, [(1, [2.0**40]), (2, [-(2.0**40)]), (3, [1.0])])
+    index, first = impact_search.build_index(table), table.where("vec_id = 1")
+    assert impact_search.top_scores(index, first, k=1).collect() == [(1, 1, 3, 2**52)]
+    with pytest.raises(OverflowError, match="64 bits"):
+        impact_search.top_scores(index, first, k=2)
+    with pytest.raises(PythonException, match="64 bits"):
+        impact_search.top_scores(index, embeddings(spark, [(9, [2.0**40])]), k=1)
+
+
+def test_waves_of_queries_and_floors_from_earlier_shards_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr("tripflow.llm.vectors.WAVE_BYTES", 4000)
+    points = np.random.default_rng(3).integers(-2, 3, (600, 4)).astype(float) + 0.5
+    table, asked = embeddings(spark, list(enumerate(points.tolist()))), list(range(0, 600, 6))
+    some, shards = table.where("vec_id % 6 = 0"), 3 * spark.sparkContext.defaultParallelism
+    found = impact_search.top_scores(impact_search.build_index(table, shard_rows=600 // shards), some, 5)
+    assert sorted(found.collect()) == ranked(dict(enumerate((points * 64).astype(int))), asked, 5, np.dot, -1)
+    index = neighbours.build_index(table, sample_rows=20, chunk_rows=100)
+    assert sorted(neighbours.nearest_neighbours(index, some).collect()) == nearest(dict(enumerate(points)), asked, 10)

@@ -4,6 +4,9 @@ Each shard lists its vectors in segments, one per dimension and quantised impact
 first. A search adds whole segments to accumulators. By the Cauchy-Schwarz inequality, what is still unread can
 change a score by at most the query's norm times the norm of the vector's unread part, which the shard records
 per level. The search stops once that proves all but a few vectors to be out, and rescores those exactly.
+
+The shards stay where they are stored, and waves of queries stream past them. A few shards are searched first, and
+each query's k-th score among those is a floor that shortens the proofs and the results of all later ones.
 """
 
 from collections.abc import Iterator
@@ -12,15 +15,26 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.tasks import Batches, batch_of, map_batches, map_groups, pack_arrays, stored, unpack_arrays
-from tripflow.llm.vectors import best_per_query, block_of, every_block, finite_vectors, matrix
+from tripflow.llm.tasks import (
+    Batches,
+    map_batches,
+    map_groups,
+    pack_arrays,
+    record_batches,
+    shared_for_now,
+    stored,
+    unpack_arrays,
+)
+from tripflow.llm.vectors import LONGS, best_per_query, block_of, finite_vectors, in_waves, matrix, whole_numbers
+from tripflow.sources.literals import small_frame
 
 SCALE = 64
 IMPACT_LEVELS = 48
-# A task searches a shard of about this many vectors for a block of about this many queries.
+# A shard of about this many vectors is searched for this many queries at a time.
 SHARD_ROWS = 4096
 QUERY_BLOCK_ROWS = 256
 
@@ -28,8 +42,12 @@ QUERY_BLOCK_ROWS = 256
 _POSSIBLE_PER_RESULT = 10
 # A proof is not tried while the typical vector has more than this share of its norm unread.
 _HOPELESS_UNREAD = 0.2
-# Below this squared norm, scores and their bounds fit a signed 64-bit number.
-_MAX_SQUARED_NORM = 2.0**61
+# Below this norm, scores and their bounds fit into 64 bits. Larger vectors are always rescored, without a limit.
+_LARGE_NORM = 2.0**30
+# The floors are raised whenever the searched shards have grown by this factor.
+_GROWTH = 16
+_SHARDS_PER_FILE = 64
+_FOUND = "query_id long, vec_id long, score long"
 
 
 @dataclass(frozen=True)
@@ -42,38 +60,30 @@ class ImpactIndex:
 
 
 def build_index(embeddings: DataFrame, scale: float = SCALE, shard_rows: int = SHARD_ROWS) -> ImpactIndex:
-    """Index every `embedding` by its `vec_id`, each component x as floor(scale * x).
+    """Index every `embedding`, however large, by its `vec_id`, each component x as floor(scale * x).
 
-    Vectors that are null, hold a null or non-finite component, or are so large that a score could overflow
-    take no part, nor do null ids. Shorter vectors are padded with zeros. Of several rows with one id, the
-    smallest vector counts. Other columns are not read. An empty table gives an index in which nothing is found.
+    Vectors that are null or hold a null or non-finite component take no part, nor do null ids. Shorter vectors
+    are padded with zeros. Of several rows with one id, the smallest vector counts. Other columns are not read.
+    An empty table gives an index in which nothing is found.
     """
-    vectors = stored(_quantised(embeddings, scale))
-    count = vectors.count() // shard_rows + 1
-    dealt = vectors.withColumn("shard", block_of("vec_id", count))
-    shards = map_groups(dealt, ["shard"], _shard, "shard int, content binary")
+    count = embeddings.count() // shard_rows + 1
+    # A shard is far more work than its bytes suggest, so there must be files for all cores to search.
+    files = max(4 * min(count, embeddings.sparkSession.sparkContext.defaultParallelism), count // _SHARDS_PER_FILE)
+    dealt = finite_vectors(embeddings).withColumn("shard", block_of("vec_id", count)).repartition(files, "shard")
+    shards = map_groups(dealt, ["shard"], partial(_shard, scale=scale), "shard int, content binary")
     return ImpactIndex(stored(shards), count, scale)
 
 
 def top_scores(index: ImpactIndex, queries: DataFrame, k: int = 20) -> DataFrame:
     """Per query the `k` highest inner products, but for its own id: `query_id`, `rank`, `vec_id`, `score`.
 
-    The result is exact, with ties to the smaller id. Queries follow the rules of `build_index`.
+    The result is exact, with ties to the smaller id. Queries follow the rules of `build_index`. It is an error
+    only if a score that would be returned does not fit into 64 bits.
     """
-    queries = stored(_quantised(queries, index.scale))
-    blocks = queries.count() // QUERY_BLOCK_ROWS + 1
-    askers = (
-        queries.groupBy(block_of("vec_id", blocks).alias("block"))
-        .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-        .withColumn("shard", every_block(index.count))
-    )
-    # A tile is far more work than its bytes suggest, so Spark must not merge the tasks by size.
-    tasks = max(queries.sparkSession.sparkContext.defaultParallelism, blocks * index.count // 16)
-    sides = (askers, index.shards.withColumn("block", every_block(blocks)))
-    askers, shards = (side.repartition(tasks, "shard", "block") for side in sides)
-    tiles = askers.join(shards, ["shard", "block"]).select("queries", "content")
-    found = map_batches(tiles, partial(_search, k=k), "query_id long, vec_id long, score long")
-    return best_per_query(found, F.desc("score"), k)
+    best = in_waves(finite_vectors(queries).toDF("query_id", "vector"), partial(_best_of_wave, index=index, k=k))
+    if not best.where(F.col("score").isNull()).isEmpty():
+        raise OverflowError("One of the highest scores does not fit into 64 bits. Use a smaller scale.")
+    return best
 
 
 def index_shard(vectors: np.ndarray) -> dict[str, np.ndarray]:
@@ -102,14 +112,16 @@ def index_shard(vectors: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def possible_members(shard: dict[str, np.ndarray], queries: np.ndarray, k: int) -> tuple[np.ndarray, int]:
-    """Per row and query, whether the row may be among the best `k`; and how many segments the proof took."""
+def possible_members(
+    shard: dict[str, np.ndarray], queries: np.ndarray, k: int, known_floors: np.ndarray | int = LONGS[0]
+) -> tuple[np.ndarray, int]:
+    """Per row and query, whether the row may reach the floor and the best `k`; and the segments that the proof took."""
+    if len(shard["vectors"]) <= k:
+        return np.ones((len(shard["vectors"]), len(queries)), bool), 0
     unread, query_norms = shard["unread"].astype(np.int64), _norms(queries)
     narrow = 2 * int(unread[0].max()) * int(query_norms.max()) < 2**31 and query_norms.max() < 2**31
     columns = np.ascontiguousarray(queries.T, np.int32 if narrow else np.int64)
     scores = np.zeros((len(unread[0]), len(queries)), columns.dtype)
-    if len(scores) <= k:
-        return np.ones(scores.shape, bool), 0
 
     postings, starts = shard["postings"].astype(np.intp), shard["starts"].tolist()
     floors, read = None, 0
@@ -124,46 +136,77 @@ def possible_members(shard: dict[str, np.ndarray], queries: np.ndarray, k: int)
             # Any k rows prove that the k-th best score is at least the lowest of theirs.
             leaders = np.argpartition(np.ascontiguousarray(scores.T), -k, axis=1)[:, -k:]
             floors = np.einsum("qkd,qd->qk", shard["vectors"][leaders].astype(np.int64), queries).min(axis=1)
+            floors = np.maximum(floors, known_floors)
         possible = scores + np.outer(unread[level], query_norms) >= floors
         if np.count_nonzero(possible) <= _POSSIBLE_PER_RESULT * k * len(queries):
             break
     return possible, read
 
 
-def _quantised(embeddings: DataFrame, scale: float) -> DataFrame:
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(F.abs(x * scale) + 1, 2))
-    whole = F.transform("vector", lambda x: F.floor(x * scale))
-    return finite_vectors(embeddings).where(squared_norm < _MAX_SQUARED_NORM).withColumn("vector", whole)
-
-
-def _shard(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("vec_id")
-    content = pack_arrays(ids=rows["vec_id"].to_numpy(), **index_shard(_own_matrix(rows["vector"].combine_chunks())))
+def _best_of_wave(wave: DataFrame, index: ImpactIndex, k: int) -> DataFrame:
+    """The ranked results of some queries. A null score stands for one below the smallest long."""
+    spark = wave.sparkSession
+    best, searched = small_frame(spark, [], f"{_FOUND}, rank int"), 0
+    while searched < index.count:
+        reach = max(_GROWTH * searched, 2 * spark.sparkContext.defaultParallelism)
+        shards = index.shards.where(F.col("shard").between(searched, reach - 1)).select("content")
+        with shared_for_now(spark, wave.join(best.where(F.col("rank") == k), "query_id", "left").toArrow()) as queries:
+            found = map_batches(shards, partial(_search, queries=queries, scale=index.scale, k=k), _FOUND)
+            best = stored(best_per_query(found.unionByName(best.drop("rank")), F.desc_nulls_last("score"), k))
+        searched = reach
+    return best
+
+
+def _quantised(vectors: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors as 64-bit numbers, with zeros in the place of those that are too large; and which those are."""
+    with np.errstate(over="ignore"):
+        whole = np.floor(vectors * scale)
+        is_large = np.linalg.norm(whole, axis=1) >= _LARGE_NORM
+    return np.where(is_large[:, None], 0, whole).astype(np.int64), is_large
+
+
+def _shard(rows: pa.Table, scale: float) -> pa.Table:
+    ids, vectors = rows["vec_id"].to_numpy(), matrix(rows["vector"])
+    whole, is_large = _quantised(vectors, scale)
+    postings = index_shard(whole[~is_large])
+    content = pack_arrays(ids=ids[~is_large], large_ids=ids[is_large], large_vectors=vectors[is_large], **postings)
     return pa.table({"shard": rows["shard"][:1], "content": [content]})
 
 
-def _search(batches: Batches, k: int) -> Batches:
-    for batch in batches:
-        for queries, content in zip(batch["queries"], batch["content"], strict=True):
-            shard, (ids, vectors) = unpack_arrays(content.as_py()), queries.values.flatten()
-            width = shard["vectors"].shape[1]
-            found = _rescored(shard, ids.to_numpy(), _own_matrix(vectors, width)[:, :width], k)
-            query_ids, vec_ids, scores = map(np.concatenate, zip(*found, strict=True))
-            yield batch_of(query_id=query_ids, vec_id=vec_ids, score=scores)
+def _search(batches: Batches, queries: Broadcast, scale: float, k: int) -> Batches:
+    def found() -> Iterator[tuple]:
+        for content in (content for batch in batches for content in batch["content"]):
+            shard = unpack_arrays(content.as_py())
+            shard["large_vectors"] = whole_numbers(shard["large_vectors"], scale)
+            for start in range(0, queries.value.num_rows, QUERY_BLOCK_ROWS):
+                yield from _rescored(shard, queries.value.slice(start, QUERY_BLOCK_ROWS), scale, k)
 
-
-def _rescored(shard: dict[str, np.ndarray], ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:
-    # One more place is searched for, since the query's own row may take one.
-    possible, _ = possible_members(shard, queries, k + 1)
-    for query_id, query, is_possible in zip(ids, queries, np.ascontiguousarray(possible.T), strict=True):
-        rows = np.flatnonzero(is_possible & (shard["ids"] != query_id))
-        scores = shard["vectors"][rows] @ query
-        best = np.argsort(-scores, kind="stable")[:k]
-        yield np.full(len(best), query_id), shard["ids"][rows[best]], scores[best]
+    return record_batches(found(), pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64())))
 
 
-def _own_matrix(vectors: pa.Array, least_width: int = 1) -> np.ndarray:
-    return matrix(vectors, max(int(vectors.value_lengths().to_numpy().max()), least_width))
+def _rescored(shard: dict[str, np.ndarray], queries: pa.Table, scale: float, k: int) -> Iterator[tuple]:
+    """Each query's best `k` of a shard, as far as they beat the `score` and `vec_id` of its k-th result so far."""
+    width = shard["vectors"].shape[1]
+    vectors = matrix(queries["vector"], width)[:, :width]
+    whole, is_large = _quantised(vectors, scale)
+    # One more place is searched for, since the query's own row may take one.
+    possible, _ = possible_members(shard, whole, k + 1, queries["score"].fill_null(LONGS[0]).to_numpy())
+    possible = np.ascontiguousarray((possible | is_large).T)
+    asked = zip(*(queries[name].to_pylist() for name in ("query_id", "score", "vec_id")), strict=True)
+    for row, (query_id, floor, last_id) in enumerate(asked):
+        query = whole_numbers(vectors[row], scale) if is_large[row] else whole[row]
+        ids, scores = shard["ids"][possible[row]], shard["vectors"][possible[row]] @ query
+        if shard["large_ids"].size:
+            ids, scores = np.append(ids, shard["large_ids"]), np.append(scores, shard["large_vectors"] @ query)
+        wanted = ids != query_id
+        if floor is not None:
+            wanted &= (scores > floor) | ((scores == floor) & (ids < last_id))
+        by_id = np.flatnonzero(wanted)[ids[wanted].argsort()]
+        best = by_id[np.argsort(-scores[by_id], kind="stable")[:k]]
+        for vec_id, score in zip(ids[best].tolist(), scores[best].tolist(), strict=True):
+            if score > LONGS[-1]:
+                raise OverflowError(f"The score of {query_id} and {vec_id} does not fit into 64 bits.")
+            yield query_id, vec_id, score if score in LONGS else None
 
 
 def _norms(vectors: np.ndarray) -> np.ndarray:

@@ -1,42 +1,77 @@
-"""What the vector searches share: usable rows, matrices, blocks of queries and ranked results."""
+"""What the operators on vectors share: usable rows, matrices, waves of queries and ranked results."""
+
+import math
+from collections.abc import Callable
+from fractions import Fraction
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.llm.tasks import stored_for_now, stored_result
+
+LONGS = range(-(2**63), 2**63)
+# The queries that are broadcast together have about this many bytes, however many there are in all.
+WAVE_BYTES = 16 << 20
+
+
+def is_finite(vector: str) -> Column:
+    """Whether a vector is present and has no null, infinite or NaN component."""
+    return F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf"))
+
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
-    """`vec_id`, and `embedding` as a `vector` of doubles, where the id and all components are present and finite.
+    """`vec_id`, and `embedding` as `vector`, where the id and all components are present and finite.
 
-    Of several rows with one id, that with the smallest vector stands for all.
+    Of several rows with one id, that with the smallest vector stands for all. Floats stay floats, which halves
+    what is shuffled and stored; other numbers become doubles.
     """
-    vector = F.col("embedding").cast("array<double>")
+    is_float = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding") if is_float else F.col("embedding").cast("array<double>")
     return (
         embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
-        .where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: F.abs(x) < float("inf")))
+        .where(F.col("vec_id").isNotNull() & is_finite("vector"))
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
     )
 
 
-def matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists of numbers as the rows of a matrix, shorter ones padded with zeros."""
+def matrix(vectors: pa.Array | pa.ChunkedArray, width: int = 1) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix of doubles, padded with zeros to the longest or to `width`."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    values = vectors.flatten().to_numpy()
-    rows = np.zeros((len(vectors), width), values.dtype)
-    rows[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = values
+    lengths = vectors.value_lengths().to_numpy()
+    rows = np.zeros((len(vectors), lengths.max(initial=width)))
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return rows
 
 
+def whole_numbers(vectors: np.ndarray, scale: float) -> np.ndarray:
+    """floor(scale * x) for each component x, as Python's whole numbers, which have no limit."""
+
+    def floor(x: float) -> int:
+        return math.floor(x * scale if math.isfinite(x * scale) else Fraction(x) * Fraction(scale))
+
+    return np.frompyfunc(floor, 1, 1)(vectors)
+
+
 def block_of(key: str, blocks: Column | int) -> Column:
     """Which of so many blocks of about equal size a row falls into."""
     return F.pmod(F.xxhash64(key), blocks).cast("int")
 
 
-def every_block(blocks: Column | int) -> Column:
-    """A copy of the row for each of so many blocks."""
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks).cast("int") - 1))
+def in_waves(queries: DataFrame, search: Callable[[DataFrame], DataFrame], other_bytes: int = 32) -> DataFrame:
+    """All that `search` finds for the queries, which it is given in waves that are small enough to broadcast.
+
+    A query has a `query_id`, a `vector` and up to `other_bytes` more. The index stays where it is stored and is
+    read once per wave, so the disk that a search needs does not grow with queries times rows.
+    """
+    with stored_for_now(queries) as asked:
+        size = asked.agg(F.zeroifnull(F.sum(8 * F.size("vector") + other_bytes))).first()[0]
+        count = size // WAVE_BYTES + 1
+        waves = (asked.where(block_of("query_id", count) == wave) for wave in range(count))
+        return reduce(DataFrame.union, [stored_result(asked.sparkSession, partial(search, wave)) for wave in waves])
 
 
 def best_per_query(found: DataFrame, order: Column, k: int) -> DataFrame:
