@@ -4,6 +4,8 @@ Vectors are turned by a random rotation and stored in blocks of columns. The fir
 difference are then a random sample of it, so after each block a hypothesis test can abandon a candidate whose
 partial distance is too large for a neighbour. See Gao and Long, "High-Dimensional Approximate Nearest Neighbor
 Search: with Reliable and Efficient Distance Comparison Operations", SIGMOD 2023.
+
+The lists stay where they are stored. A wave of queries is sent to each task once, and meets the lists there.
 """
 
 from collections.abc import Iterator
@@ -16,8 +18,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.tasks import Batches, batch_of, computed, map_batches, map_groups, pack_arrays, stored, unpack_arrays
-from tripflow.llm.vectors import best_per_query, block_of, every_block, finite_vectors, matrix
+from tripflow.llm.tasks import (
+    Batches,
+    batch_of,
+    computed,
+    map_batches,
+    map_groups,
+    pack_arrays,
+    shared_for_now,
+    stored,
+    stored_for_now,
+    unpack_arrays,
+)
+from tripflow.llm.vectors import best_per_query, block_of, finite_vectors, in_waves, matrix
 from tripflow.sources.literals import small_frame
 
 # Centroids and the number of probes are fitted on at most this many vectors. All vectors are indexed.
@@ -26,9 +39,8 @@ TARGET_RECALL = 0.97
 BLOCK_DIMENSIONS = 16
 # A true neighbour fails one test with a chance that falls exponentially in the square of this.
 CAUTION = 2.1
-# A list is stored in chunks of about this many vectors, and a task scans one for about so many queries.
+# A list is stored in chunks of about this many vectors, so a crowded one is scanned by many tasks.
 CHUNK_ROWS = 512
-QUERY_BLOCK_ROWS = 256
 
 _SAMPLE_ROWS_PER_LIST = 16
 _TRAINING_PASSES = 10
@@ -57,7 +69,6 @@ class NeighbourIndex:
     geometry: Broadcast
     sizes: np.ndarray
     chunks: DataFrame
-    chunk_rows: int
 
 
 def build_index(
@@ -75,24 +86,26 @@ def build_index(
     not read. An empty table gives an index in which nothing is found.
     """
     spark = embeddings.sparkSession
-    vectors = stored(_usable(embeddings))
-    total, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    # Thinning first keeps the sort that picks the sample small, however many partitions there are.
-    thinned = vectors.where(block_of("vec_id", max(total // (2 * sample_rows), 1)) == 0)
-    sample = thinned.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_rows).toArrow()["vector"]
-    fitted = fit_geometry(matrix(sample, width), total, k, target_recall, np.random.default_rng(seed))
-    geometry = spark.sparkContext.broadcast(fitted)
-
-    def nearest_list(some: pa.Array) -> pa.Array:
-        return pa.array(_nearest(geometry.value.fitted(some), geometry.value.centroids), pa.int32())
-
-    listed = stored(vectors.withColumn("list_id", computed(vectors, nearest_list, "int", "vector")))
-    sizes = _list_sizes(listed, len(fitted.centroids))
-    counted = listed.join(_block_counts(listed, sizes, chunk_rows, "chunks"), "list_id")
-    dealt = counted.withColumn("chunk", block_of("vec_id", F.col("chunks")))
-    write = partial(_chunk, geometry=geometry)
-    chunks = map_groups(dealt, ["list_id", "chunk"], write, "list_id int, chunk int, content binary")
-    return NeighbourIndex(geometry, sizes, stored(chunks), chunk_rows)
+    with stored_for_now(_usable(embeddings)) as vectors:
+        total, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+        # Thinning first keeps the sort that picks the sample small, however many partitions there are.
+        thinned = vectors.where(block_of("vec_id", max(total // (2 * sample_rows), 1)) == 0)
+        sample = thinned.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_rows).toArrow()["vector"]
+        fitted = fit_geometry(matrix(sample, width), total, k, target_recall, np.random.default_rng(seed))
+        geometry = spark.sparkContext.broadcast(fitted)
+
+        def nearest_list(some: pa.Array) -> pa.Array:
+            return pa.array(_nearest(geometry.value.fitted(some), geometry.value.centroids), pa.int32())
+
+        listed = vectors.withColumn("list_id", computed(vectors, nearest_list, "int", "vector"))
+        sizes = _list_sizes(listed, len(fitted.centroids))
+        # The sample's bound also bounds the number of lists.
+        counts = small_frame(spark, list(enumerate((-(-sizes // chunk_rows)).tolist())), "list_id int, chunks int")
+        dealt = listed.join(F.broadcast(counts), "list_id")
+        dealt = dealt.withColumn("chunk", block_of("vec_id", F.greatest("chunks", F.lit(1))))
+        write = partial(_chunk, geometry=geometry)
+        chunks = map_groups(dealt, ["list_id", "chunk"], write, "list_id int, content binary")
+        return NeighbourIndex(geometry, sizes, stored(chunks))
 
 
 def nearest_neighbours(index: NeighbourIndex, queries: DataFrame, k: int = 10, caution: float = CAUTION) -> DataFrame:
@@ -109,14 +122,15 @@ def nearest_neighbours(index: NeighbourIndex, queries: DataFrame, k: int = 10, c
         lists = pa.list_(pa.int32())
         return pa.array(_routes(geometry.value, sizes, vectors, k), pa.struct([("near", lists), ("far", lists)]))
 
-    lists = computed(usable, route, "struct<near: array<int>, far: array<int>>", "vector")
-    routed = stored(usable.withColumn("lists", lists))
-    near = routed.select("query_id", "vector", F.lit(float("inf")).alias("radius"), F.col("lists.near").alias("lists"))
-    first = stored(best_per_query(_scanned(index, near, k, caution), F.col("score"), k))
+    def search(wave: DataFrame) -> DataFrame:
+        near = wave.withColumns({"radius": F.lit(float("inf")), "lists": F.col("lists.near")})
+        first = _scanned(index, near, k, caution)
+        radii = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("radius"))
+        far = wave.join(radii, "query_id").withColumn("lists", F.col("lists.far"))
+        return best_per_query(first.union(_scanned(index, far, k, caution)), F.col("score"), k)
 
-    radii = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("radius"))
-    far = stored(routed.join(radii, "query_id").withColumn("lists", F.col("lists.far")))
-    return best_per_query(first.drop("rank").unionByName(_scanned(index, far, k, caution)), F.col("score"), k)
+    lists = computed(usable, route, "struct<near: array<int>, far: array<int>>", "vector")
+    return in_waves(usable.withColumn("lists", lists), search, other_bytes=4 * (geometry.value.probes + k) + 32)
 
 
 def fit_geometry(sample: np.ndarray, total: int, k: int, recall: float, random: np.random.Generator) -> Geometry:
@@ -178,35 +192,29 @@ def _routes(geometry: Geometry, sizes: np.ndarray, vectors: pa.Array, k: int) ->
         yield order[:enough], order[enough : geometry.probes]
 
 
-def _scanned(index: NeighbourIndex, queries: DataFrame, k: int, caution: float) -> DataFrame:
-    """The best `k` of each chunk of each query's `lists`. Both sides of a crowded list are cut into blocks."""
-    visits = queries.select("query_id", "vector", "radius", F.explode("lists").alias("list_id"))
-    blocks = _block_counts(visits, _list_sizes(visits, len(index.sizes)), QUERY_BLOCK_ROWS, "blocks")
-    askers = (
-        visits.join(blocks, "list_id")
-        .groupBy("list_id", block_of("query_id", F.col("blocks")).alias("block"))
-        .agg(F.collect_list(F.struct("query_id", "radius", "vector")).alias("queries"))
-        .join(_block_counts(visits, index.sizes, index.chunk_rows, "chunks"), "list_id")
-        .select("list_id", "block", every_block(F.col("chunks")).alias("chunk"), "queries")
-    )
-    chunks = index.chunks.join(blocks, "list_id").withColumn("block", every_block(F.col("blocks")))
-    tiles = askers.join(chunks, ["list_id", "chunk", "block"]).select("queries", "content")
-    scan = partial(_scan, geometry=index.geometry, k=k, caution=caution)
-    return map_batches(tiles, scan, "query_id long, vec_id long, score double")
-
-
-def _scan(batches: Batches, geometry: Broadcast, k: int, caution: float) -> Batches:
+def _scanned(index: NeighbourIndex, wave: DataFrame, k: int, caution: float) -> DataFrame:
+    """For each query of a wave, the best `k` that are found within its `radius` in its `lists`."""
+    with shared_for_now(wave.sparkSession, wave.toArrow()) as queries:
+        scan = partial(_scan, queries=queries, geometry=index.geometry, k=k, caution=caution)
+        found = map_batches(index.chunks, scan, "query_id long, vec_id long, score double")
+        return stored(best_per_query(found, F.col("score"), k))
+
+
+def _scan(batches: Batches, queries: Broadcast, geometry: Broadcast, k: int, caution: float) -> Batches:
+    ids, radii = (queries.value[name].to_numpy() for name in ("query_id", "radius"))
+    vectors, lists = geometry.value.fitted(queries.value["vector"]), queries.value["lists"].combine_chunks()
+    turned, visited = _column_blocks(vectors, geometry.value), lists.flatten().to_numpy()
+    visitors = np.arange(len(ids)).repeat(lists.value_lengths().to_numpy())[visited.argsort(kind="stable")]
+    visitors = np.split(visitors, np.bincount(visited, minlength=len(geometry.value.centroids)).cumsum())
     for batch in batches:
-        for queries, content in zip(batch["queries"], batch["content"], strict=True):
+        for list_id, content in zip(batch["list_id"].to_pylist(), batch["content"], strict=True):
             chunk = unpack_arrays(content.as_py())
-            step = max(_PAIRS_AT_ONCE // len(chunk["ids"]), 1)
-            for start in range(0, len(queries), step):
-                ids, radii, vectors = queries.values.slice(start, step).flatten()
-                ids, vectors = ids.to_numpy(), geometry.value.fitted(vectors)
-                turned = _column_blocks(vectors, geometry.value)
-                asking, rows = survivors(turned, radii.to_numpy(), chunk["blocks"], caution)
-                is_other = ids[asking] != chunk["ids"][rows]
-                asking, rows = asking[is_other], rows[is_other]
+            blocks, step = chunk["blocks"].astype(float), max(_PAIRS_AT_ONCE // len(chunk["ids"]), 1)
+            for start in range(0, len(visitors[list_id]), step):
+                some = visitors[list_id][start : start + step]
+                asking, rows = survivors(turned[:, some], radii[some] + chunk["slack"], blocks, caution)
+                is_other = ids[some[asking]] != chunk["ids"][rows]
+                asking, rows = some[asking[is_other]], rows[is_other]
                 scores = np.sqrt(((vectors[asking] - chunk["vectors"][rows]) ** 2).sum(axis=1))
                 order = np.lexsort((chunk["ids"][rows], scores, asking))
                 best = order[np.arange(len(order)) - np.searchsorted(asking, asking) < k]
@@ -214,15 +222,19 @@ def _scan(batches: Batches, geometry: Broadcast, k: int, caution: float) -> Batc
 
 
 def _chunk(rows: pa.Table, geometry: Broadcast) -> pa.Table:
-    vectors = geometry.value.fitted(rows["vector"])
-    blocks = _column_blocks(vectors, geometry.value)
-    content = pack_arrays(ids=rows["vec_id"].to_numpy(), vectors=vectors, blocks=blocks)
-    return pa.table({"list_id": rows["list_id"][:1], "chunk": rows["chunk"][:1], "content": [content]})
+    """The rotated blocks are kept as floats. Radii grow by a `slack` that makes up for what this rounds away."""
+    vectors, floats = geometry.value.fitted(rows["vector"]), np.finfo(np.float32)
+    exact = _column_blocks(vectors, geometry.value)
+    blocks = exact.clip(floats.min, floats.max).astype(np.float32)
+    slack = np.sqrt(len(blocks) * ((blocks - exact) ** 2).sum(axis=(0, 2)).max())
+    vectors = vectors.astype(rows["vector"].type.value_type.to_pandas_dtype())
+    content = pack_arrays(ids=rows["vec_id"].to_numpy(), vectors=vectors, blocks=blocks, slack=slack)
+    return pa.table({"list_id": rows["list_id"][:1], "content": [content]})
 
 
 def _column_blocks(vectors: np.ndarray, geometry: Geometry) -> np.ndarray:
     turned = np.pad(vectors @ geometry.rotation, ((0, 0), (0, -vectors.shape[1] % BLOCK_DIMENSIONS)))
-    return np.ascontiguousarray(turned.reshape(len(vectors), -1, BLOCK_DIMENSIONS).swapaxes(0, 1))
+    return np.ascontiguousarray(np.hsplit(turned, turned.shape[1] // BLOCK_DIMENSIONS))
 
 
 def _list_sizes(rows: DataFrame, lists: int) -> np.ndarray:
@@ -230,12 +242,6 @@ def _list_sizes(rows: DataFrame, lists: int) -> np.ndarray:
     return np.bincount(list_ids, counts, lists).astype(np.int64)
 
 
-def _block_counts(rows: DataFrame, sizes: np.ndarray, block_rows: int, name: str) -> DataFrame:
-    """Into how many blocks each filled list is cut. The sample's bound also bounds the number of lists."""
-    counts = [(list_id, -(-size // block_rows)) for list_id, size in enumerate(sizes.tolist()) if size]
-    return F.broadcast(small_frame(rows.sparkSession, counts, f"list_id int, {name} int"))
-
-
 def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     parts = np.array_split(vectors, len(vectors) // _ROWS_AT_ONCE + 1)
     return np.concatenate([_distance_order(part, centroids).argmin(axis=1) for part in parts])
