@@ -1,5 +1,6 @@
 """Token ids equal the tokenizer's, and packing places every piece as best-two-fit does."""
 
+import json
 import os
 import random
 from collections import Counter
@@ -59,7 +60,20 @@ def test_ids_equal_the_tokenizers_own(monkeypatch, name, by_word):
     encoder, plain = tokens.Encoder((TOKENIZERS / name).read_text()), Tokenizer.from_file(str(TOKENIZERS / name))
     found = [ids for some in encoder.encode(pa.array(texts)) for ids in some.to_pylist()]
     assert found == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
-    assert encoder.by_word == by_word
+    assert (encoder.by_word, encoder.by_spaced_word) == (by_word, not by_word)
+
+
+@pytest.mark.parametrize("splits_words", [True, False])
+def test_byte_level_ids_survive_every_kind_of_space(splits_words):
+    definition, draw = json.loads((TOKENIZERS / "byte_bpe_50k.json").read_text()), random.Random(1)
+    definition["pre_tokenizer"]["use_regex"] = splits_words
+    parts = [*"   \n\t\x1f\x7f\x85\xa0\u2003\u3000aéя日😀1.'", "'s", "<|endoftext|>", "the"]
+    texts = ["", *("".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000))]
+    encoder, plain = tokens.Encoder(json.dumps(definition)), Tokenizer.from_str(json.dumps(definition))
+    for some in (texts, texts[:1]):
+        found = [ids for part in encoder.encode(pa.array(["skipped", *some])[1:]) for ids in part.to_pylist()]
+        assert found == [plain.encode(text, add_special_tokens=False).ids for text in some]
+    assert encoder.by_spaced_word == splits_words
 
 
 def test_two_smaller_items_replace_the_smallest():

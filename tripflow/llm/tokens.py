@@ -1,7 +1,7 @@
 """Token ids from a `tokenizers` file, computed inside tasks."""
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tripflow.llm.tasks import computed
+from tripflow.llm.tasks import computed, slices_by_bytes
 
 # A worker forgets the words that it has tokenised once it knows this many, at about 40 bytes each.
 REMEMBERED_WORDS = 2_000_000
@@ -20,13 +21,16 @@ _BYTES_AT_ONCE = 4 << 20
 _TEXTS_AT_ONCE = 2048
 _IDS = pa.list_(pa.uint32())
 _SPACING_PROBES = ("It's one, two.  Three\tfour\n\nfive 12 34\r\n", " a \x0b b \x0c c's ' d", "été à ! ? 日本 語")
+# The first byte from which a character of two bytes in UTF-8 is never white space.
+_LEAD_OF_LETTERS = 0xC3
 
 
 class Encoder:
     """Turns texts into ids, exactly as the tokenizer does without adding special tokens.
 
-    A tokenizer that drops white space treats every word on its own. Then only words that are new to this
-    encoder go through it, which is an order of magnitude faster. Other tokenizers get whole texts.
+    A tokenizer that drops white space treats every word on its own, and a byte-level one every word with the
+    space before it. Then only words that are new to this encoder go through it, which is several times faster.
+    Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -34,19 +38,24 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
-        probes = pa.array(_SPACING_PROBES)
-        self.by_word = self._by_word(probes).equals(self._whole(probes))
+        self.by_word = self._agrees(pc.ascii_split_whitespace)
+        splitter = self._tokenizer.pre_tokenizer
+        is_byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not self._tokenizer.normalizer
+        self.by_spaced_word = is_byte_level and self._agrees(_spaced_words)
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of the texts, in order and a few megabytes at a time. A null text has none."""
         texts = texts.cast(pa.string()).fill_null("")
-        parts = pc.binary_length(texts).to_numpy().cumsum() // _BYTES_AT_ONCE
-        edges = [*np.flatnonzero(np.diff(parts, prepend=-1)), len(texts)]
-        for start, end in zip(edges, edges[1:], strict=False):
-            yield (self._by_word if self.by_word else self._whole)(texts[start:end])
+        split = pc.ascii_split_whitespace if self.by_word else _spaced_words if self.by_spaced_word else None
+        for some in slices_by_bytes(texts, _BYTES_AT_ONCE):
+            yield self._by_word(split(texts[some])) if split else self._whole(texts[some])
         # Arrow would otherwise keep its peak for as long as the worker lives, at the expense of later steps.
         pa.default_memory_pool().release_unused()
 
+    def _agrees(self, split: Callable[[pa.Array], pa.ListArray]) -> bool:
+        probes = pa.array(_SPACING_PROBES)
+        return self._by_word(split(probes)).equals(self._whole(probes))
+
     def _whole(self, texts: pa.Array) -> pa.ListArray:
         def ids() -> Iterator[list[int]]:
             for start in range(0, len(texts), _TEXTS_AT_ONCE):
@@ -55,10 +64,9 @@ class Encoder:
 
         return pa.array(ids(), _IDS, size=len(texts))
 
-    def _by_word(self, texts: pa.Array) -> pa.ListArray:
+    def _by_word(self, words: pa.ListArray) -> pa.ListArray:
         if len(self._words) > REMEMBERED_WORDS:
             self._forget()
-        words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         # Looking the remembered words up among the new ones builds the smaller hash table.
         matches = pc.index_in(self._words, coded.dictionary)
@@ -76,6 +84,21 @@ class Encoder:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
 
+def _spaced_words(texts: pa.Array) -> pa.ListArray:
+    """Each text in parts, cut before the spaces that certainly follow something other than white space."""
+    bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
+    content = texts.buffers()[2][bounds[0] : bounds[-1]]
+    data, bounds = np.frombuffer(content, np.uint8), bounds - bounds[0]
+    ends_word = (data > 0x20) & (data < 0x7F)
+    ends_word[1:] |= data[:-1] >= _LEAD_OF_LETTERS
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ends_word[:-1] & (data[1:] == 0x20)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), words)
+
+
 _encoders: dict[str, Encoder] = {}
 
 
