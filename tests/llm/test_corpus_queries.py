@@ -13,8 +13,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from compare import assert_matches_sql
-from corpora import documents, has_clashing_columns, with_clashing_columns
+from corpora import documents, has_clashing_columns, prose, with_clashing_columns
 from tripflow.llm import queries
+from tripflow.llm.language import NoLabelsError
 from tripflow.llm.tasks import stored
 from tripflow.queries.inputs import read
 
@@ -29,6 +30,10 @@ QUERIES = [
     queries.language_predictions,
     queries.packed_pieces,
     queries.simhash_groups,
+    queries.chat_digests,
+    queries.centroid_clusters,
+    queries.balanced_pieces,
+    queries.conversation_repairs,
     corpus_pipeline.run,
 ]
 
@@ -46,7 +51,9 @@ def token_ids(corpus) -> dict[int, list[int]]:
 
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
 def test_against_sql(spark, medium_data, statement):
-    assert_matches_sql(getattr(queries, statement.stem)(spark, medium_data), medium_data, statement.read_text())
+    # These two columns depend on the chat template, which the statements know nothing of.
+    found = getattr(queries, statement.stem)(spark, medium_data).drop("formatted_chars", "branch")
+    assert_matches_sql(found, medium_data, statement.read_text())
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
@@ -65,6 +72,15 @@ def test_token_totals_equal_a_recount(spark, small_data, corpus, token_ids):
     assert found == [recount(corpus), recount({row.text: row for row in reversed(corpus)}.values())]
 
 
+def test_token_totals_of_odd_rows(spark, tmp_path):
+    rows = [(1, None), (2, ""), (3, None, None, None), (4, "a " * 300_000)]
+    rows += [(5, "a a"), (5, "a a"), (6, "a a"), (None, "a a")]
+    with_clashing_columns(documents(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))
+    totals = queries.token_totals(spark, str(tmp_path)).where("batch > 0").collect()
+    found = {(row.batch, row.source): (row.documents, row.tokens) for row in totals}
+    assert found == {(1, "web"): (7, 300_008), (1, None): (1, 0), (2, "web"): (5, 300_006)}
+
+
 def test_packed_pieces_carry_the_checksums_of_their_ids(spark, small_data, token_ids):
     pieces = queries.packed_pieces(spark, small_data).collect()
     total = sum(len(ids) + 1 for ids in token_ids.values())
@@ -105,3 +121,22 @@ def test_each_stage_catches_what_is_planted_for_it(spark, small_data, corpus):
     assert [(row.text, row.n_chars) for row in sorted(cut)] == [(text, len(text)) for text in texts]
     assert Counter(row.source for row in mixed) == {"a": 4, "b": 1, None: 1}
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row.doc_id for row in mixed)
+
+
+def test_each_stage_on_its_own_takes_null_empty_and_very_long_texts(spark, small_data):
+    long = prose(1, 150_000)
+    rows = [(1, None), (2, ""), (3, "w w w"), (4, long, None), (5, f"{prose(2, 9)} {long[:500]}")]
+    docs = stored(documents(spark, rows))
+    identified, distinct, cut, mixed, packed = (
+        sorted(stage(spark, docs, small_data).collect()) for _, stage in corpus_pipeline.STAGES
+    )
+    given = sorted(docs.collect())
+    assert (identified, distinct, cut[:4], mixed) == (given[2:], [given[0], *given[2:]], given[:4], given)
+    assert len(cut[4].text.split()) <= 10
+    assert [row.length for row in packed[:2]] == [1, 1] and sum(row.length for row in packed) > 300_000
+
+
+def test_a_corpus_without_labels_is_refused(spark, tmp_path):
+    documents(spark, [(1, "some words", None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(NoLabelsError):
+        corpus_pipeline.run(spark, str(tmp_path))

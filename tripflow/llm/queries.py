@@ -1,7 +1,8 @@
 """The corpus operators bound to a folder of Parquet tables, each with its production parameters.
 
-The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality) and
-`embeddings` (vec_id, embedding). Tokenizer files are looked for in the folder that TOKENIZER_DIR names.
+The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality), `embeddings`
+(vec_id, embedding) and `conversations` (conv_id, turn, role, text). Tokenizer files are looked for in the folder
+that TOKENIZER_DIR names.
 """
 
 import os
@@ -11,15 +12,31 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import impact_search, language, mixing, neighbours, packing, quality, simhash, substrings
+from tripflow.llm import (
+    balanced_packing,
+    chat,
+    clustering,
+    conversation_repair,
+    impact_search,
+    language,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    reply_trees,
+    simhash,
+    substrings,
+)
 from tripflow.llm.tasks import stored
 from tripflow.llm.token_rollups import TokenRollup, deleted, inserted, revised
 from tripflow.llm.tokens import SharedTokenizer, share_tokenizer, token_count
 from tripflow.llm.words import word_count, words_of
+from tripflow.operators.joins import join_salted
 from tripflow.queries.inputs import read
 from tripflow.sources.scratch import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
 # The rule of thumb by which a document is counted until it has been tokenised.
 BYTES_PER_TOKEN = 4
@@ -47,11 +64,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
 
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation, and return counts and digests of what is read back from the output."""
+    return chat.read_back(chat.format_conversations(reply_trees.thread_turns(read(spark, data_dir, "conversations"))))
+
+
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals after each of three batches: documents arrive, are tokenised, and lose their exact copies.
 
     Batch 0 inserts every document with an estimate from its bytes, batch 1 revises that to the true count,
     and batch 2 deletes each document whose text one with a smaller id has.
+
+    A null text counts as an empty one: a document of no tokens, and a copy of any other such. A very long text
+    is counted whole. Rows with the same id, or without one, are not deleted as copies of each other.
     """
     documents, tokenizer = read(spark, data_dir, "documents"), default_tokenizer(spark)
     counts = stored(
@@ -62,12 +87,13 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(tokenizer.version).alias("tokenizer"),
             token_count(documents, tokenizer).alias("tokens"),
             F.ceil(F.octet_length("text") / BYTES_PER_TOKEN).alias("estimate"),
-            F.unhex(F.md5("text")).alias("digest"),
+            F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest"),
         )
     )
     estimates = counts.withColumn("tokens", F.col("estimate"))
-    texts = counts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    copies = counts.join(stored(texts.where("first < last")), "digest").where("doc_id > first")
+    texts = counts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("count"))
+    repeated = stored(texts.where("count > 1"))
+    copies = join_salted(counts, repeated, ["digest"], sizes=repeated).where("doc_id > first")
 
     rollup = TokenRollup(spark, scratch_folder(spark, "token_totals"))
     batches = [inserted(estimates), revised(estimates, counts), deleted(copies)]
@@ -111,9 +137,28 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def default_tokenizer(spark: SparkSession) -> SharedTokenizer:
-    """The tokenizer that the queries count and pack with."""
-    return share_tokenizer(spark, Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster and squared distance after five rounds with 40 centroids, with the clusters' inertia."""
+    embeddings = read(spark, data_dir, "embeddings")
+    centroids = clustering.fit_centroids(embeddings, clusters=40, rounds=5, dimensions=64, seed=2)
+    return clustering.assign_clusters(embeddings, centroids)
+
+
+def balanced_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in nearly full sequences of 1024 tokens, with a checksum of its ids."""
+    tokenizer = default_tokenizer(spark, BYTE_TOKENIZER_FILE)
+    pieces = balanced_packing.pack_evenly(read(spark, data_dir, "documents"), tokenizer)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that make its roles alternate."""
+    return conversation_repair.repair_report(conversation_repair.plan_repairs(read(spark, data_dir, "conversations")))
+
+
+def default_tokenizer(spark: SparkSession, name: str = TOKENIZER_FILE) -> SharedTokenizer:
+    """A tokenizer that the queries count and pack with."""
+    return share_tokenizer(spark, Path(os.environ["TOKENIZER_DIR"]) / name)
 
 
 def _fold(folds: int) -> Column:
