@@ -19,6 +19,7 @@ from tripflow.operators.metrics import weekday_report
 from tripflow.plans import inspection, layers
 from tripflow.schemas import BRONZE_DESCRIPTION, GOLD_DESCRIPTION, SILVER_DESCRIPTION, WEEKDAY
 from tripflow.sources.inputs import ColumnConflictError, ParquetSource, TableSource
+from tripflow.sources.journals import Journal, entries_up_to
 from tripflow.sources.sinks import LostProgressError
 from tripflow.sources.tables import ForeignTableError, MissingTableError
 from tripflow.targets import scratch_target
@@ -95,7 +96,11 @@ def test_files_left_behind_by_a_lost_executor_are_never_read(spark, frame, deliv
     deliver("first", [trip(1)])
     tables = layers.update(spark, target)
     for table in (tables.bronze, tables.silver):
-        shutil.copy(next(iter(data_files(table))), Path(table.location) / "part-00009-uncommitted.parquet")
+        # What a lost task leaves of a finished load, and what a stopped job has stored of the next one.
+        stored = next(iter(data_files(table)))
+        for folder in ("last_load=0/_temporary/0/_temporary/attempt_1", "last_load=1"):
+            (Path(table.location) / folder).mkdir(parents=True)
+            shutil.copy(stored, Path(table.location) / folder / "part-00009-uncommitted.parquet")
     deliver("second", [trip(2), trip(3, fare_amount=0.0)])
     assert inspection.row_counts(layers.update(spark, target)) == (3, 2, 1, 2)
 
@@ -228,6 +233,44 @@ def test_bronze_keeps_every_column_of_a_folder_whose_files_differ(spark, frame,
     assert_same_rows(tables.bronze.read().select("trip_id", "cab_id", "tip"), stored)
 
 
+def test_an_update_opens_no_file_that_an_earlier_one_has_loaded(spark, frame, deliver, target):
+    delivered = deliver("first", [trip(1)])
+    tables = layers.update(spark, target)
+    for path in (delivered, *data_files(tables.bronze)):
+        # Corrupted on purpose, so that even reading its footer would fail.
+        path.write_text("not Parquet")
+    forget_tables(spark, tables)
+    layers.update(spark, target)
+    deliver("a name with [odd] {signs}*+%20", [trip(2)])
+    frame([trip(3)]).withColumn("tip", F.lit(1.5)).write.mode("append").parquet(target.source.path)
+    assert layers.update(spark, target).gold.read().first().total_rides == 3
+    assert spark.table(tables.bronze.name).columns == [*frame([]).columns, "tip"]
+
+
+def test_updates_go_on_once_a_refused_delivery_is_withdrawn(spark, frame, target):
+    def deliver(rows, day):
+        rows.write.parquet(f"{target.source.path}/day={day}")
+
+    deliver(frame([trip(1)]), 1)
+    layers.update(spark, target)
+    deliver(frame([trip(2)]).withColumn("last_load", F.lit(0)), 2)
+    with pytest.raises(ColumnConflictError, match="reserved"):
+        layers.update(spark, target)
+    shutil.rmtree(Path(target.source.path) / "day=2")
+    deliver(frame([trip(3)]), 3)
+    assert_same_rows(layers.update(spark, target).bronze.read().select("trip_id", "day"), [(1, 1), (3, 3)])
+
+
+def test_a_journal_finds_its_last_entry_and_names_those_before_it(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    for number in range(-1, 22):
+        assert (journal.last(), journal.latest()) == (number, str(number) if number >= 0 else None)
+        journal.append(str(number + 1))
+    for number in (-1, 0, 10, 21):
+        found = spark.read.text(journal.folder, pathGlobFilter=entries_up_to(number)).collect()
+        assert sorted(int(row.value) for row in found) == list(range(number + 1))
+
+
 def test_another_process_resumes_from_the_stored_progress(spark, frame, deliver, target, tmp_path):
     deliver("first", TRIPS[:100])
     layers.update(spark, target)

@@ -1,19 +1,22 @@
-"""Compacting the layers and erasing trips from them, between updates, restarts and crashes."""
+"""Compacting the layers, erasing trips from them and changing their rule, between updates, restarts and crashes."""
 
+from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
-from compare import assert_same_rows
+from compare import assert_same_rows, rows_of
 from made_up import odd_trips, trip, write_rows
-from tripflow.cli import main
+from tripflow.cli import ERASURE_INCOMPLETE, main
 from tripflow.operators.cleaning import to_silver
 from tripflow.operators.metrics import weekday_report
-from tripflow.plans import inspection, layers, maintenance
-from tripflow.sources import ownership
-from tripflow.sources.file_lists import listed_files
+from tripflow.operators.versions import IDS_PER_BLOCK
+from tripflow.plans import inspection, layers, live, maintenance
+from tripflow.sources import files, ownership
 from tripflow.sources.inputs import ParquetSource
 from tripflow.sources.tables import MissingTableError
 from tripflow.streaming.aggregates import update_weekday_report
@@ -30,7 +33,7 @@ def target(spark, tmp_path):
 def load(spark, target):
     """Deliver a file per list of rows and update the layers."""
 
-    def deliver(*deliveries):
+    def deliver(*deliveries, target=target):
         source = Path(target.source.path)
         for rows in deliveries:
             write_rows(source / f"{len(list(source.glob('*')))}.parquet", "taxi_trips", rows)
@@ -44,60 +47,124 @@ def restart(spark, target, monkeypatch):
     """Forget what a new process would not know: the catalog, and who made the files."""
 
     def forget():
-        monkeypatch.setattr(ownership, "_own", {})
-        for table in (*layers.open_layers(spark, target).by_name().values(), layers.open_layers(spark, target).erased):
-            spark.sql(f"DROP TABLE IF EXISTS {table.name}")
+        monkeypatch.setattr(ownership, "_own", set())
+        for name in target.table_names():
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     return forget
 
 
+@pytest.fixture
+def stopped(monkeypatch):
+    """Have the block stop when it has moved so many files, which includes the entries of its journals."""
+
+    @contextmanager
+    def stop_after(moves):
+        allowed, move = iter(range(moves)), files.move
+
+        def move_or_stop(*arguments):
+            if next(allowed, None) is None:
+                raise InterruptedError
+            move(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(files, "move", move_or_stop)
+            yield
+
+    return stop_after
+
+
+@contextmanager
+def unreadable(paths):
+    """Corrupt the files on purpose while the block runs, so that opening any of them fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    for path in contents:
+        path.write_text("not Parquet")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def assert_layers_hold(tables, raw):
-    assert_same_rows(tables.bronze.read(), raw)
-    assert_same_rows(tables.silver.read(), to_silver(raw))
-    assert_same_rows(tables.gold.read(), weekday_report(to_silver(raw)), margin=0.0101)
+    silver = to_silver(raw).where(tables.target.extra_rule)
+    for table, expected in ((tables.bronze, rows_of(raw)), (tables.silver, rows_of(silver))):
+        assert_same_rows(table.read(), expected)
+        assert_same_rows(table.spark.read.parquet(table.location).select(table.read().columns), expected)
+        assert duckdb.sql(f"SELECT count(*) FROM '{table.location}/*/*.parquet'").fetchall() == [(len(expected),)]
+    assert_same_rows(tables.gold.read(), weekday_report(silver), margin=0.0101)
 
 
 def on_disk(target):
     return {path.name: path for path in Path(target.root).glob("generation-*/**/*.parquet")}
 
 
+def files_of(table):
+    return sorted(Path(table.location).rglob("*.parquet"))
+
+
 def test_compaction_merges_only_small_files_and_updates_go_on(spark, frame, target, load, restart):
-    large, small = odd_trips(3000), [[trip(number)] for number in range(8)]
-    tables = load(large, *small)
-    kept = [max(listed_files(table), key=lambda file: file.size) for table in (tables.bronze, tables.silver)]
-    file_bytes = min(file.size for file in kept)
+    large, small = odd_trips(3000), [[trip(number)] for number in range(3)]
+    tables = load(large, *small, target=replace(target, source=replace(target.source, files_per_batch=2)))
+    kept = [max(files_of(table), key=lambda path: path.stat().st_size) for table in (tables.bronze, tables.silver)]
+    file_bytes = min(path.stat().st_size for path in kept)
 
     tables = maintenance.compact(spark, target, file_bytes)
-    for table, file in zip((tables.bronze, tables.silver), kept, strict=True):
-        assert len(listed_files(table)) == 2 and file in listed_files(table)
+    for table, path in zip((tables.bronze, tables.silver), kept, strict=True):
+        assert len(files_of(table)) == 2 and path in files_of(table)
     before = on_disk(target)
     assert len(before) == 5 and maintenance.retired_files(spark, target).isEmpty()
     assert maintenance.compact(spark, target, file_bytes) == tables and on_disk(target) == before
 
     restart()
-    # These two batches take bronze's log over the point at which Spark folds it into one entry.
-    tables = load([trip(8)], [trip(9)])
-    everything = frame(large + [trip(number) for number in range(10)])
-    assert_layers_hold(tables, everything)
+    everything = frame(large + [trip(number) for number in range(4)])
+    assert_layers_hold(load([trip(3)]), everything)
     assert_layers_hold(maintenance.compact(spark, target), everything)
     tables = load([trip(10, fare_amount=0.0)])
-    assert tables.bronze.read().count() == len(large) + 11
-    live = update_weekday_report(layers.new_bronze_rows(tables), tables.gold.store)
-    assert_same_rows(live, tables.gold.read(), margin=0.0101)
+    assert tables.bronze.read().count() == len(large) + 5
+    assert len(list(Path(tables.bronze.location).glob("*=*"))) == 2
+    report = update_weekday_report(layers.new_bronze_rows(tables), tables.gold.store)
+    assert_same_rows(report, tables.gold.read(), margin=0.0101)
+    assert not list(Path(target.root).rglob("_spark_metadata"))
+
+
+def test_live_tables_keep_their_progress_through_a_compaction(spark, target, load):
+    def rides(job):
+        return sum(row[2] for row in live.update_live(layers.open_layers(spark, target), job).collect())
+
+    load([trip(1)])
+    assert rides("hourly-demand") == 1
+    load([trip(2)], [trip(3)])
+    assert rides("weekday-report") == 3
+    merged = files_of(maintenance.compact(spark, target).bronze)
+    load([trip(4)])
+    with unreadable(merged):
+        assert rides("weekday-report") == 4
+    # This job was behind, and finds two of its three new trips in the merged file.
+    assert rides("hourly-demand") == 4
+
+
+def test_a_load_that_finishes_while_a_live_job_starts_is_not_skipped(load):
+    tables = load([trip(1)])
+    begun = layers.new_bronze_rows(tables)
+    load([trip(2)])
+    for stream, rides in ((begun, 1), (layers.new_bronze_rows(tables, after_load=0), 2)):
+        assert update_weekday_report(stream, tables.gold.store).first().total_rides == rides
 
 
 def test_erased_trips_leave_every_file_and_never_come_back(spark, frame, target, load):
     # Trip 2 is trip 1 under another id, and trip 3 is not valid.
     others = [trip(2), trip(4, fare_amount=7.0)]
     tables = load([trip(1), trip(1), trip(2), trip(3, fare_amount=0.0)], [trip(4, fare_amount=7.0)])
-    untouched = [listed_files(table)[-1] for table in (tables.bronze, tables.silver)]
+    stored = files_of(tables.bronze) + files_of(tables.silver)
+    untouched = {path for path in stored if pq.read_metadata(path).num_rows == 1}
     withdrawn = frame([trip(1), trip(3), trip(5), trip(None)])
 
     tables = maintenance.erase_trips(spark, target, withdrawn)
     assert_layers_hold(tables, frame(others))
-    assert set(untouched) < {*listed_files(tables.bronze), *listed_files(tables.silver)}
-    assert sum(pq.read_metadata(path).num_rows for path in on_disk(target).values()) == 2 * len(others) + 1
-    assert maintenance.erase_trips(spark, target, withdrawn) == tables
+    assert len(untouched) == 2 and untouched < {*files_of(tables.bronze), *files_of(tables.silver)}
+    before = on_disk(target)
+    assert sum(pq.read_metadata(path).num_rows for path in before.values()) == 2 * len(others) + 1
+    assert maintenance.erase_trips(spark, target, withdrawn) == tables and on_disk(target) == before
     assert target.source.read(spark).count() == 5
 
     assert_layers_hold(load([trip(1), trip(5), trip(6)]), frame([*others, trip(6)]))
@@ -105,66 +172,114 @@ def test_erased_trips_leave_every_file_and_never_come_back(spark, frame, target,
     assert_layers_hold(layers.full_refresh(spark, target), frame([*others, trip(6)]))
     assert len({path.relative_to(target.root).parts[0] for path in on_disk(target).values()}) == 1
     layers.rebuild(spark, target)
-    assert_layers_hold(maintenance.erase_trips(spark, target, frame([trip(6)])), frame(others))
+    tables = maintenance.erase_trips(spark, target, frame([trip(6)]))
+    assert_same_rows(tables.bronze.read(), frame(others))
+    assert inspection.row_counts(tables) == (2, 2, 1, 2)
+
 
+def test_no_live_table_keeps_an_erased_trip(spark, frame, target, load):
+    # The last trip is alone in its block of ids.
+    tables = load([trip(1), trip(2), trip(IDS_PER_BLOCK + 3)])
+    for job in ("first-deliveries", "cab-states"):
+        live.update_live(tables, job)
+    maintenance.erase_trips(spark, target, frame([trip(2), trip(IDS_PER_BLOCK + 3)]))
+    assert_same_rows(spark.table(f"{target.gold_schema}.first_deliveries").select("trip_id"), [(1,)])
+    assert_same_rows(spark.table(f"{target.gold_schema}.cab_states").select("trips", "last_trip_id"), [(1, 1)])
+    assert [table.name for table in spark.catalog.listTables(target.bronze_schema)] == [target.bronze_table]
 
-@pytest.mark.parametrize("job", ["compact", "erase"])
-def test_a_stopped_job_changes_no_table_and_files_of_earlier_runs_are_only_listed(
-    spark, frame, target, load, restart, monkeypatch, job
+    for row in maintenance.retired_files(spark, target).collect():
+        Path(row.path.removeprefix("file:")).unlink()
+    rows = [row for path in on_disk(target).values() for row in pq.ParquetFile(path).read().to_pylist()]
+    assert {value for row in rows for name, value in row.items() if name.endswith("trip_id")} == {1}
+    earlier = files_of(tables.bronze)
+    load([trip(2), trip(4)])
+    with unreadable(earlier):
+        assert_same_rows(live.update_live(tables, "first-deliveries").select("trip_id"), [(1,), (4,)])
+        assert_same_rows(live.update_live(tables, "cab-states").select("trips", "last_trip_id"), [(2, 4)])
+
+
+@pytest.mark.parametrize(("job", "moves"), [("compact", 0), ("compact", 2), ("erase", 2), ("erase", 6)])
+def test_a_stopped_job_loses_no_row_and_files_of_earlier_runs_are_only_listed(
+    spark, frame, target, load, restart, stopped, job, moves
 ):
     def run():
         if job == "compact":
             return maintenance.compact(spark, target)
         return maintenance.erase_trips(spark, target, frame([trip(1)]))
 
-    def stop(_):
-        raise InterruptedError
-
-    load([trip(1)], [trip(2)])
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(layers, "mark_gold_current", stop)
+    earlier = {path.name for path in files_of(load([trip(1), trip(2)], [trip(2)]).bronze)}
+    restart()
+    with stopped(moves):
         run()
     restart()
-    assert_layers_hold(layers.open_layers(spark, target), frame([trip(1), trip(2)]))
-    before, tables = on_disk(target), run()
-    assert before.items() < on_disk(target).items()
+    if job == "compact":
+        assert_layers_hold(layers.open_layers(spark, target), frame([trip(1), trip(2), trip(2)]))
+    tables = run()
+    assert earlier < on_disk(target).keys()
 
     with pytest.raises(MissingTableError):
         maintenance.retired_files(spark, replace(target, silver_table="misspelt"))
     for row in maintenance.retired_files(spark, target).collect():
         Path(row.path.removeprefix("file:")).unlink()
-    assert len(on_disk(target)) == len(listed_files(tables.bronze)) + len(listed_files(tables.silver)) + 1
-    assert_layers_hold(load([trip(3)]), frame([trip(1)] * (job == "compact") + [trip(2), trip(3)]))
+    assert len(on_disk(target)) == len(files_of(tables.bronze)) + len(files_of(tables.silver)) + 1
+    assert_layers_hold(load([trip(3)]), frame([trip(1)] * (job == "compact") + [trip(2), trip(2), trip(3)]))
+
+
+def test_a_changed_rule_reaches_all_history_from_bronze_alone(spark, frame, target, load, restart, stopped):
+    by_duration = replace(target, extra_rule="trip_duration_minutes <= 180")
+    by_speed = replace(target, extra_rule="avg_speed_mph <= 80")
+    rows = [trip(1), *[trip(2, seconds=20_000)] * 2, trip(3, trip_distance=50.0), trip(4, trip_distance=float("nan"))]
+    tables = load(rows[:2], rows[2:], target=by_duration)
+    maintenance.compact(spark, by_duration)
+    before, raw_files = inspection.silver_snapshot(tables), set(Path(tables.bronze.folder).rglob("*"))
+    with pytest.raises(layers.RuleChangedError, match="change-rule"):
+        layers.update(spark, by_speed)
+    with pytest.raises(AnalysisException, match="misspelt"):
+        maintenance.change_rule(spark, replace(target, extra_rule="misspelt > 0"))
+
+    with unreadable(list(Path(target.source.path).iterdir())):
+        with stopped(3):
+            maintenance.change_rule(spark, by_speed)
+        restart()
+        with pytest.raises(layers.RuleChangedError, match="unfinished"):
+            layers.update(spark, by_duration)
+        tables = maintenance.change_rule(spark, by_speed)
+    assert_layers_hold(tables, frame(rows))
+    changes = inspection.silver_changes(tables, before, inspection.silver_snapshot(tables))
+    assert_same_rows(changes, [(1, 2, 2, 3, 30.0)])
+    changed = on_disk(target)
+    assert maintenance.change_rule(spark, by_speed) == tables and on_disk(target) == changed
+    assert set(Path(tables.bronze.folder).rglob("*")) == raw_files
 
+    restart()
+    with unreadable(files_of(tables.bronze)):
+        load(rows, target=by_speed)
+    inspection.validate(tables)
+    assert_layers_hold(maintenance.erase_trips(spark, by_speed, frame(rows[:1])), frame(rows[1:] * 2))
 
-def test_a_table_that_another_run_has_written_to_is_not_this_runs_own(spark, target, load, monkeypatch):
-    tables = load([trip(1)])
-    assert len(ownership.own_tables(target.root)) == 3
-    with monkeypatch.context() as another_run:
-        another_run.setattr(ownership, "_own", {})
-        load([trip(2)])
-    load([trip(3)])
-    assert not ownership.own_tables(target.root)
-    with pytest.raises(PermissionError):
-        ownership.remove_files(tables.bronze, keep=())
 
+def test_commands_keep_landed_files_and_report_an_incomplete_erasure(spark, target, load, restart, tmp_path, capsys):
+    def run(command):
+        return main([*command.split(), "--config", str(config)])
 
-def test_commands_compact_erase_and_keep_landed_files(spark, target, load, tmp_path, capsys):
     config = tmp_path / "targets.toml"
     schemas = "".join(f'{key} = "{value}"\n' for key, value in vars(target).items() if key.endswith("_schema"))
     config.write_text(f'[targets.dev]\nsource_path = "{target.source.path}"\nroot = "{target.root}"\n{schemas}')
     write_rows(tmp_path / "ids.parquet", "taxi_trips", [trip(1)])
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "fleet.csv").write_text("2024-01-07,2024-01-08,00907,00908,2.5,12\n")
-    load([trip(1)], [trip(2)])
-    listing = tmp_path / "retired"
-    for command in (
-        f"ingest-csv {tmp_path}/landing",
-        "compact",
-        f"erase {tmp_path}/ids.parquet",
-        f"retired-files --output {listing}",
-    ):
-        assert main([*command.split(), "--config", str(config)]) == 0, capsys.readouterr().err
-    assert_same_rows(spark.table(target.table_names()[0]).select("trip_id"), [(2,)])
+    load([trip(1)], [trip(2), trip(3)])
+    listing, erase = tmp_path / "retired", f"erase {tmp_path}/ids.parquet"
+    for command in (f"ingest-csv {tmp_path}/landing", "compact", erase, f"retired-files --output {listing}"):
+        assert run(command) == 0, capsys.readouterr().err
+    assert_same_rows(spark.table(target.table_names()[0]).select("trip_id"), [(2,), (3,)])
     assert spark.table(f"{target.bronze_schema}.landed_trips").count() == 1
     assert spark.read.text(str(listing)).isEmpty()
+
+    restart()
+    (holder,) = files_of(layers.open_layers(spark, target).bronze)
+    write_rows(tmp_path / "ids.parquet", "taxi_trips", [trip(2)])
+    assert run(erase) == ERASURE_INCOMPLETE and holder.name in capsys.readouterr().err
+    config.write_text(config.read_text() + 'extra_rule = "fare_amount > 99"\n')
+    assert [run("update"), run("change-rule --compare"), run("update")] == [1, 0, 0]
+    assert "removed_rows" in capsys.readouterr().out and spark.table(target.table_names()[1]).isEmpty()

@@ -9,26 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.metrics import sort_by_weekday
-from tripflow.plans import csv_loads, inspection, layers, maintenance
+from tripflow.plans import csv_loads, inspection, layers, live, maintenance
 from tripflow.queries import all_queries
 from tripflow.session import build_session
 from tripflow.sources.inputs import ColumnConflictError
 from tripflow.sources.sinks import LostProgressError
 from tripflow.sources.tables import ForeignTableError, MissingTableError
-from tripflow.streaming import aggregates, histories
-from tripflow.targets import ConfigError, load_targets, select_target
+from tripflow.targets import ConfigError, Target, load_targets, select_target
 
-_LOADS = {"update": layers.update, "full-refresh": layers.full_refresh, "rebuild": layers.rebuild}
-_INSPECTIONS = {"validate": inspection.validate, "preview": inspection.preview}
-# Streaming jobs that need nothing but a target's bronze table.
-_LIVE_JOBS = {
-    "weekday-report": aggregates.update_weekday_report,
-    "hourly-demand": aggregates.update_hourly_demand,
-    "reject-rates": aggregates.update_reject_rates,
-    "cab-states": aggregates.update_cab_states,
-    "cab-sessions": histories.update_cab_sessions,
-    "first-deliveries": histories.drop_redeliveries,
+# The exit status of an erasure after which no table has the trips, but retired files still may.
+ERASURE_INCOMPLETE = 3
+
+_LOADS = {
+    "update": layers.update,
+    "full-refresh": layers.full_refresh,
+    "rebuild": layers.rebuild,
+    "change-rule": maintenance.change_rule,
 }
+_INSPECTIONS = {"validate": inspection.validate, "preview": inspection.preview}
 # What the user can put right, and is told without a traceback.
 _REFUSALS = (
     ColumnConflictError,
@@ -38,6 +36,7 @@ _REFUSALS = (
     MissingTableError,
     inspection.LayerValidationError,
     layers.RebuiltBronzeError,
+    layers.RuleChangedError,
 )
 
 
@@ -53,17 +52,31 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         if options.command == "query":
             _run_query(build_session(options.master), options)
-        else:
-            _run_on_target(options).show(options.rows, truncate=False)
+            return 0
+        target = select_target(load_targets(options.config), options.target)
+        spark = build_session(options.master)
+        _run_on_target(spark, target, options).show(options.rows, truncate=False)
+        return _report_left_files(spark, target) if options.command == "erase" else 0
     except _REFUSALS as error:
         print(f"tripflow: {error}", file=sys.stderr)
         return 1
-    return 0
 
 
-def _run_on_target(options: argparse.Namespace) -> DataFrame:
-    target = select_target(load_targets(options.config), options.target)
-    spark = build_session(options.master)
+def _report_left_files(spark: SparkSession, target: Target) -> int:
+    left = maintenance.retired_files(spark, target)
+    if left.isEmpty():
+        return 0
+    print("tripflow: No table has the trips now, but the erasure is incomplete until you remove:", file=sys.stderr)
+    for row in left.toLocalIterator():
+        print(row.path, file=sys.stderr)
+    return ERASURE_INCOMPLETE
+
+
+def _run_on_target(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
+    if options.command == "change-rule" and options.compare:
+        before = inspection.silver_snapshot(layers.open_layers(spark, target))
+        tables = maintenance.change_rule(spark, target)
+        return inspection.silver_changes(tables, before, inspection.silver_snapshot(tables))
     if options.command in _LOADS:
         return sort_by_weekday(_LOADS[options.command](spark, target).gold.read())
     if options.command == "compact":
@@ -77,12 +90,9 @@ def _run_on_target(options: argparse.Namespace) -> DataFrame:
         return retired
     tables = layers.open_layers(spark, target)
     if options.command == "live":
-        # The other jobs are keyed by instants and ids, which are the same in every zone.
-        local = {"zone": target.time_zone} if options.job == "weekday-report" else {}
-        return _LIVE_JOBS[options.job](layers.new_bronze_rows(tables), tables.gold.store, **local)
+        return live.update_live(tables, options.job)
     if options.command == "ingest-csv":
-        store = layers.landing_store(tables)
-        return csv_loads.ingest_landing_folder(options.folder, store, zone=target.time_zone).audit.read()
+        return csv_loads.ingest_landing_folder(options.folder, tables.bronze.store, zone=target.time_zone).audit.read()
     return _INSPECTIONS[options.command](tables)
 
 
@@ -108,13 +118,14 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, action in {**_LOADS, **_INSPECTIONS}.items():
         target_command(name, _summary(action))
-    live = target_command("live", "Bring a live table in the gold schema up to date with bronze.")
-    live.add_argument("job", choices=_LIVE_JOBS)
+    commands.choices["change-rule"].add_argument("--compare", action="store_true", help="show the rows gained and lost")
+    follow = target_command("live", "Bring a live table in the gold schema up to date with bronze.")
+    follow.add_argument("job", choices=live.LIVE_JOBS)
     ingest = target_command("ingest-csv", "Take newly landed CSV files into tables in the bronze schema.")
     ingest.add_argument("folder")
     compact = target_command("compact", "Merge the small files of bronze and silver.")
     compact.add_argument("--file-mb", type=int, default=maintenance.FILE_BYTES >> 20, help="wanted size of a file")
-    erase = target_command("erase", "Take trips out of the layers and keep them out of later updates.")
+    erase = target_command("erase", "Take trips out of all tables for good; exits with 3 if files are left to remove.")
     erase.add_argument("ids", help="Parquet file or folder with a column trip_id")
     retired = target_command("retired-files", "List the files that no table reads any more, for you to remove.")
     retired.add_argument("--output", help="write all their paths as text to this new folder")

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.rules import fails, passes_rules
-from tripflow.operators.cleaning import enrich
+from tripflow.operators.cleaning import enrich, valid_trips
 from tripflow.plans.layers import Layers, without_erased
 from tripflow.schemas import GOLD_SCHEMA, ROUTE, SILVER_SCHEMA, TRIP_COLUMNS, WEEKDAY, column_types
-from tripflow.sources.file_lists import listed_files
 from tripflow.sources.literals import small_frame
 from tripflow.sources.scratch import materialize
+from tripflow.targets import Target
 
 _JSON_OPTIONS = {
     "timeZone": "UTC",
@@ -45,14 +45,35 @@ def row_counts(layers: Layers) -> RowCounts:
 
 def weekday_counts(layers: Layers) -> DataFrame:
     """Per pickup weekday, the rows of bronze and silver beside gold's rides and fares; 0 where a layer has none."""
-    gold = layers.gold.read().withColumnsRenamed({"total_rides": "gold_rides", "total_fare": "gold_fare"})
     parts = [
         enrich(layers.bronze.read(), layers.target.time_zone).select(WEEKDAY, F.lit(1).alias("bronze_rows")),
         layers.silver.read().select(WEEKDAY, F.lit(1).alias("silver_rows")),
-        gold.select(WEEKDAY, "gold_rides", "gold_fare"),
+        _gold_figures(layers),
     ]
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return rows.groupBy(WEEKDAY).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[1:]))
+    return _summed_by_weekday(parts)
+
+
+def silver_snapshot(layers: Layers) -> DataFrame:
+    """Stored silver as it is now, for `silver_changes`: the `copies` of each distinct row, by weekday and digest."""
+    digest = F.unhex(F.md5(F.to_json(F.struct(*SILVER_SCHEMA.names), _JSON_OPTIONS)))
+    return materialize(layers.silver.read().groupBy(WEEKDAY, digest.alias("digest")).agg(F.count("*").alias("copies")))
+
+
+def silver_changes(layers: Layers, before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """The rows that silver gained and lost between two snapshots, beside gold's rides and fares as they are now.
+
+    There is a row for each weekday on which bronze has a valid trip, even if the extra rule keeps none of them.
+    """
+    signed = after if before is None else after.union(before.withColumn("copies", -F.col("copies")))
+    added, removed = (F.greatest(sign * F.col("gain"), F.lit(0)) for sign in (1, -1))
+    gains = signed.groupBy(WEEKDAY, "digest").agg(F.sum("copies").alias("gain"))
+    return _summed_by_weekday(
+        [
+            valid_trips(layers.bronze.read(), layers.target.time_zone).select(WEEKDAY),
+            gains.select(WEEKDAY, added.alias("added_rows"), removed.alias("removed_rows")),
+            _gold_figures(layers),
+        ]
+    )
 
 
 def storage(layers: Layers) -> DataFrame:
@@ -60,13 +81,14 @@ def storage(layers: Layers) -> DataFrame:
     summaries = []
     for layer in ("bronze", "silver"):
         table = layers.by_name()[layer]
-        sizes = [file.size for file in listed_files(table)]
-        summary = table.read().select(
+        sizes = table.data_files().select("size")
+        rows = table.read().select("fare_amount").unionByName(sizes, allowMissingColumns=True)
+        summary = rows.select(
             F.lit(layer).alias("layer"),
-            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("size")).alias("row_count"),
             F.zeroifnull(F.sum("fare_amount")).alias("total_fare"),
-            F.lit(len(sizes)).cast("long").alias("data_files"),
-            F.lit(sum(sizes)).cast("long").alias("data_bytes"),
+            F.count("size").alias("data_files"),
+            F.zeroifnull(F.sum("size")).alias("data_bytes"),
         )
         summaries.append(summary)
     return reduce(DataFrame.union, summaries)
@@ -88,7 +110,7 @@ def validate(layers: Layers) -> DataFrame:
     if problems := _column_problems(bronze, silver, gold):
         raise LayerValidationError(problems)
 
-    summary = materialize(_summarize(bronze, silver, gold))
+    summary = materialize(_summarize(bronze, silver, gold, layers.target))
     found = {row.layer: row for row in summary.collect()}
     source_rows = without_erased(layers, layers.target.source.read(layers.bronze.spark)).count()
     if found["bronze"].row_count != source_rows:
@@ -106,6 +128,15 @@ def validate(layers: Layers) -> DataFrame:
     return summary
 
 
+def _gold_figures(layers: Layers) -> DataFrame:
+    return layers.gold.read().select(WEEKDAY, "total_rides", "total_fare").toDF(WEEKDAY, "gold_rides", "gold_fare")
+
+
+def _summed_by_weekday(parts: list[DataFrame]) -> DataFrame:
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return rows.groupBy(WEEKDAY).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[1:]))
+
+
 def _column_problems(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> list[str]:
     problems = [f"bronze lacks the column {name}" for name in TRIP_COLUMNS if name not in bronze.columns]
     for layer, rows, expected in (("silver", silver, SILVER_SCHEMA), ("gold", gold, GOLD_SCHEMA)):
@@ -114,7 +145,7 @@ def _column_problems(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> l
     return problems
 
 
-def _summarize(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+def _summarize(bronze: DataFrame, silver: DataFrame, gold: DataFrame, target: Target) -> DataFrame:
     def summary(layer: str, rows: DataFrame, trips: Column, fare: Column, bad: Column) -> DataFrame:
         return rows.select(
             F.lit(layer).alias("layer"),
@@ -124,12 +155,13 @@ def _summarize(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFra
             F.round(F.zeroifnull(F.sum(fare)), 2).alias("valid_fare"),
         )
 
-    valid, invalid = passes_rules(), fails(passes_rules())
+    valid = passes_rules() & F.expr(target.extra_rule)
+    invalid = fails(valid)
     valid_trip, valid_fare = F.when(valid, 1), F.when(valid, F.col("fare_amount"))
     dirty_zip = F.concat_ws("", *ROUTE).rlike("[^0-9]")
     rides = F.col("total_rides")
     summaries = [
-        summary("bronze", enrich(bronze), valid_trip, valid_fare, invalid),
+        summary("bronze", enrich(bronze, target.time_zone), valid_trip, valid_fare, invalid),
         summary("silver", silver, valid_trip, valid_fare, invalid | dirty_zip),
         summary("gold", gold, rides, F.col("total_fare"), F.isnull("day_name") | fails(rides > 0)),
     ]

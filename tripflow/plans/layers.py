@@ -3,33 +3,39 @@
     source --stream--> bronze --stream--> silver --batch--> gold
 
 A target's tables and their progress live in one numbered generation folder under its root. A full refresh
-fills the next generation and then switches to it, which resets all of them in one step. Compaction and erasure
-switch in the same way to a numbered edition inside the generation.
+fills the next generation and then switches to it, which resets all of them in one step.
 """
 
+import json
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.cleaning import to_silver
+from tripflow.operators.cleaning import valid_trips
 from tripflow.operators.metrics import weekday_report
-from tripflow.schemas import BRONZE_DESCRIPTION, GOLD_DESCRIPTION, SILVER_DESCRIPTION
+from tripflow.schemas import BRONZE_DESCRIPTION, GOLD_DESCRIPTION, SILVER_DESCRIPTION, SILVER_SCHEMA
 from tripflow.sources import files, ownership
-from tripflow.sources.file_lists import listed_files
-from tripflow.sources.sinks import append_stream, is_written_in_batch, last_batch
+from tripflow.sources.journals import Journal
+from tripflow.sources.loads import BOOKKEEPING, LoadSource, LoadTable, with_origin
+from tripflow.sources.sinks import append_stream
 from tripflow.sources.tables import Store, Table
 from tripflow.targets import Target, select_target
 
 _log = logging.getLogger(__name__)
 
-GENERATION, _EDITION = "generation-", "edition-"
-# An edition, or a generation with the first of these markers, is current only once it has the second.
+_GENERATION = "generation-"
+# A generation with the first of these markers is current only once it has the second.
 _STARTED, _FINISHED = "_refresh_started", "_refresh_finished"
 
 
+class RuleChangedError(RuntimeError):
+    """New trips were to be cleaned differently from those that silver holds."""
+
+
 class RebuiltBronzeError(RuntimeError):
     """A stream was to read a bronze table that is overwritten and not appended to."""
 
@@ -40,8 +46,8 @@ class Layers:
 
     target: Target
     generation: str
-    bronze: Table
-    silver: Table
+    bronze: LoadTable
+    silver: LoadTable
     gold: Table
 
     def by_name(self) -> dict[str, Table]:
@@ -49,87 +55,130 @@ class Layers:
         return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
 
     @property
-    def erased(self) -> Table:
-        """The ids that are kept out of the layers. They lie beside the generations, and so outlast a refresh."""
-        store = replace(self.bronze.store, root=f"{self.target.root.rstrip('/')}/erasures", suffix="")
-        return store.table(f"{self.bronze.short_name}_erased", "The ids of trips that must not be loaded again.")
+    def erasures(self) -> str:
+        """The folder of the ids that are kept out. It lies beside the generations, and so outlasts a refresh."""
+        return f"{self.target.root.rstrip('/')}/erasures/{self.bronze.short_name}_erased/rows"
 
 
 def open_layers(spark: SparkSession, target: Target) -> Layers:
-    """Find the target's current tables, whichever process wrote them."""
-
-    def is_finished(folder: str) -> bool:
-        return files.exists(spark, f"{folder}/{_FINISHED}")
+    """Find the target's current tables, whichever process wrote them, and complete a swap of files that was stopped."""
 
     def is_usable(folder: str) -> bool:
-        return is_finished(folder) or not files.exists(spark, f"{folder}/{_STARTED}")
+        return files.exists(spark, f"{folder}/{_FINISHED}") or not files.exists(spark, f"{folder}/{_STARTED}")
+
+    layers = _layers_in(spark, target, next(filter(is_usable, _generations(spark, target)[1:])))
+    layers.silver.finish_replacement()
+    layers.bronze.finish_replacement()
+    return layers
+
 
-    generation = next(filter(is_usable, _numbered(spark, target.root, GENERATION)[1:]))
-    edition = next(filter(is_finished, _numbered(spark, generation, _EDITION)[1:]), generation)
-    return _layers_in(spark, target, generation, edition)
+def other_generations(layers: Layers) -> list[str]:
+    """The folders of earlier generations, and of refreshes that failed."""
+    spark = layers.gold.spark
+    others = (path for path in _generations(spark, layers.target) if path != layers.generation)
+    return [path for path in others if files.exists(spark, path)]
 
 
-def landing_store(layers: Layers) -> Store:
-    """The store for further raw tables, which stay where they are when the layers get a new edition."""
-    return replace(layers.bronze.store, root=f"{layers.generation}/bronze")
+def erased_ids(layers: Layers) -> DataFrame:
+    """Each `trip_id` that has been erased. The catalog does not show them."""
+    return layers.gold.spark.read.schema("trip_id long").parquet(layers.erasures)
+
+
+def add_erased_ids(layers: Layers, trips: DataFrame) -> None:
+    """Keep the trips' ids out of whatever is loaded from now on."""
+    ids = trips.select(F.col("trip_id").cast("long")).dropna().distinct()
+    without_erased(layers, ids).write.parquet(layers.erasures, "append")
 
 
 def without_erased(layers: Layers, rows: DataFrame) -> DataFrame:
     """The rows, of a batch or a stream, whose `trip_id` has not been erased."""
-    if not layers.erased.is_written():
+    if not files.exists(layers.gold.spark, layers.erasures) or "trip_id" not in map(str.lower, rows.columns):
         return rows
-    erased = layers.erased.read().toDF("_erased")
-    return rows.join(erased, F.col("trip_id") == F.col("_erased"), "left_anti")
+    return rows.join(erased_ids(layers).toDF("_erased"), F.col("trip_id") == F.col("_erased"), "left_anti")
+
+
+def cleaned(layers: Layers, raw: DataFrame) -> DataFrame:
+    """The valid trips that meet the target's extra rule, with silver's columns and bronze's bookkeeping."""
+    trips = valid_trips(raw, layers.target.time_zone).where(layers.target.extra_rule)
+    return trips.select(*SILVER_SCHEMA.names, *(name for name in BOOKKEEPING if name in raw.columns))
+
 
+def is_cleaned_as_configured(layers: Layers) -> bool:
+    """Whether all of streamed silver follows the target's time zone and extra rule."""
+    return _rules(layers).latest() == _configured_rule(layers)
 
-def new_bronze_rows(layers: Layers) -> DataFrame:
+
+@contextmanager
+def changing_rule(layers: Layers) -> Iterator[None]:
+    """Let the block replace silver, which has caught up with bronze. Until it succeeds, updates are refused."""
+    _rules(layers).append("unfinished change")
+    _append_silver(layers)
+    yield
+    _rules(layers).append(_configured_rule(layers))
+
+
+def new_bronze_rows(layers: Layers, after_load: int = -1) -> DataFrame:
     """Bronze as a stream. A rebuilt one is refused, since its next rebuild would deliver every row again."""
-    if is_written_in_batch(layers.bronze):
-        raise RebuiltBronzeError(
-            f"{layers.bronze.name} was rebuilt in batch, so no stream can tell its new rows. Run a full refresh first."
-        )
-    return layers.bronze.stream()
+    if layers.bronze.is_rebuilt():
+        raise _rebuilt(layers)
+    return without_erased(layers, layers.bronze.stream(after_load))
 
 
 def stream_bronze(layers: Layers) -> None:
     """Append the source's new rows to bronze, with all their columns and unchanged, but for erased trips."""
-    append_stream(without_erased(layers, layers.target.source.stream(layers.bronze.spark)), layers.bronze)
+
+    def as_load(rows: DataFrame, number: int) -> DataFrame:
+        return with_origin(without_erased(layers, rows), number)
+
+    append_stream(layers.target.source, layers.bronze, as_load)
 
 
 def stream_silver(layers: Layers) -> None:
     """Append the valid trips among bronze's new rows to silver, however late they are."""
-    append_stream(to_silver(new_bronze_rows(layers), layers.target.time_zone), layers.silver)
+    if layers.bronze.is_rebuilt():
+        raise _rebuilt(layers)
+    if not is_cleaned_as_configured(layers):
+        if layers.silver.loads.has(0):
+            raise RuleChangedError(
+                f"{layers.silver.name} follows the rule {_rules(layers).latest()}, but the target has "
+                f"{_configured_rule(layers)}. Run change-rule to apply that to all history."
+            )
+        _rules(layers).append(_configured_rule(layers))
+    _append_silver(layers)
 
 
 def rebuild_bronze(layers: Layers) -> None:
     """Replace bronze with the whole source, but for erased trips."""
-    layers.bronze.overwrite(without_erased(layers, layers.target.source.read(layers.bronze.spark)))
+    _overwrite(layers.bronze, without_erased(layers, layers.target.source.read(layers.bronze.spark)))
 
 
 def rebuild_silver(layers: Layers) -> None:
     """Replace silver with the valid trips of stored bronze."""
-    layers.silver.overwrite(to_silver(layers.bronze.read(), layers.target.time_zone))
+    _overwrite(layers.silver, cleaned(layers, layers.bronze.read()).select(SILVER_SCHEMA.names))
 
 
 def refresh_gold(layers: Layers) -> None:
     """Replace gold with the report over all of stored silver, of which it reads four columns."""
-    layers.gold.overwrite(weekday_report(layers.silver.read()))
+    _overwrite(layers.gold, weekday_report(layers.silver.read()))
 
 
-def mark_gold_current(layers: Layers) -> None:
-    """Record that gold is the report over silver as it is now."""
-    files.touch(layers.gold.spark, _gold_marker(layers))
+def update_gold(layers: Layers, is_stale: bool = False) -> None:
+    """Refresh gold if it `is_stale`, or if silver has had a load or a change of rule since it was written."""
+    # The marker lies among gold's files, so any overwrite of gold, complete or not, takes it away.
+    marker = f"{layers.gold.location}/_load_{layers.silver.loads.last()}_rule_{_rules(layers).last()}"
+    if is_stale or not files.exists(layers.gold.spark, marker):
+        refresh_gold(layers)
+        files.touch(layers.gold.spark, marker)
 
 
 def update(spark: SparkSession, target: Target) -> Layers:
     """Carry new source rows through bronze and silver, refresh gold, and stop.
 
-    The run may be stopped at any point; the next one stores each source row exactly once. When silver has
-    not moved since gold was written, silver is not scanned again.
+    The run may be stopped at any point; the next one stores each source row exactly once. Only new source
+    files are opened, and when silver has not moved since gold was written, silver is not scanned again.
     """
     layers = open_layers(spark, target)
-    with ownership.writing(*layers.by_name().values()):
-        _catch_up(layers)
+    _catch_up(layers)
     return layers
 
 
@@ -145,17 +194,26 @@ def full_refresh(spark: SparkSession, target: Target) -> Layers:
     go on from here. Nothing reads an earlier generation again. Of its files, those that this run made are removed,
     and the others stay on disk until their owner removes them.
     """
-    folder = _numbered(spark, target.root, GENERATION)[0]
-    layers = _switch(open_layers(spark, target), folder, folder, _catch_up)
+    earlier, folder = open_layers(spark, target).by_name(), _generations(spark, target)[0]
+    for table in earlier.values():
+        table.free_name()
+    files.touch(spark, f"{folder}/{_STARTED}")
+    # The new tables are filled under other names, and then given the current ones.
+    unpublished, layers = _layers_in(spark, target, folder, suffix="_refreshing"), _layers_in(spark, target, folder)
+    try:
+        _catch_up(unpublished)
+        files.touch(spark, f"{folder}/{_FINISHED}")
+        for name, table in layers.by_name().items():
+            table.declare(unpublished.by_name()[name].read().schema)
+    finally:
+        for table in unpublished.by_name().values():
+            table.release_name()
+    for table in earlier.values():
+        ownership.remove_own_files(spark, table.location)
     _log.info("The tables are now in %s. The other generations beside it can be removed.", folder)
     return layers
 
 
-def next_edition(layers: Layers, fill: Callable[[Layers], None]) -> Layers:
-    """Have `fill` write a new edition of the tables, and switch to it once that has succeeded."""
-    return _switch(layers, layers.generation, _numbered(layers.gold.spark, layers.generation, _EDITION)[0], fill)
-
-
 def rebuild(spark: SparkSession, target: Target) -> Layers:
     """Overwrite the three layers in batch, each from the stored one before it.
 
@@ -174,66 +232,47 @@ def rebuild(spark: SparkSession, target: Target) -> Layers:
 def _catch_up(layers: Layers) -> None:
     stream_bronze(layers)
     stream_silver(layers)
-    if not files.exists(layers.gold.spark, _gold_marker(layers)):
-        refresh_gold(layers)
-        mark_gold_current(layers)
+    update_gold(layers)
 
 
-def _gold_marker(layers: Layers) -> str:
-    """The marker lies among gold's files, so any overwrite of gold, complete or not, takes it away."""
-    return f"{layers.gold.location}/_silver_batch_{last_batch(layers.silver)}"
+def _append_silver(layers: Layers) -> None:
+    append_stream(LoadSource(layers.bronze), layers.silver, lambda rows, _: cleaned(layers, rows))
 
 
-def _switch(current: Layers, generation: str, folder: str, fill: Callable[[Layers], None]) -> Layers:
-    """Fill tables in `folder` under other names, then give them the current ones."""
-    spark, target = current.gold.spark, current.target
-    for table in current.by_name().values():
-        table.free_name()
-    files.touch(spark, f"{folder}/{_STARTED}")
-    unpublished = _layers_in(spark, target, generation, folder, suffix="_refreshing")
-    try:
-        with ownership.writing(*unpublished.by_name().values()):
-            fill(unpublished)
-        files.touch(spark, f"{folder}/{_FINISHED}")
-        layers = _layers_in(spark, target, generation, folder)
-        for name, table in layers.by_name().items():
-            table.declare(unpublished.by_name()[name].read().schema)
-    finally:
-        for table in unpublished.by_name().values():
-            table.release_name()
-    _remove_own_replaced_files(layers)
-    return layers
+def _overwrite(table: Table, rows: DataFrame) -> None:
+    table.overwrite(rows)
+    ownership.claim(table.spark, table.location)
+
 
+def _rules(layers: Layers) -> Journal:
+    return Journal(layers.silver.spark, f"{layers.silver.folder}/rules")
 
-def _remove_own_replaced_files(layers: Layers) -> None:
-    own = ownership.own_tables(layers.target.root)
-    earlier = [table for table in own if _is_earlier(table, layers)]
-    in_use = {file.name for table in (layers.bronze, layers.silver) for file in listed_files(table)} if earlier else {}
-    for table in earlier:
-        ownership.remove_files(table, keep=in_use)
 
+def _configured_rule(layers: Layers) -> str:
+    return json.dumps({"time_zone": layers.target.time_zone, "extra_rule": layers.target.extra_rule})
 
-def _is_earlier(table: Table, layers: Layers) -> bool:
-    """Whether the table is a former bronze, silver or gold of this target, and not of one nested in its root."""
-    is_current = any(table.location == current.location for current in layers.by_name().values())
-    return table.store.home == layers.target.root and not is_current
+
+def _rebuilt(layers: Layers) -> RebuiltBronzeError:
+    return RebuiltBronzeError(
+        f"{layers.bronze.name} was rebuilt in batch, so no stream can tell its new rows. Run a full refresh first."
+    )
 
 
-def _layers_in(spark: SparkSession, target: Target, generation: str, folder: str, suffix: str = "") -> Layers:
+def _layers_in(spark: SparkSession, target: Target, generation: str, suffix: str = "") -> Layers:
     def store(layer: str, schema: str) -> Store:
-        return Store(spark, target.qualify(schema), f"{folder}/{layer}", target.root, suffix)
+        return Store(spark, target.qualify(schema), f"{generation}/{layer}", target.root, suffix)
 
     return Layers(
         target,
         generation,
-        store("bronze", target.bronze_schema).table(target.bronze_table, BRONZE_DESCRIPTION),
-        store("silver", target.silver_schema).table(target.silver_table, SILVER_DESCRIPTION),
+        LoadTable(store("bronze", target.bronze_schema), target.bronze_table, BRONZE_DESCRIPTION),
+        LoadTable(store("silver", target.silver_schema), target.silver_table, SILVER_DESCRIPTION),
         store("gold", target.gold_schema).table(target.gold_table, GOLD_DESCRIPTION),
     )
 
 
-def _numbered(spark: SparkSession, parent: str, prefix: str) -> list[str]:
-    """The path for the next numbered folder, and then those from the newest down to number 1."""
-    suffixes = (name.removeprefix(prefix) for name in files.names_starting_with(spark, parent, prefix))
+def _generations(spark: SparkSession, target: Target) -> list[str]:
+    """The path for the next generation, and then those from the newest down to number 1."""
+    suffixes = (name.removeprefix(_GENERATION) for name in files.names_starting_with(spark, target.root, _GENERATION))
     numbers = sorted({1, *(int(suffix) for suffix in suffixes if suffix.isdigit())}, reverse=True)
-    return [f"{parent.rstrip('/')}/{prefix}{number}" for number in (numbers[0] + 1, *numbers)]
+    return [f"{target.root.rstrip('/')}/{_GENERATION}{number}" for number in (numbers[0] + 1, *numbers)]

@@ -1,44 +1,25 @@
-"""Upkeep of the streamed layers: merging small files, and erasing trips.
+"""Upkeep of the layers: merging small files, erasing trips, and applying a changed cleaning rule to all history.
 
-Both write a new edition of the tables, which shares every file that they need not change and takes over the
-progress in the source. One marker switches to it, so a job that is stopped has changed no table. Live tables
-belong to an edition, and start over from the new bronze when they are next brought up to date.
+Each job writes its rows aside and then swaps them for the files that they replace. The loads keep their numbers,
+so every stream goes on where it was. A job that is stopped while it swaps is completed by whichever opens the
+layers next. Run these jobs while no other uses the target.
 """
 
-import logging
-from collections.abc import Callable, Container
-from typing import NamedTuple
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.cleaning import to_silver
-from tripflow.operators.joins import join_null_safe
-from tripflow.operators.metrics import weekday_report
 from tripflow.plans import layers as plan
+from tripflow.plans import live
 from tripflow.plans.layers import Layers
-from tripflow.schemas import SILVER_SCHEMA, TRIP_COLUMNS
-from tripflow.sources import files
-from tripflow.sources.file_lists import file_of, files_below, listed_files, write_successor
-from tripflow.sources.inputs import TableSource
-from tripflow.sources.literals import small_frame
+from tripflow.sources.loads import ORIGIN, PARTITION, LoadTable, file_of
 from tripflow.sources.scratch import materialized
-from tripflow.sources.sinks import is_written_in_batch, log_entries, process_batches, sink_log
-from tripflow.sources.tables import Table
 from tripflow.targets import Target
 
-_log = logging.getLogger(__name__)
-
 FILE_BYTES = 128 << 20
 
 
-class _Change(NamedTuple):
-    """The names of some files of a table, and the rows that take their place."""
-
-    replaced: Container[str]
-    rows: DataFrame
-
-
 def compact(spark: SparkSession, target: Target, file_bytes: int = FILE_BYTES) -> Layers:
     """Update the layers, then merge the small files of bronze and silver into files of about `file_bytes`.
 
@@ -46,107 +27,108 @@ def compact(spark: SparkSession, target: Target, file_bytes: int = FILE_BYTES) -
     read, nothing is shuffled, and no layer changes as a bag of rows.
     """
     layers = plan.update(spark, target)
-    # Merged rows take less room, so a pass can leave small files again, though always fewer.
-    while True:
-        bronze, silver = (_merged(table, file_bytes) for table in (layers.bronze, layers.silver))
-        if not (bronze.replaced or silver.replaced):
-            return layers
-        layers = _rewrite(layers, bronze, silver, lambda _, gold=layers.gold: gold.read())
+    for table in (layers.bronze, layers.silver):
+        _merge_small_files(table, file_bytes)
+    return layers
 
 
 def erase_trips(spark: SparkSession, target: Target, trips: DataFrame) -> Layers:
-    """Update the layers, take the trips with the given `trip_id`s out of them, and keep those out for good.
+    """Update the layers, take the trips with the given `trip_id`s out of them and of the live tables, for good.
 
     Only the files that hold such a trip are rewritten. The source stays as it is; the ids are stored, so no
     later update, refresh or rebuild loads them again. Repeating the job completes it, or changes nothing.
     The trips have left the disk once `retired_files` is empty.
     """
     layers = plan.open_layers(spark, target)
-    is_rebuilt = is_written_in_batch(layers.bronze)
-    if not is_rebuilt:
+    if not layers.bronze.is_rebuilt():
         plan.update(spark, target)
-    bronze = layers.bronze.read()
     # This fails on a bronze without ids, before anything is recorded that later updates could not apply.
-    stored = bronze.select(file_of(bronze)["file_name"].alias("_file"), "trip_id", *TRIP_COLUMNS)
-    layers.erased.append(plan.without_erased(layers, trips.select(F.col("trip_id").cast("long")).dropna().distinct()))
-    if is_rebuilt:
+    layers.bronze.read().select("trip_id")
+    plan.add_erased_ids(layers, trips)
+    if layers.bronze.is_rebuilt():
+        live.forget_erased(layers)
         return plan.rebuild(spark, target)
 
-    with materialized(stored.join(layers.erased.read(), "trip_id", "left_semi")) as withdrawn:
-        if names := _file_names(withdrawn):
-            raw = _Change(names, plan.without_erased(layers, _rows_in(layers.bronze, names)))
-            cleaned = _subtracted(layers.silver, to_silver(withdrawn, target.time_zone))
-            layers = _rewrite(layers, raw, cleaned, lambda new: weekday_report(new.silver.read()))
+    live.release_stale_names(layers)
+    stored = layers.bronze.stored()
+    withdrawn = stored.select("trip_id", ORIGIN, file_of(stored)).join(plan.erased_ids(layers), "trip_id", "left_semi")
+    with materialized(withdrawn.select(ORIGIN, "file").distinct()) as holders:
+        if not holders.isEmpty():
+            _erase_from(layers, holders.select("file").distinct(), holders.select(ORIGIN))
+    return layers
+
+
+def change_rule(spark: SparkSession, target: Target) -> Layers:
+    """Clean all of stored bronze again with the target's changed extra rule or time zone, and refresh gold.
+
+    The source is not read, and bronze and its progress stay as they are. Readers keep the old silver until the
+    new one is complete. Updates are refused until the job has succeeded; repeating it then changes nothing.
+    """
+    layers = plan.open_layers(spark, target)
+    # A rule that is not a condition on silver's columns fails here, before anything has changed.
+    plan.cleaned(layers, layers.bronze.read())
+    if layers.bronze.is_rebuilt():
+        plan.rebuild_silver(layers)
+        plan.refresh_gold(layers)
+        return layers
+    if not plan.is_cleaned_as_configured(layers):
+        with plan.changing_rule(layers), materialized(layers.silver.data_files()) as everything:
+            layers.silver.replace_files(everything, [plan.cleaned(layers, layers.bronze.stored())])
+    plan.stream_silver(layers)
+    plan.update_gold(layers)
     return layers
 
 
 def retired_files(spark: SparkSession, target: Target) -> DataFrame:
-    """The `path` and `size` of each Parquet file under the target's root that no table reads any more.
+    """The `path` and `size` of each file of rows or streaming state under the target's root that is not in use.
 
-    They are left by refreshes, compactions, erasures and lost executors. A job removes only files that its
-    own run made, so these are for the target's owner to remove, while no job is running.
+    They are left by refreshes, by upkeep and by jobs that were stopped. A job removes only files that its own
+    run made, so these are for the target's owner to remove, while no job is running.
     """
     layers = plan.open_layers(spark, target)
-    # Under a mistaken table name every file would seem unused, so a missing table is an error.
+    # Under a mistaken table name the list would seem empty, so a missing table is an error.
     for table in layers.by_name().values():
         table.attach()
-    landing = plan.landing_store(layers)
-    streamed = [table for table in (layers.bronze, layers.silver) if not is_written_in_batch(table)]
-    listed = small_frame(spark, [(file.name,) for table in streamed for file in listed_files(table)], "name string")
-    landed = [name for name in files.children(spark, landing.root) if name != layers.bronze.short_name]
-    folders_in_use = [
-        layers.gold.store.root,
-        *(f"{landing.root}/{name}" for name in landed),
-        *(table.folder for table in (layers.bronze, layers.silver) if table not in streamed),
-    ]
-    found = files_below(spark, target.root)
-    found = found.withColumn("path", F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
-    found = found.where(F.col("path").startswith(files.qualified(spark, f"{target.root}/{plan.GENERATION}")))
-    for folder in folders_in_use:
-        found = found.where(~F.col("path").startswith(f"{files.qualified(spark, folder)}/"))
-    return found.join(listed, "name", "left_anti").select("path", "size")
-
-
-def _merged(table: Table, file_bytes: int) -> _Change:
-    least, rows = file_bytes // 2, table.read()
-    small = {file.name: file.size for file in listed_files(table) if file.size < least}
-    merged = rows.where(file_of(rows)["file_size"] < least).coalesce(max(sum(small.values()) // file_bytes, 1))
-    return _Change(small if len(small) > 1 else {}, merged)
-
-
-def _subtracted(silver: Table, withdrawn: DataFrame) -> _Change:
-    """Silver has no ids, so each withdrawn row takes one equal row with it. Only the equal rows are counted."""
-    stored, columns = silver.read(), SILVER_SCHEMA.names
-    located = stored.withColumn("_file", file_of(stored)["file_name"])
-    names = _file_names(join_null_safe(located, withdrawn, columns, "left_semi"))
-    equal, others = (join_null_safe(_rows_in(silver, names), withdrawn, columns, how) for how in ("semi", "anti"))
-    return _Change(names, others.union(equal.exceptAll(withdrawn)))
-
-
-def _file_names(rows: DataFrame) -> set[str]:
-    """At most the table's list of files, which Spark holds in one place to plan any scan."""
-    return {name for (name,) in rows.select("_file").distinct().collect()}
-
-
-def _rows_in(table: Table, names: set[str]) -> DataFrame:
-    rows = table.read()
-    return rows.where(file_of(rows)["file_name"].isin(*names))
-
-
-def _rewrite(layers: Layers, bronze: _Change, silver: _Change, gold: Callable[[Layers], DataFrame]) -> Layers:
-    """Switch from layers that have caught up to an edition with these changes and the report that `gold` gives."""
-    spark = layers.bronze.spark
-
-    def fill(new: Layers) -> None:
-        files.copy_folder(spark, layers.bronze.progress, new.bronze.progress)
-        write_successor(layers.bronze, new.bronze, *bronze, log_entries(layers.bronze, sink_log(layers.bronze)))
-        # Silver's stream starts anew, with one batch that names all of bronze's files and reads none.
-        all_files = TableSource(new.bronze.name, files_per_batch=len(listed_files(new.bronze))).stream(spark)
-        process_batches(all_files, new.silver, lambda *_: None)
-        write_successor(layers.silver, new.silver, *silver, ["0"])
-        new.gold.overwrite(gold(new))
-        plan.mark_gold_current(new)
-
-    rewritten = plan.next_edition(layers, fill)
-    _log.info("Replaced files that an earlier run made are still on disk; `retired_files` lists them.")
-    return rewritten
+    tables = [layers.bronze, layers.silver, *live.live_tables(layers)]
+    folders = [*plan.other_generations(layers), *live.retired_folders(layers)]
+    folders += chain.from_iterable(table.aside_folders() for table in tables)
+    found = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+    holds_trips = F.col("path").endswith(".parquet") | F.col("path").contains("/progress/state/")
+    return found.where(holds_trips).select("path", F.col("length").alias("size"))
+
+
+def _merge_small_files(table: LoadTable, file_bytes: int) -> None:
+    # Merged rows take less room, so a pass can leave small files again, though always fewer.
+    while True:
+        small = table.data_files().where(F.col("size") < file_bytes // 2)
+        count, size, newest = small.agg(F.count("*"), F.sum("size"), F.max(PARTITION)).first()
+        if count < 2:
+            return
+        stored = table.stored()
+        rows = stored.where(stored.metadataColumn("_metadata")["file_size"] < file_bytes // 2)
+        table.replace_files(small, [rows.withColumn(PARTITION, F.lit(newest)).coalesce(max(size // file_bytes, 1))])
+
+
+def _erase_from(layers: Layers, raw_files: DataFrame, origins: DataFrame) -> None:
+    """Silver has no ids, so its rows of the same origins are cleaned again from what bronze keeps of them.
+
+    Bronze comes last. As long as it shows the trips, a repeated job does all the other steps again.
+    """
+    kept = [plan.without_erased(layers, rows) for rows in layers.bronze.rows_in(raw_files)]
+    with (
+        materialized(_files_with(layers.silver, origins)) as clean_files,
+        materialized(_files_with(layers.bronze, origins)) as source_files,
+    ):
+        others = (rows.join(origins, ORIGIN, "left_anti") for rows in layers.silver.rows_in(clean_files))
+        sources = (rows.join(origins, ORIGIN, "left_semi") for rows in layers.bronze.rows_in(source_files))
+        renewed = (plan.cleaned(layers, plan.without_erased(layers, rows)) for rows in sources)
+        layers.silver.replace_files(clean_files, chain(others, renewed))
+    plan.update_gold(layers, is_stale=True)
+    live.forget_erased(layers)
+    layers.bronze.replace_files(raw_files, kept)
+
+
+def _files_with(table: LoadTable, origins: DataFrame) -> DataFrame:
+    stored = table.stored()
+    held = stored.select(ORIGIN, file_of(stored)).distinct()
+    return held.join(origins, ORIGIN, "left_semi").select("file").distinct()

@@ -1,11 +1,25 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import re
+import uuid
+from collections.abc import Iterator
+from functools import lru_cache
+
 from pyspark.sql import SparkSession
 
+_SCHEME_AND_HOST = re.compile(r"(?:[A-Za-z][\w+.-]*:)?(?://[^/]*)?")
+
 
 def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
+    file_system, path_class = _file_system(spark, _SCHEME_AND_HOST.match(path)[0])
+    return file_system, path_class(path)
+
+
+@lru_cache(maxsize=16)
+def _file_system(spark: SparkSession, scheme_and_host: str):
+    """Finding it copies all of Hadoop's settings, which takes far longer than most operations do."""
+    path_class, settings = spark._jvm.org.apache.hadoop.fs.Path, spark._jsparkSession.sessionState().newHadoopConf()
+    return path_class(f"{scheme_and_host}/").getFileSystem(settings), path_class
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -20,6 +34,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` made absolute, with its file system's scheme."""
     file_system, location = _locate(spark, path)
@@ -43,6 +63,15 @@ def names_starting_with(spark: SparkSession, folder: str, prefix: str) -> list[s
     return [status.getPath().getName() for status in file_system.listStatus(location, matching)]
 
 
+def parquet_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths of the Parquet files in a folder and its partitions, which are listed one at a time."""
+    for name in children(spark, folder):
+        if name.endswith(".parquet"):
+            yield f"{folder}/{name}"
+        elif "=" in name:
+            yield from parquet_files(spark, f"{folder}/{name}")
+
+
 def is_empty(spark: SparkSession, folder: str) -> bool:
     """Whether a folder is missing or holds nothing."""
     file_system, location = _locate(spark, folder)
@@ -78,12 +107,12 @@ def remove_file(spark: SparkSession, path: str) -> None:
     file_system.delete(location, False)
 
 
-def copy_folder(spark: SparkSession, folder: str, copy: str) -> None:
-    """Copy a small bookkeeping folder to a new path."""
-    (origin_system, origin), (copy_system, location) = _locate(spark, folder), _locate(spark, copy)
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        origin_system, origin, copy_system, location, False, origin_system.getConf()
-    )
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another path on the same file system; it is an error if that exists."""
+    (file_system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"Cannot move {path} to {new_path}.")
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -110,3 +139,10 @@ def write_new(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(bytearray(content))
     finally:
         stream.close()
+
+
+def write_whole(spark: SparkSession, path: str, content: bytes) -> None:
+    """Like `write_new`, but no reader can find the file before all of its content is there."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    write_new(spark, draft, content)
+    move(spark, draft, path)

@@ -1,10 +1,14 @@
-"""Append-only inputs that can be read whole or as a stream."""
+"""Append-only inputs that can be read whole or as a stream.
+
+A stream of rows has to know its columns when it starts. A stream of `arrivals` does not: `rows_of` reads each of
+its batches with the columns that this batch has.
+"""
 
 import re
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -14,6 +18,8 @@ from tripflow.sources import files
 # A backlog is worked off in batches of this many files, so that a failure repeats only one of them.
 FILES_PER_BATCH = 10_000
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
 
 class ColumnConflictError(RuntimeError):
     """A delivered column does not have the type under which it is stored."""
@@ -43,6 +49,14 @@ class TableSource:
         """The rows as they are appended."""
         return file_stream(spark, self.files_per_batch).table(self.name)
 
+    def arrivals(self, spark: SparkSession) -> DataFrame:
+        """The rows themselves, since the catalog knows their columns."""
+        return self.stream(spark)
+
+    def rows_of(self, arrived: DataFrame) -> DataFrame:
+        """The batch as it is."""
+        return arrived
+
 
 @dataclass(frozen=True)
 class ParquetSource:
@@ -53,8 +67,35 @@ class ParquetSource:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows that the path holds now, with the columns of all its files, which belong together by name."""
+        return self._merged(spark.read, [self.path])
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The rows as files are added. Finding their columns opens every file that is there already."""
+        return file_stream(spark, self.files_per_batch).schema(self.read(spark).schema).parquet(self._pattern(spark))
+
+    def arrivals(self, spark: SparkSession) -> DataFrame:
+        """The `path` of each file as it is added. No file is opened."""
+        listing = file_stream(spark, self.files_per_batch).load(self._pattern(spark), "binaryFile", _FILE_COLUMNS)
+        return listing.select("path")
+
+    def rows_of(self, arrived: DataFrame) -> DataFrame:
+        """The rows and columns of one batch of at most `files_per_batch` files, and of no other."""
+        spark = arrived.sparkSession
+        # Spark lists a batch's other files twice if one of its names looks like a pattern.
+        paths = sorted({re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in arrived.collect()})
+        if not paths:
+            # The files were empty, or have been withdrawn since the batch failed.
+            return spark.range(0).drop("id")
+        is_folder = files.is_folder(spark, self.path)
+        return self._merged(spark.read.option("basePath", self.path) if is_folder else spark.read, paths)
+
+    def _pattern(self, spark: SparkSession) -> str:
+        """A file stream refuses the path of a file, but takes a pattern that matches only that file."""
+        return re.sub(r"([^/]+)$", r"{\1}", self.path) if files.is_file(spark, self.path) else self.path
+
+    def _merged(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
         try:
-            return spark.read.parquet(self.path, mergeSchema=True)
+            return reader.parquet(*paths, mergeSchema=True)
         except Py4JJavaError as error:
             if "CANNOT_MERGE" not in str(error):
                 raise
@@ -62,14 +103,6 @@ class ParquetSource:
                 f"The files in {self.path} disagree on a column's type. {error.java_exception.getMessage()}"
             ) from error
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The rows as files are added."""
-        path = self.path
-        if files.is_file(spark, path):
-            # A file stream refuses the path of a file, but takes a pattern that matches only that file.
-            path = re.sub(r"([^/]+)$", r"{\1}", path)
-        return file_stream(spark, self.files_per_batch).schema(self.read(spark).schema).parquet(path)
-
 
 Source = TableSource | ParquetSource
 
@@ -82,8 +115,8 @@ def with_stored_columns(rows: DataFrame, stored: StructType) -> DataFrame:
         own = delivered.pop(field.name.lower(), None)
         if own and own.dataType.simpleString() != field.dataType.simpleString():
             raise ColumnConflictError(
-                f"The column {field.name} is delivered as {own.dataType.simpleString()}, but stored as "
-                f"{field.dataType.simpleString()}. Nothing was loaded; repair the delivery, or refresh in full."
+                f"Delivery and table disagree: {field.name} is delivered as {own.dataType.simpleString()}, but stored "
+                f"as {field.dataType.simpleString()}. The batch was not loaded; repair it, or refresh in full."
             )
         columns.append((_named(own.name) if own else F.lit(None).cast(field.dataType)).alias(field.name))
     return rows.select(*columns, *(_named(field.name) for field in delivered.values()))

@@ -1,45 +1,23 @@
-"""The tables whose files this run has made itself. No other table's files are ever removed."""
+"""The data files that this run has made itself. The library removes no other."""
 
-from collections.abc import Container, Iterator
-from contextlib import contextmanager
+import re
 
-from tripflow.sources import files
-from tripflow.sources.sinks import sink_log
-from tripflow.sources.tables import Table
-
-# By location, each table that this run began, and the trace that this run's last write left.
-_own: dict[str, tuple[Table, set[str]]] = {}
-
-
-@contextmanager
-def writing(*tables: Table) -> Iterator[None]:
-    """Count a table as this run's own after the block, if it was empty or its own before and the block succeeds."""
-    claimed = [table for table in tables if not table.is_written() or _is_own(table)]
-    for table in tables:
-        _own.pop(table.location, None)
-    yield
-    _own.update({table.location: (table, _trace(table)) for table in claimed})
-
-
-def own_tables(folder: str) -> list[Table]:
-    """The tables below `folder` that this run began and that nothing else has written to since."""
-    below = f"{folder.rstrip('/')}/"
-    return [table for table, _ in _own.values() if table.location.startswith(below) and _is_own(table)]
+from pyspark.sql import SparkSession
 
+from tripflow.sources import files
 
-def remove_files(table: Table, keep: Container[str]) -> None:
-    """Remove the data files of one of this run's own tables, but for the names to `keep`. Any other is an error."""
-    if not _is_own(table):
-        raise PermissionError(f"The files in {table.location} were not all made by this run.")
-    for name in files.children(table.spark, table.location):
-        if name.endswith(".parquet") and name not in keep:
-            files.remove_file(table.spark, f"{table.location}/{name}")
+# Spark puts the same random id into the names of all files of one write.
+_WRITE_ID = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
+_own: set[str] = set()
 
 
-def _is_own(table: Table) -> bool:
-    return table.location in _own and _own[table.location][1] == _trace(table)
+def claim(spark: SparkSession, folder: str) -> None:
+    """Remember the write that has just made all the Parquet files of `folder`."""
+    _own.update(_WRITE_ID.findall(next(files.parquet_files(spark, folder), "")))
 
 
-def _trace(table: Table) -> set[str]:
-    """What every write changes: a streamed table's log, and any other table's files."""
-    return set(files.children(table.spark, sink_log(table)) or files.children(table.spark, table.location))
+def remove_own_files(spark: SparkSession, folder: str) -> None:
+    """Remove those Parquet files of a folder that this run has written, and leave all others."""
+    for path in files.parquet_files(spark, folder):
+        if _own.intersection(_WRITE_ID.findall(path)):
+            files.remove_file(spark, path)

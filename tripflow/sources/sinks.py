@@ -8,11 +8,13 @@ batches back. Spark reports neither, so both are checked here before a stream st
 import logging
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripflow.sources import files
-from tripflow.sources.inputs import with_stored_columns
+from tripflow.sources.inputs import ColumnConflictError, Source
+from tripflow.sources.loads import LoadSource, LoadTable
 from tripflow.sources.tables import Table
 
 _log = logging.getLogger(__name__)
@@ -28,17 +30,30 @@ class LostProgressError(RuntimeError):
         )
 
 
-def append_stream(stream: DataFrame, table: Table) -> None:
-    """Append the stream's new rows to the table, each exactly once. The table gains the columns that are new."""
+def append_stream(source: Source | LoadSource, table: LoadTable, load: Callable[[DataFrame, int], DataFrame]) -> None:
+    """Append what `load` makes of each new batch and its number, exactly once. The table gains new columns."""
+    spark, conflicts = table.spark, []
+    last_load = table.loads.last() if table.is_streamed() else -1
     # A batch is started, then stored, then completed, so the three logs can only be in this order.
-    logs_agree = _last_started(table) >= _last_entry(table, sink_log(table)) >= last_batch(table)
-    if is_written_in_batch(table) or not logs_agree:
+    logs_agree = _last_started(table) >= last_load >= last_batch(table) and not table.loads.has(last_load + 1)
+    if table.is_rebuilt() or not logs_agree:
         raise LostProgressError(table)
-    if _last_entry(table, sink_log(table)) >= 0:
-        stream = with_stored_columns(stream, table.read().schema)
-    table.declare(stream.schema)
-    _wait_for(_catching_up(stream, table).format("parquet").toTable(table.name), table)
-    table.spark.catalog.refreshTable(table.name)
+
+    def store(arrived: DataFrame, number: int) -> None:
+        try:
+            if number > last_load:
+                table.add_load(number, load(source.rows_of(arrived), number))
+        except ColumnConflictError as conflict:
+            conflicts.append(conflict)
+            raise
+
+    if last_load < 0:
+        table.free_name()
+    try:
+        process_batches(source.arrivals(spark), table, store)
+    except StreamingQueryException as failure:
+        raise conflicts[0] if conflicts else failure from None
+    table.declare(table.stored_schema() if table.loads.has(0) else load(source.read(spark), 0).schema)
 
 
 def process_batches(
@@ -56,37 +71,17 @@ def prepare(table: Table, rows: DataFrame) -> None:
     table.declare(rows.schema)
 
 
-def is_written_in_batch(table: Table) -> bool:
-    """Whether the table holds rows that no stream appended."""
-    return table.is_written() and not files.exists(table.spark, sink_log(table))
-
-
 def last_batch(table: Table) -> int:
     """The number of the last batch that the table's stream completed; -1 before the first."""
     return _last_entry(table, f"{table.progress}/commits")
 
 
-def sink_log(table: Table) -> str:
-    """The folder in which the table's stream lists the files of each batch."""
-    return f"{table.location}/_spark_metadata"
-
-
-def log_entries(table: Table, log: str) -> list[str]:
-    """The names in one of the table's logs, in order of batch."""
-    return sorted((name for name in files.children(table.spark, log) if _batch_of(name) >= 0), key=_batch_of)
-
-
 def _last_started(table: Table) -> int:
     return _last_entry(table, f"{table.progress}/offsets")
 
 
 def _last_entry(table: Table, log: str) -> int:
-    return max(map(_batch_of, log_entries(table, log)), default=-1)
-
-
-def _batch_of(entry: str) -> int:
-    number = entry.removesuffix(".compact")
-    return int(number) if number.isdigit() else -1
+    return max((int(name) for name in files.children(table.spark, log) if name.isdigit()), default=-1)
 
 
 def _catching_up(stream: DataFrame, table: Table) -> DataStreamWriter:
@@ -99,4 +94,4 @@ def _wait_for(query: StreamingQuery, table: Table) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-    _log.info("%s has caught up; its last batch is number %d.", table.name, last_batch(table))
+    _log.info("%s has caught up.", table.name)

@@ -6,7 +6,10 @@ new process finds both even when the catalog is the in-memory one, which starts
 All entries are external, so dropping one removes no file. A managed table of the same name is never touched.
 """
 
+import uuid
 from dataclasses import dataclass
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
@@ -16,6 +19,8 @@ from tripflow.sources import files
 from tripflow.sources.inputs import TableSource, with_stored_columns
 from tripflow.sources.scratch import shared_folder, unique_name
 
+_ASIDE = "aside-"
+
 
 class MissingTableError(RuntimeError):
     """A table was read before any job had written it."""
@@ -25,6 +30,14 @@ class ForeignTableError(RuntimeError):
     """A table's name is taken by one that belongs to somebody else."""
 
 
+class _Entry(NamedTuple):
+    """What the catalog knows of a table."""
+
+    kind: str
+    location: str
+    columns: list[tuple[str, str]]
+
+
 @dataclass(frozen=True)
 class Store:
     """A catalog schema, given as `schema` or `catalog.schema`, and the folder that holds its tables.
@@ -89,6 +102,14 @@ class Table:
         """The checkpoint of the stream that feeds the table."""
         return f"{self.folder}/progress"
 
+    def new_aside_folder(self) -> str:
+        """The path for files that are about to enter the table, or that have left it."""
+        return f"{self.folder}/{_ASIDE}{uuid.uuid4().hex[:12]}"
+
+    def aside_folders(self) -> list[str]:
+        """All such folders that jobs have made."""
+        return [f"{self.folder}/{name}" for name in files.names_starting_with(self.spark, self.folder, _ASIDE)]
+
     def is_written(self) -> bool:
         """Whether any job has written to the table, even if it wrote no rows."""
         return not files.is_empty(self.spark, self.location)
@@ -104,12 +125,16 @@ class Table:
         return TableSource(self.name).stream(self.spark)
 
     def attach(self) -> None:
-        """Make the catalog show the stored rows, with the columns of all their files, unless it does already."""
-        if self._is_attached():
+        """Make the catalog show the stored rows, unless it does already."""
+        if self._is_shown_by(self._entry()):
             return
         if not self.is_written():
             raise MissingTableError(f"{self.name} has not been written yet; nothing is in {self.location}.")
-        self.declare(self.spark.read.options(**self._options()).parquet(self.location, mergeSchema=True).schema)
+        self.declare(self.stored_schema())
+
+    def stored_schema(self) -> StructType:
+        """The columns of all the table's files."""
+        return self.spark.read.options(**self._options()).parquet(self.location, mergeSchema=True).schema
 
     def declare(self, schema: StructType) -> None:
         """Make the catalog show this table with `schema` and all its partitions, replacing a stale entry of ours.
@@ -124,7 +149,7 @@ class Table:
         """Like `declare`, but a right entry is trusted to know its partitions. True if a new one was needed."""
         spark, columns = self.spark, self._columns(schema)
         files.make_folder(spark, self.location)
-        if self._is_attached() and column_types(spark.table(self.name).schema) == column_types(columns):
+        if self._is_shown_by(entry := self._entry()) and entry.columns == column_types(columns):
             return False
         root, location = (_literal(files.qualified(spark, path)) for path in (self.store.root, self.location))
         partitioning = f"PARTITIONED BY ({', '.join(self.partitions)})" if self.partitions else ""
@@ -145,20 +170,23 @@ class Table:
         """
         if not (entry := self._entry()):
             return
-        kind, location = entry
-        home = files.qualified(self.spark, self.store.home or self.store.root)
-        if kind != "EXTERNAL" or not (from_anywhere or location.startswith(f"{home}/")):
+        if entry.kind != "EXTERNAL" or not (from_anywhere or self._is_at_home(entry)):
             raise ForeignTableError(
-                f"The name {self.name} is taken by a table that is not kept in {home}. "
+                f"The name {self.name} is taken by a table that is not kept in {self.store.home or self.store.root}. "
                 "It was left as it is; configure another name, or drop that table yourself."
             )
         self.spark.sql(f"DROP TABLE {self.name}")
 
     def free_name(self, from_anywhere: bool = False) -> None:
         """Like `release_name`, but an entry that shows this very table stays."""
-        if not self._is_attached():
+        if not self._is_shown_by(self._entry()):
             self.release_name(from_anywhere)
 
+    def release_stale_name(self) -> None:
+        """Drop an entry of this name that shows another folder of the store's home. Any other entry stays."""
+        if (entry := self._entry()) and self._is_at_home(entry) and not self._is_shown_by(entry):
+            self.release_name()
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """`rows` arranged for writing: each partition gathered into few tasks, and a large one split."""
         return rows.hint("rebalance", self.partition)
@@ -193,7 +221,7 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
     def _options(self) -> dict[str, str]:
-        """Without the lookup, Spark would skip the files that a streamed table lists outside its own folder."""
+        """With the lookup, a table that the catalog knows no partitions of may still keep its files in folders."""
         return {"partitionOverwriteMode": "dynamic"} if self.partitions else {"recursiveFileLookup": "true"}
 
     def _columns(self, schema: StructType) -> StructType:
@@ -206,15 +234,21 @@ class Table:
         if self.partitions:
             self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
 
-    def _entry(self) -> tuple[str, str] | None:
-        """The kind and the folder of the catalog's table of this name."""
+    def _entry(self) -> _Entry | None:
+        """The catalog's table of this name. Unlike reading the table, describing it lists none of its files."""
         if not self.spark.catalog.tableExists(self.name):
             return None
-        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        return details.get("Type"), files.qualified(self.spark, details["Location"]) if "Location" in details else ""
+        lines = [(row.col_name, row.data_type) for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()]
+        details, columns = dict(lines), list(takewhile(all, lines))
+        location = files.qualified(self.spark, details["Location"]) if "Location" in details else ""
+        return _Entry(details.get("Type"), location, columns)
 
-    def _is_attached(self) -> bool:
-        return self._entry() == ("EXTERNAL", files.qualified(self.spark, self.location))
+    def _is_shown_by(self, entry: _Entry | None) -> bool:
+        return bool(entry) and entry[:2] == ("EXTERNAL", files.qualified(self.spark, self.location))
+
+    def _is_at_home(self, entry: _Entry) -> bool:
+        home = files.qualified(self.spark, self.store.home or self.store.root)
+        return entry.kind == "EXTERNAL" and entry.location.startswith(f"{home}/")
 
 
 def _literal(text: str) -> str:

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from tripflow.functions.times import DAY, HOUR, MICROS, MINUTE, epoch_seconds, time_slot, week_start
 from tripflow.operators.cleaning import valid_trips
 from tripflow.operators.joins import join_salted
-from tripflow.operators.merging import append_missing, upsert
+from tripflow.operators.merging import append_missing, merge, publish_staged, upsert
 from tripflow.operators.sessions import sessionize
 from tripflow.operators.versions import IDS_PER_BLOCK, effective_changes, trip_block
 from tripflow.plans.corrections import TripLedger
 from tripflow.schemas import PICKUP, TRIP_COLUMNS
+from tripflow.sources import files
 from tripflow.sources.scratch import materialized
 from tripflow.sources.sinks import prepare, process_batches
-from tripflow.sources.tables import Store
+from tripflow.sources.tables import Store, Table
 
 SESSION_GAP_SECONDS = 90 * MINUTE
 
@@ -33,13 +34,32 @@ def drop_redeliveries(raw: DataFrame, store: Store, ids_per_block: int = IDS_PER
 
     Copies agree in the trip id and the six trip columns. A repeated batch finds its rows stored already.
     """
-    table = store.table("first_deliveries", "Raw trips without redelivered copies.", "trip_block")
+    table = _first_deliveries(store)
     deliveries = raw.select("trip_id", *TRIP_COLUMNS, trip_block(ids_per_block).alias("trip_block"))
     prepare(table, deliveries)
     process_batches(deliveries, table, lambda batch, _: append_missing(table, batch, "trip_id"))
     return table.read().drop("trip_block")
 
 
+def forget_deliveries(store: Store, trips: DataFrame) -> None:
+    """Take the given `trip_id`s out of what `drop_redeliveries` has stored. Only their blocks are rewritten."""
+    table = _first_deliveries(store)
+    publish_staged(table)
+    if not any(files.parquet_files(store.spark, table.location)):
+        return
+
+    def unwanted() -> DataFrame:
+        return table.read().join(trips, "trip_id", "left_semi")
+
+    if not unwanted().isEmpty():
+        merge(table, unwanted(), lambda stored, _: stored.join(trips, "trip_id", "left_anti"))
+        # A merge does not replace a block of which no row is left.
+        aside, schema = table.new_aside_folder(), table.read().schema
+        for (block,) in unwanted().select(table.partition).distinct().collect():
+            files.move(store.spark, *(f"{folder}/{table.partition}={block}" for folder in (table.location, aside)))
+        table.declare(schema)
+
+
 def update_cab_sessions(raw: DataFrame, store: Store, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Keep each cab's spells of activity; a late trip may extend a spell or join two.
 
@@ -118,6 +138,10 @@ def match_corrections(raw: DataFrame, corrections: DataFrame, store: Store) -> D
     return matches.read().drop("batch")
 
 
+def _first_deliveries(store: Store) -> Table:
+    return store.table("first_deliveries", "Raw trips without redelivered copies.", "trip_block")
+
+
 def _pairs(deliveries: DataFrame, changes: DataFrame) -> DataFrame:
     """Join on the period as well, so that a much-used trip id meets only corrections of its own time."""
     return _matched(join_salted(deliveries.alias("trip"), changes.alias("change"), _MATCH_KEYS, both_sides=True))

@@ -19,7 +19,10 @@ class ConfigError(ValueError):
 
 @dataclass(frozen=True)
 class Target:
-    """Where one environment reads its trips and keeps its three layers."""
+    """Where one environment reads its trips and keeps its three layers.
+
+    `extra_rule` is an SQL condition on silver's columns that a valid trip must also meet to be kept there.
+    """
 
     source: Source
     root: str
@@ -31,6 +34,7 @@ class Target:
     silver_table: str = "trips"
     gold_table: str = "weekday_metrics"
     time_zone: str = UTC
+    extra_rule: str = "true"
 
     def __post_init__(self) -> None:
         if self.writes(self.source):
