@@ -58,7 +58,7 @@ def test_against_sql(spark, medium_data, statement):
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_on_empty_tables(spark, small_data, tmp_path, query):
-    for name in ("documents.parquet", "labels.parquet", "embeddings.parquet"):
+    for name in ("documents.parquet", "labels.parquet", "embeddings.parquet", "conversations.parquet"):
         pq.write_table(pq.read_schema(Path(small_data) / name).empty_table(), tmp_path / name)
     assert query(spark, str(tmp_path)).collect() == []
 

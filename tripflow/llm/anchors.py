@@ -107,7 +107,8 @@ def _split_crowds(seeds: np.ndarray, crowd: int) -> np.ndarray:
     seeds["is_split"][crowded] = True
     envoys, leaders = seeds[firsts[sizes > crowd]], seeds[firsts[groups[crowded]]]
     # The repeats of one row would get the same new anchor in every task, but then only one of them is needed.
-    repeats = crowded[(seeds[crowded] == leaders) & (crowded != firsts[groups[crowded]])]
+    place = ["doc_id", "version", "position"]
+    repeats = crowded[(seeds[crowded][place] == leaders[place]) & (crowded != firsts[groups[crowded]])]
     seeds["anchor"][crowded] = mixed(leaders["anchor"] + leaders["doc_id"].astype(np.uint64))
     return np.concatenate([np.delete(seeds, repeats), envoys], dtype=_SEED)
 
