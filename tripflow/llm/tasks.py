@@ -1,6 +1,8 @@
 """Running numpy and Arrow code inside Spark tasks, and keeping results between the steps of an operator."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -23,13 +25,19 @@ Batches = Iterator[pa.RecordBatch]
 
 _PACKAGE = Path(__file__).parents[1]
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_applications: set[str] = set()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Run `function` over the Arrow batches of each partition."""
     _supply_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def call(batches: Batches) -> Batches:
+        with _giving_memory_back():
+            yield from function(batches)
+
+    return rows.mapInArrow(call, schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -37,7 +45,8 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
     _supply_workers(rows.sparkSession)
 
     def call(group: pa.Table) -> pa.Table:
-        return function(group)
+        with _giving_memory_back():
+            return function(group)
 
     return rows.groupBy(keys).applyInArrow(call, schema)
 
@@ -47,7 +56,8 @@ def computed(rows: DataFrame, function: Callable[..., pa.Array], returns: str, *
     _supply_workers(rows.sparkSession)
 
     def call(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        with _giving_memory_back():
+            return function(*arrays)
 
     # Spark evaluates a deterministic function once more for each filter on its result.
     return F.arrow_udf(call, returns).asNondeterministic()(*inputs)
@@ -55,20 +65,20 @@ def computed(rows: DataFrame, function: Callable[..., pa.Array], returns: str, *
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back, freeing the shuffle files behind them at once."""
-    with setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
+    with _sparing(rows.sparkSession):
         return materialize(rows)
 
 
 @contextmanager
 def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `stored`, for a large table whose own files are freed too when the block ends."""
-    with setting(rows.sparkSession, _FREE_SHUFFLES, "true"), materialized(rows) as table:
+    with _sparing(rows.sparkSession), materialized(rows) as table:
         yield table
 
 
 def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store the rows that `compute` returns. The tables that it stored on the way have no reader left, and go."""
-    with setting(spark, _FREE_SHUFFLES, "true"):
+    with _sparing(spark):
         return materialize_result(spark, compute)
 
 
@@ -140,6 +150,22 @@ def unpack_arrays(content: bytes) -> dict[str, np.ndarray]:
         return dict(arrays)
 
 
+@contextmanager
+def _sparing(spark: SparkSession) -> Iterator[None]:
+    """Free shuffle files early, and keep Arrow's batches small, as both sides hold several copies outside the heap."""
+    with setting(spark, _FREE_SHUFFLES, "true"), setting(spark, _BATCH_BYTES, "8m"):
+        yield
+
+
+@contextmanager
+def _giving_memory_back() -> Iterator[None]:
+    """A worker would otherwise keep its peak while it idles, and an executor has several per core."""
+    yield
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _plain_values(column: pa.Array) -> list:
     """What `to_pylist` gives, many times faster by way of numpy."""
     if not pa.types.is_list(column.type):

@@ -49,8 +49,6 @@ class Encoder:
         split = pc.ascii_split_whitespace if self.by_word else _spaced_words if self.by_spaced_word else None
         for some in slices_by_bytes(texts, _BYTES_AT_ONCE):
             yield self._by_word(split(texts[some])) if split else self._whole(texts[some])
-        # Arrow would otherwise keep its peak for as long as the worker lives, at the expense of later steps.
-        pa.default_memory_pool().release_unused()
 
     def _agrees(self, split: Callable[[pa.Array], pa.ListArray]) -> bool:
         probes = pa.array(_SPACING_PROBES)
