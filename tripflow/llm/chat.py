@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.reply_trees import best_paths
+from tripflow.llm.reply_trees import ReplyTrees, best_paths
 
 ASSISTANT = "assistant"
 BEGIN, END = "<s>", "</s>"
@@ -35,7 +35,7 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
+def format_conversations(messages: DataFrame | ReplyTrees, branches: int = 1) -> DataFrame:
     """One row for each of the `best_paths`: `conv_id`, `branch`, `branch_score`, `formatted` and `loss_mask`.
 
     The mask lists the `start`, from 0, and the `length` in code points of each assistant text in `formatted`.

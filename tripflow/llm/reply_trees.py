@@ -2,52 +2,99 @@
 
 A message has a `conv_id`, a `message_id`, a `parent_id` and a `score`. Self-joins that double their reach give
 every message the length and the score of its path from the root, in the logarithm of the depth many passes.
-Only the chosen leaves are then expanded into paths, so a deep thread never costs its square.
+Only the chosen leaves are then expanded into paths, so a deep thread never costs its square. All this runs on
+ids and scores alone. The texts of the chosen messages then cross one shuffle, which brings a path's together.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.tasks import stored
+from tripflow.llm.rows import sifted, with_tied_texts
+from tripflow.llm.tasks import stored, stores_result
+from tripflow.operators.joins import join_salted
 from tripflow.operators.scans import running
 
 _MESSAGE = ["conv_id", "message_id"]
+_BODY = ["conv_id", "content"]
 
 
-def thread_turns(turns: DataFrame) -> DataFrame:
+class ReplyTrees(NamedTuple):
+    """Messages in two parts, which a digest called `content` ties together.
+
+    The stored `links` have one row per message, with its ids and `score`. The `bodies` have `role` and `text`.
+    """
+
+    links: DataFrame
+    bodies: DataFrame
+
+
+def reply_trees(messages: DataFrame) -> ReplyTrees:
+    """The trees of a table of messages. A null or NaN score counts as 0, and a message with a null id is left out.
+
+    Of rows with equal ids, the one with the best score counts, then that with the smaller parent and digest.
+    """
+    named = messages.dropna(subset=_MESSAGE)
+    rows = named.select(*_MESSAGE, "parent_id", "score", "role", "text", _content("message_id"))
+    score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
+    version = F.row_number().over(Window.partitionBy(_MESSAGE).orderBy(F.desc("score"), "parent_id", "content"))
+    links = rows.select(*_MESSAGE, "parent_id", score.alias("score"), "content").withColumn("version", version)
+    return ReplyTrees(stored(links.where("version = 1").drop("version")), rows.select(*_BODY, "role", "text"))
+
+
+def thread_turns(turns: DataFrame) -> ReplyTrees:
     """A log of `conv_id`, `turn`, `role` and `text` as messages that each reply to the row before them.
 
     Every row is a message, repeats included. Null turns come last, and equal turns go by role and text.
     Rows with a null `conv_id` belong to no conversation and are left out.
     """
-    rows = turns.select("conv_id", "turn", "role", "text", F.col("turn").isNull().alias("unplaced"))
-    counted = stored(rows.dropna(subset="conv_id").groupBy(rows.columns).count())
-    numbered = running(counted, ["conv_id"], ["unplaced", "turn", "role", "text"], {"last": (F.sum, "count")})
-    message_id = F.explode(F.sequence(F.col("last") - F.col("count") + 1, "last"))
-    return numbered.select("conv_id", message_id.alias("message_id"), "role", "text").withColumns(
-        {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)}
-    )
+    rows = turns.select("conv_id", "turn", "role", "text", _content("turn")).dropna(subset="conv_id")
+    return ReplyTrees(_chained(rows), rows.select(*_BODY, "role", "text"))
 
 
-def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
+def best_paths(messages: DataFrame | ReplyTrees, branches: int = 1) -> DataFrame:
     """The messages on each conversation's best `branches` paths, with `branch`, `branch_score` and `position`.
 
-    A path's score is the mean of its messages' scores, a null or NaN counting as 0. Ties go to the longer path,
-    then to the smaller leaf. A message whose parent is null or missing is a root. Messages with a null id, and
-    those that lead into a cycle, are on no path. Of rows with equal ids the one with the best score counts.
+    A path's score is the mean of its messages' scores. Ties go to the longer path, then to the smaller leaf.
+    A message whose parent is null or missing is a root, and one that leads into a cycle is on no path. The
+    result is partitioned by `conv_id`, so formatting it needs no further shuffle.
     """
-    score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    version = F.row_number().over(Window.partitionBy(_MESSAGE).orderBy(score.desc(), "parent_id", "role", "text"))
-    messages = stored(
-        messages.select(*_MESSAGE, "parent_id", "role", "text", score.alias("score"), version.alias("version"))
-        .dropna(subset=_MESSAGE)
-        .where("version = 1")
+    links, bodies = reply_trees(messages) if isinstance(messages, DataFrame) else messages
+    members = _members(links, branches)
+    wanted, _ = sifted(bodies, members.select(_BODY))
+    # A body goes before the members that have it and hands its text on. A join would need a shuffle of its own.
+    after_body = Window.partitionBy(_BODY).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        members.unionByName(wanted, allowMissingColumns=True)
+        .repartition("conv_id")
+        .withColumns({name: F.first(name).over(after_body) for name in ("role", "text")})
+        .dropna(subset="position")
+        .drop("content")
+    )
+
+
+def _content(place: str) -> Column:
+    return F.xxhash64(place, F.isnull("role"), "role", F.isnull("text"), "text").alias("content")
+
+
+@stores_result
+def _chained(turns: DataFrame) -> DataFrame:
+    rows = with_tied_texts(turns, ["conv_id", "turn", "role"]).withColumn("unplaced", F.col("turn").isNull())
+    counted = stored(rows.groupBy(rows.columns).count())
+    numbered = running(counted, ["conv_id"], ["unplaced", "turn", "role", "text"], {"last": (F.sum, "count")})
+    message_id = F.explode(F.sequence(F.col("last") - F.col("count") + 1, "last"))
+    return numbered.select("conv_id", message_id.alias("message_id"), "content").withColumns(
+        {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)}
     )
-    rooted, jumps = _paths_to_roots(messages)
 
-    parents = messages.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
+
+@stores_result
+def _members(links: DataFrame, branches: int) -> DataFrame:
+    """The ids and `content` of the messages on the chosen paths."""
+    rooted, jumps = _paths_to_roots(links)
+    parents = links.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
     mean = F.col("total") / F.col("position")
     branch = F.row_number().over(Window.partitionBy("conv_id").orderBy(mean.desc(), F.desc("position"), "message_id"))
     members = (
@@ -56,15 +103,16 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         .where(F.col("branch") <= branches)
     )
     # From the longest jump down, each join adds the messages halfway between those that a path has already.
+    # Merge joins spare the driver a hash table for each of the many levels.
     for level, jump in reversed(list(enumerate(jumps))):
         here = F.struct("message_id", "position")
         above = F.struct(F.col("above").alias("message_id"), (F.col("position") - 2**level).alias("position"))
         members = (
-            members.join(jump, _MESSAGE, "left")
+            members.join(jump.hint("merge"), _MESSAGE, "left")
             .select("conv_id", "branch", "branch_score", F.inline(F.array(here, above)))
             .where("position > 0")
         )
-    return members.join(messages.select(*_MESSAGE, "role", "text"), _MESSAGE)
+    return members.join(links.select(*_MESSAGE, "content"), _MESSAGE)
 
 
 def _paths_to_roots(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -80,7 +128,7 @@ def _paths_to_roots(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             return reduce(DataFrame.union, finished), jumps
         jumps.append(still_open.select(*_MESSAGE, "above"))
         upper = reduce(DataFrame.union, finished, still_open).toDF("conv_id", "above", "beyond", "steps", "gain")
-        joined = still_open.join(upper, ["conv_id", "above"], "left").select(
+        joined = join_salted(still_open, upper, ["conv_id", "above"], how="left").select(
             *_MESSAGE,
             F.col("beyond").alias("above"),
             (F.col("position") + F.coalesce("steps", F.lit(0))).alias("position"),
