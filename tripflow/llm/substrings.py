@@ -15,7 +15,7 @@ from functools import lru_cache, partial
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -43,7 +43,8 @@ def repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS, anchor_word
     """The maximal runs of words, `start` to before `end`, that repeat documents with a smaller `doc_id`.
 
     A word is in a run when it lies within `min_words` consecutive words that such a document also has. Repeats
-    within one document or under one id do not count, and rows with a null id take no part.
+    within one document or under one id do not count, and rows with a null id take no part. A run's `version`
+    tells apart different texts under one id.
     """
     return _spans(*_surveyed(documents), min_words, anchor_words)
 
