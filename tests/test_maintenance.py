@@ -258,6 +258,35 @@ def test_a_changed_rule_reaches_all_history_from_bronze_alone(spark, frame, targ
     assert_layers_hold(maintenance.erase_trips(spark, by_speed, frame(rows[:1])), frame(rows[1:] * 2))
 
 
+def test_the_live_report_follows_a_changed_rule_and_other_live_tables_stay(spark, frame, target, load):
+    changed = replace(target, time_zone="Pacific/Kiritimati", extra_rule="fare_amount > 8")
+    tables = load(odd_trips(200))
+    for job in ("weekday-report", "cab-states"):
+        live.update_live(tables, job)
+    report, *others = live.live_tables(tables)
+    before = rows_of(report.read())
+    with pytest.raises(layers.RuleChangedError, match="change-rule"):
+        live.update_live(layers.open_layers(spark, changed), "weekday-report")
+    assert_same_rows(spark.table(report.name), before)
+
+    tables = maintenance.change_rule(spark, changed)
+    assert_same_rows(spark.table(report.name), tables.gold.read(), margin=0.0101)
+    renewed, *unmoved = live.live_tables(tables)
+    assert unmoved == others and live.retired_folders(tables) == [report.folder]
+    assert live.live_tables(maintenance.change_rule(spark, changed))[0] == renewed
+
+    with unreadable(files_of(tables.bronze)):
+        load([trip(1, fare_amount=9.0), trip(2, fare_amount=7.0)], target=changed)
+        assert_same_rows(live.update_live(tables, "weekday-report"), tables.gold.read(), margin=0.0101)
+    maintenance.erase_trips(spark, changed, frame([trip(1)]))
+    assert_same_rows(spark.table(report.name), tables.gold.read(), margin=0.0101)
+    assert {report.folder, renewed.folder} < set(live.retired_folders(tables))
+
+    layers.rebuild(spark, changed)
+    maintenance.change_rule(spark, target)
+    assert not spark.catalog.tableExists(report.name)
+
+
 def test_commands_keep_landed_files_and_report_an_incomplete_erasure(spark, target, load, restart, tmp_path, capsys):
     def run(command):
         return main([*command.split(), "--config", str(config)])

@@ -103,9 +103,23 @@ def cleaned(layers: Layers, raw: DataFrame) -> DataFrame:
     return trips.select(*SILVER_SCHEMA.names, *(name for name in BOOKKEEPING if name in raw.columns))
 
 
+def configured_rule(layers: Layers) -> str:
+    """The target's time zone and extra rule, as they are recorded beside a table that follows them."""
+    return json.dumps({"time_zone": layers.target.time_zone, "extra_rule": layers.target.extra_rule})
+
+
 def is_cleaned_as_configured(layers: Layers) -> bool:
     """Whether all of streamed silver follows the target's time zone and extra rule."""
-    return _rules(layers).latest() == _configured_rule(layers)
+    return _rules(layers).latest() == configured_rule(layers)
+
+
+def refuse_changed_rule(layers: Layers) -> None:
+    """Raise if streamed silver holds a load that follows another rule than the target's."""
+    if layers.silver.loads.has(0) and not is_cleaned_as_configured(layers):
+        raise RuleChangedError(
+            f"{layers.silver.name} follows the rule {_rules(layers).latest()}, but the target has "
+            f"{configured_rule(layers)}. Run change-rule to apply that to all history."
+        )
 
 
 @contextmanager
@@ -114,7 +128,7 @@ def changing_rule(layers: Layers) -> Iterator[None]:
     _rules(layers).append("unfinished change")
     _append_silver(layers)
     yield
-    _rules(layers).append(_configured_rule(layers))
+    _rules(layers).append(configured_rule(layers))
 
 
 def new_bronze_rows(layers: Layers, after_load: int = -1) -> DataFrame:
@@ -138,12 +152,8 @@ def stream_silver(layers: Layers) -> None:
     if layers.bronze.is_rebuilt():
         raise _rebuilt(layers)
     if not is_cleaned_as_configured(layers):
-        if layers.silver.loads.has(0):
-            raise RuleChangedError(
-                f"{layers.silver.name} follows the rule {_rules(layers).latest()}, but the target has "
-                f"{_configured_rule(layers)}. Run change-rule to apply that to all history."
-            )
-        _rules(layers).append(_configured_rule(layers))
+        refuse_changed_rule(layers)
+        _rules(layers).append(configured_rule(layers))
     _append_silver(layers)
 
 
@@ -248,10 +258,6 @@ def _rules(layers: Layers) -> Journal:
     return Journal(layers.silver.spark, f"{layers.silver.folder}/rules")
 
 
-def _configured_rule(layers: Layers) -> str:
-    return json.dumps({"time_zone": layers.target.time_zone, "extra_rule": layers.target.extra_rule})
-
-
 def _rebuilt(layers: Layers) -> RebuiltBronzeError:
     return RebuiltBronzeError(
         f"{layers.bronze.name} was rebuilt in batch, so no stream can tell its new rows. Run a full refresh first."

@@ -2,7 +2,8 @@
 
 Their progress is a load number, so compacting bronze does not affect it. An erasure takes its trips out of
 `first_deliveries` in place. The other tables hold sums, maxima and spells from which a trip cannot be taken back,
-in their rows and in Spark's state files, so these start over in a new folder.
+in their rows and in Spark's state files, so these start over in a new folder. The weekday report cleans trips as
+silver does, and so starts over as well when the target's time zone or extra rule has changed.
 """
 
 from collections.abc import Callable
@@ -11,24 +12,27 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tripflow.plans.layers import Layers, erased_ids, new_bronze_rows
+from tripflow.plans.layers import Layers, configured_rule, erased_ids, new_bronze_rows, refuse_changed_rule
 from tripflow.sources import files
 from tripflow.sources.journals import Journal
 from tripflow.sources.tables import Table
 from tripflow.streaming import aggregates, histories
 
+# The entry of a restart for a changed rule. Any other entry is that of an erasure.
+_NEW_RULE = "new rule"
+
 
 class LiveJob(NamedTuple):
     """A streaming job that needs nothing but bronze, and the name of the table that it keeps."""
 
     update: Callable[..., DataFrame]
     table: str
-    follows_zone: bool = False
+    follows_rule: bool = False
     survives_erasure: bool = False
 
 
 LIVE_JOBS = {
-    "weekday-report": LiveJob(aggregates.update_weekday_report, "live_weekday_metrics", follows_zone=True),
+    "weekday-report": LiveJob(aggregates.update_weekday_report, "live_weekday_metrics", follows_rule=True),
     "hourly-demand": LiveJob(aggregates.update_hourly_demand, "hourly_zip_demand"),
     "reject-rates": LiveJob(aggregates.update_reject_rates, "reject_rates"),
     "cab-states": LiveJob(aggregates.update_cab_states, "cab_states"),
@@ -40,11 +44,11 @@ LIVE_JOBS = {
 def update_live(layers: Layers, name: str) -> DataFrame:
     """Bring one of the `LIVE_JOBS` up to date with bronze, of which it opens only the loads that are new to it."""
     job, last_load = LIVE_JOBS[name], layers.bronze.loads.last()
-    table = _versions(layers, job)[-1]
+    table = _table_for_rule(layers, job) if job.follows_rule else _versions(layers, job)[-1]
     # This only saves reading. If the job stops before its entry is written, the stream's own progress still holds.
     followed = Journal(table.spark, f"{table.progress}/followed")
     after_load = int(followed.latest() or -1)
-    options = {"zone": layers.target.time_zone} if job.follows_zone else {}
+    options = {"zone": layers.target.time_zone, "extra_rule": layers.target.extra_rule} if job.follows_rule else {}
     result = job.update(new_bronze_rows(layers, after_load), table.store, **options)
     if last_load > after_load:
         followed.append(str(last_load))
@@ -55,8 +59,7 @@ def forget_erased(layers: Layers) -> None:
     """Take the erased trips out of every live table. One that cannot follow a rebuilt bronze loses its name."""
     release_stale_names(layers)
     histories.forget_deliveries(layers.gold.store, erased_ids(layers))
-    restarted = {name: job for name, job in LIVE_JOBS.items() if not job.survives_erasure}
-    in_use = [name for name, job in restarted.items() if any(map(_exists, _versions(layers, job)))]
+    in_use = [name for name, job in LIVE_JOBS.items() if not job.survives_erasure and _is_in_use(layers, job)]
     if in_use:
         _restarts(layers).append(",".join(in_use))
         release_stale_names(layers)
@@ -64,6 +67,15 @@ def forget_erased(layers: Layers) -> None:
         update_live(layers, name)
 
 
+def follow_rule(layers: Layers) -> None:
+    """Apply a changed rule to the live tables that follow it. After a rebuild of bronze they lose their names."""
+    for name, job in LIVE_JOBS.items():
+        if job.follows_rule and _is_in_use(layers, job):
+            _table_for_rule(layers, job)
+            if not layers.bronze.is_rebuilt():
+                update_live(layers, name)
+
+
 def release_stale_names(layers: Layers) -> None:
     """Drop the catalog's entries for live tables of earlier generations and of before a restart, but no file."""
     for table in live_tables(layers):
@@ -80,10 +92,35 @@ def retired_folders(layers: Layers) -> list[str]:
     return [table.folder for job in LIVE_JOBS.values() for table in _versions(layers, job)[:-1] if _exists(table)]
 
 
+def _table_for_rule(layers: Layers, job: LiveJob) -> Table:
+    """The job's table, or a new one in its place if it holds sums of trips that another rule has cleaned."""
+
+    def rule_of(table: Table) -> Journal:
+        return Journal(table.spark, f"{table.folder}/rules")
+
+    if not layers.bronze.is_rebuilt():
+        refuse_changed_rule(layers)
+    table = _versions(layers, job)[-1]
+    if rule_of(table).latest() != configured_rule(layers):
+        if _exists(table):
+            _restarts(layers).append(_NEW_RULE)
+            table = _versions(layers, job)[-1]
+        table.release_stale_name()
+        rule_of(table).append(configured_rule(layers))
+    return table
+
+
+def _is_in_use(layers: Layers, job: LiveJob) -> bool:
+    return any(map(_exists, _versions(layers, job)))
+
+
 def _versions(layers: Layers, job: LiveJob) -> list[Table]:
     """Where the job's table has been kept, ending with where it is now."""
-    restarts = 0 if job.survives_erasure else _restarts(layers).last() + 1
-    roots = [layers.gold.store.root, *(f"{layers.generation}/live-{number + 1}" for number in range(restarts))]
+    roots = [layers.gold.store.root]
+    for number, reason in enumerate(_restarts(layers).entries(), 1):
+        starts_over = job.follows_rule if reason == _NEW_RULE else not job.survives_erasure
+        if starts_over:
+            roots.append(f"{layers.generation}/live-{number}")
     return [replace(layers.gold.store, root=root).table(job.table, "") for root in roots]
 
 

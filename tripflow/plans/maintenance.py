@@ -63,6 +63,7 @@ def change_rule(spark: SparkSession, target: Target) -> Layers:
 
     The source is not read, and bronze and its progress stay as they are. Readers keep the old silver until the
     new one is complete. Updates are refused until the job has succeeded; repeating it then changes nothing.
+    A live weekday report is built again under the new rule, and the other live tables keep their progress.
     """
     layers = plan.open_layers(spark, target)
     # A rule that is not a condition on silver's columns fails here, before anything has changed.
@@ -70,12 +71,13 @@ def change_rule(spark: SparkSession, target: Target) -> Layers:
     if layers.bronze.is_rebuilt():
         plan.rebuild_silver(layers)
         plan.refresh_gold(layers)
-        return layers
-    if not plan.is_cleaned_as_configured(layers):
-        with plan.changing_rule(layers), materialized(layers.silver.data_files()) as everything:
-            layers.silver.replace_files(everything, [plan.cleaned(layers, layers.bronze.stored())])
-    plan.stream_silver(layers)
-    plan.update_gold(layers)
+    else:
+        if not plan.is_cleaned_as_configured(layers):
+            with plan.changing_rule(layers), materialized(layers.silver.data_files()) as everything:
+                layers.silver.replace_files(everything, [plan.cleaned(layers, layers.bronze.stored())])
+        plan.stream_silver(layers)
+        plan.update_gold(layers)
+    live.follow_rule(layers)
     return layers
 
 

@@ -29,12 +29,19 @@ class Journal:
     def latest(self) -> str | None:
         """The text of the last entry, if there is one."""
         last = self.last()
-        return files.read_bytes(self.spark, f"{self.folder}/{_name(last)}").decode() if last >= 0 else None
+        return self._text(last) if last >= 0 else None
+
+    def entries(self) -> list[str]:
+        """The texts of all entries, in order."""
+        return [self._text(number) for number in range(self.last() + 1)]
 
     def append(self, text: str) -> None:
         """Write the next entry."""
         files.write_whole(self.spark, f"{self.folder}/{_name(self.last() + 1)}", text.encode())
 
+    def _text(self, number: int) -> str:
+        return files.read_bytes(self.spark, f"{self.folder}/{_name(number)}").decode()
+
 
 def entries_up_to(number: int) -> str:
     """A file name pattern for the entries from 0 to `number`, with at most one alternative per digit."""

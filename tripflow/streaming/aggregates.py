@@ -30,10 +30,10 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def update_weekday_report(raw: DataFrame, store: Store, zone: str = UTC) -> DataFrame:
+def update_weekday_report(raw: DataFrame, store: Store, zone: str = UTC, extra_rule: str = "true") -> DataFrame:
     """Keep the weekday report current from new rows alone; the state holds unrounded sums and counts."""
     table = store.table("live_weekday_metrics", GOLD_DESCRIPTION)
-    report = weekday_report(valid_trips(raw, zone))
+    report = weekday_report(valid_trips(raw, zone).where(extra_rule))
     prepare(table, report)
     process_batches(report, table, lambda rows, _: table.overwrite(rows), "complete")
     return table.read()
