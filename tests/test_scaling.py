@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_matches_sql, assert_same_rows, rows_of
-from made_up import odd_tables, trip, write_rows, write_tables
+from made_up import SUNDAY, correction, odd_tables, trip, write_rows, write_tables
 from tripflow.operators import joins
 from tripflow.operators.cleaning import to_silver
 from tripflow.operators.intervals import overlapping_pairs
+from tripflow.plans.corrections import TripLedger
 from tripflow.queries import all_queries
 from tripflow.queries.crosscheck import expected_sql
 from tripflow.queries.inputs import TEXT_TRIPS, TRIPS, read
@@ -157,3 +158,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_the_ledger_reads_each_trip_once_and_joins_only_blocks_with_changes(frame, store, plan):
+    ledger = TripLedger(store, ids_per_block=10)
+    ledger.add_deliveries(frame([trip(number) for number in (1, 11, 12, 21)]))
+    changes = [correction(number, trip(number, fare_amount=3.0), SUNDAY) for number in (11, 13)]
+    ledger.apply(frame(changes, "trip_corrections"))
+    scans = re.findall(r"FileScan parquet \S+trip_ledger\[(.*?)\].*PartitionFilters: \[(.*?)\]", plan(ledger.trips()))
+    untouched, touched = (blocks for columns, blocks in scans if "fare_amount" in columns)
+    assert "NOT" in untouched and "NOT" not in touched and all("= 1)" in blocks for _, blocks in scans)
+    changed = ledger.trips().where("fare_amount = 3").select("trip_id", "outcome")
+    assert_same_rows(changed, [(11, "updated"), (13, "inserted")])
+    assert ledger.trips().count() == 5

@@ -53,8 +53,8 @@ class TripLedger:
         if self.pending.is_written():
             self.pending.register(rows.schema)
             changes = self.pending.read()
-            contested = rows.join(changes, "trip_id", "left_semi").unionByName(changes)
-            rows = rows.join(changes, "trip_id", "left_anti").unionByName(self._winners(contested))
+            is_touched = F.col("trip_block").isin(_blocks_of(changes))
+            rows = rows.where(~is_touched).unionByName(_overlaid(rows.where(is_touched), self._winners(changes)))
         return rows.where(_is_live()).select(
             "trip_id", *TRIP_COLUMNS, outcome.alias("outcome"), F.col("change_id").alias("last_change_id")
         )
@@ -68,7 +68,7 @@ class TripLedger:
         self.table.register(changes.schema)
         with cached(changes):
             self.pending.append(self.pending.clustered(changes))
-            touched = [row.trip_block for row in changes.select("trip_block").distinct().collect()]
+            touched = _blocks_of(changes)
         waiting = {block: n for block, n in _block_sizes(self.pending, touched).items() if n >= self._compact_from}
         sizes = _block_sizes(self.table, list(waiting))
         if due := [block for block, n in waiting.items() if n * _BASE_ROWS_PER_PENDING_ROW >= sizes.get(block, 0)]:
@@ -92,6 +92,28 @@ class TripLedger:
         )
 
 
+def _overlaid(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """The greater version of each trip of two tables with one row per trip. The base's values are read once.
+
+    A full join would shuffle the base however few the changes are, so new trips are found by the ids alone.
+    """
+    version = F.struct(*_VERSION_ORDER)
+    offered = changes.select("trip_id", version.alias("offer"), F.col("in_source").alias("delivered"))
+    known = base.join(offered, "trip_id", "left").select(
+        "trip_id",
+        F.greatest(version, "offer").alias("winner"),
+        F.greatest("in_source", "delivered").alias("in_source"),
+        "trip_block",
+    )
+    new = changes.join(base.select("trip_id").join(changes, "trip_id", "left_semi"), "trip_id", "left_anti")
+    return known.select("trip_id", "winner.*", "in_source", "trip_block").unionByName(new)
+
+
+def _blocks_of(rows: DataFrame) -> list[int]:
+    """The blocks that occur, of which there are at most `versions.MAX_BLOCKS`."""
+    return [row.trip_block for row in rows.select("trip_block").distinct().collect()]
+
+
 def _block_sizes(table: Table, blocks: list[int]) -> dict[int, int]:
     if not (blocks and table.is_written()):
         return {}
