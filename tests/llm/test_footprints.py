@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpora import documents, prose
-from tripflow.llm import anchors, queries, rows, simhash, substrings
+from tripflow.llm import anchors, components, queries, reply_trees, rows, simhash, substrings
 from tripflow.llm.tasks import batch_of, stored
 from tripflow.operators import joins
 from tripflow.queries.inputs import read
@@ -33,6 +33,26 @@ def shuffles(configure):
     return lambda result: shuffled_types(result._jdf.queryExecution().executedPlan())
 
 
+@pytest.fixture
+def watch_joins(monkeypatch, shuffles):
+    """Record, for each salted join of a module on the keys, the rows of the largest key and the most in one task."""
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+
+    def watch(module, watched_keys):
+        def watched(left, right, keys, *arguments, **options):
+            joined = joins.join_salted(left, right, keys, *arguments, **options)
+            if keys == watched_keys:
+                tasks = joined.groupBy(*keys, F.spark_partition_id()).count()
+                largest.append(max(tasks.groupBy(keys).agg(F.sum("count"), F.max("count")).drop(*keys).collect()))
+            return joined
+
+        largest = []
+        monkeypatch.setattr(module, "join_salted", watched)
+        return largest
+
+    return watch
+
+
 def test_no_stage_leaves_a_copy_of_the_corpus_for_the_next(spark, medium_data, tmp_path):
     docs, before = read(spark, medium_data, "documents"), working_files(spark)
     corpus_bytes = (Path(medium_data) / "documents.parquet").stat().st_size
@@ -95,24 +115,33 @@ def test_no_bucket_gets_all_seeds_of_a_common_anchor(ids):
         (simhash, queries.simhash_groups, "code"),
     ],
 )
-@pytest.mark.usefixtures("shuffles")
-def test_no_task_joins_all_copies_of_a_document(spark, tmp_path, monkeypatch, module, query, key):
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+def test_no_task_joins_all_copies_of_a_document(spark, tmp_path, watch_joins, module, query, key):
     # The first document has most of the copies' text, so it is their source and yet holds none of their windows.
     copied = prose(0, 13)
     corpus = [(0, f"other {copied.partition(' ')[2]}")]
     corpus += [(n, prose(n, 13) if n % 3 else copied) for n in range(1, 600)]
     documents(spark, corpus).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
-    largest = []
-
-    def watched(left, right, keys, **options):
-        joined = joins.join_salted(left, right, keys, **options)
-        if keys == [key]:
-            tasks = joined.groupBy(key, F.spark_partition_id()).count()
-            largest.append(tasks.groupBy(key).agg(F.sum("count"), F.max("count")).drop(key).collect())
-        return joined
-
-    monkeypatch.setattr(module, "join_salted", watched)
+    largest = watch_joins(module, [key])
     query(spark, str(tmp_path))
-    of_key, in_one_task = max(largest[0])
+    of_key, in_one_task = largest[0]
     assert of_key >= 199 and in_one_task < of_key / 2
+
+
+def test_no_task_joins_all_links_of_a_large_component(spark, watch_joins):
+    largest = watch_joins(components, ["low"])
+    star = spark.range(1, 301).select(F.col("id").alias("high"), F.lit(0).cast("long").alias("low"))
+    assert sorted(components.component_roots(star).collect()) == [(node, 0) for node in range(1, 301)]
+    of_key, in_one_task = largest[0]
+    assert of_key == 300 and in_one_task < of_key / 2
+
+
+def test_no_task_joins_all_replies_to_one_message(spark, watch_joins):
+    largest = watch_joins(reply_trees, ["conv_id", "above"])
+    # A made-up question with 300 made-up answers, of which the last scores best.
+    thread = [(1, 0, None, 0.0, "user", "Which?")]
+    thread += [(1, n, 0, float(n), "assistant", f"Number {n}.") for n in range(1, 301)]
+    columns = "conv_id long, message_id long, parent_id long, score double, role string, text string"
+    path = reply_trees.best_paths(spark.createDataFrame(thread, columns))
+    assert sorted(path.select("position", "text").collect()) == [(1, "Which?"), (2, "Number 300.")]
+    of_key, in_one_task = largest[0]
+    assert of_key == 300 and in_one_task < of_key / 2
