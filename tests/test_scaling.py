@@ -171,3 +171,13 @@ def test_the_ledger_reads_each_trip_once_and_joins_only_blocks_with_changes(fram
     changed = ledger.trips().where("fare_amount = 3").select("trip_id", "outcome")
     assert_same_rows(changed, [(11, "updated"), (13, "inserted")])
     assert ledger.trips().count() == 5
+
+
+def test_equal_rows_of_one_partition_are_written_by_several_tasks(spark, store, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    table = store.table("repeats", "One row, delivered many times.", "day")
+    rows = spark.range(400_000, numPartitions=8).select(F.sign("id").cast("int").alias("day"), F.lit(9.5).alias("fare"))
+    table.overwrite(table.clustered(rows))
+    sizes = table.read().groupBy("day", F.input_file_name()).count().collect()
+    assert sum(row["count"] for row in sizes) == 400_000 and max(row["count"] for row in sizes) <= 100_000
+    assert [row["count"] for row in sizes if row.day == 0] == [1]

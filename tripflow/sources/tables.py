@@ -12,6 +12,7 @@ from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tripflow.schemas import column_types
@@ -20,6 +21,7 @@ from tripflow.sources.inputs import TableSource, with_stored_columns
 from tripflow.sources.scratch import shared_folder, unique_name
 
 _ASIDE = "aside-"
+_BALLAST = "_shuffle_ballast"
 
 
 class MissingTableError(RuntimeError):
@@ -188,8 +190,14 @@ class Table:
             self.release_name()
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """`rows` arranged for writing: each partition gathered into few tasks, and a large one split."""
-        return rows.hint("rebalance", self.partition)
+        """`rows` arranged for writing: each partition gathered into few tasks, and a large one split.
+
+        Spark splits by compressed bytes, to which equal rows add next to nothing. Two random bytes therefore
+        cross the shuffle with each row. They bound the rows of a task, and have no say in a row's partition.
+        """
+        weighted = rows.withColumn(_BALLAST, F.floor(F.rand(0) * (1 << 16))).hint("rebalance", self.partition)
+        # This always holds, but only a task can tell, so Spark cannot drop the column before the shuffle.
+        return weighted.where(F.col(_BALLAST) + F.spark_partition_id() >= 0).drop(_BALLAST)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
