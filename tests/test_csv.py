@@ -52,6 +52,15 @@ def test_names_that_spark_would_skip_are_loaded_and_audited(store, tmp_path):
     assert_same_rows(audit, [(name, 1, 1, 1) for name in names])
 
 
+def test_names_that_look_like_patterns_are_ingested_once_and_plain_subfolders_never(store, tmp_path):
+    names = ["plain.csv", "resent[1].csv", "{late}*.csv"]
+    for name in names:
+        land(tmp_path / "landing", name, [VALID, VALID, "junk"])
+    land(tmp_path / "landing" / "incoming", "half.csv", [VALID])
+    audit = ingest_landing_folder(str(tmp_path / "landing"), store).audit.read().drop("batch")
+    assert_same_rows(audit, [(name, 1, 2, 2) for name in names])
+
+
 def test_each_landed_file_is_taken_once_across_restarts(store, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

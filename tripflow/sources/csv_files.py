@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tripflow.schemas import TRIP_COLUMNS
-from tripflow.sources.inputs import FILES_PER_BATCH, file_stream
+from tripflow.sources.inputs import FILES_PER_BATCH, folder_stream
 
 # Times and ZIPs stay text, as delivered; cleaning deals with them.
 CSV_SCHEMA = StructType(
@@ -45,7 +45,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Like `read_lines`, taking each file once as it lands. Move a file in only when it is complete."""
-    return _data_lines(file_stream(spark, files_per_batch).text(folder, lineSep="\n"))
+    return _data_lines(folder_stream(spark, folder, files_per_batch, lambda reader: reader.text(folder, lineSep="\n")))
 
 
 def loaded_rows(lines: DataFrame) -> DataFrame:

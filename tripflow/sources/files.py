@@ -63,6 +63,13 @@ def names_starting_with(spark: SparkSession, folder: str, prefix: str) -> list[s
     return [status.getPath().getName() for status in file_system.listStatus(location, matching)]
 
 
+def has_partitions(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has a subfolder that is named `column=value`."""
+    file_system, location = _locate(spark, folder)
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter("*=*")
+    return any(status.isDirectory() for status in file_system.listStatus(location, matching))
+
+
 def parquet_files(spark: SparkSession, folder: str) -> Iterator[str]:
     """The paths of the Parquet files in a folder and its partitions, which are listed one at a time."""
     for name in children(spark, folder):

@@ -5,7 +5,9 @@ its batches with the columns that this batch has.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from operator import methodcaller
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -19,6 +21,7 @@ from tripflow.sources import files
 FILES_PER_BATCH = 10_000
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv", "text")
 
 
 class ColumnConflictError(RuntimeError):
@@ -33,6 +36,25 @@ def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) ->
     return spark.readStream.option("maxFileAge", "36500d").option("maxFilesPerTrigger", files_per_batch)
 
 
+def folder_stream(
+    spark: SparkSession, folder: str, files_per_batch: int, load: Callable[[DataStreamReader], DataFrame]
+) -> DataFrame:
+    """What `load` reads from a `file_stream` of a folder and its partitions, with each file's rows once.
+
+    For every name that looks like a pattern, such as `trips[1].csv`, Spark lists the whole batch once more. Only
+    partitioned and recursive listings drop those repeats. So a folder without partitions is listed recursively,
+    and the files that this adds from its other subfolders are passed over without being opened.
+    """
+    reader = file_stream(spark, files_per_batch)
+    if not files.is_folder(spark, folder) or files.has_partitions(spark, folder):
+        return load(reader)
+    rows = load(reader.option("recursiveFileLookup", True))
+    depth = len(re.findall("[^/]+", files.qualified(spark, folder)))
+    # A first partition may land while the stream runs.
+    own_file = rf"\A(?:[^/]++/++){{{depth}}}(?:[^/=]++=[^/]*+/)*+[^/]++\z"
+    return rows.where(rows.metadataColumn("_metadata")["file_path"].rlike(own_file))
+
+
 @dataclass(frozen=True)
 class TableSource:
     """A table in the catalog."""
@@ -47,6 +69,8 @@ class TableSource:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows as they are appended."""
+        if folder := self._flat_folder(spark):
+            return folder_stream(spark, folder, self.files_per_batch, methodcaller("table", self.name))
         return file_stream(spark, self.files_per_batch).table(self.name)
 
     def arrivals(self, spark: SparkSession) -> DataFrame:
@@ -57,6 +81,13 @@ class TableSource:
         """The batch as it is."""
         return arrived
 
+    def _flat_folder(self, spark: SparkSession) -> str | None:
+        """The folder of a table of plain files that declares neither partitions nor how its folder is listed."""
+        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+        sets_listing = "recursivefilelookup" in details.get("Storage Properties", "").lower()
+        is_flat = details.get("Provider", "").lower() in _FILE_FORMATS and "# Partition Information" not in details
+        return details.get("Location") if is_flat and not sets_listing else None
+
 
 @dataclass(frozen=True)
 class ParquetSource:
@@ -71,7 +102,8 @@ class ParquetSource:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows as files are added. Finding their columns opens every file that is there already."""
-        return file_stream(spark, self.files_per_batch).schema(self.read(spark).schema).parquet(self._pattern(spark))
+        load = methodcaller("load", self._pattern(spark), "parquet", self.read(spark).schema)
+        return folder_stream(spark, self.path, self.files_per_batch, load)
 
     def arrivals(self, spark: SparkSession) -> DataFrame:
         """The `path` of each file as it is added. No file is opened."""
