@@ -62,6 +62,22 @@ def test_latest_versions_need_no_window(spark, small_data, plan):
     assert "partial_max" in text and "Window" not in text
 
 
+def test_pooling_looks_back_and_ahead_with_one_sort(spark, small_data, plan):
+    text = plan(QUERIES["poolable_trips"](spark, small_data))
+    assert len(re.findall(r"\bSort \[", text)) == 1
+
+
+def test_pooling_is_exact_where_a_block_outgrows_the_buffer_of_a_window(spark, configure, tmp_path):
+    configure("spark.sql.windowExec.buffer.in.memory.threshold", 16)
+    # Made up: each trip is resent with later pickups for up to 20 minutes, over three blocks of one route.
+    resent = [(number, 1300 * number + 10 * copy) for number in range(40) for copy in range(1 + number * 37 % 120)]
+    rows = [trip(number, SUNDAY + timedelta(seconds=second)) for number, second in resent]
+    poolable = sum(any(other != own and abs(at - second) <= 300 for other, at in resent) for own, second in resent)
+    assert 0 < poolable < len(rows)
+    result = QUERIES["poolable_trips"](spark, write_tables(tmp_path, taxi_trips=rows))
+    assert rows_of(result.select("trips", "poolable")) == [(len(rows), poolable)]
+
+
 @pytest.mark.parametrize(
     "name", ["district_flows", "route_fare_outliers", "overlapping_cab_trips", "zip_daily_demand_series"]
 )

@@ -1,6 +1,6 @@
 """Reports on routes, which are ordered pairs of usable pickup and dropoff ZIPs."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.measures import speed_mph
@@ -67,7 +67,8 @@ def poolable_share(trips: DataFrame, within_seconds: int = 5 * MINUTE) -> DataFr
     """Per pickup ZIP, the trips for which another trip takes the same route at nearly the same time.
 
     No pairs are formed. Trips are counted per route and second, and each second only has to know the nearest
-    one before and after it that holds a different trip id.
+    one before and after it that holds a different trip id. Those two border its run, the stretch of a route's
+    seconds that hold one and the same trip id and no other.
     """
     only_id = F.when(F.min("trip_id") == F.max("trip_id"), F.min("trip_id"))
     seconds = (
@@ -78,16 +79,21 @@ def poolable_share(trips: DataFrame, within_seconds: int = 5 * MINUTE) -> DataFr
     block_seconds = max(BLOCK_SECONDS, within_seconds)
     blocked = in_overlapping_blocks(seconds, "second", block_seconds, back=within_seconds, ahead=within_seconds)
 
-    def gap_to_other_trip(order: Column) -> Column:
-        in_order = Window.partitionBy(*ROUTE, "block").orderBy(order)
-        same_trip = (F.lag("only_id").over(in_order) == F.col("only_id")).eqNullSafe(True)
-        other = F.last(F.when(~same_trip, F.lag("second").over(in_order)), ignorenulls=True).over(in_order)
-        return F.abs(F.col("second") - other)
-
-    gap = F.least(gap_to_other_trip(F.asc("second")), gap_to_other_trip(F.desc("second")))
+    in_order = Window.partitionBy(*ROUTE, "block").orderBy("second")
+    starts_run = ~(F.lag("only_id").over(in_order) == F.col("only_id")).eqNullSafe(True)
+    runs = blocked.withColumns(
+        {
+            "run_start": F.when(starts_run, F.col("second")),
+            "previous_run_end": F.when(starts_run, F.lag("second").over(in_order)),
+        }
+    )
+    before = F.last("previous_run_end", ignorenulls=True).over(in_order)
+    # Each change of order would sort, and hold, all of a task's rows once more, so look ahead in the same order.
+    after = F.expr("lead(run_start) IGNORE NULLS").over(in_order)
+    gap = F.least(F.col("second") - before, after - F.col("second"))
     has_partner = F.isnull("only_id") | (gap <= within_seconds)
     return (
-        blocked.withColumn("poolable", F.when(has_partner, F.col("trips")).otherwise(0))
+        runs.withColumn("poolable", F.when(has_partner, F.col("trips")).otherwise(0))
         .where("is_home")
         .groupBy("pickup_zip")
         .agg(F.sum("trips").alias("trips"), F.sum("poolable").alias("poolable"))
